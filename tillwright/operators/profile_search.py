@@ -1,0 +1,104 @@
+"""Find the products whose profile alone scores well against another's, without trying every pair.
+
+Products are sorted so that similar profiles are neighbours, and cut into nested blocks. The extremes of a block's
+profiles bound the score of everything in it, so a search only opens the blocks that could still enter a list.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwright.operators.correlation import as_score, profile_terms, score_key
+from tillwright.operators.joins import broadcast_if_small
+from tillwright.operators.ordering import number_rows, top_rows_per
+from tillwright.session import task_count
+
+FAN_OUT = 16
+
+# Sorting by ever finer grids follows a Z-curve. The last grid only hides rounding noise, so that ids order the twins.
+_GRIDS = (2, 4, 8, 16, 64, 256)
+
+
+@dataclass(frozen=True)
+class ProfileIndex:
+    """Checkpointed products, each with its ``slot`` in profile order. ``width`` is the length of a profile."""
+
+    products: DataFrame
+    count: int
+    width: int
+
+    @classmethod
+    def of(cls, products: DataFrame, width: int) -> ProfileIndex:
+        """Sort and number the products."""
+        cells = [f"double(ceil(profile[{axis}] * {grid}))" for grid in _GRIDS if width > 1 for axis in range(width)]
+        cells += [f"rint(profile[{axis}] * 1e12)" for axis in range(width)]
+        numbered = number_rows(products, [F.expr(f"array({', '.join(cells)})"), "product_id"], "slot", start=0)
+        return cls(numbered.rows, numbered.count, width)
+
+    def promising_pairs(self, count: int) -> DataFrame:
+        """At least ``count`` likely partners for each product, shaped like ``PurchaseMatrix.pairs``.
+
+        They lead the axis that weighs most in the product's profile. Their scores give the search a bar to clear.
+        """
+        sides = (
+            self.products.selectExpr("product_id AS leader", "profile AS led", "posexplode(profile) AS (axis, value)")
+            .withColumn("direction", F.expr("explode(array(-1, 0, 1))"))
+            .where("axis = 0 OR direction * value > 0")
+        )
+        furthest = [F.expr("rint(direction * value * 1e12)").desc(), F.asc("leader")]
+        leaders = top_rows_per(sides, ["axis", "direction"], furthest, count + 1)
+        sizes = "transform(profile, value -> abs(value))"
+        return (
+            self.products.withColumn("axis", F.expr(f"int(array_position({sizes}, array_max({sizes})) - 1)"))
+            .withColumn("direction", F.expr("int(signum(profile[axis])) * if(axis = 0, -1, 1)"))
+            .join(F.broadcast(leaders), ["axis", "direction"])
+            .where("product_id != leader")
+            .selectExpr(
+                "least(product_id, leader) AS product_id",
+                "greatest(product_id, leader) AS other_id",
+                "0D AS shared",
+                f"{' + '.join(profile_terms('profile', 'led', self.width))} AS from_profiles",
+            )
+        )
+
+    def challengers(self, last_places: DataFrame) -> DataFrame:
+        """Every pair whose profiles alone outrank the last place of a product's list, with that ``score``.
+
+        A product that has no row in ``last_places`` is paired with all others.
+        """
+        bars = last_places.selectExpr("product_id", f"{score_key()} AS bar", "recommended_product AS bar_id")
+        search = (
+            self.products.join(bars, "product_id", "left")
+            .selectExpr("product_id", "profile", "bar", "bar_id", "0L AS block")
+        )
+        if self.width > 1:
+            search = search.repartition(task_count(search.sparkSession, self.count, 10_000), "product_id")
+        corners = zip(*(profile_terms("profile", corner, self.width) for corner in ("low", "high")), strict=True)
+        bound = " + ".join(f"greatest({low}, {high})" for low, high in corners)
+        may_enter = f"bar IS NULL OR {score_key(bound)} + int(first_id < bar_id) > bar"
+        children = f"explode(sequence(block * {FAN_OUT}, block * {FAN_OUT} + {FAN_OUT - 1})) AS block"
+
+        block_size = 1
+        while block_size * FAN_OUT < self.count:
+            block_size *= FAN_OUT
+        while block_size:
+            opened = search.selectExpr("product_id", "profile", "bar", "bar_id", children)
+            search = opened.join(self._blocks(block_size), "block").where(may_enter)
+            block_size //= FAN_OUT
+        return search.where("product_id != first_id").selectExpr(
+            "product_id", "first_id AS recommended_product", f"{as_score(bound)} AS score"
+        )
+
+    def _blocks(self, size: int) -> DataFrame:
+        """The lowest and highest value on each axis, and the smallest id, in every run of so many products."""
+        if size == 1:
+            blocks = self.products.selectExpr("slot AS block", "profile AS low", "profile AS high", "product_id AS first_id")
+        else:
+            low, high = (", ".join(f"{end}(profile[{axis}])" for axis in range(self.width)) for end in ("min", "max"))
+            blocks = self.products.groupBy(F.expr(f"slot div {size} AS block")).agg(
+                F.expr(f"array({low}) AS low"), F.expr(f"array({high}) AS high"), F.min("product_id").alias("first_id")
+            )
+        return broadcast_if_small(blocks, (self.count // size + 1) * 2 * (self.width + 1))
