@@ -1,17 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
 from tillwright.session import local_frame
+from tillwright.sources.snapshots import Snapshot
 from tillwright.sources.tables import FOLDER_TABLES
 
 
@@ -74,3 +79,31 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     types = [str(kind).lower().replace(" ", "") for kind in expected.types]
     assert result.dtypes == [(name, spark_names.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)]
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def write_csv(path: Path, columns: Sequence[str], rows: Iterable[dict], line_end: str = "\n") -> str:
+    """Write a headed CSV file in which text is quoted and null is an empty field. Return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, columns, quoting=csv.QUOTE_STRINGS, extrasaction="ignore", lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path.parent)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(location: str = "") -> Iterator[None]:
+    """Expect the block to be stopped at its first attempt to publish tables at a location that ends so."""
+    publish = Snapshot.publish
+
+    def stop(draft: Snapshot) -> Snapshot:
+        if draft.location.endswith(location):
+            raise Stopped("stopped before publishing")
+        return publish(draft)
+
+    with mock.patch.object(Snapshot, "publish", stop), pytest.raises(Exception, match="stopped before publishing"):
+        yield

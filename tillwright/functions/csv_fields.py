@@ -18,6 +18,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "None", "NaN")
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_OPEN_LINE = rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'
 
 _INTEGER = r"-?[0-9]++"
 _FRACTION = r"(?:\.[0-9]++)?"
@@ -35,6 +36,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def quote_parity(line: Column) -> Column:
+    """1 if the line has an odd number of quotes, and so opens or closes a field that spans lines; otherwise 0."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+
+
+def ends_in_open_field(line: Column) -> Column:
+    """Whether the line is the sound beginning of a record whose last field goes on in the next line."""
+    return line.rlike(_OPEN_LINE)
+
+
 def null_if_token(text: Column, null_tokens: Sequence[str]) -> Column:
     """Null where the text is exactly one of the tokens, otherwise the text unchanged."""
     return F.when(~text.isin(*null_tokens), text) if null_tokens else text

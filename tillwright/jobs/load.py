@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import ConstraintError
 from tillwright.operators import star
-from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, breaks_any, length_rules
+from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, Rule, breaks_any, length_rules
 from tillwright.operators.joins import count_each, union_all
 from tillwright.schemas import FOREIGN_KEYS, PAYMENTS, PRIMARY_KEYS, SALES, WAREHOUSE_TABLES
 from tillwright.session import run_together
@@ -102,7 +102,10 @@ class StrictLoad:
 
 
 def load_star_schema_strict(sales: DataFrame, payments: DataFrame, warehouse: str) -> StrictLoad:
-    """Replace the six tables only if no row that they would store breaks a constraint; otherwise change nothing."""
+    """Replace the six tables only if no row that they would store breaks a constraint; otherwise change nothing.
+
+    A record that the CSV reader could not read counts against its fact.
+    """
     current = Snapshot.open(sales.sparkSession, warehouse).create_missing(WAREHOUSE_TABLES)
     sales = star.with_day_and_revenue(sales)
     violations = _strict_violations(sales, payments)
@@ -116,9 +119,10 @@ def load_star_schema_strict(sales: DataFrame, payments: DataFrame, warehouse: st
 
 
 def _strict_violations(sales: DataFrame, payments: DataFrame) -> dict[str, int]:
-    def fact_offenders(rows: DataFrame, rules: list) -> DataFrame:
-        ids = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id")
-        counts = ids.agg(F.count("*").alias("copies"), F.count_if(breaks_any(rules)).alias("broken"))
+    def fact_offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        unreadable = F.col("reason").isNotNull() if "reason" in rows.columns else F.lit(False)
+        ids = rows.where(F.col("transaction_id").isNotNull() | unreadable).groupBy("transaction_id")
+        counts = ids.agg(F.count("*").alias("copies"), F.count_if(breaks_any(rules) | unreadable).alias("broken"))
         return counts.selectExpr("if(copies > 1, copies, broken) AS offending")
 
     offenders = {

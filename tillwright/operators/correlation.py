@@ -58,14 +58,19 @@ class PurchaseMatrix:
     customers: int
     large_baskets: int
     pair_count: float
+    everyone_buys_thousands: bool
     piece_size: int
 
     @classmethod
     def of(cls, basket: DataFrame, piece_size: int = PIECE_SIZE) -> PurchaseMatrix:
         """Compute the basket table once and measure it."""
         basket = checkpoint(basket)
-        figures = basket.groupBy("customer_id").count().selectExpr(
-            "count(*)", f"count_if(count > {piece_size})", "coalesce(sum(double(count) * count / 2), 0)"
+        baskets = basket.groupBy("customer_id").agg(F.expr("count(*) AS size"), F.expr("max(abs(mean_quantity)) AS most"))
+        figures = baskets.selectExpr(
+            "count(*)",
+            f"count_if(size > {piece_size})",
+            "coalesce(sum(double(size) * size / 2), 0)",
+            "(min(most) > 1000) IS TRUE",
         )
         return cls(basket, *figures.first(), piece_size)
 
@@ -78,10 +83,15 @@ class PurchaseMatrix:
         own_quantities = [
             F.max(F.when(F.col("customer_id") == customer, F.col("mean_quantity"))) for customer in profiled_customers
         ]
-        columns = self.basket.groupBy("product_id").agg(
+        cells = self.basket.withColumn("base", F.lit(0.0))
+        if self.everyone_buys_thousands:
+            # Only then can a column lie so far from zero that one pass would lose digits of its variance.
+            bases = self.basket.groupBy("product_id").agg(F.min("mean_quantity").alias("base"))
+            cells = lookup(self.basket, bases, "product_id")
+        columns = cells.groupBy("product_id").agg(
             F.expr("count(*) AS buyers"),
             F.expr("avg(mean_quantity) AS mean"),
-            F.expr("var_pop(mean_quantity) AS variance"),
+            F.expr("var_pop(mean_quantity - base) AS variance"),
             F.expr("min(mean_quantity) = max(mean_quantity) AS uniform"),
             F.array(*own_quantities).cast("array<double>").alias("own_quantities"),
         )

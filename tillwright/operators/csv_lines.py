@@ -6,18 +6,29 @@ layouts is handled in one scan and the lines of a huge file never have to meet i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillwright.functions.csv_fields import NULL_TOKENS, null_if_token, split_fields, typed_value
+from tillwright.functions.csv_fields import (
+    NULL_TOKENS,
+    ends_in_open_field,
+    null_if_token,
+    quote_parity,
+    split_fields,
+    typed_value,
+)
 from tillwright.operators.joins import broadcast_if_small
+from tillwright.operators.ordering import running_total
 from tillwright.schemas import PAYMENTS, SALES_EXPORT
 from tillwright.sources.scratch import checkpoint, land
 
 SALES_FILE_PREFIX = "sales_"
 PAYMENT_FILE_PREFIX = "transactions_"
 
+# A quoted field that is still open after this many lines was never meant to be one.
+MAX_RECORD_LINES = 10_000
+
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: the columns that its header lacks or adds, and how many of its lines are unusable."""
@@ -75,6 +86,40 @@ def parse_lines(lines: DataFrame, layout: StructType, null_tokens: Sequence[str]
     return data.drop("file_path", "is_header")
 
 
+def join_spanning_lines(lines: DataFrame) -> DataFrame:
+    """Turn the lines of soundly quoted files into their data records, rejoining those that span lines.
+
+    A line continues a record if an odd number of quotes comes before it in its file. That parity is added up within
+    each split and then across the splits, so no task needs a whole file. Here ``line_id`` is a pair of ``split`` and
+    ``position``, and ``line_end`` is what ended the line.
+    """
+    text = F.col("line_text")
+    columns = ["file_path", "line_id", "line_text"]
+    # Both passes must see the same splits, which a second scan of the files would not guarantee.
+    lines = land(lines.select(*columns, "line_end", "line_id.split", quote_parity(text).alias("parity")))
+    earlier_splits = F.sum("parity").over(Window.partitionBy("file_path").orderBy("split")) - F.col("parity")
+    splits = lines.groupBy("file_path", "split").agg(F.sum("parity").alias("parity"))
+    in_split = Window.partitionBy("file_path", "split").orderBy("line_id.position")
+    placed = (
+        lines.join(splits.select("file_path", "split", earlier_splits.alias("carried")), ["file_path", "split"])
+        .withColumn("starts", 1 - (F.col("carried") + F.sum("parity").over(in_split) - F.col("parity")) % 2)
+        .withColumn("is_header", (F.col("split") == 0) & (F.count_if(text != "").over(in_split) == 1))
+        .where("NOT is_header")
+    )
+    is_whole = F.expr("starts = 1 AND parity = 0")
+    pieces = running_total(placed.where(~is_whole), ["file_path", "line_id"], "starts", "record").rows
+    opens_badly = (F.col("starts") == 1) & ~ends_in_open_field(text)
+    checked = pieces.groupBy("record", "file_path").agg((F.bool_or(opens_badly) | (F.count("*") > MAX_RECORD_LINES)).alias("bad"))
+    if runaway := checked.where("bad").first():
+        raise ValueError(f"{runaway.file_path} has a stray quote, so its records cannot be told apart")
+    records = pieces.groupBy("record", "file_path").agg(
+        F.min("line_id").alias("line_id"),
+        F.expr("array_sort(collect_list(struct(line_id, line_text || if(parity > starts, '', line_end) AS text))) AS all"),
+    )
+    whole = placed.where(is_whole & (text != "")).select(*columns)
+    return whole.union(records.selectExpr("file_path", "line_id", "array_join(all.text, '')"))
+
+
 def convert_fields(
     texts: DataFrame, layout: StructType, text_nulls: Sequence[str], value_nulls: Sequence[str], whole_seconds: bool = False
 ) -> DataFrame:

@@ -48,13 +48,17 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     return Numbered(ranges.select(*rows.columns, number.alias(name)), count)
 
 
-def rank_values(histogram: DataFrame) -> Numbered:
-    """Lay a histogram of distinct ``value`` and ``rows`` out in order: each value starts at its ``first_rank``."""
-    ranges = _sorted_ranges(histogram, ["value"])
-    offset, count = _range_offsets(ranges, F.col("rows"))
+def running_total(rows: DataFrame, order_by: Sequence[Column | str], weight: str, name: str) -> Numbered:
+    """Add the sum of an integer column up to and including each row, in a total order."""
+    ranges = _sorted_ranges(rows, order_by)
+    offset, total = _range_offsets(ranges, F.col(weight))
     so_far = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    first_rank = offset + F.sum("rows").over(so_far) - F.col("rows")
-    return Numbered(ranges.select("value", "rows", first_rank.alias("first_rank")), count)
+    return Numbered(ranges.select(*rows.columns, (offset + F.sum(weight).over(so_far)).alias(name)), total)
+
+
+def rank_values(histogram: DataFrame) -> Numbered:
+    """Lay a histogram of distinct ``value`` and ``rows`` out in order: each value's ranks end before ``next_rank``."""
+    return running_total(histogram, ["value"], "rows", "next_rank")
 
 
 def values_at_ranks(ranked: Numbered, wanted: DataFrame, wanted_count: int) -> DataFrame:
@@ -63,11 +67,11 @@ def values_at_ranks(ranked: Numbered, wanted: DataFrame, wanted_count: int) -> D
     Ranks are cut into as many blocks as there are wanted rows, which turns the range condition into an equi-join.
     """
     width = -(-ranked.count // wanted_count)
-    blocks = F.expr(f"explode(sequence(first_rank div {width}, (first_rank + rows - 1) div {width}))")
+    blocks = F.expr(f"explode(sequence((next_rank - rows) div {width}, (next_rank - 1) div {width}))")
     return (
         ranked.rows.withColumn("block", blocks)
         .join(F.broadcast(wanted.withColumn("block", F.expr(f"rank div {width}"))), "block")
-        .where("rank >= first_rank AND rank < first_rank + rows")
+        .where("rank >= next_rank - rows AND rank < next_rank")
         .select(*wanted.columns, "value")
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillwright.errors import MissingInputError
-from tillwright.functions.csv_fields import NULL_TOKENS, split_fields
-from tillwright.operators.csv_lines import convert_fields, parse_lines
+from tillwright.functions.csv_fields import NULL_TOKENS, quote_parity, split_fields
+from tillwright.operators.csv_lines import convert_fields, join_spanning_lines, parse_lines
 from tillwright.operators.joins import broadcast_if_small, union_all
 from tillwright.operators.ordering import POSITION_MASK
 from tillwright.schemas import NUMBERED_SALES_EXPORT, PAYMENTS, TEXT
@@ -32,6 +32,12 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "_broken",
 }
 _BROKEN_REASON = "if(_broken IS NULL, NULL, 'field_count') AS reason"
+_LINE_ID = f"""
+struct(_metadata.file_block_start AS split, monotonically_increasing_id() & {POSITION_MASK} AS position) AS line_id
+"""
+
+# No file larger than this is read by a single task.
+LARGE_FILE_BYTES = 256 * 2**20
 
 
 def require_exports(spark: SparkSession, *locations: str) -> None:
@@ -58,14 +64,8 @@ def read_lines(spark: SparkSession, location: str, name_prefix: str = "", missin
     if not files.exists(spark, location):
         if not missing_ok:
             raise MissingInputError(f"no export files at {location}")
-        return local_frame(spark, [], "file_path string, file_name string, file_size long, line_id long, line_text string")
-    return spark.read.text(location, recursiveFileLookup=True, pathGlobFilter=f"{name_prefix}*").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_size",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_id",
-        "value AS line_text",
-    )
+        return _lines(spark, [])
+    return _lines(spark, location, recursiveFileLookup=True, pathGlobFilter=f"{name_prefix}*")
 
 
 def read_damaged_export(
@@ -116,7 +116,7 @@ def read_export(
     for file in listing:
         if file.columns is None:
             raise ValueError(f"{file.file_path} has a malformed header")
-        by_form[tuple(file.columns), file.spans_lines].append(file.file_path)
+        by_form[tuple(file.columns), file.split].append(file.file_path)
     texts = union_all(_scan(spark, paths, layout, *form) for form, paths in by_form.items())
     if "line_no" in layout.names and not all("line_no" in columns for columns, _ in by_form):
         texts = _with_file_order(texts, listing)
@@ -138,36 +138,52 @@ def _text_layout(names: Sequence[str]) -> StructType:
 
 
 def _describe_files(lines: DataFrame) -> list[Row]:
-    """One row per file, like the listing that Spark itself holds: its size, its columns and whether records span lines."""
-    open_quote = "contains(line_text, '\"') AND (length(line_text) - length(replace(line_text, '\"'))) % 2 = 1"
+    """One row per file, like the listing that Spark itself holds: its size, its columns and how to ``split`` it.
+
+    Spark's CSV source gives a file whose records span lines to a single task, and turns a CRLF inside a field into LF.
+    Where either matters, the records are put together from the file's lines instead.
+    """
+    split = f"""CASE WHEN NOT spans_lines THEN 'at_lines'
+                     WHEN has_crlf OR file_size > {LARGE_FILE_BYTES} THEN 'at_records' ELSE 'never' END AS split"""
     return (
         lines.where("line_text != ''")
         .groupBy("file_path", "file_size")
-        .agg(F.min_by("line_text", "line_id").alias("header"), F.expr(f"bool_or({open_quote}) AS spans_lines"))
-        .select("file_path", "file_size", split_fields(F.col("header")).alias("columns"), "spans_lines")
+        .agg(
+            F.min_by("line_text", "line_id").alias("header"),
+            F.bool_or(quote_parity(F.col("line_text")) == 1).alias("spans_lines"),
+            F.bool_or(F.col("line_end") != "\n").alias("has_crlf"),
+        )
+        .select("file_path", "file_size", split_fields(F.col("header")).alias("columns"), F.expr(split))
         .collect()
     )
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], layout: StructType, columns: tuple[str, ...], spans_lines: bool
-) -> DataFrame:
-    """Read files of one form as text columns. Spark splits them between tasks unless their records span lines."""
+def _scan(spark: SparkSession, uris: list[str], layout: StructType, columns: tuple[str, ...], split: str) -> DataFrame:
+    """Read files that have the same header as text columns."""
     names = [
         name if name in layout.names and columns.index(name) == place else f"_spare_{place}"
         for place, name in enumerate(columns)
     ]
-    records = (
-        spark.read.schema(_text_layout(names))
-        .options(**_CSV_OPTIONS, multiLine=spans_lines)
-        .csv([files.literal_path(path) for path in paths])
-    )
-    return records.selectExpr(
-        *(f"`{name}`" if name in names else f"string(NULL) AS `{name}`" for name in layout.names),
-        _BROKEN_REASON,
-        "_metadata.file_path AS _file_path",
-        "_metadata.file_block_start AS _split_start",
-        f"monotonically_increasing_id() & {POSITION_MASK} AS _position",
+    paths = [files.literal_path(uri) for uri in uris]
+    if split == "at_records":
+        fields = F.from_csv("line_text", _text_layout(names).toDDL(), _CSV_OPTIONS).alias("fields")
+        records = join_spanning_lines(_lines(spark, paths)).select("*", fields).select("file_path", "line_id", "fields.*")
+    else:
+        reader = spark.read.schema(_text_layout(names)).options(**_CSV_OPTIONS, multiLine=split == "never")
+        records = reader.csv(paths).selectExpr("_metadata.file_path", _LINE_ID, "*")
+    texts = (f"`{name}`" if name in names else f"string(NULL) AS `{name}`" for name in layout.names)
+    return records.selectExpr(*texts, _BROKEN_REASON, "file_path", "line_id")
+
+
+def _lines(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
+    is_crlf = F.col("value").endswith("\r")
+    return spark.read.text(paths, lineSep="\n", **options).select(
+        "_metadata.file_path",
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        "_metadata.file_size",
+        F.expr(_LINE_ID),
+        F.when(is_crlf, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("line_text"),
+        F.when(is_crlf, "\r\n").otherwise("\n").alias("line_end"),
     )
 
 
@@ -182,7 +198,7 @@ def _with_file_order(records: DataFrame, listing: list[Row]) -> DataFrame:
     for file in sorted(listing, key=lambda file: file.file_path):
         starts.append((file.file_path, start))
         start += file.file_size // unit + 1
-    file_starts = local_frame(records.sparkSession, starts, "_file_path string, _file_start long")
-    line_no = f"string((_file_start + _split_start div {unit}) * {POSITION_MASK + 1} + _position)"
+    file_starts = local_frame(records.sparkSession, starts, "file_path string, file_start long")
+    line_no = f"string((file_start + line_id.split div {unit}) * {POSITION_MASK + 1} + line_id.position)"
     words = sum(len(path) for path, _ in starts) // 8
-    return records.join(broadcast_if_small(file_starts, words), "_file_path").withColumn("line_no", F.expr(line_no))
+    return records.join(broadcast_if_small(file_starts, words), "file_path").withColumn("line_no", F.expr(line_no))
