@@ -16,6 +16,7 @@ from tillwright.models.store import Models, save_models
 from tillwright.operators import reports, star
 from tillwright.operators.checkouts import checkout_sales, screen_checkouts
 from tillwright.operators.joins import union_all
+from tillwright.operators.ordering import first_rows
 from tillwright.schemas import CHECKOUT_FEED, NUMBERED_SALES_EXPORT
 from tillwright.sources.snapshots import Snapshot
 from tillwright.sources.tables import attach_warehouse, read_table
@@ -183,7 +184,9 @@ def test_exports_in_any_order_give_the_star_of_one_load(spark, odd, tmp_path, in
         known_days = days
 
     dated = star.with_day_and_revenue(odd("sales_raw")).where("order_day IS NOT NULL")
-    assert rows_of(loaded.read("fact_sales")) == rows_of(star.first_sales(dated, loaded.read("dim_date")))
+    first_sales = first_rows(star.sale_rows(dated, loaded.read("dim_date")), "sale_id", "line_no")
+    assert rows_of(loaded.read("fact_sales")) == rows_of(first_sales)
     for dimension in star.DIMENSIONS:
-        assert rows_of(loaded.read(dimension.table)) == rows_of(star.first_members(dated, dimension))
+        first_members = first_rows(star.member_rows(dated, dimension), dimension.key, "line_no")
+        assert rows_of(loaded.read(dimension.table)) == rows_of(first_members)
     assert loaded.read("quarantine_sales").count() == len(rows) - dated.count()

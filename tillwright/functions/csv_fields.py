@@ -38,7 +38,8 @@ def _unquote(field: Column) -> Column:
 
 def quote_parity(line: Column) -> Column:
     """1 if the line has an odd number of quotes, and so opens or closes a field that spans lines; otherwise 0."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return F.when(line.contains('"'), quotes % 2).otherwise(0)
 
 
 def ends_in_open_field(line: Column) -> Column:

@@ -57,11 +57,15 @@ def load_payments(spark: SparkSession, payments_export: str, warehouse: str, nul
 
 
 def _sales_tables(export: DataFrame) -> dict[str, DataFrame]:
-    """The CSV text is parsed once; every table then reads only its own columns of the landed rows."""
+    """The CSV text is parsed once; every table then reads only its own columns of the landed rows.
+
+    The repeated ids are landed too. Spark then knows their size, and if they are few it writes the fact unshuffled.
+    """
     screened = land(star.screen_sales(export))
     accepted = screened.where("reason IS NULL")
-    refused = screened.where("reason IS NOT NULL").unionByName(star.repeated_sales(accepted))
-    return star.build_star(accepted) | {"quarantine_sales": refused.drop("order_day", "revenue")}
+    repeats = land(star.repeated_ids(accepted))
+    refused = screened.where("reason IS NOT NULL").unionByName(star.later_copies(accepted, repeats))
+    return star.build_star(accepted, repeats) | {"quarantine_sales": refused.drop("order_day", "revenue")}
 
 
 def _payment_tables(export: DataFrame) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators import star
 from tillwright.operators.joins import missing_from
+from tillwright.operators.ordering import first_rows
 from tillwright.schemas import DATES, PAYMENTS, WAREHOUSE_TABLES
 from tillwright.sources.scratch import land
 from tillwright.sources.snapshots import Snapshot
@@ -31,13 +32,13 @@ def merge_sales(sales: DataFrame, warehouse: str) -> Snapshot:
     accepted = screened.where("reason IS NULL")
 
     additions = {
-        dimension.table: missing_from(star.members(accepted, dimension), current.read(dimension.table), dimension.key)
-        for dimension in star.DIMENSIONS
+        dim.table: missing_from(star.members(accepted, dim), current.read(dim.table), dim.key) for dim in star.DIMENSIONS
     }
     additions["dim_date"] = star.date_dimension(accepted, current.read("dim_date"))
-    stored_ids = current.read("fact_sales").selectExpr("sale_id AS transaction_id")
+    ids = accepted.selectExpr("transaction_id AS sale_id")
     all_dates = current.read("dim_date").unionByName(additions["dim_date"], allowMissingColumns=True)
-    additions["fact_sales"] = star.sales_fact(missing_from(accepted, stored_ids, "transaction_id"), all_dates)
+    first_sales = first_rows(star.sale_rows(accepted, all_dates), "sale_id", "line_no")
+    additions["fact_sales"] = missing_from(first_sales, current.read("fact_sales"), "sale_id", ids)
     refused = screened.where("reason IS NOT NULL").drop("order_day", "revenue")
     additions["quarantine_sales"] = not_yet_quarantined(refused, current, "quarantine_sales")
     return current.stage(append=additions).publish()

@@ -7,13 +7,13 @@ average is again a grid, which makes scoring a table lookup rather than a hundre
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import constant_array, is_finite, nearest_level
@@ -69,17 +69,13 @@ def fit_revenue_model(sales: DataFrame, key: str = "sale_id", trees: int = 100,
     if not quantities:
         return RevenueModel([], [], [], trees)
 
-    grown = (
+    summary = (
         bags.groupBy(_cell(quantities, discounts).alias("cell"), "bag")
         .agg(F.sum("rows").alias("rows"), (F.sum("revenue") / F.sum("rows")).cast("double").alias("mean"))
-        .withColumn("tree", F.expr(f"explode(sequence(0, {trees - 1}))"))
-        .repartition(min(trees, task_count(sales.sparkSession)), "tree")
-        .groupBy("tree")
-        .applyInArrow(_tree_grower(quantities, discounts, seed), "tree int, predictions array<double>")
         .toArrow()
-        .sort_by("tree")
+        .sort_by([("cell", "ascending"), ("bag", "ascending")])
     )
-    grids = np.stack(grown["predictions"].to_numpy())
+    grids = _grow_trees(sales.sparkSession, summary, (np.array(quantities), np.array(discounts)), trees, seed)
     forest = np.clip(grids.mean(axis=0), grids.min(axis=0), grids.max(axis=0))
     return RevenueModel(quantities, discounts, forest.tolist(), trees)
 
@@ -113,54 +109,60 @@ def _spread_levels(bags: DataFrame, feature: str) -> list[float]:
     return np.union1d(quantiles, np.linspace(min(quantiles), max(quantiles), count)).tolist()
 
 
-def _tree_grower(quantities: Sequence[float], discounts: Sequence[float], seed: int):
-    levels = (np.array(quantities), np.array(discounts))
-    shape = (len(quantities), len(discounts))
+def _grow_trees(spark: SparkSession, summary: pa.Table, levels: Sequence[np.ndarray], trees: int, seed: int) -> np.ndarray:
+    """Grow the trees on the executors; one row of predictions each. The summary has at most BAGS rows per cell."""
+    shared = spark.sparkContext.broadcast([summary[name].to_numpy() for name in ("cell", "rows", "mean")])
+    shape = tuple(map(len, levels))
 
-    def grow(bags: pa.Table) -> pa.Table:
-        bags = bags.sort_by([("cell", "ascending"), ("bag", "ascending")])
-        tree, means = bags["tree"][0].as_py(), bags["mean"].to_numpy()
-        draws = np.random.default_rng([seed, tree]).integers(len(bags), size=len(bags))
-        drawn_rows = bags["rows"].to_numpy()[draws]
-        per_cell = partial(np.bincount, bags["cell"].to_numpy()[draws], minlength=shape[0] * shape[1])
-        rows, totals = (per_cell(weights).reshape(shape) for weights in (drawn_rows, drawn_rows * means[draws]))
-        predictions = np.clip(grow_tree(rows, totals, levels), means.min(), means.max())
-        return pa.table({"tree": pa.array([tree], pa.int32()), "predictions": [predictions.ravel()]})
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, rows, means = shared.value
+        for tree in (number for batch in batches for number in batch["id"].to_pylist()):
+            drawn = np.random.default_rng([seed, tree]).integers(len(cells), size=len(cells))
+            counts, totals = (
+                np.bincount(cells[drawn], weights[drawn], math.prod(shape)).reshape(shape)
+                for weights in (rows, rows * means)
+            )
+            predictions = np.clip(grow_tree(counts, totals, levels), means.min(), means.max())
+            yield pa.record_batch({"tree": [tree], "predictions": [predictions.ravel()]})
 
-    return grow
+    numbers = spark.range(trees, numPartitions=min(trees, task_count(spark)))
+    grown = numbers.mapInArrow(grow, "tree long, predictions array<double>").toArrow().sort_by("tree")
+    return np.stack(grown["predictions"].to_numpy())
 
 
 def grow_tree(rows: np.ndarray, totals: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
-    """What a fully grown least-squares tree predicts for each cell of a grid of row counts and revenue totals."""
-    predictions = np.empty(rows.shape)
-    nodes = [tuple(slice(0, size) for size in rows.shape)]
-    while nodes:
-        node = nodes.pop()
-        occupied = np.count_nonzero(rows[node])
-        if occupied == rows[node].size:
-            # However this node were split further, every cell would end as a leaf of its own.
-            predictions[node] = totals[node] / rows[node]
-        elif occupied == 1:
-            predictions[node] = totals[node].sum() / rows[node].sum()
-        else:
-            _, cut, axis = max(
-                (*_best_cut(rows[node].sum(1 - axis), totals[node].sum(1 - axis), levels[axis][node[axis]]), axis)
-                for axis in (0, 1)
-            )
-            start, stop = node[axis].start, node[axis].stop
-            for half in (slice(start, start + cut), slice(start + cut, stop)):
-                nodes.append((half, node[1]) if axis == 0 else (node[0], half))
-    return predictions
-
-
-def _best_cut(rows: np.ndarray, totals: np.ndarray, levels: np.ndarray) -> tuple[float, int]:
-    """The greatest drop in squared error along one feature, and the number of levels left of that cut."""
-    seen = np.flatnonzero(rows)
-    if len(seen) < 2:
-        return -1.0, 0
-    left_rows, left_totals = np.cumsum(rows[seen[:-1]]), np.cumsum(totals[seen[:-1]])
-    right_rows, right_totals = rows.sum() - left_rows, totals.sum() - left_totals
-    gains = left_rows * right_rows / rows.sum() * (left_totals / left_rows - right_totals / right_rows) ** 2
-    best = gains.argmax()
-    midway = (levels[seen[best]] + levels[seen[best + 1]]) / 2
-    return gains[best], min(np.searchsorted(levels, midway, side="right"), seen[best + 1])
+    """What a fully grown least-squares tree predicts for each cell of a grid of row counts and revenue totals.
+
+    All nodes of one depth are split at once. Only the cells' node numbers are kept, not the tree itself.
+    """
+    places = np.indices(rows.shape).reshape(2, -1)
+    nodes = np.zeros(rows.size, dtype=int)
+    while True:
+        cuts = [_best_cuts(nodes, places[axis], rows.ravel(), totals.ravel(), levels[axis]) for axis in (0, 1)]
+        gains, first_right = np.array(cuts).transpose(1, 0, 2)
+        if gains.max() < 0:
+            break
+        axes = gains.argmax(axis=0)[nodes]
+        goes_right = (gains[axes, nodes] >= 0) & (np.choose(axes, places) >= first_right[axes, nodes])
+        _, nodes = np.unique(2 * nodes + goes_right, return_inverse=True)
+    leaf_means = np.bincount(nodes, totals.ravel()) / np.bincount(nodes, rows.ravel())
+    return leaf_means[nodes].reshape(rows.shape)
+
+
+def _best_cuts(
+    nodes: np.ndarray, places: np.ndarray, rows: np.ndarray, totals: np.ndarray, levels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the greatest drop in squared error along one feature, or -1, and the first level right of that cut.
+
+    A cut lies midway between the two neighbouring levels that the node has rows for.
+    """
+    shape = (nodes.max() + 1, len(levels))
+    rows, totals = (np.bincount(nodes * shape[1] + places, v, math.prod(shape)).reshape(shape) for v in (rows, totals))
+    left_rows, left_totals = rows.cumsum(axis=1), totals.cumsum(axis=1)
+    right_rows, right_totals = left_rows[:, -1:] - left_rows, left_totals[:, -1:] - left_totals
+    difference = left_totals / np.maximum(left_rows, 1) - right_totals / np.maximum(right_rows, 1)
+    gains = np.where((rows > 0) & (right_rows > 0), left_rows * right_rows / left_rows[:, -1:] * difference**2, -1)
+    below = gains.argmax(axis=1)
+    above = ((rows > 0) & (np.arange(len(levels)) > below[:, None])).argmax(axis=1)
+    midway = (levels[below] + levels[above]) / 2
+    return gains.max(axis=1), np.minimum(levels.searchsorted(midway, side="right"), above)

@@ -10,18 +10,19 @@ import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.numbers import constant_array, sql_double
+from tillwright.functions.numbers import constant_array
 from tillwright.operators.condense import condense, segment_extents
+from tillwright.operators.nearest_centres import Assigner, Centre, distance_matrix, nearest_centre, squared_distances
+from tillwright.session import run_together
 
 log = logging.getLogger(__name__)
 
-Centre = tuple[float, float]
-
 FEATURES = ("total_revenue", "total_quantity")
 CENTRE_COLUMNS = ("centre_revenue", "centre_quantity")
 MAX_ITERATIONS = 300
@@ -41,7 +42,7 @@ class SegmentModel:
 
     def segment(self, features: Sequence[str] = FEATURES) -> Column:
         """The nearest centre's number, ties going to the lower one; null if a feature is null."""
-        return F.expr(_nearest(features, self.centres))
+        return F.expr(nearest_centre(features, self.centres))
 
     def assign(
         self, rows: DataFrame, features: Sequence[str] = FEATURES, centre_columns: Sequence[str] = CENTRE_COLUMNS
@@ -65,7 +66,7 @@ def fit_segment_model(customers: DataFrame, features: Sequence[str] = FEATURES,
 def fit_segment_models(
     customers: DataFrame, features: Sequence[str], counts: Iterable[int], seed: int = 42
 ) -> dict[int, SegmentModel]:
-    """Fit one model per segment count. They share the summary and every pass over the customers."""
+    """Fit one model per segment count, side by side and from the same summary."""
     points = _points(customers, features)
     whole = points.withColumn("segment", F.lit(0))
     extents = segment_extents(whole)
@@ -73,24 +74,8 @@ def fit_segment_models(
         return {k: SegmentModel([]) for k in counts}
     cells = condense(whole, extents).toArrow().sort_by([("x", "ascending"), ("y", "ascending")])
     places, weights = np.column_stack([cells["x"], cells["y"]]), cells["weight"].to_numpy()
-
-    centres = {k: _starting_centres(places, weights, k, seed) for k in counts}
-    most = max(centres)
-    distinct_points = most if len(centres[most]) == most else points.distinct().limit(most).count()
-    moving = list(centres)
-    for _ in range(MAX_ITERATIONS):
-        for k, means in zip(list(moving), _member_means(points, [centres[k] for k in moving]), strict=True):
-            if len(means) < min(k, distinct_points):
-                centres[k] = sorted([*means, _farthest_point(points, means)])
-            elif len(means) == len(centres[k]) and np.allclose(centres[k], means, rtol=TOLERANCE, atol=0):
-                moving.remove(k)
-            else:
-                centres[k] = sorted(means)
-        if not moving:
-            break
-    else:
-        log.warning("k-means had not settled after %d iterations for k in %s", MAX_ITERATIONS, moving)
-    return {k: SegmentModel([list(centre) for centre in found]) for k, found in centres.items()}
+    fits = {k: partial(_settle, points, _starting_centres(places, weights, k, seed), k) for k in counts}
+    return run_together(points.sparkSession, fits)
 
 
 def range_centres(customers: DataFrame, features: Sequence[str] = FEATURES) -> list[Centre]:
@@ -118,26 +103,22 @@ def refine_centres(
 ) -> Refinement:
     """Run Lloyd's algorithm from given centres, such as an earlier model's, until no customer changes segment.
 
-    Ties go to the earlier centre, and a centre without members stays where it is. Assignments are never stored: each
-    pass recomputes the previous one from the previous centres.
+    Ties go to the earlier centre, and a centre without members stays where it is. Assignments need not be stored to be
+    compared: one that differs lowers the squared error or moves ties forward, and so changes some centre's totals.
     """
-    points = _points(customers, features)
-    centres, assigned_by, iterations = [tuple(map(float, centre)) for centre in start], [], 0
+    assigner = Assigner(_points(customers, features))
+    centres = assigned_by = [(float(x), float(y)) for x, y in start]
+    previous, iterations = None, 0
     while iterations < max_iterations:
         iterations += 1
-        moves = (
-            points.selectExpr("x", "y", f"{_nearest('xy', centres)} AS now", f"{_nearest('xy', assigned_by)} AS before")
-            .groupBy("now")
-            .agg(F.expr("struct(count(*), sum(x), sum(y)) AS members"), F.expr("bool_and(now <=> before) AS same"))
-            .collect()
-        )
-        means = {move.now: _mean(*move.members) for move in moves}
-        assigned_by, centres = centres, [means.get(index, centre) for index, centre in enumerate(centres)]
-        if all(move.same for move in moves):
+        assigned_by, members = centres, assigner.members(centres)
+        centres = [own.mean() if own.size else centre for own, centre in zip(members, centres, strict=True)]
+        if members == previous:
             break
+        previous = members
     order = sorted(range(len(centres)), key=centres.__getitem__)
     numbers = constant_array((order.index(index) for index in range(len(centres))), "int")
-    segment = F.get(numbers, F.expr(_nearest(features, assigned_by)))
+    segment = F.get(numbers, F.expr(nearest_centre(features, assigned_by)))
     return Refinement(SegmentModel([list(centres[index]) for index in order]), segment, iterations)
 
 
@@ -146,39 +127,24 @@ def _points(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     return customers.select(*features).toDF("x", "y").dropna()
 
 
-def _mean(count: int, x_total, y_total) -> Centre:
-    return float(x_total / count), float(y_total / count)
-
-
-def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> list[str]:
-    def squared(feature: str, coordinate: float) -> str:
-        difference = f"(double(`{feature}`) - {sql_double(coordinate)})"
-        return f"{difference} * {difference}"
-
-    return [" + ".join(map(squared, features, centre)) for centre in centres]
-
-
-def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    if not centres:
-        return "int(NULL)"
-    distances = f"array({', '.join(_squared_distances(features, centres))})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
-
-
-def _member_means(points: DataFrame, clusterings: Sequence[Sequence[Centre]]) -> list[list[Centre]]:
-    """In one pass, for each clustering, the mean of every segment that has members, in segment order."""
-    choices = ", ".join(_nearest("xy", centres) for centres in clusterings)
-    segments = sorted(
-        points.selectExpr("x", "y", f"posexplode(array({choices})) AS (clustering, segment)")
-        .groupBy("clustering", "segment")
-        .agg(F.expr("struct(count(*), sum(x), sum(y)) AS members"))
-        .collect()
-    )
-    return [[_mean(*row.members) for row in segments if row.clustering == index] for index in range(len(clusterings))]
+def _settle(points: DataFrame, centres: list[Centre], k: int) -> SegmentModel:
+    """Iterate over all points until the centres hold still. A missing centre is put on the worst served point."""
+    wanted = k if len(centres) == k else points.distinct().limit(k).count()
+    assigner = Assigner(points)
+    for _ in range(MAX_ITERATIONS):
+        means = [members.mean() for members in assigner.members(centres) if members.size]
+        if len(means) < wanted:
+            means.append(_farthest_point(points, means))
+        elif np.allclose(centres, means, rtol=TOLERANCE, atol=0):
+            break
+        centres = sorted(means)
+    else:
+        log.warning("%d centres had not settled after %d iterations", k, MAX_ITERATIONS)
+    return SegmentModel([list(centre) for centre in centres])
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre:
-    distance = f"array_min(array({', '.join(_squared_distances('xy', centres))}))"
+    distance = f"array_min({squared_distances('xy', centres)})"
     _, x, y = points.selectExpr(f"max(struct({distance}, double(x), double(y)))").first()[0]
     return x, y
 
@@ -186,10 +152,7 @@ def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre:
 def _starting_centres(places: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[Centre]:
     """Weighted k-means on the summary, from k-means++ starts (Arthur and Vassilvitskii, SODA 2007)."""
     random = np.random.default_rng([seed, k])
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (places[:, 0] - centres[:, :1]) ** 2 + (places[:, 1] - centres[:, 1:]) ** 2
-
+    distances = partial(distance_matrix, places)
     best, least_error = None, math.inf
     for _ in range(STARTS):
         centres, pull = np.empty((0, 2)), weights

@@ -25,13 +25,14 @@ def broadcast_if_small(table: DataFrame, value_count: int) -> DataFrame:
     return F.broadcast(table) if value_count <= BROADCAST_VALUES else table.hint("rebalance")
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def missing_from(rows: DataFrame, stored: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """The rows whose key is not stored.
 
     An anti join can only broadcast the stored side. Narrowing that side to the incoming keys first lets a small
-    delivery be checked against a huge table without shuffling the table.
+    delivery be checked against a huge table without shuffling the table. ``keys`` may name a cheaper source of those
+    keys than the rows themselves.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    known = stored.select(key).join((rows if keys is None else keys).select(key).distinct(), key, "left_semi")
     return rows.join(known, key, "left_anti").select(*rows.columns)
 
 

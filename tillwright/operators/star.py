@@ -39,6 +39,8 @@ DIMENSIONS = (CUSTOMER, PRODUCT, STORE)
 SALES_RULES = (*length_rules(schemas.SALES_EXPORT.names), BAD_DATE, REVENUE_OVERFLOW)
 PAYMENT_RULES = tuple(length_rules(schemas.PAYMENTS.names))
 
+_IS_LATER_COPY = "transaction_id = repeated_id AND line_no > first_line"
+
 
 def with_day_and_revenue(sales: DataFrame) -> DataFrame:
     """Add the parsed ``order_day`` and the undiscounted ``revenue`` to export rows."""
@@ -67,15 +69,15 @@ def _with_reason(rows: DataFrame, reason: Column) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", reason) if "reason" in rows.columns else reason)
 
 
-def first_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension's rows, each taken whole from its key's first export row, followed by that row's ``line_no``."""
-    first = first_rows(sales.select(dimension.key, *dimension.attributes, "line_no"), dimension.key, "line_no")
-    return first.toDF(*schemas.WAREHOUSE_TABLES[dimension.table].names, "line_no")
+def member_rows(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """What each export row says about its member, in the dimension's layout, followed by the row's ``line_no``."""
+    described = sales.select(dimension.key, *dimension.attributes, "line_no")
+    return described.toDF(*schemas.WAREHOUSE_TABLES[dimension.table].names, "line_no")
 
 
 def members(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension as the export describes it: later rows never fill a gap or change a value."""
-    return first_members(sales, dimension).drop("line_no")
+    """The dimension, each member taken whole from its first export row: later rows never fill a gap or change it."""
+    return first_rows(member_rows(sales, dimension), dimension.key, "line_no").drop("line_no")
 
 
 def date_dimension(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -98,30 +100,34 @@ def with_date_id(sales: DataFrame, dates: DataFrame) -> DataFrame:
     return sales.join(F.broadcast(ids), "order_day")
 
 
-def first_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """One fact row per non-null id, from its first export row, followed by that row's ``line_no``."""
-    rows = with_date_id(sales, dates).withColumnRenamed("transaction_id", "sale_id")
-    return first_rows(rows.select(*schemas.SALES.names, "line_no"), "sale_id", "line_no")
-
+def sale_rows(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each export row that has an id, in the fact's layout, followed by its ``line_no``."""
+    dated = with_date_id(sales.where("transaction_id IS NOT NULL"), dates)
+    return dated.withColumnRenamed("transaction_id", "sale_id").select(*schemas.SALES.names, "line_no")
 
-def sales_fact(accepted: DataFrame, dates: DataFrame) -> DataFrame:
-    """The sales fact, in its declared types, from rows that passed screening."""
-    return first_sales(accepted, dates).to(schemas.SALES)
 
+def repeated_ids(accepted: DataFrame) -> DataFrame:
+    """Each ``repeated_id`` among the rows, with its ``first_line``. Finding them shuffles two numbers per row."""
+    ids = accepted.where("transaction_id IS NOT NULL").groupBy(F.col("transaction_id").alias("repeated_id"))
+    return ids.agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
 
-def repeated_sales(accepted: DataFrame) -> DataFrame:
-    """The rows that ``sales_fact`` passes over because an earlier one has their id, with that ``reason``."""
-    identified = accepted.where("transaction_id IS NOT NULL")
-    ids = identified.groupBy("transaction_id").agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies"))
-    later = lookup(identified, ids.where("copies > 1"), "transaction_id").where("line_no > first_line")
-    return later.select(*accepted.columns).withColumn("reason", F.lit("repeated_key"))
 
+def build_star(accepted: DataFrame, repeats: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four dimensions and the sales fact, by table name. Without ``repeats``, the ids must be unique.
 
-def build_star(accepted: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions and the sales fact, by table name. Rows without an id still feed the dimensions."""
+    Rows that the fact leaves out, for a null or repeated id, still feed the dimensions.
+    """
     dates = date_dimension(accepted)
+    first = accepted.where("transaction_id IS NOT NULL")
+    if repeats is not None:
+        first = first.join(repeats, F.expr(_IS_LATER_COPY), "left_anti")
     tables = {dimension.table: members(accepted, dimension) for dimension in DIMENSIONS}
-    return tables | {"dim_date": dates, "fact_sales": sales_fact(accepted, dates)}
+    return tables | {"dim_date": dates, "fact_sales": sale_rows(first, dates).to(schemas.SALES)}
+
+
+def later_copies(accepted: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows that the fact passes over because an earlier one has their id, with that ``reason``."""
+    return accepted.join(repeats, F.expr(_IS_LATER_COPY), "left_semi").withColumn("reason", F.lit("repeated_key"))
 
 
 def dimension_conflicts(sales: DataFrame) -> DataFrame:

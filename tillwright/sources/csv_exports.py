@@ -151,7 +151,8 @@ def _describe_files(lines: DataFrame) -> list[Row]:
         .agg(
             F.min_by("line_text", "line_id").alias("header"),
             F.bool_or(quote_parity(F.col("line_text")) == 1).alias("spans_lines"),
-            F.bool_or(F.col("line_end") != "\n").alias("has_crlf"),
+            # A set among the aggregates also makes Spark hash the lines by file instead of sorting them.
+            F.array_contains(F.collect_set("line_end"), "\r\n").alias("has_crlf"),
         )
         .select("file_path", "file_size", split_fields(F.col("header")).alias("columns"), F.expr(split))
         .collect()

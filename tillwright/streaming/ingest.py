@@ -43,30 +43,31 @@ def _stage_export_batch(sales: DataFrame, current: Snapshot) -> Snapshot:
     draft = current.create_missing({"dim_date": DATES})
     screened = star.with_day_and_revenue(sales).withColumn("reason", F.coalesce("reason", refusal_reason(_EXPORT_RULES)))
     accepted = screened.where("reason IS NULL")
-    new_days = star.date_dimension(accepted, draft.read("dim_date"))
+    draft = draft.stage(append={"dim_date": star.date_dimension(accepted, draft.read("dim_date"))})
 
-    incoming = {dimension.table: star.first_members(accepted, dimension) for dimension in star.DIMENSIONS}
-    incoming["fact_sales"] = star.first_sales(accepted, draft.read("dim_date").unionByName(new_days))
-    searches = {table: partial(_overruled_parts, draft, table, rows) for table, rows in incoming.items()}
+    incoming = {dimension.table: star.member_rows(accepted, dimension) for dimension in star.DIMENSIONS}
+    incoming["fact_sales"] = star.sale_rows(accepted, draft.read("dim_date"))
+    keys = accepted.withColumnRenamed("transaction_id", "sale_id")
+    searches = {table: partial(_overruled_parts, draft, table, keys) for table in incoming}
 
-    additions = {"dim_date": new_days, "quarantine_sales": screened.where("reason IS NOT NULL").select(*sales.columns)}
+    additions = {"quarantine_sales": screened.where("reason IS NOT NULL").select(*sales.columns)}
     for table, parts in run_together(current.spark, searches).items():
         rows, key = incoming[table], PRIMARY_KEYS[table]
         if parts:
-            rows = first_rows(rows.unionByName(draft.read(table, parts)), key, "line_no")
+            rows = rows.unionByName(draft.read(table, parts))
             draft = draft.without_parts(table, parts)
-        additions[table] = missing_from(rows, draft.read(table), key) if draft.parts(table) else rows
+        rows = first_rows(rows, key, "line_no")
+        additions[table] = missing_from(rows, draft.read(table), key, keys) if draft.parts(table) else rows
     return draft.stage(append=additions)
 
 
-def _overruled_parts(warehouse: Snapshot, table: str, incoming: DataFrame) -> list[str]:
+def _overruled_parts(warehouse: Snapshot, table: str, keys: DataFrame) -> list[str]:
     """The parts that hold a row for which an earlier one has now come. Files that land in order rewrite nothing."""
     if not warehouse.parts(table):
         return []
     key = PRIMARY_KEYS[table]
     stored = union_all(
-        warehouse.read(table, [part]).select(key, F.col("line_no").alias("stored_line"), F.lit(part).alias("part"))
-        for part in warehouse.parts(table)
+        warehouse.read(table, [part]).select(key, "line_no", F.lit(part).alias("part")) for part in warehouse.parts(table)
     )
-    overruled = stored.join(incoming.select(key, "line_no"), key).where("line_no < stored_line")
+    overruled = stored.join(keys.groupBy(key).agg(F.min("line_no").alias("earliest")), key).where("earliest < line_no")
     return [row.part for row in overruled.select("part").distinct().collect()]
