@@ -10,7 +10,11 @@ _TEXTS = [*_NAMES * 6, "🛒" * 255, "x" * 256]
 _MONEY = [*["10.00", "19.99", "0.05", "250.00"] * 4, "1000.00", "4999.99", "0.00", "-12.50", "99999999.99", None]
 
 POOLS = {
-    "customer_id": [*["C1"] * 12, *[f"C{n}" for n in range(2, 16)], "c1", "C1 ", "", "1", "🛒" * 10, "C" * 11, None, None],
+    "customer_id": [
+        *["C1"] * 12,
+        *[f"C{n}" for n in range(2, 16)],
+        *["c1", "C1 ", "", "1", "🛒" * 10, "C" * 11, None, None],
+    ],
     "product_id": [*["P1"] * 10, *[f"P{n}" for n in range(2, 14)], "p1", "", "01", "Ａ", "🛒", "P" * 11, None],
     "store_id": [*["S1", "S2", "S3"] * 6, "1", "s1", "S" * 11, None],
     "date_id": [*[1, 3, 4, 5, 9] * 4, 77, None],

@@ -77,7 +77,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = database(data_dir).sql(statement)
     spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
     types = [str(kind).lower().replace(" ", "") for kind in expected.types]
-    assert result.dtypes == [(name, spark_names.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)]
+    assert result.columns == list(expected.columns)
+    assert [kind for _, kind in result.dtypes] == [spark_names.get(kind, kind) for kind in types]
     assert_same_rows(result.collect(), expected.fetchall())
 
 
@@ -85,7 +86,8 @@ def write_csv(path: Path, columns: Sequence[str], rows: Iterable[dict], line_end
     """Write a headed CSV file in which text is quoted and null is an empty field. Return its folder."""
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, columns, quoting=csv.QUOTE_STRINGS, extrasaction="ignore", lineterminator=line_end)
+        dialect = {"quoting": csv.QUOTE_STRINGS, "lineterminator": line_end}
+        writer = csv.DictWriter(file, columns, extrasaction="ignore", **dialect)
         writer.writeheader()
         writer.writerows(rows)
     return str(path.parent)
@@ -101,7 +103,7 @@ def stopped_before_publishing(location: str = "") -> Iterator[None]:
     publish = Snapshot.publish
 
     def stop(draft: Snapshot) -> Snapshot:
-        if draft.location.endswith(location):
+        if draft.is_draft and draft.location.endswith(location):
             raise Stopped("stopped before publishing")
         return publish(draft)
 

@@ -38,7 +38,8 @@ def test_batches_are_appended_whole_and_once(spark, warehouse, tmp_path):
         {"feed_id": 4, "batch_id": 3, "payment_method": "m" * 51},
     ]
     feed = str(tmp_path / "feed")
-    frame(spark, CHECKOUT_FEED, rows * 2, product_id="1", quantity=1, unit_price="0.05", discount="0.10").write.parquet(feed)
+    usual = {"product_id": "1", "quantity": 1, "unit_price": "0.05", "discount": "0.10"}
+    frame(spark, CHECKOUT_FEED, rows * 2, **usual).write.parquet(feed)
     with stopped_before_publishing():
         append_feed_batches(spark, feed, warehouse)
     assert not any(Snapshot.open(spark, warehouse).row_counts(["fact_sales", "fact_transactions"]).values())
@@ -75,7 +76,8 @@ def test_upserted_totals_equal_fresh_ones_however_deliveries_overlap(spark, odd_
         upsert_customer_totals(feed, str(tmp_path))
     state = upsert_customer_totals(feed.where("feed_id < 50"), str(tmp_path))
     assert upsert_customer_totals(feed, str(tmp_path)) == state
-    assert rows_of(CUSTOMER_TOTALS.read(state)) == rows_of(customer_activity(union_all([sales, checkout_sales(feed.distinct())])))
+    fresh = customer_activity(union_all([sales, checkout_sales(feed.distinct())]))
+    assert rows_of(CUSTOMER_TOTALS.read(state)) == rows_of(fresh)
 
 
 def test_an_update_writes_only_touched_keys_until_the_layers_are_merged(spark, tmp_path):

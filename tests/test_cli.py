@@ -21,12 +21,14 @@ def run(spark):
 def test_a_warehouse_can_be_filled_checked_and_queried(spark, run, tmp_path, capsys):
     warehouse = tmp_path / "warehouse"
     sale = {"transaction_id": 1, "order_date": "2024-05-01", "store_id": "S1", "city": "-", "price": 4, "quantity": 2}
-    assert run("merge-sales", sales=write_csv(tmp_path / "in" / "s.csv", list(sale), [sale]), warehouse=warehouse, null_token="-") == 0
+    export = write_csv(tmp_path / "in" / "sales.csv", list(sale), [sale])
+    assert run("merge-sales", sales=export, warehouse=warehouse, null_token="-") == 0
     assert run("check", warehouse=warehouse) == 0
     assert not any(json.loads(capsys.readouterr().out).values())
 
     statement = "SELECT city, revenue FROM fact_sales JOIN dim_store USING (store_id) WHERE store_id = :store"
-    assert run("sql", warehouse=warehouse, statement=statement, parameters='{"store": "S1"}', output=tmp_path / "out") == 0
+    values = json.dumps({"store": "S1"})
+    assert run("sql", warehouse=warehouse, statement=statement, parameters=values, output=tmp_path / "out") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(None, 8)]
 
 

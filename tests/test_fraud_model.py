@@ -45,7 +45,8 @@ def test_scores_agree_with_isolating_each_value_on_its_own(spark):
             company, depth = company[(company < cut) == (value < cut)], depth + 1
         return depth + average_path_length(len(company))
 
-    expected = [2 ** -(np.mean([path_length(value) for _ in range(1500)]) / average_path_length(32)) for value in values]
+    mean_paths = np.array([[path_length(value) for _ in range(1500)] for value in values]).mean(axis=1)
+    expected = 2 ** -(mean_paths / average_path_length(32))
     table = amounts(spark, values)
     scores = rows_of(fit_fraud_model(table, trees=1000).score(table), "n", "anomaly_score")
     np.testing.assert_allclose([score for _, score in scores], expected, atol=0.012)
@@ -69,7 +70,8 @@ def test_an_amount_that_fills_a_third_of_the_table_is_ordinary(spark):
 @pytest.mark.parametrize("values", [[7.0], [7.0] * 9, [1.0, 2.0]])
 def test_amounts_that_cannot_be_told_apart_are_not_flagged(spark, values):
     table = amounts(spark, values)
-    assert_same_rows(fit_fraud_model(table).flag(table).select("anomaly_score", "fraud").collect(), [(0.5, 0)] * len(values))
+    verdicts = fit_fraud_model(table).flag(table).select("anomaly_score", "fraud")
+    assert_same_rows(verdicts.collect(), [(0.5, 0)] * len(values))
 
 
 def test_only_the_seed_decides_the_forest(given):
@@ -97,12 +99,14 @@ def test_requests_are_judged_by_the_threshold_of_training(spark, given_dir, give
 def test_reports_count_the_same_flags(spark, given_dir, flagged):
     hits = flagged[flagged.fraud_prediction == 1]
     by_date = fraud.fraud_flags_by_date(spark, given_dir).toPandas()
-    assert by_date.payment_count.sum() == flagged.amount.count() and by_date.agreed_count.sum() == hits.is_fraud.eq(1).sum()
+    assert by_date.payment_count.sum() == flagged.amount.count()
+    assert by_date.agreed_count.sum() == hits.is_fraud.eq(1).sum()
     daily = by_date[by_date.flagged_count > 0].dropna().set_index("txn_date").flagged_count
     assert daily.to_dict() == hits.transaction_time.dt.date.value_counts().to_dict()
 
     by_customer = fraud.fraud_flags_by_customer(spark, given_dir).where("flagged_count > 0 AND customer_id IS NOT NULL")
-    assert dict(rows_of(by_customer, "customer_id", "flagged_amount")) == hits.groupby("customer_id").amount.sum().to_dict()
+    flagged_amounts = hits.groupby("customer_id").amount.sum().to_dict()
+    assert dict(rows_of(by_customer, "customer_id", "flagged_amount")) == flagged_amounts
 
     positive = fraud.fraud_model_report(spark, given_dir).where("label = '1'").first()
     assert positive.precision == pytest.approx(hits.is_fraud.eq(1).sum() / hits.is_fraud.isin([0, 1]).sum())

@@ -44,7 +44,8 @@ def test_the_segment_trial_clusters_summed_unit_prices(given):
 
 def test_trials_on_a_missing_export_give_no_rows(spark, tmp_path):
     sales = trials.trial_sales(spark, str(tmp_path / "absent"))
-    finished = [trial(sales) for trial in (trials.revenue_trial, trials.price_segments_trial, trials.similar_products_trial)]
+    on_sales = (trials.revenue_trial, trials.price_segments_trial, trials.similar_products_trial)
+    finished = [trial(sales) for trial in on_sales]
     finished.append(trials.fraud_trial(trials.trial_payments(spark, str(tmp_path / "absent"))))
     assert all(trial.row_count == 0 and trial.rows.isEmpty() for trial in finished)
 

@@ -75,7 +75,8 @@ def test_a_load_builds_the_star_and_sets_bad_rows_aside(spark, exports, warehous
         (4, 7, "Sunday"),
     ]
     tables = map(loaded.read, ("fact_sales", "dim_date", "dim_customer", "dim_product", "dim_store"))
-    assert rows_of(reports.sales_with_members(*tables), "sale_id", "date_id", "revenue", "list_price", "store_city") == [
+    listing = reports.sales_with_members(*tables)
+    assert rows_of(listing, "sale_id", "date_id", "revenue", "list_price", "store_city") == [
         (1, 2, 10, 10, "Lyon"),
         (2, 1, 48, 10, "Lyon"),
         (3, 1, 10, 5, "Lyon"),
@@ -121,7 +122,7 @@ def test_tables_that_break_a_constraint_are_not_published(spark, exports, wareho
 
 def test_each_kind_of_broken_constraint_is_counted(spark, warehouse):
     sales = frame(spark, SALES, [{"sale_id": 1}, {"sale_id": 1, "date_id": 9}, {"customer_id": "C" * 11}])
-    failures = load.constraint_failures(bootstrap_warehouse(spark, warehouse).stage(append={"fact_sales": sales}))
+    failures = load.check_warehouse(bootstrap_warehouse(spark, warehouse).stage(append={"fact_sales": sales}))
     assert {name: count for name, count in failures.items() if count} == {
         "fact_sales.primary_key": 2,
         "fact_sales.text_length": 1,
@@ -136,7 +137,7 @@ def test_a_strict_load_commits_clean_exports_and_refuses_all_over_one_fault(spar
     clean = load.load_star_schema_strict(sales, frame(spark, PAYMENTS, CLEAN_PAYMENTS), warehouse)
     assert clean.committed and list(clean.rows_after.values()) == [4, 3, 2, 4, 7, 1]
     standing = Snapshot.open(spark, warehouse)
-    assert not any(load.constraint_failures(standing).values())
+    assert not any(load.check_warehouse(standing).values())
 
     unreadable = read_payments_export(spark, write_csv(tmp_path / "in" / "1.csv", ["amount"], [{"amount": "lots"}]))
     refused = load.load_star_schema_strict(sales.where("line_no = 0"), unreadable, warehouse)
@@ -161,7 +162,7 @@ def test_merging_sales_keeps_stored_ids_and_adds_nothing_twice(spark, warehouse)
     merged = merge.merge_sales(sales, warehouse)
     assert rows_of(merged.read("dim_date"), "date_id", "day") == [(1, 1), (2, 2), (3, 3), (4, 5), (5, 7)]
     assert merged.row_counts(["fact_sales", "quarantine_sales"]) == {"fact_sales": 6, "quarantine_sales": 2}
-    assert not any(load.constraint_failures(merged).values())
+    assert not any(load.check_warehouse(merged).values())
     assert merge.merge_sales(sales, warehouse) == merged
     assert merge.extend_dates(sales, warehouse) == merged
 
@@ -186,4 +187,5 @@ def test_sql_parameters_stay_values(spark, warehouse):
     named = "SELECT store_id FROM dim_store WHERE store_id = :store AND '{}' != ''"
     assert rows_of(run_sql(spark, warehouse, named, {"store": "1"})) == [("1",)]
     assert rows_of(run_sql(spark, warehouse, named, {"store": "x' OR '1'='1"})) == []
-    assert rows_of(run_sql(spark, warehouse, "SELECT day FROM dim_date WHERE order_date > ?", [date(2024, 1, 1)])) == [(2,)]
+    positional = "SELECT day FROM dim_date WHERE order_date > ?"
+    assert rows_of(run_sql(spark, warehouse, positional, [date(2024, 1, 1)])) == [(2,)]

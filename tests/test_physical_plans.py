@@ -18,7 +18,8 @@ def final_plan(capsys):
 
 
 def test_a_report_reads_only_its_columns(spark, given_dir, final_plan):
-    assert "ReadSchema: struct<date_id:bigint,revenue:decimal(10,2)>" in final_plan(reports.revenue_by_date(spark, given_dir))
+    plan = final_plan(reports.revenue_by_date(spark, given_dir))
+    assert "ReadSchema: struct<date_id:bigint,revenue:decimal(10,2)>" in plan
 
 
 def test_per_group_limits_apply_before_the_shuffle(spark, given_dir, final_plan):
@@ -38,8 +39,10 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, settings,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key").agg(F.max("text"), F.max("count")))
+    numbers = spark.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
+    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    assert "skew=true" in final_plan(joined.agg(F.max("text"), F.max("count")))
 
 
 def test_a_small_delivery_is_checked_without_shuffling_the_stored_table(spark, settings, final_plan):

@@ -17,10 +17,13 @@ from tillwright.sources.tables import read_table
 LAYOUT = "customer_id long, product_id long, quantity int"
 
 
-def random_sales(seed: int, customers: int, products: int, size: int, bulk_buyers: int = 0, returns: float = 0.1) -> list:
+def random_sales(
+    seed: int, customers: int, products: int, size: int, bulk_buyers: int = 0, returns: float = 0.1
+) -> list:
     random = np.random.default_rng(seed)
     pairs = [(int(random.integers(customers)), int(products * random.random() ** 2)) for _ in range(size)]
-    pairs += [(-1 - buyer, product) for buyer in range(bulk_buyers) for product in range(products) if random.random() < 0.7]
+    for buyer in range(bulk_buyers):
+        pairs += [(-1 - buyer, product) for product in range(products) if random.random() < 0.7]
     return [(*pair, int(random.integers(4)) * (-1 if random.random() < returns else 1)) for pair in pairs]
 
 

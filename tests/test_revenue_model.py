@@ -62,7 +62,9 @@ def test_only_the_seed_decides_the_forest(given):
 
 def test_many_distinct_inputs_are_binned_and_an_outlier_keeps_its_level(spark):
     sales = spark.range(6000).selectExpr(
-        "id AS sale_id", "int(if(id < 5, 90000, id % 1000)) AS quantity", "CAST(id % 3 / 10 AS decimal(10,2)) AS discount"
+        "id AS sale_id",
+        "int(if(id < 5, 90000, id % 1000)) AS quantity",
+        "CAST(id % 3 / 10 AS decimal(10,2)) AS discount",
     )
     sales = sales.withColumn("revenue", F.expr("quantity * (1 - discount) * 20"))
     model = fit_revenue_model(sales, trees=20)
@@ -80,7 +82,8 @@ def test_a_single_sale_is_predicted_everywhere(spark):
 def test_requests_snap_to_the_nearest_level_and_bad_ones_get_null(spark):
     model = RevenueModel(quantities=[-1.0, 1.0, 3.0], discounts=[0.0], predictions=[-5.0, 5.0, 15.0], trees=1)
     answers = {-1e300: -5, -0.0: -5, 0.1: 5, 2.0: 5, 2.01: 15, float("inf"): None, float("nan"): None, None: None}
-    requests = local_frame(spark, [(n, q, 0.7) for n, q in enumerate(answers)], "n int, quantity double, discount double")
+    asked = [(number, quantity, 0.7) for number, quantity in enumerate(answers)]
+    requests = local_frame(spark, asked, "n int, quantity double, discount double")
     assert rows_of(model.predict(requests), "n", "predicted_revenue") == list(enumerate(answers.values()))
 
 

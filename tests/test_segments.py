@@ -30,7 +30,8 @@ def labelled(spark, points, labels):
 
 @pytest.mark.parametrize("folder", ["given_dir", "odd_dir"])
 def test_stored_customers_are_clustered(spark, request, folder):
-    assert_kmeans(segments.customer_segments(spark, request.getfixturevalue(folder)).toPandas(), FEATURES, CENTRE_COLUMNS)
+    customers = segments.customer_segments(spark, request.getfixturevalue(folder))
+    assert_kmeans(customers.toPandas(), FEATURES, CENTRE_COLUMNS)
 
 
 @pytest.mark.parametrize(
@@ -129,7 +130,8 @@ def test_the_sweep_scores_each_count(spark, given_dir):
         labels = distances.argmin(axis=1)
         assert rows.customer_count.tolist() == np.bincount(labels).tolist()
         np.testing.assert_allclose(rows.squared_error, np.bincount(labels, distances.min(axis=1)))
-        np.testing.assert_allclose(rows.centre_revenue, np.bincount(labels, points[:, 0]) / np.bincount(labels), rtol=2e-3)
+        mean_revenues = np.bincount(labels, points[:, 0]) / np.bincount(labels)
+        np.testing.assert_allclose(rows.centre_revenue, mean_revenues, rtol=2e-3)
         np.testing.assert_allclose(rows.silhouette, silhouettes(points, labels).mean(), atol=0.002)
 
 
@@ -138,7 +140,14 @@ def test_profiles_describe_the_segments_members(spark, given_dir, given):
     ages = members.merge(given("wh_customers").toPandas()).groupby("segment").age.mean()
     payments = members.merge(given("wh_transactions").toPandas()).groupby("segment").is_fraud
     expected = [
-        (*key, len(own), own.total_revenue.sum(), ages[key[0]], payments.size()[key[0]], payments.get_group(key[0]).eq(1).sum())
+        (
+            *key,
+            len(own),
+            own.total_revenue.sum(),
+            ages[key[0]],
+            payments.size()[key[0]],
+            payments.get_group(key[0]).eq(1).sum(),
+        )
         for key, own in members.groupby(["segment", *CENTRE_COLUMNS])
     ]
     assert_same_rows(segments.segment_profiles(spark, given_dir).collect(), expected)

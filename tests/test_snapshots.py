@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillwright.errors import ConcurrentWriteError, MissingInputError
-from tillwright.sources import scratch, snapshots
+from tillwright.session import run_together
+from tillwright.sources import files, scratch, snapshots
 from tillwright.sources.journal import Journal
 from tillwright.sources.snapshots import Snapshot
 
@@ -64,7 +65,8 @@ def test_many_appends_merge_small_parts_and_leave_the_large_one(spark, tmp_path,
 def test_appending_to_an_attached_table_leaves_its_files_alone(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "outside"))
     before = sorted((tmp_path / "outside").iterdir())
-    attached = Snapshot.open(spark, str(tmp_path / "store")).attach("a", str(tmp_path / "outside"), spark.range(0).schema)
+    store = Snapshot.open(spark, str(tmp_path / "store"))
+    attached = store.attach("a", str(tmp_path / "outside"), spark.range(0).schema)
     assert attached.stage(append={"a": spark.range(2)}).publish().read("a").count() == 5
     assert sorted((tmp_path / "outside").iterdir()) == before
 
@@ -83,6 +85,14 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert landed.count() == 3 and all(folder.removeprefix("file:") in path for path in landed.inputFiles())
 
 
+def test_tables_landed_in_a_block_go_with_it_and_others_stay(spark):
+    kept = scratch.land(spark.range(1))
+    with scratch.temporary_landings(spark):
+        landed = run_together(spark, dict.fromkeys("ab", lambda: scratch.land(spark.range(1)).inputFiles()[0]))
+        assert all(files.exists(spark, path) for path in landed.values())
+    assert not any(files.exists(spark, path) for path in landed.values()) and kept.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -106,14 +106,16 @@ def test_daily_fraud_does_not_recount_checkouts_that_the_warehouse_holds(spark,
 
 def test_top_products_follow_the_feed(spark, odd_dir, all_sales, run_feed, output):
     run_feed(live_reports.start_top_products, attach_warehouse(spark, odd_dir), output)
-    assert rows_of(live_reports.read_live_report(spark, output, "top_products")) == rows_of(reports.top_products(all_sales))
+    leaders = live_reports.read_live_report(spark, output, "top_products")
+    assert rows_of(leaders) == rows_of(reports.top_products(all_sales))
 
 
 def test_segments_follow_the_feed_and_a_new_model(spark, odd_dir, all_sales, run_feed, inbox, models, output):
     locations = attach_warehouse(spark, odd_dir), models, output
     run_feed(live_reports.start_customer_segments, *locations)
     totals = reports.customer_totals(all_sales)
-    assert rows_of(live_reports.read_live_report(spark, output, "customer_segments")) == rows_of(MODELS.kmeans_model.assign(totals))
+    placed = live_reports.read_live_report(spark, output, "customer_segments")
+    assert rows_of(placed) == rows_of(MODELS.kmeans_model.assign(totals))
 
     newer = SegmentModel([[5.0, 5.0], [9000.0, 5.0]])
     save_models(spark, models, Models(kmeans_model=newer))
@@ -131,7 +133,8 @@ def test_every_suspicious_payment_raises_one_alert(spark, odd, run_feed, models,
 
 def test_a_batch_that_comes_again_after_being_published_is_skipped(spark, inbox, models, output, monkeypatch):
     def deliver(*feed_ids: int) -> None:
-        frame(spark, CHECKOUT_FEED, ({"feed_id": n} for n in feed_ids), amount=5000).write.parquet(f"{inbox}/{len(feed_ids)}")
+        checkouts = frame(spark, CHECKOUT_FEED, ({"feed_id": n} for n in feed_ids), amount=5000)
+        checkouts.write.parquet(f"{inbox}/{len(feed_ids)}")
         scoring.start_payment_alerts(checkout_stream(spark, inbox), models, output, interval=None).awaitTermination()
 
     def publish_and_fail(draft: Snapshot, publish=Snapshot.publish) -> None:
@@ -169,7 +172,10 @@ def test_a_restart_scores_with_the_newest_models(spark, inbox, models, output):
         scoring.start_scored_ingest(checkout_stream(spark, inbox), output, models, interval=None).awaitTermination()
         save_models(spark, models, Models(sales_model=RevenueModel([1.0], [0.0], [99.0], trees=1)))
     scores = Snapshot.open(spark, output).read("checkout_scores")
-    assert rows_of(scores, "sale_id", "model_version", "predicted_revenue", "fraud") == [(10001, 1, 10, 0), (10002, 2, 99, 0)]
+    assert rows_of(scores, "sale_id", "model_version", "predicted_revenue", "fraud") == [
+        (10001, 1, 10, 0),
+        (10002, 2, 99, 0),
+    ]
 
 
 def test_exports_in_any_order_give_the_star_of_one_load(spark, odd, tmp_path, inbox, output):

@@ -95,7 +95,8 @@ def test_serving_without_its_model_fails_clearly(spark, tmp_path, serve, name):
 
 def test_the_dashboard_shows_the_reports(spark, odd_dir):
     def panel(name: str, report, item: str, value: str) -> list[tuple]:
-        return [(name, None if key is None else str(key), total) for key, total in rows_of(report(spark, odd_dir), item, value)]
+        lines = rows_of(report(spark, odd_dir), item, value)
+        return [(name, None if key is None else str(key), total) for key, total in lines]
 
     expected = [
         *panel("revenue_by_date", reports.revenue_by_date, "order_date", "total_revenue"),

@@ -104,7 +104,7 @@ def _audit(spark: SparkSession, given: Options) -> Outcome:
 
 
 def _check(spark: SparkSession, given: Options) -> Outcome:
-    failures = load.constraint_failures(Snapshot.open(spark, given.warehouse))
+    failures = load.check_warehouse(Snapshot.open(spark, given.warehouse))
     print(json.dumps(failures, indent=2))
     return int(any(failures.values()))
 

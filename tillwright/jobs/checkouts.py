@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.jobs.merge import not_yet_quarantined
-from tillwright.operators.checkouts import CHECKOUT_RULES, distinct_checkouts, screen_checkouts
-from tillwright.operators.constraints import Rule, orphans
-from tillwright.operators.joins import lookup, missing_from
+from tillwright.operators.checkouts import CHECKOUT_RULES, distinct_checkouts, refused_batches, screen_checkouts
+from tillwright.operators.constraints import Rule
+from tillwright.operators.joins import missing_from
 from tillwright.operators.ordering import number_rows
 from tillwright.schemas import CHECKOUT_FEED, CHECKOUT_LEDGER, FOREIGN_KEYS, WAREHOUSE_TABLES
-from tillwright.sources.scratch import checkpoint
+from tillwright.sources.scratch import land, temporary_landings
 from tillwright.sources.snapshots import Snapshot
 
 # Ids continue after these in an empty fact.
@@ -32,13 +32,12 @@ def append_feed_batches(spark: SparkSession, feed: str, warehouse: str) -> Snaps
     One row with an unknown dimension key or a value that does not fit refuses its batch. Refused rows are kept in
     ``quarantine_checkouts`` with their batch's reason, and are tried again if the batch is sent again.
     """
-    current = _open(spark, warehouse)
-    screened = checkpoint(screen_checkouts(_unseen(read_feed(spark, feed), current)))
-    unknown_keys = orphans(screened, "batch_id", {key: current.read(table) for key, table in FOREIGN_KEYS.items()})
-    faults = screened.select("batch_id", "reason").dropna()
-    faults = faults.union(unknown_keys.selectExpr("batch_id", "'unknown_key:' || key_column"))
-    refused_batches = faults.groupBy("batch_id").agg(F.min("reason").alias("reason"))
-    return _append(lookup(screened.drop("reason"), refused_batches, "batch_id", "left"), current)
+    current = open_for_checkouts(spark, warehouse)
+    dimensions = {key: current.read(table) for key, table in FOREIGN_KEYS.items()}
+    with temporary_landings(spark):
+        screened = land(screen_checkouts(unseen_checkouts(read_feed(spark, feed), current)))
+        refused = land(refused_batches(screened, dimensions).drop("fault_count"))
+        return _append(screened.drop("reason").join(refused, "batch_id", "left"), current)
 
 
 def append_checkouts(
@@ -49,17 +48,19 @@ def append_checkouts(
     Dimension keys are not checked. ``derive`` may turn the new checkouts, with their ids, into rows for further tables,
     which are published in the same step.
     """
-    current = _open(feed.sparkSession, warehouse)
-    return _append(screen_checkouts(_unseen(feed, current), rules), current, derive)
+    current = open_for_checkouts(feed.sparkSession, warehouse)
+    with temporary_landings(current.spark):
+        return _append(land(screen_checkouts(unseen_checkouts(feed, current), rules)), current, derive)
 
 
 def appended_checkouts(warehouse: Snapshot) -> DataFrame:
     """Each appended checkout, with the sale and the payment that it became, as the facts hold them."""
     payments = warehouse.read("fact_transactions").drop("customer_id")
-    return warehouse.read("checkout_ledger").join(warehouse.read("fact_sales"), "sale_id").join(payments, "transaction_id")
+    sales = warehouse.read("fact_sales")
+    return warehouse.read("checkout_ledger").join(sales, "sale_id").join(payments, "transaction_id")
 
 
-def unseen_checkouts(feed: DataFrame, state: Snapshot, ledger: str) -> DataFrame:
+def unseen_checkouts(feed: DataFrame, state: Snapshot, ledger: str = "checkout_ledger") -> DataFrame:
     """The distinct checkouts whose ``feed_id`` a ledger table lacks.
 
     Only the feed's own range of ids is read. Ids rise with time, so Parquet statistics skip most of a long ledger.
@@ -70,16 +71,12 @@ def unseen_checkouts(feed: DataFrame, state: Snapshot, ledger: str) -> DataFrame
     return distinct_checkouts(feed)
 
 
-def _open(spark: SparkSession, warehouse: str) -> Snapshot:
+def open_for_checkouts(spark: SparkSession, warehouse: str) -> Snapshot:
+    """A draft of the warehouse in which the six tables and the ledger exist."""
     return Snapshot.open(spark, warehouse).create_missing(WAREHOUSE_TABLES | {"checkout_ledger": CHECKOUT_LEDGER})
 
 
-def _unseen(feed: DataFrame, warehouse: Snapshot) -> DataFrame:
-    return unseen_checkouts(feed, warehouse, "checkout_ledger")
-
-
 def _append(judged: DataFrame, warehouse: Snapshot, derive: Derive | None = None) -> Snapshot:
-    judged = checkpoint(judged)
     last_sale, last_transaction = _last_ids(warehouse)
     numbered = number_rows(judged.where("reason IS NULL"), ["feed_id"], "sale_id", start=last_sale + 1)
     accepted = numbered.rows.withColumn("transaction_id", F.col("sale_id") - last_sale + last_transaction)

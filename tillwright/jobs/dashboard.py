@@ -35,7 +35,9 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, models: str) -> DataF
     return union_all(panels)
 
 
-def _panel(name: str, rows: DataFrame, item: str, value: str, quantity: str = "NULL", segment: str = "NULL") -> DataFrame:
+def _panel(
+    name: str, rows: DataFrame, item: str, value: str, quantity: str = "NULL", segment: str = "NULL"
+) -> DataFrame:
     return rows.selectExpr(
         f"'{name}' AS panel",
         f"string({item}) AS item",

@@ -22,13 +22,17 @@ class Refresh:
     steps_run: list[str]
 
 
-def exports_to_dashboard(spark: SparkSession, sales_export: str, payments_export: str, root: str, seed: int = 42) -> Refresh:
+def exports_to_dashboard(
+    spark: SparkSession, sales_export: str, payments_export: str, root: str, seed: int = 42
+) -> Refresh:
     """Bring the folders ``warehouse``, ``models``, ``results`` and ``dashboard`` under ``root`` up to date.
 
     Each step publishes, along with its output, a mark of the input that it was made from, and is skipped while that
     mark is current. So a stopped run resumes at the step that it had not finished, and changed exports redo them all.
     """
-    warehouse, results, dashboard = (Snapshot.open(spark, f"{root}/{name}") for name in ("warehouse", "results", "dashboard"))
+    warehouse = Snapshot.open(spark, f"{root}/warehouse")
+    results = Snapshot.open(spark, f"{root}/results")
+    dashboard = Snapshot.open(spark, f"{root}/dashboard")
     models = f"{root}/models"
     steps_run = []
 

@@ -1,4 +1,4 @@
-"""The run that a scheduler starts every hour: bootstrap, append the new checkouts, then try the models on the exports."""
+"""What a scheduler starts every hour: bootstrap, append the new checkouts, then try the models on the exports."""
 
 import logging
 from collections.abc import Callable
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 TASKS = ("bootstrap", "append", "revenue", "fraud", "segments", "similar")
+FACTS = ("fact_sales", "fact_transactions")
 ATTEMPTS = 2
 
 
@@ -37,7 +38,7 @@ def hourly_run(
     """Run the six tasks, each at most twice, and report on all of them. Both writing tasks are safe to repeat."""
     writes = {
         "bootstrap": lambda: _row_count(bootstrap_warehouse(spark, warehouse), *STARTER_KEYS),
-        "append": lambda: _row_count(append_checkouts(read_feed(spark, feed), warehouse), "fact_sales", "fact_transactions"),
+        "append": lambda: _row_count(append_checkouts(read_feed(spark, feed), warehouse), *FACTS),
     }
     reports = {task: TaskReport(task, "blocked") for task in TASKS}
     for task, action in writes.items():

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import ConstraintError
 from tillwright.operators import star
-from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, Rule, breaks_any, length_rules
-from tillwright.operators.joins import count_each, union_all
-from tillwright.schemas import FOREIGN_KEYS, PAYMENTS, PRIMARY_KEYS, SALES, WAREHOUSE_TABLES
+from tillwright.operators.constraints import (
+    BAD_DATE,
+    REVENUE_OVERFLOW,
+    Rule,
+    breaks_any,
+    constraint_failures,
+    length_rules,
+)
+from tillwright.operators.joins import union_all
+from tillwright.schemas import PAYMENTS, SALES, WAREHOUSE_TABLES
 from tillwright.session import run_together
 from tillwright.sources.csv_exports import read_payments_export, read_sales_export, require_exports
-from tillwright.sources.scratch import land
+from tillwright.sources.scratch import land, temporary_landings
 from tillwright.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
@@ -37,23 +44,25 @@ def stage_star_schema(
     """``load_star_schema`` up to its last step: return the checked draft."""
     spark = warehouse.spark
     require_exports(spark, sales_export, payments_export)
-    prepared = run_together(
-        spark,
-        {
-            "sales": lambda: _sales_tables(read_sales_export(spark, sales_export, null_tokens=null_tokens)),
-            "payments": lambda: _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens)),
-        },
-    )
-    draft = warehouse.stage(replace=prepared["sales"] | prepared["payments"])
-    if broken := {name: count for name, count in constraint_failures(draft).items() if count}:
+    preparations = {
+        "sales": lambda: _sales_tables(read_sales_export(spark, sales_export, null_tokens=null_tokens)),
+        "payments": lambda: _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens)),
+    }
+    with temporary_landings(spark):
+        prepared = run_together(spark, preparations)
+        draft = warehouse.stage(replace=prepared["sales"] | prepared["payments"])
+    if broken := {name: count for name, count in check_warehouse(draft).items() if count}:
         raise ConstraintError(f"the load was not published: {broken}")
     return _forget_checkouts(draft)
 
 
-def load_payments(spark: SparkSession, payments_export: str, warehouse: str, null_tokens: Sequence[str] = ()) -> Snapshot:
+def load_payments(
+    spark: SparkSession, payments_export: str, warehouse: str, null_tokens: Sequence[str] = ()
+) -> Snapshot:
     """Replace ``fact_transactions`` and ``quarantine_payments`` from a folder of CSV files."""
-    tables = _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens))
-    return Snapshot.open(spark, warehouse).stage(replace=tables).publish()
+    with temporary_landings(spark):
+        tables = _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens))
+        return Snapshot.open(spark, warehouse).stage(replace=tables).publish()
 
 
 def _sales_tables(export: DataFrame) -> dict[str, DataFrame]:
@@ -81,19 +90,12 @@ def _forget_checkouts(draft: Snapshot) -> Snapshot:
     return draft.emptied("checkout_ledger")
 
 
-def constraint_failures(warehouse: Snapshot) -> dict[str, int]:
-    """For every table and constraint, how many rows or keys break it. All are 0 in a sound warehouse."""
-    offenders = {}
+def check_warehouse(warehouse: Snapshot) -> dict[str, int]:
+    """Fail unless the six tables have their declared types, and count what breaks each of their other constraints."""
     for table, layout in WAREHOUSE_TABLES.items():
-        rows, key = warehouse.read(table), PRIMARY_KEYS[table]
-        if rows.schema.simpleString() != layout.simpleString():
-            raise ConstraintError(f"{table} is {rows.schema.simpleString()}, not {layout.simpleString()}")
-        offenders[f"{table}.text_length"] = rows.where(breaks_any(length_rules(layout.names)))
-        offenders[f"{table}.primary_key"] = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
-    for key, dimension in FOREIGN_KEYS.items():
-        used = warehouse.read("fact_sales").select(key).dropna().distinct()
-        offenders[f"fact_sales.{key}"] = used.join(warehouse.read(dimension), key, "left_anti")
-    return count_each(offenders)
+        if warehouse.schema(table).simpleString() != layout.simpleString():
+            raise ConstraintError(f"{table} is {warehouse.schema(table).simpleString()}, not {layout.simpleString()}")
+    return constraint_failures({table: warehouse.read(table) for table in WAREHOUSE_TABLES})
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,8 @@ def load_star_schema_strict(sales: DataFrame, payments: DataFrame, warehouse: st
     violations = _strict_violations(sales, payments)
     committed = not any(violations.values())
     if committed:
-        tables = star.build_star(sales) | {"fact_transactions": payments.where("transaction_id IS NOT NULL").to(PAYMENTS)}
+        tables = star.build_star(sales)
+        tables["fact_transactions"] = payments.where("transaction_id IS NOT NULL").to(PAYMENTS)
         current = _forget_checkouts(current.stage(replace=tables)).publish()
     else:
         log.warning("load refused; offending rows by table: %s", violations)

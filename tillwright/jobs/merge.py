@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators import star
-from tillwright.operators.joins import missing_from
+from tillwright.operators.joins import missing_from, union_all
 from tillwright.operators.ordering import first_rows
 from tillwright.schemas import DATES, PAYMENTS, WAREHOUSE_TABLES
-from tillwright.sources.scratch import land
+from tillwright.sources.scratch import land, temporary_landings
 from tillwright.sources.snapshots import Snapshot
 
 
@@ -28,34 +28,15 @@ def extend_dates(sales: DataFrame, warehouse: str) -> Snapshot:
 def merge_sales(sales: DataFrame, warehouse: str) -> Snapshot:
     """Add the export's new members, days and sales in one step, and its refused rows to ``quarantine_sales``."""
     current = Snapshot.open(sales.sparkSession, warehouse).create_missing(WAREHOUSE_TABLES)
-    screened = land(star.screen_sales(sales))
-    accepted = screened.where("reason IS NULL")
-
-    additions = {
-        dim.table: missing_from(star.members(accepted, dim), current.read(dim.table), dim.key) for dim in star.DIMENSIONS
-    }
-    additions["dim_date"] = star.date_dimension(accepted, current.read("dim_date"))
-    ids = accepted.selectExpr("transaction_id AS sale_id")
-    all_dates = current.read("dim_date").unionByName(additions["dim_date"], allowMissingColumns=True)
-    first_sales = first_rows(star.sale_rows(accepted, all_dates), "sale_id", "line_no")
-    additions["fact_sales"] = missing_from(first_sales, current.read("fact_sales"), "sale_id", ids)
-    refused = screened.where("reason IS NOT NULL").drop("order_day", "revenue")
-    additions["quarantine_sales"] = not_yet_quarantined(refused, current, "quarantine_sales")
-    return current.stage(append=additions).publish()
+    with temporary_landings(current.spark):
+        return current.stage(append=_new_sales(land(star.screen_sales(sales)), current)).publish()
 
 
 def merge_payments(payments: DataFrame, warehouse: str) -> Snapshot:
     """Add the payments whose id is new and has one version, and refused ones to ``quarantine_payments``."""
     current = Snapshot.open(payments.sparkSession, warehouse).create_missing({"fact_transactions": PAYMENTS})
-    screened = land(star.screen_payments(payments))
-    unseen = missing_from(screened.where("reason IS NULL"), current.read("fact_transactions"), "transaction_id")
-    judged = star.refuse_conflicting_payments(unseen)
-    refused = screened.unionByName(judged).where("reason IS NOT NULL")
-    additions = {
-        "fact_transactions": judged.where("reason IS NULL"),
-        "quarantine_payments": not_yet_quarantined(refused, current, "quarantine_payments"),
-    }
-    return current.stage(append=additions).publish()
+    with temporary_landings(current.spark):
+        return current.stage(append=_new_payments(land(star.screen_payments(payments)), current)).publish()
 
 
 def not_yet_quarantined(refused: DataFrame, warehouse: Snapshot, table: str) -> DataFrame:
@@ -63,3 +44,28 @@ def not_yet_quarantined(refused: DataFrame, warehouse: Snapshot, table: str) ->
     if not warehouse.parts(table):
         return refused
     return refused.exceptAll(warehouse.read(table).select(*refused.columns))
+
+
+def _new_sales(screened: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:
+    accepted = screened.where("reason IS NULL")
+    refused = screened.where("reason IS NOT NULL").drop("order_day", "revenue")
+    new_days = star.date_dimension(accepted, warehouse.read("dim_date"))
+    dates = union_all([warehouse.read("dim_date"), new_days])
+    first_sales = first_rows(star.sale_rows(accepted, dates), "sale_id", "line_no")
+    ids = accepted.selectExpr("transaction_id AS sale_id")
+    return {
+        **{d.table: missing_from(star.members(accepted, d), warehouse.read(d.table), d.key) for d in star.DIMENSIONS},
+        "dim_date": new_days,
+        "fact_sales": missing_from(first_sales, warehouse.read("fact_sales"), "sale_id", ids),
+        "quarantine_sales": not_yet_quarantined(refused, warehouse, "quarantine_sales"),
+    }
+
+
+def _new_payments(screened: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:
+    unseen = missing_from(screened.where("reason IS NULL"), warehouse.read("fact_transactions"), "transaction_id")
+    judged = star.refuse_conflicting_payments(unseen)
+    refused = screened.unionByName(judged).where("reason IS NOT NULL")
+    return {
+        "fact_transactions": judged.where("reason IS NULL"),
+        "quarantine_payments": not_yet_quarantined(refused, warehouse, "quarantine_payments"),
+    }

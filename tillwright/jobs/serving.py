@@ -49,7 +49,9 @@ def answer_requests(requests: DataFrame, models: str) -> DataFrame:
     )
 
 
-def assign_segments(sales: DataFrame, models: str, second_feature: Literal["quantity", "frequency"] = "quantity") -> DataFrame:
+def assign_segments(
+    sales: DataFrame, models: str, second_feature: Literal["quantity", "frequency"] = "quantity"
+) -> DataFrame:
     """Place each customer in the nearest stored segment, by spend (``feature_1``) and a second feature.
 
     The model is trained on summed quantity. 'frequency' puts the number of purchases in its place, for consumers that
@@ -64,8 +66,9 @@ def segment_moves(trained_on: DataFrame, added: DataFrame, models: str) -> DataF
     """Each customer's segment after further sales, beside the ``trained_segment`` from before; null if they are new."""
     model = load_models(added.sparkSession, models, "kmeans_model").kmeans_model
     before = customer_totals(trained_on)
+    since = customer_totals(added).toDF("customer_id", "added_revenue", "added_quantity")
     return (
-        before.join(customer_totals(added).toDF("customer_id", "added_revenue", "added_quantity"), "customer_id", "full")
+        before.join(since, "customer_id", "full")
         .select(
             "customer_id",
             F.expr("CAST(coalesce(total_revenue, 0) + coalesce(added_revenue, 0) AS decimal(20,2)) AS feature_1"),

@@ -37,7 +37,7 @@ class Metric(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """What training one model gives: its input with its answers added, and what is to be stored, published and logged."""
+    """What training one model gives: its input with the answers added, and what to store, publish and log."""
 
     scored: DataFrame
     tables: dict[str, DataFrame]
@@ -55,7 +55,8 @@ def train_revenue(sales: DataFrame, seed: int = 42) -> Training:
     """Fit the revenue forest and predict every one of the sales."""
     model = fit_revenue_model(sales, seed=seed)
     scored = model.predict(sales)
-    return Training(scored, _result("predictions_sales", scored), {"sales_model": model}, error_metrics("sales_model", scored))
+    metrics = error_metrics("sales_model", scored)
+    return Training(scored, _result("predictions_sales", scored), {"sales_model": model}, metrics)
 
 
 def train_segments(sales: DataFrame, seed: int = 42, with_silhouette: bool = True) -> Training:

@@ -49,9 +49,10 @@ class FraudModel:
         table = {"_from": [-math.inf, *self.cuts], "_to": [*self.cuts, math.inf], "anomaly_score": self.scores}
         steps = rows.sparkSession.createDataFrame(pa.table(table))
         cells = steps.selectExpr("*", f"explode(sequence({cell('_from')}, {cell('_to')})) AS _cell")
+        is_on_step = F.expr(f"{cell('_amount')} = _cell AND _amount >= _from AND _amount < _to")
         return (
             rows.withColumn("_amount", F.when(is_finite("amount"), F.col("amount").cast("double")))
-            .join(F.broadcast(cells), F.expr(f"{cell('_amount')} = _cell AND _amount >= _from AND _amount < _to"), "left")
+            .join(F.broadcast(cells), is_on_step, "left")
             .drop("_amount", "_cell", "_from", "_to")
         )
 

@@ -109,7 +109,9 @@ def _spread_levels(bags: DataFrame, feature: str) -> list[float]:
     return np.union1d(quantiles, np.linspace(min(quantiles), max(quantiles), count)).tolist()
 
 
-def _grow_trees(spark: SparkSession, summary: pa.Table, levels: Sequence[np.ndarray], trees: int, seed: int) -> np.ndarray:
+def _grow_trees(
+    spark: SparkSession, summary: pa.Table, levels: Sequence[np.ndarray], trees: int, seed: int
+) -> np.ndarray:
     """Grow the trees on the executors; one row of predictions each. The summary has at most BAGS rows per cell."""
     shared = spark.sparkContext.broadcast([summary[name].to_numpy() for name in ("cell", "rows", "mean")])
     shape = tuple(map(len, levels))

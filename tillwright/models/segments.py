@@ -52,13 +52,13 @@ class SegmentModel:
 
     def with_centres(self, rows: DataFrame, centre_columns: Sequence[str] = CENTRE_COLUMNS) -> DataFrame:
         """Add the coordinates of the centre of each row's ``segment``."""
-        coordinates = ([centre[axis] for centre in self.centres] for axis in (0, 1))
-        return rows.withColumns(
-            {name: F.get(constant_array(values), "segment") for name, values in zip(centre_columns, coordinates, strict=True)}
-        )
+        coordinates = (F.get(constant_array(centre[axis] for centre in self.centres), "segment") for axis in (0, 1))
+        return rows.withColumns(dict(zip(centre_columns, coordinates, strict=True)))
 
 
-def fit_segment_model(customers: DataFrame, features: Sequence[str] = FEATURES, k: int = 3, seed: int = 42) -> SegmentModel:
+def fit_segment_model(
+    customers: DataFrame, features: Sequence[str] = FEATURES, k: int = 3, seed: int = 42
+) -> SegmentModel:
     """Fit ``k`` centres, or one per distinct point if there are fewer. ``customers`` is read several times."""
     return fit_segment_models(customers, features, [k], seed)[k]
 

@@ -1,12 +1,12 @@
 """The checkout feed: each checkout is one sale and one payment, and may be sent more than once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import net_revenue
-from tillwright.operators.constraints import REVENUE_OVERFLOW, Rule, breaks_any, length_rules, refusal_reason
+from tillwright.operators.constraints import REVENUE_OVERFLOW, Rule, breaks_any, length_rules, orphans, refusal_reason
 from tillwright.schemas import MONEY
 
 CHECKOUT_RULES = (*length_rules(["payment_method"]), REVENUE_OVERFLOW)
@@ -25,6 +25,13 @@ def screen_checkouts(feed: DataFrame, rules: Sequence[Rule] = CHECKOUT_RULES) ->
     return feed.withColumn("revenue", net_revenue("unit_price")).withColumn("reason", refusal_reason(rules))
 
 
+def refused_batches(screened: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``batch_id`` with a refused row or an unknown dimension key: one ``reason``, and its ``fault_count``."""
+    unknown_keys = orphans(screened, "batch_id", dimensions).selectExpr("batch_id", "'unknown_key:' || key_column")
+    faults = screened.select("batch_id", "reason").dropna().union(unknown_keys)
+    return faults.groupBy("batch_id").agg(F.min("reason").alias("reason"), F.count("*").alias("fault_count"))
+
+
 def checkout_sales(feed: DataFrame) -> DataFrame:
     """The sale of each checkout, with its discounted revenue, except where the fact could not hold that revenue."""
     priced = feed.withColumn("revenue", net_revenue("unit_price")).where(~breaks_any([REVENUE_OVERFLOW]))

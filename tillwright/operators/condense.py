@@ -62,6 +62,6 @@ def condense(points: DataFrame, extents: dict[int, Extent]) -> DataFrame:
     sector = F.expr(f"floor(atan2({up}, {across}) * {RESOLUTION})")
     return (
         points.groupBy("segment", ring.alias("ring"), sector.alias("sector"))
-        .agg(F.expr("double(sum(x)) / count(*) AS x"), F.expr("double(sum(y)) / count(*) AS y"), F.expr("count(*) AS weight"))
+        .agg(*(F.expr(f"double(sum({axis})) / count(*) AS {axis}") for axis in "xy"), F.count("*").alias("weight"))
         .drop("ring", "sector")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import MONEY_LIMIT
-from tillwright.operators.joins import union_all
-from tillwright.schemas import TEXT_LIMITS
+from tillwright.operators.joins import count_each, union_all
+from tillwright.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS
 
 
 @dataclass(frozen=True)
@@ -70,3 +70,19 @@ def orphans(fact: DataFrame, row_id: str, dimensions: Mapping[str, DataFrame]) -
         .selectExpr(row_id, f"'{key}' AS key_column", f"string({key}) AS key_value")
         for key, dimension in dimensions.items()
     )
+
+
+def constraint_failures(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """For the six warehouse tables, the rows with over-long text and the distinct keys that are repeated or unknown.
+
+    The counts are named 'table.text_length', 'table.primary_key' and 'fact_sales.' plus the foreign key.
+    """
+    offenders = {}
+    for table, key in PRIMARY_KEYS.items():
+        rows = tables[table]
+        offenders[f"{table}.text_length"] = rows.where(breaks_any(length_rules(rows.columns)))
+        offenders[f"{table}.primary_key"] = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
+    for key, dimension in FOREIGN_KEYS.items():
+        used = tables["fact_sales"].select(key).dropna().distinct()
+        offenders[f"fact_sales.{key}"] = used.join(tables[dimension], key, "left_anti")
+    return count_each(offenders)

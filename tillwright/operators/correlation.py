@@ -65,7 +65,9 @@ class PurchaseMatrix:
     def of(cls, basket: DataFrame, piece_size: int = PIECE_SIZE) -> PurchaseMatrix:
         """Compute the basket table once and measure it."""
         basket = checkpoint(basket)
-        baskets = basket.groupBy("customer_id").agg(F.expr("count(*) AS size"), F.expr("max(abs(mean_quantity)) AS most"))
+        baskets = basket.groupBy("customer_id").agg(
+            F.expr("count(*) AS size"), F.expr("max(abs(mean_quantity)) AS most")
+        )
         figures = baskets.selectExpr(
             "count(*)",
             f"count_if(size > {piece_size})",
@@ -187,7 +189,8 @@ def correlation_matrix(matrix: PurchaseMatrix, listed: Sequence) -> DataFrame:
     is_listed = F.col("product_id").isin(*listed)
     products = checkpoint(matrix.products().where(is_listed))
     ids = matrix.basket.where(is_listed).select("product_id").distinct()
-    whole_list = ids.join(F.broadcast(products), "product_id", "left").selectExpr("product_id", "0D AS weight", "profile")
+    described = ids.join(F.broadcast(products), "product_id", "left")
+    whole_list = described.selectExpr("product_id", "0D AS weight", "profile")
     baskets = (
         union_all([matrix.entries(F.broadcast(products)).where(is_listed), whole_list])
         .repartition(task_count(ids.sparkSession, matrix.customers, PAIRS_PER_TASK / 100), "customer_id")

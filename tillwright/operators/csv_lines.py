@@ -34,7 +34,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: the columns that its header lacks or adds, and how many of its lines are unusable."""
     header = F.col("header")
     columns = _header_columns()
-    expected = F.when(F.col("file_name").startswith(SALES_FILE_PREFIX), _names(SALES_EXPORT)).otherwise(_names(PAYMENTS))
+    holds_sales = F.col("file_name").startswith(SALES_FILE_PREFIX)
+    expected = F.when(holds_sales, _names(SALES_EXPORT)).otherwise(_names(PAYMENTS))
     counts = (
         _with_headers(lines, {"width": F.array_size(columns)})
         .withColumn("fields", F.array_size(split_fields(F.col("line_text"))))
@@ -69,7 +70,8 @@ def parse_lines(lines: DataFrame, layout: StructType, null_tokens: Sequence[str]
         "width": F.array_size(columns),
         "places": F.transform(_names(layout), lambda name: F.array_position(columns, name).cast("int") - 1),
     }
-    split = _with_headers(lines, binding).where("line_text != ''").withColumn("fields", split_fields(F.col("line_text")))
+    filled = _with_headers(lines, binding).where("line_text != ''")
+    split = filled.withColumn("fields", split_fields(F.col("line_text")))
     texts = split.selectExpr(
         "file_path",
         "file_name",
@@ -109,19 +111,26 @@ def join_spanning_lines(lines: DataFrame) -> DataFrame:
     is_whole = F.expr("starts = 1 AND parity = 0")
     pieces = running_total(placed.where(~is_whole), ["file_path", "line_id"], "starts", "record").rows
     opens_badly = (F.col("starts") == 1) & ~ends_in_open_field(text)
-    checked = pieces.groupBy("record", "file_path").agg((F.bool_or(opens_badly) | (F.count("*") > MAX_RECORD_LINES)).alias("bad"))
+    is_runaway = F.bool_or(opens_badly) | (F.count("*") > MAX_RECORD_LINES)
+    checked = pieces.groupBy("record", "file_path").agg(is_runaway.alias("bad"))
     if runaway := checked.where("bad").first():
         raise ValueError(f"{runaway.file_path} has a stray quote, so its records cannot be told apart")
+    # Line ends belong to the record, except that of its closing line.
+    piece = "line_text || if(parity > starts, '', line_end)"
     records = pieces.groupBy("record", "file_path").agg(
         F.min("line_id").alias("line_id"),
-        F.expr("array_sort(collect_list(struct(line_id, line_text || if(parity > starts, '', line_end) AS text))) AS all"),
+        F.expr(f"array_sort(collect_list(struct(line_id, {piece} AS text))) AS all"),
     )
     whole = placed.where(is_whole & (text != "")).select(*columns)
     return whole.union(records.selectExpr("file_path", "line_id", "array_join(all.text, '')"))
 
 
 def convert_fields(
-    texts: DataFrame, layout: StructType, text_nulls: Sequence[str], value_nulls: Sequence[str], whole_seconds: bool = False
+    texts: DataFrame,
+    layout: StructType,
+    text_nulls: Sequence[str],
+    value_nulls: Sequence[str],
+    whole_seconds: bool = False,
 ) -> DataFrame:
     """Turn text columns into the layout's types, naming in ``reason`` the first that cannot be converted.
 
@@ -129,9 +138,10 @@ def convert_fields(
     """
     values = {field.name: field.dataType for field in layout if not isinstance(field.dataType, StringType)}
     present = {name: null_if_token(F.col(name), value_nulls if name in values else text_nulls) for name in layout.names}
-    converted = {f"_typed_{name}": typed_value(F.col(name), data_type, whole_seconds) for name, data_type in values.items()}
+    converted = {f"_typed_{name}": typed_value(F.col(name), kind, whole_seconds) for name, kind in values.items()}
     failures = (f"if(`{name}` IS NOT NULL AND `_typed_{name}` IS NULL, 'bad_value:{name}', NULL)" for name in values)
-    outputs = {name: f"`_typed_{name}`" for name in values} | {"reason": f"coalesce({', '.join(['reason', *failures])})"}
+    outputs = {name: f"`_typed_{name}`" for name in values}
+    outputs["reason"] = f"coalesce({', '.join(['reason', *failures])})"
     selection = (f"{outputs[name]} AS `{name}`" if name in outputs else f"`{name}`" for name in texts.columns)
     return texts.withColumns(present).withColumns(converted).selectExpr(*selection)
 

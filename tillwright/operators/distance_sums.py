@@ -89,7 +89,7 @@ def _sums_by_tree(points: DataFrame, segment_count: int) -> DataFrame:
     used = union_all(uses)
     blocks = union_all(rows.withColumn("level", F.lit(level)) for level, rows in enumerate(levels))
     task_sources = used.join(blocks, ["level", "block"]).select(*task, "x", "y", "masses")
-    task_targets = used.select(*task).distinct().join(targets, "target").select(*task, "slot", "x", "y", "segment", "weight")
+    task_targets = used.select(*task).distinct().join(targets.drop("masses"), "target")
 
     def partial_sums(block: pa.Table, sources: pa.Table) -> pa.Table:
         return block.select(["slot", "segment", "weight"]).append_column("sums", _sum_distances(block, sources))
@@ -160,7 +160,7 @@ def _proxies(block: pa.Table) -> pa.Table:
 
 
 def _interpolate(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes that span the values, and each value's Lagrange weights on them. Few distinct values are their own nodes."""
+    """Nodes that span the values, and each value's Lagrange weights on them. A few values are their own nodes."""
     nodes = np.unique(values)
     if len(nodes) <= PROXIES_PER_AXIS:
         return nodes, (values[:, None] == nodes).astype(float)

@@ -70,7 +70,7 @@ def classification_report(rows: DataFrame, label: str = "is_fraud", flag: str =
         "1": [f"{name}1" for name in (*measures, "support", "predicted")],
         "accuracy": [ratio("correct0 + correct1", "total")] * 3 + ["total"] * 2,
         "macro avg": [f"({name}0 + {name}1) / 2" for name in measures] + ["total"] * 2,
-        "weighted avg": [ratio(f"{name}0 * support0 + {name}1 * support1", "total") for name in measures] + ["total"] * 2,
+        "weighted avg": [ratio(f"{m}0 * support0 + {m}1 * support1", "total") for m in measures] + ["total"] * 2,
     }
     cells = ", ".join(f"'{title}', {', '.join(values)}" for title, values in lines.items())
     return (

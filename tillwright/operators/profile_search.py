@@ -95,7 +95,9 @@ class ProfileIndex:
     def _blocks(self, size: int) -> DataFrame:
         """The lowest and highest value on each axis, and the smallest id, in every run of so many products."""
         if size == 1:
-            blocks = self.products.selectExpr("slot AS block", "profile AS low", "profile AS high", "product_id AS first_id")
+            blocks = self.products.selectExpr(
+                "slot AS block", "profile AS low", "profile AS high", "product_id AS first_id"
+            )
         else:
             low, high = (", ".join(f"{end}(profile[{axis}])" for axis in range(self.width)) for end in ("min", "max"))
             blocks = self.products.groupBy(F.expr(f"slot div {size} AS block")).agg(

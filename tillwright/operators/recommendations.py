@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import unit_hash
-from tillwright.operators.correlation import PurchaseMatrix, as_score, best_first, pair_score
+from tillwright.operators.correlation import PurchaseMatrix, best_first, pair_score
 from tillwright.operators.joins import lookup, union_all
 from tillwright.operators.ordering import top_rows_per
 from tillwright.operators.profile_search import ProfileIndex

@@ -4,6 +4,7 @@
 ``reason`` to every row, null if it may be loaded. A reason that the CSV reader has already given is kept.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwright import schemas
 from tillwright.functions.dates import calendar_parts, leading_day
 from tillwright.functions.money import gross_revenue
-from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, length_rules, refusal_reason
+from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, Rule, length_rules, refusal_reason
 from tillwright.operators.joins import lookup, union_all
 from tillwright.operators.ordering import first_rows
 
@@ -47,9 +48,9 @@ def with_day_and_revenue(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"order_day": leading_day("order_date"), "revenue": gross_revenue()})
 
 
-def screen_sales(sales: DataFrame) -> DataFrame:
-    """Add day, revenue and the ``reason`` for which the warehouse's types would refuse each row."""
-    return _with_reason(with_day_and_revenue(sales), refusal_reason(SALES_RULES))
+def screen_sales(sales: DataFrame, rules: Sequence[Rule] = SALES_RULES) -> DataFrame:
+    """Add day, revenue and the ``reason`` for which the rules, by default the warehouse's types, refuse each row."""
+    return _with_reason(with_day_and_revenue(sales), refusal_reason(rules))
 
 
 def screen_payments(payments: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def sale_rows(sales: DataFrame, dates: DataFrame) -> DataFrame:
 def repeated_ids(accepted: DataFrame) -> DataFrame:
     """Each ``repeated_id`` among the rows, with its ``first_line``. Finding them shuffles two numbers per row."""
     ids = accepted.where("transaction_id IS NOT NULL").groupBy(F.col("transaction_id").alias("repeated_id"))
-    return ids.agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    counted = ids.agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies"))
+    return counted.where("copies > 1").drop("copies")
 
 
 def build_star(accepted: DataFrame, repeats: DataFrame | None = None) -> dict[str, DataFrame]:

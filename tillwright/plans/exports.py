@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import net_revenue
-from tillwright.operators import constraints, star
+from tillwright.operators import constraints, reports, star
 from tillwright.operators.csv_lines import audit_files
 from tillwright.operators.joins import union_all
 from tillwright.schemas import PAYMENTS, SALES_EXPORT
@@ -120,6 +120,20 @@ UNION ALL SELECT line_no, 'revenue', 'overflow', NULL FROM dated WHERE abs(reven
 """
 
 
+def customer_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported customer's summed unit prices and quantities, on which the segment trial is trained."""
+    return reports.customer_price_totals(read_table(spark, data_dir, "sales_raw"))
+
+
+CUSTOMER_PRICE_TOTALS_SQL = """
+SELECT customer_id, coalesce(sum(price), 0)::DECIMAL(20, 2) AS total_price,
+       coalesce(sum(quantity), 0)::BIGINT AS total_quantity
+FROM sales_raw
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+"""
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated ids in both exports, telling plain repeats from conflicting versions."""
     return union_all(

@@ -85,4 +85,5 @@ def fraud_flags_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_fraud_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the fraud checks, from a detector that was stored and loaded again."""
-    return serving.answer_fraud_requests(read_table(spark, data_dir, "score_requests"), store_fraud_model(spark, data_dir))
+    models = store_fraud_model(spark, data_dir)
+    return serving.answer_fraud_requests(read_table(spark, data_dir, "score_requests"), models)

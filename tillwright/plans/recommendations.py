@@ -127,7 +127,8 @@ def recommendations_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists after the checkout feed was counted in, with each entry's rank before."""
     results = scratch_location(spark, "results")
     before = jobs.start_recommendations(read_table(spark, data_dir, "wh_sales"), results)
-    return jobs.list_changes(before, jobs.refresh_recommendations(read_table(spark, data_dir, "checkout_feed"), results))
+    after = jobs.refresh_recommendations(read_table(spark, data_dir, "checkout_feed"), results)
+    return jobs.list_changes(before, after)
 
 
 _SALES_AND_CHECKOUTS = "(SELECT * FROM wh_sales UNION ALL BY NAME SELECT DISTINCT * FROM checkout_feed)"

@@ -20,7 +20,8 @@ def revenue_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of predicting each input pair's mean, as read back from the metric log."""
     metrics = training.error_metrics("pair_mean", pair_mean_baseline(read_table(spark, data_dir, "wh_sales")))
-    return training.log_metrics(spark, scratch_location(spark, "results"), metrics).read("model_metrics").drop("timestamp")
+    results = training.log_metrics(spark, scratch_location(spark, "results"), metrics)
+    return results.read("model_metrics").drop("timestamp")
 
 
 REVENUE_ERROR_METRICS_SQL = """

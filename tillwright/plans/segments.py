@@ -25,6 +25,10 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(reports.customer_totals(read_table(spark, data_dir, "wh_sales")))
 
 
+def _banded_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customers(spark, data_dir).withColumn("segment", F.expr(REVENUE_BAND))
+
+
 def store_segment_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the segments, store them in a new model folder and return that."""
     models = scratch_location(spark, "models")
@@ -51,7 +55,7 @@ def segments_from_given_centres(
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the revenue bands are, exactly."""
-    return silhouette.silhouette_by_segment(_customers(spark, data_dir).withColumn("segment", F.expr(REVENUE_BAND)), FEATURES)
+    return silhouette.silhouette_by_segment(_banded_customers(spark, data_dir), FEATURES)
 
 
 SEGMENT_SILHOUETTE_SQL = f"""
@@ -81,7 +85,7 @@ GROUP BY segment
 
 def segment_silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the revenue bands are, estimated at a cost that is linear in the customers."""
-    return silhouette.estimate_silhouette(_customers(spark, data_dir).withColumn("segment", F.expr(REVENUE_BAND)), FEATURES)
+    return silhouette.estimate_silhouette(_banded_customers(spark, data_dir), FEATURES)
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
@@ -106,7 +110,8 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learned segment's size, revenue, age and labelled fraud."""
     customers = _customers(spark, data_dir)
     placed = segments.fit_segment_model(customers).assign(customers)
-    return reports.segment_profiles(placed, *(read_table(spark, data_dir, name) for name in ("wh_customers", "wh_transactions")))
+    details = (read_table(spark, data_dir, name) for name in ("wh_customers", "wh_transactions"))
+    return reports.segment_profiles(placed, *details)
 
 
 def serve_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ _LONG_FORM = {
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five tables that a training run publishes, stacked in long form."""
     warehouse = attach_warehouse(spark, data_dir, "fact_sales", "fact_transactions")
-    results = training.train_and_score(spark, warehouse, scratch_location(spark, "models"), scratch_location(spark, "results"))
+    models = scratch_location(spark, "models")
+    results = training.train_and_score(spark, warehouse, models, scratch_location(spark, "results"))
     return union_all(
         results.read(table).selectExpr(
             f"'{table}' AS result", f"string({item}) AS item", f"string({other}) AS other", f"double({value}) AS value"

@@ -125,6 +125,19 @@ FOREIGN_KEYS = {
 # Which sale and which payment each accepted checkout became.
 CHECKOUT_LEDGER = _layout(feed_id=ID, sale_id=ID, transaction_id=ID)
 
+CHECKED_PAYMENTS = _layout(feed_id=ID, customer_id=TEXT, amount=MONEY, anomaly_score=REAL, threshold=REAL, fraud=INT)
+CHECKOUT_SCORES = _layout(
+    feed_id=ID,
+    sale_id=ID,
+    transaction_id=ID,
+    predicted_revenue=REAL,
+    anomaly_score=REAL,
+    threshold=REAL,
+    fraud=INT,
+    model_version=INT,
+)
+ANSWERS = _layout(request_id=ID, status=TEXT, predicted_revenue=REAL, fraud=INT)
+
 METRIC_LOG = _layout(model_name=TEXT, metric_name=TEXT, metric_value=REAL, rows_scored=ID, timestamp=TIME)
 RESULT_TABLES = {
     "predictions_sales": _layout(sale_id=ID, predicted_revenue=REAL),

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ def build_session(app_name: str = "tillwright") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -56,7 +58,10 @@ def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result
     if len(actions) <= 1:
         return {name: action() for name, action in actions.items()}
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in futures.items()}
 
 

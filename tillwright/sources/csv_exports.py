@@ -127,7 +127,7 @@ def stream_export(spark: SparkSession, folder: str, layout: StructType, **option
     """Like ``read_export``, for files as they land. Each must have exactly the layout's columns, in its order."""
     records = (
         spark.readStream.schema(_text_layout(layout.names))
-        .options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, recursiveFileLookup=True, **options)
+        .options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, **options)
         .csv(folder)
     )
     return convert_fields(records.selectExpr(*layout.names, _BROKEN_REASON), layout, (), NULL_TOKENS)
@@ -168,7 +168,8 @@ def _scan(spark: SparkSession, uris: list[str], layout: StructType, columns: tup
     paths = [files.literal_path(uri) for uri in uris]
     if split == "at_records":
         fields = F.from_csv("line_text", _text_layout(names).toDDL(), _CSV_OPTIONS).alias("fields")
-        records = join_spanning_lines(_lines(spark, paths)).select("*", fields).select("file_path", "line_id", "fields.*")
+        parsed = join_spanning_lines(_lines(spark, paths)).select("*", fields)
+        records = parsed.select("file_path", "line_id", "fields.*")
     else:
         reader = spark.read.schema(_text_layout(names)).options(**_CSV_OPTIONS, multiLine=split == "never")
         records = reader.csv(paths).selectExpr("_metadata.file_path", _LINE_ID, "*")

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from tillwright.sources import files
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_landing_folder: ContextVar[str | None] = ContextVar("landing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +43,28 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_location(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch location that is removed as soon as the block ends."""
+    location = scratch_location(spark, label)
+    try:
+        yield location
+    finally:
+        file_system, path = files.resolve(spark, location)
+        file_system.delete(path, True)
+
+
+@contextmanager
+def temporary_landings(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are landed within the block when it ends, so that long runs do not pile them up."""
+    with temporary_location(spark, "landings") as folder:
+        previous = _landing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _landing_folder.reset(previous)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once for several later uses. Suits narrow results that are read again in full."""
     shared_folder(rows.sparkSession)
@@ -51,6 +77,7 @@ def land(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     Unlike those of a checkpoint, later reads prune columns, push filters down and know the true size.
     """
     spark = spark or rows.sparkSession
-    location = scratch_location(spark, "table")
+    folder = _landing_folder.get()
+    location = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_location(spark, "table")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

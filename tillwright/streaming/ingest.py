@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwright.jobs.checkouts import Derive, append_checkouts
+from tillwright.jobs.checkouts import Derive, append_checkouts, open_for_checkouts
 from tillwright.operators import star
-from tillwright.operators.constraints import BAD_DATE, Rule, refusal_reason
+from tillwright.operators.constraints import BAD_DATE, Rule
 from tillwright.operators.joins import missing_from, union_all
 from tillwright.operators.ordering import first_rows
 from tillwright.schemas import DATES, PRIMARY_KEYS
@@ -27,7 +27,9 @@ def start_feed_ingest(
     The warehouse's own ledger says which checkouts it holds. So copies, replayed batches and checkouts that the hourly
     run has appended are all skipped in the same way, even if the stream's checkpoint is lost.
     """
-    return for_each_batch(feed, warehouse, "checkouts", interval, lambda rows, _: append_checkouts(rows, warehouse, derive))
+    open_for_checkouts(feed.sparkSession, warehouse).publish()
+    append = partial(append_checkouts, warehouse=warehouse, derive=derive)
+    return for_each_batch(feed, warehouse, "checkouts", interval, lambda rows, _: append(rows))
 
 
 def start_export_load(sales: DataFrame, warehouse: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -36,17 +38,24 @@ def start_export_load(sales: DataFrame, warehouse: str, interval: str | None = D
     For every member and sale the row of lowest ``line_no`` wins, even if it comes last, so the tables keep that column.
     Text of any length and revenue of any size are stored. Rows without a day go to ``quarantine_sales``.
     """
+    current = Snapshot.open(sales.sparkSession, warehouse).create_missing({"dim_date": DATES})
+    tables = _table_rows(star.with_day_and_revenue(sales), current)
+    current.create_missing({table: rows.schema.toNullable() for table, rows in tables.items()}).publish()
     return publish_batches(sales, warehouse, "exports", interval, _stage_export_batch)
 
 
+def _table_rows(sales: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:
+    """What the export rows offer to each table whose rows can be overruled."""
+    members = {dimension.table: star.member_rows(sales, dimension) for dimension in star.DIMENSIONS}
+    return members | {"fact_sales": star.sale_rows(sales, warehouse.read("dim_date"))}
+
+
 def _stage_export_batch(sales: DataFrame, current: Snapshot) -> Snapshot:
-    draft = current.create_missing({"dim_date": DATES})
-    screened = star.with_day_and_revenue(sales).withColumn("reason", F.coalesce("reason", refusal_reason(_EXPORT_RULES)))
+    screened = star.screen_sales(sales, _EXPORT_RULES)
     accepted = screened.where("reason IS NULL")
-    draft = draft.stage(append={"dim_date": star.date_dimension(accepted, draft.read("dim_date"))})
+    draft = current.stage(append={"dim_date": star.date_dimension(accepted, current.read("dim_date"))})
 
-    incoming = {dimension.table: star.member_rows(accepted, dimension) for dimension in star.DIMENSIONS}
-    incoming["fact_sales"] = star.sale_rows(accepted, draft.read("dim_date"))
+    incoming = _table_rows(accepted, draft)
     keys = accepted.withColumnRenamed("transaction_id", "sale_id")
     searches = {table: partial(_overruled_parts, draft, table, keys) for table in incoming}
 
@@ -67,7 +76,8 @@ def _overruled_parts(warehouse: Snapshot, table: str, keys: DataFrame) -> list[s
         return []
     key = PRIMARY_KEYS[table]
     stored = union_all(
-        warehouse.read(table, [part]).select(key, "line_no", F.lit(part).alias("part")) for part in warehouse.parts(table)
+        warehouse.read(table, [part]).select(key, "line_no", F.lit(part).alias("part"))
+        for part in warehouse.parts(table)
     )
     overruled = stored.join(keys.groupBy(key).agg(F.min("line_no").alias("earliest")), key).where("earliest < line_no")
     return [row.part for row in overruled.select("part").distinct().collect()]

@@ -56,7 +56,8 @@ def start_top_products(
         return draft.stage(replace={"top_products": reports.rank_products(PRODUCT_REVENUE.read(draft))})
 
     sales = checkout_sales(feed).select("feed_id", "product_id", "revenue")
-    return _start(sales, warehouse, "fact_sales", reports.product_revenue, PRODUCT_REVENUE, output, interval, with_leaders)
+    summarise = reports.product_revenue
+    return _start(sales, warehouse, "fact_sales", summarise, PRODUCT_REVENUE, output, interval, with_leaders)
 
 
 def start_customer_segments(
@@ -106,7 +107,7 @@ def _start(
     def stage(rows: DataFrame, state: Snapshot) -> Snapshot:
         if baseline.parts("checkout_ledger"):
             # Checkouts that had reached the warehouse before the first start are in the totals already.
-            rows = unseen_checkouts(rows, baseline, "checkout_ledger")
+            rows = unseen_checkouts(rows, baseline)
         return finish(totals.add(state, summarise(rows)))
 
     return publish_batches(distinct_checkouts(arrivals), output, totals.table, interval, stage)

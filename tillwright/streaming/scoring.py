@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwright.jobs.serving import answer_requests
 from tillwright.models.store import load_models
 from tillwright.operators.checkouts import distinct_checkouts
+from tillwright.schemas import ANSWERS, CHECKED_PAYMENTS, CHECKOUT_SCORES
 from tillwright.sources.snapshots import Snapshot
 from tillwright.streaming.ingest import start_feed_ingest
 from tillwright.streaming.sinks import DEFAULT_INTERVAL, publish_batches, stream_writer
@@ -22,8 +23,7 @@ def start_request_scoring(
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """The answers that ``start_request_scoring`` has committed so far."""
-    layout = "request_id long, status string, predicted_revenue double, fraud int"
-    return spark.read.schema(layout).parquet(f"{output}/answers")
+    return spark.read.schema(ANSWERS).parquet(f"{output}/answers")
 
 
 def start_payment_alerts(
@@ -31,6 +31,8 @@ def start_payment_alerts(
 ) -> StreamingQuery:
     """Append each payment's verdict to ``checked_payments``, and the suspicious ones also to ``payment_alerts``."""
     model = load_models(feed.sparkSession, models, "fraud_model").fraud_model
+    tables = dict.fromkeys(("checked_payments", "payment_alerts"), CHECKED_PAYMENTS)
+    Snapshot.open(feed.sparkSession, output).create_missing(tables).publish()
 
     def stage(payments: DataFrame, current: Snapshot) -> Snapshot:
         checked = model.flag(payments)
@@ -48,10 +50,10 @@ def start_scored_ingest(
     Training may replace the stored models at any time. The running stream keeps its own; a restart takes the newest.
     """
     stored = load_models(feed.sparkSession, models, "sales_model", "fraud_model")
+    Snapshot.open(feed.sparkSession, warehouse).create_missing({"checkout_scores": CHECKOUT_SCORES}).publish()
 
     def scores(checkouts: DataFrame) -> dict[str, DataFrame]:
         scored = stored.fraud_model.flag(stored.sales_model.predict(checkouts))
-        columns = ["feed_id", "sale_id", "transaction_id", "predicted_revenue", "anomaly_score", "threshold", "fraud"]
-        return {"checkout_scores": scored.select(*columns, F.lit(stored.version).alias("model_version"))}
+        return {"checkout_scores": scored.withColumn("model_version", F.lit(stored.version))}
 
     return start_feed_ingest(feed, warehouse, interval, scores)

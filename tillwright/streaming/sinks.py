@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwright.session import default_settings
-from tillwright.sources.scratch import land
+from tillwright.sources.scratch import land, temporary_landings
 from tillwright.sources.snapshots import Snapshot
 
 DEFAULT_INTERVAL = "60 seconds"
@@ -35,9 +35,13 @@ def for_each_batch(
     rows belong to the caller's session, in which adaptive execution is available.
     """
     spark = stream.sparkSession
-    writer = stream_writer(stream, output, name, interval).foreachBatch(lambda rows, n: handle(land(rows, spark), n))
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        with temporary_landings(spark):
+            handle(land(rows, spark), number)
+
     with default_settings(spark, _STATE_SETTINGS):
-        return writer.start()
+        return stream_writer(stream, output, name, interval).foreachBatch(on_batch).start()
 
 
 def publish_batches(

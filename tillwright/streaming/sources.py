@@ -5,17 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.schemas import CHECKOUT_FEED, NUMBERED_SALES_EXPORT, SCORE_REQUESTS
 from tillwright.sources.csv_exports import stream_export
 
+# By default Spark silently skips a file whose timestamp is a week older than the newest one it has seen.
+_ANY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def checkout_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Checkouts from Parquet files."""
-    return spark.readStream.schema(CHECKOUT_FEED).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(CHECKOUT_FEED).options(**_ANY_FILE | options).parquet(folder)
 
 
 def request_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Scoring requests from Parquet files."""
-    return spark.readStream.schema(SCORE_REQUESTS).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(SCORE_REQUESTS).options(**_ANY_FILE | options).parquet(folder)
 
 
 def sales_export_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Sales from CSV files. They may land in any order, so each row brings its own ``line_no``."""
-    return stream_export(spark, folder, NUMBERED_SALES_EXPORT, **options)
+    return stream_export(spark, folder, NUMBERED_SALES_EXPORT, **_ANY_FILE | options)
