@@ -40,6 +40,15 @@ def test_a_stream_can_catch_up_once(spark, run, odd_dir, tmp_path):
     assert read_live_report(spark, str(tmp_path / "output"), "top_products").count() == 10
 
 
-def test_a_missing_input_gives_a_message_and_a_failing_status(run, tmp_path, caplog):
-    assert run("load", sales=tmp_path / "absent", payments=tmp_path, warehouse=tmp_path / "warehouse") == 1
-    assert "no export files" in caplog.text
+@pytest.mark.parametrize(
+    ("command", "options", "message"),
+    [
+        ("load", "sales payments warehouse", "no export files"),
+        ("append", "feed warehouse", "no Parquet data"),
+        ("sql", "warehouse statement", "no tables are published"),
+        ("train", "warehouse models results", "has no table fact_sales"),
+    ],
+)
+def test_a_missing_input_gives_a_message_and_a_failing_status(run, tmp_path, caplog, command, options, message):
+    assert run(command, **dict.fromkeys(options.split(), tmp_path / "absent")) == 1
+    assert message in caplog.text and not (tmp_path / "absent").exists()

@@ -15,7 +15,7 @@ from tillwright.schemas import PRIMARY_KEYS, SCORE_REQUESTS
 from tillwright.session import build_session
 from tillwright.sources import csv_exports, database
 from tillwright.sources.snapshots import Snapshot
-from tillwright.sources.tables import copy_warehouse
+from tillwright.sources.tables import copy_warehouse, read_parquet
 from tillwright.streaming import ingest, live_reports, scoring
 from tillwright.streaming.sinks import DEFAULT_INTERVAL
 from tillwright.streaming.sources import checkout_stream, request_stream, sales_export_stream
@@ -129,7 +129,7 @@ def _refresh(spark: SparkSession, given: Options) -> Outcome:
 
 
 def _score(spark: SparkSession, given: Options) -> Outcome:
-    return serving.answer_requests(spark.read.schema(SCORE_REQUESTS).parquet(given.requests), given.models)
+    return serving.answer_requests(read_parquet(spark, given.requests, SCORE_REQUESTS), given.models)
 
 
 def _sql(spark: SparkSession, given: Options) -> Outcome:

@@ -13,6 +13,7 @@ from tillwright.operators.ordering import number_rows
 from tillwright.schemas import CHECKOUT_FEED, CHECKOUT_LEDGER, FOREIGN_KEYS, WAREHOUSE_TABLES
 from tillwright.sources.scratch import land, temporary_landings
 from tillwright.sources.snapshots import Snapshot
+from tillwright.sources.tables import read_parquet
 
 # Ids continue after these in an empty fact.
 SALE_ID_FLOOR = 10000
@@ -23,7 +24,7 @@ Derive = Callable[[DataFrame], dict[str, DataFrame]]
 
 def read_feed(spark: SparkSession, feed: str) -> DataFrame:
     """The checkouts in a Parquet file or folder."""
-    return spark.read.schema(CHECKOUT_FEED).option("recursiveFileLookup", True).parquet(feed)
+    return read_parquet(spark, feed, CHECKOUT_FEED)
 
 
 def append_feed_batches(spark: SparkSession, feed: str, warehouse: str) -> Snapshot:

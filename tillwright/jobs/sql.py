@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.errors import MissingInputError
 from tillwright.sources.snapshots import Snapshot
 
 
@@ -15,6 +16,8 @@ def run_sql(
     The location's current tables become temporary views under their own names, replacing any views of those names.
     """
     tables = Snapshot.open(spark, location)
+    if not tables.tables:
+        raise MissingInputError(f"no tables are published at {location}")
     for name in tables.tables:
         tables.read(name).createOrReplaceTempView(name)
     return spark.sql(statement, dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ()))

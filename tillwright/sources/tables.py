@@ -1,9 +1,12 @@
 """A data folder: one Parquet table per name, holding the exports, the feeds and a standing warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwright import schemas
+from tillwright.errors import MissingInputError
 from tillwright.functions.dates import calendar_parts
+from tillwright.sources import files
 from tillwright.sources.scratch import scratch_location
 from tillwright.sources.snapshots import Snapshot
 
@@ -32,9 +35,16 @@ STANDING_TABLES = {
 }
 
 
+def read_parquet(spark: SparkSession, location: str, layout: StructType) -> DataFrame:
+    """Scan a Parquet file, or all files below a folder, with a declared schema."""
+    if not files.exists(spark, location):
+        raise MissingInputError(f"no Parquet data at {location}")
+    return spark.read.schema(layout).parquet(location, recursiveFileLookup=True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder with its declared schema."""
-    return spark.read.schema(FOLDER_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", FOLDER_TABLES[name])
 
 
 def copy_warehouse(spark: SparkSession, data_dir: str, *tables: str, location: str | None = None) -> str:
