@@ -34,6 +34,14 @@ def test_awkward_values_survive_files_of_different_layouts(spark, tmp_path, tabl
     assert_same_rows(read_export(spark, folder, layout).collect(), ([*complete_row(layout, row), None] for row in rows))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_control_characters_survive_in_files_without_other_line_breaks(spark, tmp_path, line_end):
+    cities = ["lone\rreturn", "\r", "nul\0", "\t", "\u2028", "\ufeff", "#", '""']
+    for number, city in enumerate(cities):
+        write_csv(tmp_path / f"{number}.csv", ["city", "age"], [{"city": city, "age": number}], line_end)
+    assert rows_of(read_sales_export(spark, str(tmp_path)), "age", "city") == list(enumerate(cities))
+
+
 def test_bad_records_get_a_reason_and_absent_columns_are_null(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("﻿city,quantity\nNA,NA\nOslo,two\nRome\nBern,1,2\n")
     read = read_sales_export(spark, str(tmp_path / "sales.csv")).orderBy("line_no")

@@ -122,11 +122,12 @@ class PurchaseMatrix:
             "customer_id", "product_id", "(mean_quantity - shift) * scale AS weight", "profile"
         )
 
-    def pairs(self, entries: DataFrame, width: int = 1, shared: str = "a.weight * b.weight") -> DataFrame:
+    def pairs(self, entries: DataFrame, width: int = 1, extra: Sequence[str] = ()) -> DataFrame:
         """What each customer adds to each pair of their products, and what the pair's profiles add.
 
-        The columns are ``product_id``, the larger ``other_id``, ``shared`` and ``from_profiles``. No list or task
-        holds more than two pieces of a basket at a time.
+        The columns are ``product_id``, the larger ``other_id``, ``shared`` and ``from_profiles``, and then any
+        ``extra`` SQL expressions over the two entries ``a`` and ``b``. No list or task holds more
+        than two pieces of a basket at a time.
         """
         tasks = task_count(entries.sparkSession, self.pair_count, PAIRS_PER_TASK)
         item = F.struct(*(name for name in entries.columns if name != "customer_id"))
@@ -149,8 +150,9 @@ class PurchaseMatrix:
         return paired.selectExpr(
             "least(a.product_id, b.product_id) AS product_id",
             "greatest(a.product_id, b.product_id) AS other_id",
-            f"{shared} AS shared",
+            "a.weight * b.weight AS shared",
             f"{' + '.join(profile_terms('a.profile', 'b.profile', width))} AS from_profiles",
+            *extra,
         )
 
 

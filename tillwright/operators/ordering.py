@@ -79,7 +79,10 @@ def values_at_ranks(ranked: Numbered, wanted: DataFrame, wanted_count: int) -> D
 def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort into ranges and checkpoint them, since range borders are sampled anew on every evaluation."""
     position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # Computed keys become columns first, or the sort would compute them again for every comparison.
+    computed = {f"_key_{place}": key for place, key in enumerate(order_by) if isinstance(key, Column)}
+    keys = [key if isinstance(key, str) else f"_key_{place}" for place, key in enumerate(order_by)]
+    ordered = rows.withColumns(computed).repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*computed)
     return checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_position": position}))
 
 

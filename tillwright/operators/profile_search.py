@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.numbers import sql_double
 from tillwright.operators.correlation import as_score, profile_terms, score_key
 from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.ordering import number_rows, top_rows_per
@@ -64,32 +65,32 @@ class ProfileIndex:
             )
         )
 
-    def challengers(self, last_places: DataFrame) -> DataFrame:
+    def challengers(self, last_places: DataFrame, min_score: float = -1.0) -> DataFrame:
         """Every pair whose profiles alone outrank the last place of a product's list, with that ``score``.
 
-        A product that has no row in ``last_places`` is paired with all others.
+        A product that has no row in ``last_places`` is paired with all others that reach ``min_score``.
         """
         bars = last_places.selectExpr("product_id", f"{score_key()} AS bar", "recommended_product AS bar_id")
-        search = (
-            self.products.join(bars, "product_id", "left")
-            .selectExpr("product_id", "profile", "bar", "bar_id", "0L AS block")
-        )
+        state = ("product_id", "profile", "bar", "bar_id")
+        search = self.products.join(bars, "product_id", "left").selectExpr(*state, "0L AS block")
         if self.width > 1:
+            # With bulk buyers, a search costs far more than the size of its one row suggests.
             search = search.repartition(task_count(search.sparkSession, self.count, 10_000), "product_id")
         corners = zip(*(profile_terms("profile", corner, self.width) for corner in ("low", "high")), strict=True)
-        bound = " + ".join(f"greatest({low}, {high})" for low, high in corners)
-        may_enter = f"bar IS NULL OR {score_key(bound)} + int(first_id < bar_id) > bar"
+        bound = as_score(" + ".join(f"greatest({low}, {high})" for low, high in corners))
+        clears_bar = f"bar IS NULL OR {score_key(bound)} + int(first_id < bar_id) > bar"
+        may_enter = f"({clears_bar}) AND {bound} >= {sql_double(min_score)}"
         children = f"explode(sequence(block * {FAN_OUT}, block * {FAN_OUT} + {FAN_OUT - 1})) AS block"
 
         block_size = 1
         while block_size * FAN_OUT < self.count:
             block_size *= FAN_OUT
         while block_size:
-            opened = search.selectExpr("product_id", "profile", "bar", "bar_id", children)
+            opened = search.selectExpr(*state, children)
             search = opened.join(self._blocks(block_size), "block").where(may_enter)
             block_size //= FAN_OUT
         return search.where("product_id != first_id").selectExpr(
-            "product_id", "first_id AS recommended_product", f"{as_score(bound)} AS score"
+            "product_id", "first_id AS recommended_product", f"{bound} AS score"
         )
 
     def _blocks(self, size: int) -> DataFrame:

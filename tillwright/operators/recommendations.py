@@ -42,8 +42,8 @@ def recommend_strong_products(
 
     Pairs are estimated from about ``sampled_buyers`` buyers per product, however many it has, drawn by threshold
     sampling (Daliri et al., "Sampling Methods for Inner Product Sketching", VLDB 2024): all products use the same
-    random number for a customer, so those bought together keep the same buyers. Pairs whose estimate reaches two thirds
-    of ``min_score`` are then scored exactly.
+    random number for a customer, so those bought together keep the same buyers. The pairs that could reach
+    ``min_score``, allowing for two standard errors and one missed buyer, are then scored exactly.
     """
     matrix, bulk_buyers = _set_bulk_buyers_aside(matrix)
     width = 1 + len(bulk_buyers)
@@ -53,11 +53,17 @@ def recommend_strong_products(
         .withColumn("chance", F.expr(f"least(1D, {sampled_buyers} * weight * weight)"))
         .where((unit_hash("customer_id", seed) < F.col("chance")) & ~F.col("customer_id").isin(bulk_buyers))
     )
-    shares = matrix.pairs(sample, width, shared="a.weight * b.weight / least(a.chance, b.chance)")
-    is_promising = F.col("score") >= min_score * 2 / 3
-    candidates = shares.groupBy(*_PAIR).agg(pair_score()).where(is_promising).select(*_PAIR)
+    estimate = "sum(shared / chance) + max(from_profiles)"
+    standard_error = "sqrt(sum(shared * shared * (1 - chance) / (chance * chance)))"
+    candidates = (
+        matrix.pairs(sample, width, extra=["least(a.chance, b.chance) AS chance"])
+        .groupBy(*_PAIR)
+        .agg(F.expr(f"{estimate} + 2 * {standard_error} + 1 / {sampled_buyers} AS plausible"))
+        .where(F.col("plausible") >= min_score)
+        .select(*_PAIR)
+    )
     if bulk_buyers:
-        by_profile = _complete_lists(ProfileIndex.of(products, width), count).where(is_promising)
+        by_profile = _complete_lists(ProfileIndex.of(products, width), count, min_score=min_score)
         candidates = candidates.union(by_profile.select(F.least(*_ENTRY), F.greatest(*_ENTRY))).distinct()
     scored = _exact_scores(matrix, products, candidates).withColumn("score", F.round("score", 9))
     return _lists(_both_ways(scored.where(F.col("score") >= min_score)), count)
@@ -91,7 +97,7 @@ def _set_bulk_buyers_aside(matrix: PurchaseMatrix) -> tuple[PurchaseMatrix, list
     return others, [customer for customer, _ in largest]
 
 
-def _complete_lists(index: ProfileIndex, count: int, *basket_pairs: DataFrame) -> DataFrame:
+def _complete_lists(index: ProfileIndex, count: int, *basket_pairs: DataFrame, min_score: float = -1.0) -> DataFrame:
     """Rank the given pairs, then let in any other pair whose profiles beat a list's last place.
 
     The search takes a pair's profile score for its whole score. That is right for pairs that were not given. Given
@@ -106,8 +112,9 @@ def _complete_lists(index: ProfileIndex, count: int, *basket_pairs: DataFrame) -
     entries = _both_ways(scored).withColumn("opposed", F.expr("if(opposed, recommended_product, NULL)"))
     leading = top_rows_per(entries, ["product_id", "opposed"], best_first("recommended_product"), count)
     known = checkpoint(leading.select(*_ENTRY, "score"))
-    challengers = index.challengers(_lists(known, count).where(F.col("rank") == count))
-    return _lists(known.unionByName(challengers.join(known, _ENTRY, "left_anti")), count)
+    challengers = index.challengers(_lists(known, count).where(F.col("rank") == count), min_score)
+    contenders = known.unionByName(challengers.join(known, _ENTRY, "left_anti"))
+    return _lists(contenders.where(F.col("score") >= min_score), count)
 
 
 def _exact_scores(matrix: PurchaseMatrix, products: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def build_session(app_name: str = "tillwright") -> SparkSession:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the duration of the block, apply those of the settings that the session does not set itself."""

@@ -145,12 +145,13 @@ def _describe_files(lines: DataFrame) -> list[Row]:
     """
     split = f"""CASE WHEN NOT spans_lines THEN 'at_lines'
                      WHEN has_crlf OR file_size > {LARGE_FILE_BYTES} THEN 'at_records' ELSE 'never' END AS split"""
+    text = F.col("line_text")
     return (
         lines.where("line_text != ''")
         .groupBy("file_path", "file_size")
         .agg(
             F.min_by("line_text", "line_id").alias("header"),
-            F.bool_or(quote_parity(F.col("line_text")) == 1).alias("spans_lines"),
+            F.bool_or((quote_parity(text) == 1) | text.contains("\r")).alias("spans_lines"),
             # A set among the aggregates also makes Spark hash the lines by file instead of sorting them.
             F.array_contains(F.collect_set("line_end"), "\r\n").alias("has_crlf"),
         )

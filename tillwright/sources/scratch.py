@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.session import is_local
 from tillwright.sources import files
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="tillwright-")
         if not context.getCheckpointDir():
