@@ -1,6 +1,8 @@
 """Streams equal their batch counterparts, across late rows, copies, failures and restarts."""
 
+import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -148,6 +150,15 @@ def test_a_batch_that_comes_again_after_being_published_is_skipped(spark, inbox,
     assert rows_of(Snapshot.open(spark, output).read("payment_alerts"), "feed_id") == [(1,), (2,)]
 
 
+def test_a_file_counts_however_old_its_timestamp_is(spark, inbox, models, output):
+    for feed_id, timestamp in ((1, None), (2, (10**9, 10**9))):
+        frame(spark, CHECKOUT_FEED, [{"feed_id": feed_id}] * 20, amount=5000).write.parquet(f"{inbox}/{feed_id}")
+        for path in Path(inbox, str(feed_id)).iterdir():
+            os.utime(path, timestamp)
+        scoring.start_payment_alerts(checkout_stream(spark, inbox), models, output, interval=None).awaitTermination()
+    assert rows_of(Snapshot.open(spark, output).read("payment_alerts"), "feed_id") == [(1,), (2,)]
+
+
 def test_requests_get_the_same_answers_as_in_a_batch(spark, odd, inbox, models, output):
     requests = odd("score_requests")
     for number, condition in enumerate(["request_id >= 30", "request_id < 30"]):

@@ -47,9 +47,13 @@ def ends_in_open_field(line: Column) -> Column:
     return line.rlike(_OPEN_LINE)
 
 
-def null_if_token(text: Column, null_tokens: Sequence[str]) -> Column:
-    """Null where the text is exactly one of the tokens, otherwise the text unchanged."""
-    return F.when(~text.isin(*null_tokens), text) if null_tokens else text
+def null_if_token(columns: Sequence[str], null_tokens: Sequence[str]) -> dict[str, Column]:
+    """For ``withColumns``: each text column, with null where it is exactly one of the tokens."""
+    if not null_tokens:
+        return {}
+    # Unlike IN, this compiles to a loop, which keeps the code for a wide row small enough for the JIT compiler.
+    tokens = F.lit(list(null_tokens))
+    return {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in columns}
 
 
 def typed_value(text: Column, data_type: DataType, whole_seconds: bool = False) -> Column:

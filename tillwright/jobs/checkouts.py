@@ -66,10 +66,11 @@ def unseen_checkouts(feed: DataFrame, state: Snapshot, ledger: str = "checkout_l
 
     Only the feed's own range of ids is read. Ids rise with time, so Parquet statistics skip most of a long ledger.
     """
-    if state.parts(ledger):
-        low, high = feed.agg(F.min("feed_id"), F.max("feed_id")).first()
-        feed = missing_from(feed, state.read(ledger).where(F.col("feed_id").between(low, high)), "feed_id")
-    return distinct_checkouts(feed)
+    if not state.parts(ledger):
+        return distinct_checkouts(feed)
+    low, high = feed.agg(F.min("feed_id"), F.max("feed_id")).first()
+    seen = state.read(ledger).where(F.col("feed_id").between(low, high))
+    return missing_from(distinct_checkouts(feed), seen, "feed_id", keys=feed)
 
 
 def open_for_checkouts(spark: SparkSession, warehouse: str) -> Snapshot:

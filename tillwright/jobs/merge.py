@@ -62,8 +62,7 @@ def _new_sales(screened: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]
 
 
 def _new_payments(screened: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:
-    unseen = missing_from(screened.where("reason IS NULL"), warehouse.read("fact_transactions"), "transaction_id")
-    judged = star.refuse_conflicting_payments(unseen)
+    judged = star.new_payments(screened, warehouse.read("fact_transactions"))
     refused = screened.unionByName(judged).where("reason IS NOT NULL")
     return {
         "fact_transactions": judged.where("reason IS NULL"),

@@ -13,11 +13,8 @@ CHECKOUT_RULES = (*length_rules(["payment_method"]), REVENUE_OVERFLOW)
 
 
 def distinct_checkouts(feed: DataFrame) -> DataFrame:
-    """Count each ``feed_id`` once. Rows that share one are copies.
-
-    On a stream this keeps every id in the state store: a copy may come any time later, so no watermark is safe.
-    """
-    return feed.dropDuplicates(["feed_id"]) if feed.isStreaming else feed.distinct()
+    """Count each ``feed_id`` once. Rows that share one are copies, and each task drops its own before the shuffle."""
+    return feed.distinct()
 
 
 def screen_checkouts(feed: DataFrame, rules: Sequence[Rule] = CHECKOUT_RULES) -> DataFrame:

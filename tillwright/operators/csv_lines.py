@@ -137,7 +137,8 @@ def convert_fields(
     ``text_nulls`` spell null in text columns, and ``value_nulls`` in all others.
     """
     values = {field.name: field.dataType for field in layout if not isinstance(field.dataType, StringType)}
-    present = {name: null_if_token(F.col(name), value_nulls if name in values else text_nulls) for name in layout.names}
+    present = null_if_token([name for name in layout.names if name not in values], text_nulls)
+    present |= null_if_token(list(values), value_nulls)
     converted = {f"_typed_{name}": typed_value(F.col(name), kind, whole_seconds) for name, kind in values.items()}
     failures = (f"if(`{name}` IS NOT NULL AND `_typed_{name}` IS NULL, 'bad_value:{name}', NULL)" for name in values)
     outputs = {name: f"`_typed_{name}`" for name in values}

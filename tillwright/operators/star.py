@@ -14,7 +14,7 @@ from tillwright import schemas
 from tillwright.functions.dates import calendar_parts, leading_day
 from tillwright.functions.money import gross_revenue
 from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, Rule, length_rules, refusal_reason
-from tillwright.operators.joins import lookup, union_all
+from tillwright.operators.joins import lookup, missing_from, union_all
 from tillwright.operators.ordering import first_rows
 
 
@@ -61,11 +61,22 @@ def screen_payments(payments: DataFrame) -> DataFrame:
 
 def refuse_conflicting_payments(screened: DataFrame) -> DataFrame:
     """Give the reason 'key_conflict' to every acceptable version of an id that has several."""
-    versions = screened.where("reason IS NULL").groupBy("transaction_id").count()
-    conflicts = versions.where("count > 1").selectExpr("transaction_id", "'key_conflict' AS conflict")
+    conflicts = _payment_ids(screened).where("conflict IS NOT NULL")
     return _with_reason(lookup(screened, conflicts, "transaction_id", "left"), F.col("conflict")).drop("conflict")
 
 
+def new_payments(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """The acceptable payments whose id is not stored, with the reason 'key_conflict' if it has several versions."""
+    new_ids = missing_from(_payment_ids(screened), stored, "transaction_id", keys=screened)
+    new = lookup(screened.where("reason IS NULL"), new_ids, "transaction_id")
+    return _with_reason(new, F.col("conflict")).drop("conflict")
+
+
+def _payment_ids(screened: DataFrame) -> DataFrame:
+    ids = screened.where("reason IS NULL").groupBy("transaction_id")
+    return ids.agg(F.expr("if(count(*) > 1, 'key_conflict', NULL) AS conflict"))
+
+
 def _with_reason(rows: DataFrame, reason: Column) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", reason) if "reason" in rows.columns else reason)
 

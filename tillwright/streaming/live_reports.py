@@ -16,9 +16,10 @@ from tillwright.jobs.running_totals import RunningTotals
 from tillwright.models.segments import FEATURES
 from tillwright.models.store import load_models
 from tillwright.operators import reports
-from tillwright.operators.checkouts import checkout_sales, distinct_checkouts
+from tillwright.operators.checkouts import checkout_sales
 from tillwright.sources.snapshots import Snapshot
 from tillwright.streaming.sinks import DEFAULT_INTERVAL, publish_batches
+from tillwright.streaming.sources import first_arrivals
 
 # The calendar keeps the daily tables small, so they are simply rewritten.
 DAILY_REVENUE = RunningTotals("revenue_by_date", ("order_date",), ("total_revenue",), max_layers=1)
@@ -110,4 +111,4 @@ def _start(
             rows = unseen_checkouts(rows, baseline)
         return finish(totals.add(state, summarise(rows)))
 
-    return publish_batches(distinct_checkouts(arrivals), output, totals.table, interval, stage)
+    return publish_batches(first_arrivals(arrivals), output, totals.table, interval, stage)

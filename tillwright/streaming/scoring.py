@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.jobs.serving import answer_requests
 from tillwright.models.store import load_models
-from tillwright.operators.checkouts import distinct_checkouts
 from tillwright.schemas import ANSWERS, CHECKED_PAYMENTS, CHECKOUT_SCORES
 from tillwright.sources.snapshots import Snapshot
 from tillwright.streaming.ingest import start_feed_ingest
 from tillwright.streaming.sinks import DEFAULT_INTERVAL, publish_batches, stream_writer
+from tillwright.streaming.sources import first_arrivals
 
 
 def start_request_scoring(
@@ -38,7 +38,7 @@ def start_payment_alerts(
         checked = model.flag(payments)
         return current.stage(append={"checked_payments": checked, "payment_alerts": checked.where("fraud = 1")})
 
-    payments = distinct_checkouts(feed.select("feed_id", "customer_id", "amount").where("amount IS NOT NULL"))
+    payments = first_arrivals(feed.select("feed_id", "customer_id", "amount").where("amount IS NOT NULL"))
     return publish_batches(payments, output, "alerts", interval, stage)
 
 

@@ -11,7 +11,7 @@ from tillwright.sources.snapshots import Snapshot
 
 DEFAULT_INTERVAL = "60 seconds"
 
-# The ids seen so far never expire, so they belong on the executors' disks rather than on their heaps.
+# The rows seen so far never expire, so they belong on the executors' disks rather than on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +41,7 @@ def for_each_batch(
             handle(land(rows, spark), number)
 
     with default_settings(spark, _STATE_SETTINGS):
-        return stream_writer(stream, output, name, interval).foreachBatch(on_batch).start()
+        return stream_writer(stream, output, name, interval).outputMode("update").foreachBatch(on_batch).start()
 
 
 def publish_batches(

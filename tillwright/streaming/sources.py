@@ -1,6 +1,7 @@
 """Folders in which files keep landing, as streams. Options such as ``maxBytesPerTrigger`` go to Spark's file source."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.schemas import CHECKOUT_FEED, NUMBERED_SALES_EXPORT, SCORE_REQUESTS
 from tillwright.sources.csv_exports import stream_export
@@ -22,3 +23,13 @@ def request_stream(spark: SparkSession, folder: str, **options: object) -> DataF
 def sales_export_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Sales from CSV files. They may land in any order, so each row brings its own ``line_no``."""
     return stream_export(spark, folder, NUMBERED_SALES_EXPORT, **_ANY_FILE | options)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. The query must run in update mode.
+
+    A copy may come any time later, so no watermark is safe and the state store remembers every row. This is an
+    aggregation because ``dropDuplicates`` on a stream would send all copies of a row to the same task.
+    """
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
