@@ -1,32 +1,51 @@
 """Every ready-made query against its SQL, on generated, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tillwright.plans import exports, fraud, recommendations, reports, revenue, segments, training, warehouse
+from tillwright.sources.scratch import checkpoint
 
-QUERIES = [
-    pytest.param(function, getattr(module, f"{name.upper()}_SQL", None), id=name)
+STATEMENTS = {
+    function: getattr(module, f"{name.upper()}_SQL", None)
     for module in (exports, fraud, recommendations, reports, revenue, segments, training, warehouse)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith(("_", "store_segment", "store_fraud"))
+}
+
+# Queries without SQL are checked on the generated tables by the tests of their models.
+CASES = [
+    pytest.param(query, folder, id=f"{query.__name__}-{folder}")
+    for query, statement in STATEMENTS.items()
+    for folder in ("given_dir", "odd_dir", "empty_dir")
+    if statement or folder != "given_dir"
 ]
 
 
-@pytest.mark.parametrize(("query", "statement"), [case for case in QUERIES if case.values[1]])
-def test_query_matches_its_sql(spark, given_dir, query, statement):
-    assert_matches_sql(query(spark, given_dir), given_dir, statement)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases a few at a time, because one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_result]
 
+    def run(query, data_dir: str):
+        return checkpoint(query(spark.newSession(), data_dir))
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_query_copes_with_awkward_and_empty_tables(spark, request, folder, query, statement):
-    data_dir = request.getfixturevalue(folder)
-    result = query(spark, data_dir)
-    if statement:
-        assert_matches_sql(result, data_dir, statement)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["folder"]): pool.submit(run, case["query"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "folder"), CASES)
+def test_query_result(request, results, query, folder):
+    result = results[query, folder].result()
+    if STATEMENTS[query]:
+        assert_matches_sql(result, request.getfixturevalue(folder), STATEMENTS[query])
     else:
         assert result.collect() or folder == "empty_dir"
 
