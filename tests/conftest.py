@@ -18,11 +18,10 @@ from tillwright.sources.tables import FOLDER_TABLES, read_table
 def spark():
     """A local session. Its time zone has daylight saving, so that any shift of a zone-free time shows."""
     # Thousands of tiny jobs finish sooner without the optimizing compiler and without large memory pages.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx3g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "3g")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

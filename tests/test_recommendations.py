@@ -1,14 +1,17 @@
 """Correlations and recommendations against the dense matrix."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, rows_of, stopped_before_publishing
+from tests.support import assert_same_rows, data_folder, rows_of, stopped_before_publishing
 from tillwright.jobs import recommendations as jobs
 from tillwright.operators import joins, recommendations
 from tillwright.operators.baskets import basket, wide_basket
 from tillwright.operators.correlation import PurchaseMatrix, cobought_correlation, correlation_matrix, similar_products
+from tillwright.operators.profile_search import ProfileIndex
 from tillwright.operators.recommendations import recommend_products, recommend_strong_products
 from tillwright.session import local_frame
 from tillwright.sources.snapshots import Snapshot
@@ -61,11 +64,13 @@ def test_lists_equal_those_of_the_dense_matrix(spark, sales):
     assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), dense_lists(sales))
 
 
-@pytest.mark.parametrize(("bulk_buyers", "profiled"), [(1, 32), (4, 32), (5, 2)])
+@pytest.mark.parametrize(("bulk_buyers", "profiled"), [(1, 32), (4, 32), (12, 32), (5, 2)])
 def test_lists_stay_exact_when_some_customers_buy_most_products(spark, monkeypatch, bulk_buyers, profiled):
     monkeypatch.setattr(recommendations, "MAX_BULK_BUYERS", profiled)
     sales = random_sales(bulk_buyers, 150, 300, 500, bulk_buyers)
-    assert_same_rows(recommend_products(matrix_of(spark, sales, piece_size=32)).collect(), dense_lists(sales))
+    with mock.patch.object(ProfileIndex, "of", wraps=ProfileIndex.of) as index:
+        assert_same_rows(recommend_products(matrix_of(spark, sales, piece_size=32)).collect(), dense_lists(sales))
+    index.assert_called_once_with(mock.ANY, 1 + min(bulk_buyers, profiled))
 
 
 def test_lists_stay_exact_when_nothing_may_be_broadcast(spark, monkeypatch, settings):
@@ -118,8 +123,9 @@ def assert_finds_strong_pairs(found: list, sales: list) -> None:
     assert len(strong & {tuple(entry[:2]) for entry in found}) >= 0.95 * len(strong) > 0
 
 
-def test_sampling_finds_nearly_all_strong_pairs(given):
-    sales = given("wh_sales").select("customer_id", "product_id", "quantity")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_sampling_finds_nearly_all_strong_pairs(spark, scale):
+    sales = read_table(spark, data_folder(scale), "wh_sales").select("customer_id", "product_id", "quantity")
     assert_finds_strong_pairs(recommend_strong_products(PurchaseMatrix.of(basket(sales))).collect(), sales.collect())
 
 

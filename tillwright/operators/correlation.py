@@ -30,9 +30,14 @@ PIECE_SIZE = 512
 PAIRS_PER_TASK = 4_000_000
 
 
+def profile_axes(width: int) -> list[str]:
+    """The field names of a profile."""
+    return ["level", *(f"weight{number}" for number in range(1, width))]
+
+
 def profile_terms(left: str, right: str, width: int) -> list[str]:
     """SQL for the terms that two profiles add to a score."""
-    return [f"{'-' if axis == 0 else ''}{left}[{axis}] * {right}[{axis}]" for axis in range(width)]
+    return [f"{'-' if axis == 'level' else ''}{left}.{axis} * {right}.{axis}" for axis in profile_axes(width)]
 
 
 def as_score(value: str) -> str:
@@ -56,6 +61,7 @@ class PurchaseMatrix:
 
     basket: DataFrame
     customers: int
+    entry_count: int
     large_baskets: int
     pair_count: float
     everyone_buys_thousands: bool
@@ -70,6 +76,7 @@ class PurchaseMatrix:
         )
         figures = baskets.selectExpr(
             "count(*)",
+            "coalesce(sum(size), 0)",
             f"count_if(size > {piece_size})",
             "coalesce(sum(double(size) * size / 2), 0)",
             "(min(most) > 1000) IS TRUE",
@@ -82,9 +89,11 @@ class PurchaseMatrix:
 
     def products(self, profiled_customers: Sequence = ()) -> DataFrame:
         """The products whose column is not constant: ``buyers``, ``shift``, ``scale`` and ``profile``."""
-        own_quantities = [
-            F.max(F.when(F.col("customer_id") == customer, F.col("mean_quantity"))) for customer in profiled_customers
-        ]
+        axes = profile_axes(1 + len(profiled_customers))[1:]
+        own_quantities = (
+            F.max(F.when(F.col("customer_id") == customer, F.col("mean_quantity"))).alias(axis)
+            for customer, axis in zip(profiled_customers, axes, strict=True)
+        )
         cells = self.basket.withColumn("base", F.lit(0.0))
         if self.everyone_buys_thousands:
             # Only then can a column lie so far from zero that one pass would lose digits of its variance.
@@ -95,9 +104,12 @@ class PurchaseMatrix:
             F.expr("avg(mean_quantity) AS mean"),
             F.expr("var_pop(mean_quantity - base) AS variance"),
             F.expr("min(mean_quantity) = max(mean_quantity) AS uniform"),
-            F.array(*own_quantities).cast("array<double>").alias("own_quantities"),
+            *own_quantities,
         )
         n = f"{self.customers}D"
+        profile = {"level": f"buyers * (mean - shift) * scale / sqrt({n})"}
+        profile |= {axis: f"({axis} - shift) * scale" for axis in axes}
+        fields = ", ".join(f"coalesce({value}, 0D) AS {axis}" for axis, value in profile.items())
         return (
             columns.where(f"NOT uniform OR (buyers < {n} AND mean != 0)")
             .selectExpr(
@@ -111,8 +123,7 @@ class PurchaseMatrix:
                 "buyers",
                 "shift",
                 "scale",
-                f"array(buyers * (mean - shift) * scale / sqrt({n}))"
-                " || transform(own_quantities, quantity -> coalesce((quantity - shift) * scale, 0D)) AS profile",
+                f"struct({fields}) AS profile",
             )
         )
 
@@ -126,8 +137,7 @@ class PurchaseMatrix:
         """What each customer adds to each pair of their products, and what the pair's profiles add.
 
         The columns are ``product_id``, the larger ``other_id``, ``shared`` and ``from_profiles``, and then any
-        ``extra`` SQL expressions over the two entries ``a`` and ``b``. No list or task holds more
-        than two pieces of a basket at a time.
+        ``extra`` SQL expressions over the two entries ``a`` and ``b``. No list holds more than one piece of a basket.
         """
         tasks = task_count(entries.sparkSession, self.pair_count, PAIRS_PER_TASK)
         item = F.struct(*(name for name in entries.columns if name != "customer_id"))
@@ -197,7 +207,7 @@ def correlation_matrix(matrix: PurchaseMatrix, listed: Sequence) -> DataFrame:
         union_all([matrix.entries(F.broadcast(products)).where(is_listed), whole_list])
         .repartition(task_count(ids.sparkSession, matrix.customers, PAIRS_PER_TASK / 100), "customer_id")
         .groupBy("customer_id")
-        .agg(F.expr("collect_list(struct(product_id, weight, profile[0] AS level)) AS items"))
+        .agg(F.expr("collect_list(struct(product_id, weight, profile.level)) AS items"))
     )
     return (
         baskets.selectExpr("items", "explode(items) AS a")
@@ -215,7 +225,7 @@ def similar_products(matrix: PurchaseMatrix, target=None, count: int = 5) -> Dat
     products = checkpoint(matrix.products())
     is_target = F.col("product_id") == target
     wanted = products.where(is_target).first()
-    shift, scale, level = (wanted.shift, wanted.scale, wanted.profile[0]) if wanted else (0.0, 0.0, 0.0)
+    shift, scale, level = (wanted.shift, wanted.scale, wanted.profile.level) if wanted else (0.0, 0.0, 0.0)
 
     target_weight = ((F.col("mean_quantity") - shift) * scale).alias("target_weight")
     overlaps = (
@@ -227,7 +237,7 @@ def similar_products(matrix: PurchaseMatrix, target=None, count: int = 5) -> Dat
         products.where(F.lit(wanted is not None))
         .join(overlaps, "product_id", "left")
         .withColumn("level", F.lit(level))
-        .withColumn("score", F.expr(as_score("coalesce((overlap - shift * reach) * scale, 0) - level * profile[0]")))
+        .withColumn("score", F.expr(as_score("coalesce((overlap - shift * reach) * scale, 0) - level * profile.level")))
     )
     target_product = F.lit(target).cast(products.schema["product_id"].dataType).alias("target_product")
     return top_rows(scored, best_first("product_id"), count).select(target_product, "product_id", "rank", "score")

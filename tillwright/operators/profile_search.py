@@ -1,25 +1,29 @@
 """Find the products whose profile alone scores well against another's, without trying every pair.
 
-Products are sorted so that similar profiles are neighbours, and cut into nested blocks. The extremes of a block's
-profiles bound the score of everything in it, so a search only opens the blocks that could still enter a list.
+Products are sorted so that similar profiles are neighbours, and cut into nested blocks. Two things bound the score of
+everything in a block: the extremes of its profiles on each axis and, by the Cauchy-Schwarz inequality, their greatest
+``bulk``, which is the length of the part that comes from bulk buyers. A search only opens the blocks whose bound could
+still enter a list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import sql_double
-from tillwright.operators.correlation import as_score, profile_terms, score_key
+from tillwright.operators.correlation import as_score, profile_axes, profile_terms, score_key
 from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.ordering import number_rows, top_rows_per
 from tillwright.session import task_count
 
 FAN_OUT = 16
 
-# Sorting by ever finer grids follows a Z-curve. The last grid only hides rounding noise, so that ids order the twins.
+# Products are sorted by bands of bulk, and within those by ever finer grids, which follows a Z-curve.
+_BULK_BANDS = 16
 _GRIDS = (2, 4, 8, 16, 64, 256)
 
 
@@ -34,35 +38,26 @@ class ProfileIndex:
     @classmethod
     def of(cls, products: DataFrame, width: int) -> ProfileIndex:
         """Sort and number the products."""
-        cells = [f"double(ceil(profile[{axis}] * {grid}))" for grid in _GRIDS if width > 1 for axis in range(width)]
-        cells += [f"rint(profile[{axis}] * 1e12)" for axis in range(width)]
-        numbered = number_rows(products, [F.expr(f"array({', '.join(cells)})"), "product_id"], "slot", start=0)
+        bulk = f"sqrt({' + '.join(['0D', *profile_terms('profile', 'profile', width)[1:]])})"
+        cells = [f"ceil(bulk * {_BULK_BANDS} - 1e-9)"]
+        cells += [f"floor(profile.{axis} * {grid} + 1e-9)" for grid in _GRIDS for axis in profile_axes(width)[1:]]
+        # The last grid only hides rounding noise, so that products with the same profile are in order of id.
+        cells += [f"rint(profile.{axis} * 1e12)" for axis in reversed(profile_axes(width))]
+        order = [F.expr(f"array({', '.join(cells)})"), "product_id"]
+        numbered = number_rows(products.withColumn("bulk", F.expr(bulk)), order, "slot", start=0)
         return cls(numbered.rows, numbered.count, width)
 
     def promising_pairs(self, count: int) -> DataFrame:
         """At least ``count`` likely partners for each product, shaped like ``PurchaseMatrix.pairs``.
 
-        They lead the axis that weighs most in the product's profile. Their scores give the search a bar to clear.
+        Their scores give the search a bar to clear. The better they are, the less it has to open.
         """
-        sides = (
-            self.products.selectExpr("product_id AS leader", "profile AS led", "posexplode(profile) AS (axis, value)")
-            .withColumn("direction", F.expr("explode(array(-1, 0, 1))"))
-            .where("axis = 0 OR direction * value > 0")
-        )
-        furthest = [F.expr("rint(direction * value * 1e12)").desc(), F.asc("leader")]
-        leaders = top_rows_per(sides, ["axis", "direction"], furthest, count + 1)
-        sizes = "transform(profile, value -> abs(value))"
-        return (
-            self.products.withColumn("axis", F.expr(f"int(array_position({sizes}, array_max({sizes})) - 1)"))
-            .withColumn("direction", F.expr("int(signum(profile[axis])) * if(axis = 0, -1, 1)"))
-            .join(F.broadcast(leaders), ["axis", "direction"])
-            .where("product_id != leader")
-            .selectExpr(
-                "least(product_id, leader) AS product_id",
-                "greatest(product_id, leader) AS other_id",
-                "0D AS shared",
-                f"{' + '.join(profile_terms('profile', 'led', self.width))} AS from_profiles",
-            )
+        partners = self._best_by_level(count + 1) if self.width == 1 else self._best_by_beam(count + 1)
+        return partners.where("product_id != first_id").selectExpr(
+            "least(product_id, first_id) AS product_id",
+            "greatest(product_id, first_id) AS other_id",
+            "0D AS shared",
+            f"{self._score_against('mean')} AS from_profiles",
         )
 
     def challengers(self, last_places: DataFrame, min_score: float = -1.0) -> DataFrame:
@@ -70,38 +65,66 @@ class ProfileIndex:
 
         A product that has no row in ``last_places`` is paired with all others that reach ``min_score``.
         """
-        bars = last_places.selectExpr("product_id", f"{score_key()} AS bar", "recommended_product AS bar_id")
-        state = ("product_id", "profile", "bar", "bar_id")
-        search = self.products.join(bars, "product_id", "left").selectExpr(*state, "0L AS block")
+        corners = zip(*(profile_terms("profile", corner, self.width) for corner in ("low", "high")), strict=True)
+        level_term, *bulk_terms = (f"greatest({low}, {high})" for low, high in corners)
+        bound = as_score(f"{level_term} + least({' + '.join(['0D', *bulk_terms])}, bulk * most_bulk * (1 + 1e-12))")
+        may_enter = f"{score_key(bound)} + if(first_id < bar_id, 1, 0) > bar"
+
+        searches = self.products.join(last_places, "product_id", "left").selectExpr(
+            "slot",
+            "product_id",
+            "profile",
+            "bulk",
+            f"greatest({score_key()}, {score_key(sql_double(min_score))} - 1) AS bar",
+            "recommended_product AS bar_id",
+        )
+        found = self._descend(searches, lambda blocks: blocks.where(may_enter)).where("product_id != first_id")
+        return found.selectExpr("product_id", "first_id AS recommended_product", f"{bound} AS score")
+
+    def _score_against(self, other: str) -> str:
+        return " + ".join(profile_terms("profile", other, self.width))
+
+    def _best_by_level(self, count: int) -> DataFrame:
+        """If profiles hold only levels, the best partners are the same few for all products of one sign."""
+        signs = "explode(array(-1, 0, 1)) AS sign"
+        sides = self.products.selectExpr("product_id AS first_id", "profile AS mean", signs)
+        leaders = top_rows_per(sides, ["sign"], [F.expr("rint(sign * mean.level * 1e12)"), F.asc("first_id")], count)
+        return self.products.withColumn("sign", F.expr("int(signum(profile.level))")).join(F.broadcast(leaders), "sign")
+
+    def _best_by_beam(self, count: int) -> DataFrame:
+        """Otherwise each product follows, from the top down, the few blocks whose mean profile suits it best."""
+        best_first = [F.expr(score_key(self._score_against("mean"))).desc(), F.asc("first_id")]
+        searches = self.products.select("slot", "product_id", "profile")
+        return self._descend(searches, lambda blocks: top_rows_per(blocks, ["slot"], best_first, count))
+
+    def _descend(self, searches: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Join each search with the children of the blocks that it keeps, level by level, down to single products."""
         if self.width > 1:
             # With bulk buyers, a search costs far more than the size of its one row suggests.
-            search = search.repartition(task_count(search.sparkSession, self.count, 10_000), "product_id")
-        corners = zip(*(profile_terms("profile", corner, self.width) for corner in ("low", "high")), strict=True)
-        bound = as_score(" + ".join(f"greatest({low}, {high})" for low, high in corners))
-        clears_bar = f"bar IS NULL OR {score_key(bound)} + int(first_id < bar_id) > bar"
-        may_enter = f"({clears_bar}) AND {bound} >= {sql_double(min_score)}"
+            searches = searches.repartition(task_count(searches.sparkSession, self.count, 10_000), "slot")
+        sizes = [1]
+        while sizes[-1] * FAN_OUT < self.count:
+            sizes.append(sizes[-1] * FAN_OUT)
         children = f"explode(sequence(block * {FAN_OUT}, block * {FAN_OUT} + {FAN_OUT - 1})) AS block"
-
-        block_size = 1
-        while block_size * FAN_OUT < self.count:
-            block_size *= FAN_OUT
-        while block_size:
-            opened = search.selectExpr(*state, children)
-            search = opened.join(self._blocks(block_size), "block").where(may_enter)
-            block_size //= FAN_OUT
-        return search.where("product_id != first_id").selectExpr(
-            "product_id", "first_id AS recommended_product", f"{bound} AS score"
-        )
+        kept = searches.selectExpr("*", "0L AS block")
+        for size in reversed(sizes):
+            kept = keep(kept.selectExpr(*searches.columns, children).join(self._blocks(size), "block"))
+        return kept
 
     def _blocks(self, size: int) -> DataFrame:
-        """The lowest and highest value on each axis, and the smallest id, in every run of so many products."""
+        """For every run of so many products: its smallest id, its greatest bulk, and its low, mean and high profile."""
+        summaries = {"low": "min", "mean": "avg", "high": "max"}
         if size == 1:
-            blocks = self.products.selectExpr(
-                "slot AS block", "profile AS low", "profile AS high", "product_id AS first_id"
-            )
+            profiles = (f"profile AS {name}" for name in summaries)
+            blocks = self.products.selectExpr("slot AS block", "product_id AS first_id", "bulk AS most_bulk", *profiles)
         else:
-            low, high = (", ".join(f"{end}(profile[{axis}])" for axis in range(self.width)) for end in ("min", "max"))
+            profiles = (self._axis_by_axis(function).alias(name) for name, function in summaries.items())
             blocks = self.products.groupBy(F.expr(f"slot div {size} AS block")).agg(
-                F.expr(f"array({low}) AS low"), F.expr(f"array({high}) AS high"), F.min("product_id").alias("first_id")
+                F.min("product_id").alias("first_id"), F.max("bulk").alias("most_bulk"), *profiles
             )
-        return broadcast_if_small(blocks, (self.count // size + 1) * 2 * (self.width + 1))
+        return broadcast_if_small(blocks, (self.count // size + 1) * (2 * self.width + 3))
+
+    def _axis_by_axis(self, function: str) -> Column:
+        """Aggregate profiles. Fields that cannot be null keep the code for a bound small enough to be compiled."""
+        fields = (f"coalesce({function}(profile.{axis}), 0D) AS {axis}" for axis in profile_axes(self.width))
+        return F.expr(f"struct({', '.join(fields)})")

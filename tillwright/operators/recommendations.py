@@ -17,8 +17,12 @@ from tillwright.operators.ordering import top_rows_per
 from tillwright.operators.profile_search import ProfileIndex
 from tillwright.sources.scratch import checkpoint
 
-# The largest baskets go into the profiles. Any further large ones are expanded piece by piece, so none is left out.
-MAX_BULK_BUYERS = 32
+# The largest baskets go into the profiles; with more axes than this, the search's bounds would prune too little. Any
+# further large baskets are expanded piece by piece, so none is left out.
+MAX_BULK_BUYERS = 16
+
+# An axis pays off once its basket would give this many times more pairs than the whole matrix has entries.
+BULK_PAIRS_PER_ENTRY = 4
 
 _PAIR = ["product_id", "other_id"]
 _ENTRY = ["product_id", "recommended_product"]
@@ -38,12 +42,12 @@ def recommend_products(matrix: PurchaseMatrix, count: int = 5) -> DataFrame:
 def recommend_strong_products(
     matrix: PurchaseMatrix, count: int = 5, min_score: float = 0.3, sampled_buyers: int = 64, seed: int = 42
 ) -> DataFrame:
-    """Nearly all of those recommendations that score ``min_score`` or more, at a cost per product that is constant.
+    """Nearly all of those recommendations that score ``min_score`` or more, without forming every co-bought pair.
 
     Pairs are estimated from about ``sampled_buyers`` buyers per product, however many it has, drawn by threshold
     sampling (Daliri et al., "Sampling Methods for Inner Product Sketching", VLDB 2024): all products use the same
     random number for a customer, so those bought together keep the same buyers. The pairs that could reach
-    ``min_score``, allowing for two standard errors and one missed buyer, are then scored exactly.
+    ``min_score``, allowing for two standard errors and four missed buyers, are then scored exactly.
     """
     matrix, bulk_buyers = _set_bulk_buyers_aside(matrix)
     width = 1 + len(bulk_buyers)
@@ -58,7 +62,7 @@ def recommend_strong_products(
     candidates = (
         matrix.pairs(sample, width, extra=["least(a.chance, b.chance) AS chance"])
         .groupBy(*_PAIR)
-        .agg(F.expr(f"{estimate} + 2 * {standard_error} + 1 / {sampled_buyers} AS plausible"))
+        .agg(F.expr(f"{estimate} + 2 * {standard_error} + 4 / {sampled_buyers} AS plausible"))
         .where(F.col("plausible") >= min_score)
         .select(*_PAIR)
     )
@@ -88,7 +92,9 @@ def _set_bulk_buyers_aside(matrix: PurchaseMatrix) -> tuple[PurchaseMatrix, list
     """The customers with the largest baskets, and the matrix with figures for pairing all other baskets."""
     if not matrix.large_baskets:
         return matrix, []
-    largest = matrix.large_basket_sizes().orderBy(F.desc("count"), "customer_id").take(MAX_BULK_BUYERS)
+    worth_an_axis = f"double(count) * count / 2 > {BULK_PAIRS_PER_ENTRY * matrix.entry_count}"
+    bulk = matrix.large_basket_sizes().where(worth_an_axis)
+    largest = bulk.orderBy(F.desc("count"), "customer_id").take(MAX_BULK_BUYERS)
     others = dataclasses.replace(
         matrix,
         large_baskets=matrix.large_baskets - len(largest),
@@ -119,7 +125,7 @@ def _complete_lists(index: ProfileIndex, count: int, *basket_pairs: DataFrame, m
 
 def _exact_scores(matrix: PurchaseMatrix, products: DataFrame, pairs: DataFrame) -> DataFrame:
     """Score chosen pairs by looking up the buyers of the rarer product among those of the other."""
-    sides = products.selectExpr("product_id", "struct(buyers, product_id, shift, scale, profile[0] AS level)")
+    sides = products.selectExpr("product_id", "struct(buyers, product_id, shift, scale, profile.level)")
     described = (
         pairs.join(sides.toDF("product_id", "one"), "product_id")
         .join(sides.toDF("other_id", "another"), "other_id")
