@@ -32,6 +32,14 @@ def test_a_warehouse_can_be_filled_checked_and_queried(spark, run, tmp_path, cap
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(None, 8)]
 
 
+def test_a_ready_made_query_runs_by_name(run, odd_dir, capsys):
+    assert run("query", name="reports.top_products", data_dir=odd_dir) == 0
+    assert "total_revenue" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run("query", name="reports.top_prodcuts", data_dir=odd_dir)
+    assert "has no query reports.top_prodcuts" in capsys.readouterr().err
+
+
 def test_a_stream_can_catch_up_once(spark, run, odd_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     assert run("import", data_dir=odd_dir, warehouse=tmp_path / "warehouse") == 0

@@ -89,7 +89,7 @@ def test_refining_keeps_empty_centres_and_honours_its_limit(spark, limit):
 def test_the_tree_code_equals_summing_every_pair(spark, monkeypatch, shape):
     monkeypatch.setattr(distance_sums, "LEAF_POINTS", 16)
     monkeypatch.setattr(distance_sums, "FAN_OUT", 4)
-    monkeypatch.setattr(distance_sums, "BLOCKS_PER_TASK", 64)
+    monkeypatch.setattr(distance_sums, "BLOCKS_PER_GROUP", 64)
     points, weights = SHAPES[shape], np.arange(1, 2501)
     rows = zip(*points.T, weights % 2, weights, strict=True)
     table = local_frame(spark, rows, "x double, y double, segment int, weight long")

@@ -150,6 +150,14 @@ def test_a_batch_that_comes_again_after_being_published_is_skipped(spark, inbox,
     assert rows_of(Snapshot.open(spark, output).read("payment_alerts"), "feed_id") == [(1,), (2,)]
 
 
+def test_seen_checkouts_are_kept_on_disk_without_changing_the_session(spark, odd, inbox, models, output):
+    odd("checkout_feed").write.parquet(f"{inbox}/1")
+    query = scoring.start_payment_alerts(checkout_stream(spark, inbox), models, output, interval=None)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_file_counts_however_old_its_timestamp_is(spark, inbox, models, output):
     for feed_id, timestamp in ((1, None), (2, (10**9, 10**9))):
         frame(spark, CHECKOUT_FEED, [{"feed_id": feed_id}] * 20, amount=5000).write.parquet(f"{inbox}/{feed_id}")

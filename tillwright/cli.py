@@ -1,6 +1,7 @@
 """The command line. Each command is one job; its options are the job's locations."""
 
 import argparse
+import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -27,6 +28,15 @@ Options = argparse.Namespace
 # A command returns an exit status, rows to deliver, or the snapshot that it published.
 Outcome = int | DataFrame | Snapshot
 
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"tillwright.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"tillwright.plans has no query {name}") from None
+
+
 OPTIONS = {
     "sales": {"help": "CSV file or folder of the sales export"},
     "payments": {"help": "CSV file or folder of the payment export"},
@@ -43,6 +53,7 @@ OPTIONS = {
     "seed": {"help": "seed of the models' random choices", "type": int, "default": 42},
     "null-token": {"help": "text that stands for null; may be repeated", "action": "append", "default": []},
     "strict": {"help": "refuse the whole load over a single violation", "action": "store_true"},
+    "name": {"help": "a query in tillwright.plans, such as reports.top_products", "type": _ready_made_query},
     "statement": {"help": "SQL text with :name markers"},
     "parameters": {"help": "the markers' values, as a JSON object", "type": json.loads},
     "table": {"help": "warehouse table", "choices": list(PRIMARY_KEYS)},
@@ -136,6 +147,10 @@ def _sql(spark: SparkSession, given: Options) -> Outcome:
     return sql.run_sql(spark, given.warehouse, given.statement, given.parameters)
 
 
+def _query(spark: SparkSession, given: Options) -> Outcome:
+    return given.name(spark, given.data_dir)
+
+
 def _to_database(spark: SparkSession, given: Options) -> Outcome:
     target = database.Database(**json.loads(given.connection.read_text()))
     rows = Snapshot.open(spark, given.warehouse).read(given.table)
@@ -177,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "go from exports to dashboard, resuming if stopped", "sales payments root", "seed output")
     add("score", _score, "answer a table of requests", "requests models", "output")
     add("sql", _sql, "run a statement over published tables", "warehouse statement", "parameters output")
+    add("query", _query, "run a ready-made query on Parquet tables", "name data-dir", "output")
     add("to-database", _to_database, "replace a table in a relational database", "warehouse table connection")
     for name, (_, start, locations) in STREAMS.items():
         summary = start.__doc__.split(".")[0].replace("`", "").lower()

@@ -6,6 +6,7 @@ of about 1e-12 of the distance, which is what adding up the single distances in
 point meets only its near neighbours one by one, and the rest as a few grids per level: the work is n log n.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import sql_double
 from tillwright.operators.joins import broadcast_if_small, union_all
-from tillwright.operators.ordering import number_rows
+from tillwright.operators.ordering import Numbered, number_rows
 from tillwright.session import task_count
 from tillwright.sources.scratch import checkpoint
 
@@ -26,8 +27,9 @@ LEAF_POINTS = 256
 FAN_OUT = 8
 PROXIES_PER_AXIS = 14
 
-# A task compares one block of points with at most this many others, however many lie near it.
-BLOCKS_PER_TASK = 512
+# A target meets at most this many blocks at a time, however many lie near it.
+BLOCKS_PER_GROUP = 512
+TARGETS_PER_TASK = 16
 
 _SUMS = "segment int, weight long, sums array<double>"
 
@@ -56,49 +58,30 @@ def _sums_by_broadcast(points: DataFrame) -> DataFrame:
 
 
 def _sums_by_tree(points: DataFrame, segment_count: int) -> DataFrame:
+    """Cut the points into targets, find the blocks that stand in for everything as seen from each, and add them up."""
     ordered = number_rows(points, _z_order(points), "slot", start=0)
-    targets = ordered.rows.selectExpr("*", f"slot div {LEAF_POINTS * FAN_OUT} AS target")
-    target_boxes = checkpoint(_boxes(targets, "target"))
-    target_count = ordered.count // (LEAF_POINTS * FAN_OUT) + 1
-    tasks = task_count(points.sparkSession, target_count, 16)
-
-    # Level 0 holds the points themselves, and each further level the proxies of FAN_OUT blocks below it.
-    levels = [ordered.rows.selectExpr(f"slot div {LEAF_POINTS} AS block", "x", "y", "masses")]
-    block_counts = [-(-ordered.count // LEAF_POINTS)]
-    while block_counts[-1] > FAN_OUT:
-        parents = levels[-1].withColumn("block", F.expr(f"block div {FAN_OUT}")).repartition(tasks, "block")
-        levels.append(checkpoint(parents.groupBy("block").applyInArrow(_proxies, parents.schema.toNullable())))
-        block_counts.append(-(-block_counts[-1] // FAN_OUT))
-
-    # From the top down, a block is used as a whole once it is at least its own diameter away from the target.
-    gap = "hypot({0}, {1})".format(
-        *(f"greatest(0D, target_box.min_{a} - block_box.max_{a}, block_box.min_{a} - target_box.max_{a})" for a in "xy")
+    target_size = LEAF_POINTS * FAN_OUT
+    targets = ordered.rows.drop("masses").selectExpr("*", f"slot div {target_size} AS target")
+    tasks = task_count(points.sparkSession, ordered.count, TARGETS_PER_TASK * target_size)
+    levels = _levels(ordered, tasks)
+
+    group = ["target", "level", "share"]
+    used = _blocks_to_use(targets, levels).withColumn("share", F.expr(f"block div {BLOCKS_PER_GROUP}"))
+    blocks = union_all(level.rows.withColumn("level", F.lit(height)) for height, level in enumerate(levels))
+    group_sources = used.join(blocks, ["level", "block"]).selectExpr(
+        # Fresh names keep Spark from confusing the two sides of the cogroup, which both descend from ``used``.
+        *(f"{name} AS {name}" for name in (*group, "x", "y", "masses"))
     )
-    is_far = f"{gap} >= hypot(block_box.max_x - block_box.min_x, block_box.max_y - block_box.min_y)"
-    near = target_boxes.withColumn("block", F.lit(0).cast("long"))
-    uses = []
-    for level in reversed(range(len(levels))):
-        children = F.expr(f"explode(sequence(block * {FAN_OUT}, block * {FAN_OUT} + {FAN_OUT - 1}))")
-        boxes = broadcast_if_small(_boxes(levels[level], "block"), 5 * block_counts[level])
-        pairs = checkpoint(near.withColumn("block", children).join(boxes, "block"))
-        near = pairs.where(f"NOT {is_far}").drop("block_box")
-        used = pairs.where(is_far) if level else pairs
-        uses.append(used.selectExpr("target", f"{level} AS level", f"block div {BLOCKS_PER_TASK} AS share", "block"))
-
-    task = ["target", "level", "share"]
-    used = union_all(uses)
-    blocks = union_all(rows.withColumn("level", F.lit(level)) for level, rows in enumerate(levels))
-    task_sources = used.join(blocks, ["level", "block"]).select(*task, "x", "y", "masses")
-    task_targets = used.select(*task).distinct().join(targets.drop("masses"), "target")
-
-    def partial_sums(block: pa.Table, sources: pa.Table) -> pa.Table:
-        return block.select(["slot", "segment", "weight"]).append_column("sums", _sum_distances(block, sources))
+    group_targets = used.select(*group).distinct().join(targets, "target")
+
+    def partial_sums(target: pa.Table, sources: pa.Table) -> pa.Table:
+        return target.select(["slot", "segment", "weight"]).append_column("sums", _sum_distances(target, sources))
 
     totals = F.array(*(F.sum(F.col("sums")[index]) for index in range(segment_count)))
     return (
-        task_targets.repartition(tasks, *task)
-        .groupBy(*task)
-        .cogroup(task_sources.toDF(*task_sources.columns).repartition(tasks, *task).groupBy(*task))
+        group_targets.repartition(tasks, *group)
+        .groupBy(*group)
+        .cogroup(group_sources.repartition(tasks, *group).groupBy(*group))
         .applyInArrow(partial_sums, f"slot long, {_SUMS}")
         .groupBy("slot", "segment", "weight")
         .agg(totals.alias("sums"))
@@ -106,6 +89,37 @@ def _sums_by_tree(points: DataFrame, segment_count: int) -> DataFrame:
     )
 
 
+def _levels(ordered: Numbered, tasks: int) -> list[Numbered]:
+    """Masses by numbered ``block``: first the points themselves, then on each level the proxies of the blocks below."""
+    leaves = ordered.rows.selectExpr(f"slot div {LEAF_POINTS} AS block", "x", "y", "masses")
+    levels = [Numbered(leaves, math.ceil(ordered.count / LEAF_POINTS))]
+    while levels[-1].count > FAN_OUT:
+        parents = levels[-1].rows.withColumn("block", F.expr(f"block div {FAN_OUT}")).repartition(tasks, "block")
+        proxies = parents.groupBy("block").applyInArrow(_proxies, parents.schema.toNullable())
+        levels.append(Numbered(checkpoint(proxies), math.ceil(levels[-1].count / FAN_OUT)))
+    return levels
+
+
+def _blocks_to_use(targets: DataFrame, levels: list[Numbered]) -> DataFrame:
+    """For each ``target``, a ``level`` and ``block`` for all points, each covered once.
+
+    From the top down, a block is used whole if it is at least its own diameter away, and is opened otherwise.
+    """
+    gap = "greatest(0D, target_box.min_{0} - block_box.max_{0}, block_box.min_{0} - target_box.max_{0})"
+    diameter = "hypot(block_box.max_x - block_box.min_x, block_box.max_y - block_box.min_y)"
+    is_far = F.expr(f"hypot({gap.format('x')}, {gap.format('y')}) >= {diameter}")
+    children = F.expr(f"explode(sequence(block * {FAN_OUT}, block * {FAN_OUT} + {FAN_OUT - 1}))")
+
+    opened = _boxes(targets, "target").selectExpr("*", "0L AS block")
+    used = []
+    for height, level in reversed(list(enumerate(levels))):
+        boxes = broadcast_if_small(_boxes(level.rows, "block"), 5 * level.count)
+        pairs = checkpoint(opened.withColumn("block", children).join(boxes, "block"))
+        opened = pairs.where(~is_far).drop("block_box")
+        used.append((pairs.where(is_far) if height else pairs).selectExpr("target", f"{height} AS level", "block"))
+    return union_all(used)
+
+
 def _z_order(points: DataFrame) -> list:
     """Sort keys that keep close points together: the bits of both coordinates, interleaved, in two words."""
     low_x, low_y, side = points.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))").first()
