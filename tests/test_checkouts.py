@@ -8,6 +8,7 @@ import pytest
 from tests.support import frame, rows_of, stopped_before_publishing
 from tillwright.jobs.bootstrap import bootstrap_warehouse
 from tillwright.jobs.checkouts import append_checkouts, append_feed_batches, appended_checkouts
+from tillwright.jobs.load import import_tables
 from tillwright.jobs.merge import insert_missing
 from tillwright.jobs.running_totals import (
     CUSTOMER_TOTALS,
@@ -68,6 +69,15 @@ def test_ids_continue_after_rows_that_another_job_has_added(spark, warehouse):
     assert append_checkouts(frame(spark, CHECKOUT_FEED, []), warehouse) == appended
 
 
+def test_replaced_facts_take_the_same_checkouts_again(spark, odd_dir, warehouse):
+    checkout = frame(spark, CHECKOUT_FEED, [{"feed_id": 1}])
+    append_checkouts(checkout, warehouse).mark(loaded_from="earlier exports").publish()
+    replaced = import_tables(spark, odd_dir, warehouse)
+    assert replaced.marks["loaded_from"] is None
+    highest = max(rows_of(replaced.read("fact_sales"), "sale_id"))[0]
+    assert rows_of(appended_checkouts(append_checkouts(checkout, warehouse)), "sale_id") == [(highest + 1,)]
+
+
 def test_upserted_totals_equal_fresh_ones_however_deliveries_overlap(spark, odd_dir, tmp_path):
     sales, feed = (read_table(spark, odd_dir, name) for name in ("wh_sales", "checkout_feed"))
     store_customer_totals(sales, str(tmp_path))

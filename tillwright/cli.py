@@ -16,7 +16,7 @@ from tillwright.schemas import PRIMARY_KEYS, SCORE_REQUESTS
 from tillwright.session import build_session
 from tillwright.sources import csv_exports, database
 from tillwright.sources.snapshots import Snapshot
-from tillwright.sources.tables import copy_warehouse, read_parquet
+from tillwright.sources.tables import read_parquet
 from tillwright.streaming import ingest, live_reports, scoring
 from tillwright.streaming.sinks import DEFAULT_INTERVAL
 from tillwright.streaming.sources import checkout_stream, request_stream, sales_export_stream
@@ -99,7 +99,7 @@ def _merge_payments(spark: SparkSession, given: Options) -> Outcome:
 
 
 def _import(spark: SparkSession, given: Options) -> Outcome:
-    return Snapshot.open(spark, copy_warehouse(spark, given.data_dir, location=given.warehouse))
+    return load.import_tables(spark, given.data_dir, given.warehouse)
 
 
 def _bootstrap(spark: SparkSession, given: Options) -> Outcome:

@@ -23,6 +23,7 @@ from tillwright.session import run_together
 from tillwright.sources.csv_exports import read_payments_export, read_sales_export, require_exports
 from tillwright.sources.scratch import land, temporary_landings
 from tillwright.sources.snapshots import Snapshot
+from tillwright.sources.tables import standing_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def stage_star_schema(
         draft = warehouse.stage(replace=prepared["sales"] | prepared["payments"])
     if broken := {name: count for name, count in check_warehouse(draft).items() if count}:
         raise ConstraintError(f"the load was not published: {broken}")
-    return _forget_checkouts(draft)
+    return _without_history(draft)
 
 
 def load_payments(
@@ -62,7 +63,12 @@ def load_payments(
     """Replace ``fact_transactions`` and ``quarantine_payments`` from a folder of CSV files."""
     with temporary_landings(spark):
         tables = _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens))
-        return Snapshot.open(spark, warehouse).stage(replace=tables).publish()
+        return Snapshot.open(spark, warehouse).stage(replace=tables).mark(loaded_from=None).publish()
+
+
+def import_tables(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
+    """Replace the six tables with those of a data folder, as they are."""
+    return _without_history(Snapshot.open(spark, warehouse).stage(replace=standing_tables(spark, data_dir))).publish()
 
 
 def _sales_tables(export: DataFrame) -> dict[str, DataFrame]:
@@ -85,9 +91,9 @@ def _payment_tables(export: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _forget_checkouts(draft: Snapshot) -> Snapshot:
-    """Replacing the facts discards the checkouts appended to them, so the ledger must let them in again."""
-    return draft.emptied("checkout_ledger")
+def _without_history(draft: Snapshot) -> Snapshot:
+    """Replaced facts no longer hold the checkouts or the exports that were recorded as loaded into them."""
+    return draft.emptied("checkout_ledger").mark(loaded_from=None)
 
 
 def check_warehouse(warehouse: Snapshot) -> dict[str, int]:
@@ -119,7 +125,7 @@ def load_star_schema_strict(sales: DataFrame, payments: DataFrame, warehouse: st
     if committed:
         tables = star.build_star(sales)
         tables["fact_transactions"] = payments.where("transaction_id IS NOT NULL").to(PAYMENTS)
-        current = _forget_checkouts(current.stage(replace=tables)).publish()
+        current = _without_history(current.stage(replace=tables)).publish()
     else:
         log.warning("load refused; offending rows by table: %s", violations)
     return StrictLoad(committed, violations, current.row_counts(WAREHOUSE_TABLES))

@@ -47,14 +47,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", FOLDER_TABLES[name])
 
 
-def copy_warehouse(spark: SparkSession, data_dir: str, *tables: str, location: str | None = None) -> str:
-    """Publish a written copy of the standing tables, or of the named ones, and return its location."""
-    location = location or scratch_location(spark, "warehouse")
+def standing_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """The folder's warehouse tables, or the named ones, under the warehouse's names and in its layouts."""
     content = {table: read_table(spark, data_dir, STANDING_TABLES[table]) for table in tables or STANDING_TABLES}
     if "dim_date" in content:
         content["dim_date"] = content["dim_date"].withColumns(calendar_parts("order_date"))
-    Snapshot.open(spark, location).stage(replace=content).publish()
-    return location
+    return content
+
+
+def copy_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Publish a written copy of the standing tables, or of the named ones, and return its scratch location."""
+    warehouse = Snapshot.open(spark, scratch_location(spark, "warehouse"))
+    return warehouse.stage(replace=standing_tables(spark, data_dir, *tables)).publish().location
 
 
 def attach_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> str:
