@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 
+from hypothesis import strategies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,10 @@ ODD_ROWS = [
 def odd_documents(spark: SparkSession) -> DataFrame:
     """Nulls in every column, empty and long texts, repeated rows and ids, and clashing columns."""
     return with_clashing_columns(documents(spark, ODD_ROWS))
+
+
+# Texts made of everything that the GPT-2 split pattern treats specially.
+TRICKY_TEXTS = strategies.lists(
+    strategies.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0 　'lsrevZ19.,é日՘\U0001f642", "'ll", "   ", "word"]),
+    max_size=40,
+).map("".join)

@@ -86,3 +86,10 @@ def mark_repeats(numbered: DataFrame) -> DataFrame:
     repeated = store(counted.where("rows > 1").drop("rows"))
     is_repeat = F.coalesce(F.col("row") != F.col("first_row"), F.lit(False))
     return numbered.join(sized(repeated), KEY, "left").select(*numbered.columns, is_repeat.alias("is_repeat"))
+
+
+def with_verdicts(marked: DataFrame, keeper: Column) -> DataFrame:
+    """Given the smallest key of each row's group, add ``keep_id``, ``is_keeper`` (the row has that key) and ``kept``."""
+    is_keeper = (F.col("doc_key") == keeper["doc_key"]) & (F.col("variant") == keeper["variant"])
+    keep_id = F.when(F.col("doc_key") == keeper["doc_key"], F.col("doc_id")).otherwise(keeper["doc_key"])
+    return marked.withColumns({"keep_id": keep_id, "is_keeper": is_keeper, "kept": is_keeper & ~F.col("is_repeat")})

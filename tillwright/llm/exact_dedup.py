@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import constant_array
-from tillwright.llm.corpus import BLANKS, KEY, Corpus, doc_id, mark_repeats, whole_text
+from tillwright.llm.corpus import BLANKS, KEY, Corpus, doc_id, mark_repeats, whole_text, with_verdicts
 from tillwright.llm.tables import shuffle_width, sized, store, store_numbered
 
 # The default capacity gives each owner task about this many buckets, so the directory grows with the tasks alone.
@@ -100,9 +100,7 @@ def _verdicts(corpus: Corpus, capacity: int | None, key_bits: int) -> DataFrame:
     index = _write_index(keys.where("rows = 1"), texts, directory, owners)
 
     found = _probe(mark_repeats(entries).withColumn("bucket", directory.bucket(F.col("key"))), texts, index)
-    is_keeper = (F.col("doc_key") == F.col("keeper.doc_key")) & (F.col("variant") == F.col("keeper.variant"))
-    keep_id = F.when(F.col("doc_key") == F.col("keeper.doc_key"), F.col("doc_id")).otherwise(F.col("keeper.doc_key"))
-    return found.withColumns({"keep_id": keep_id, "is_keeper": is_keeper, "kept": is_keeper & ~F.col("is_repeat")})
+    return with_verdicts(found, F.col("keeper"))
 
 
 def _write_index(alone: DataFrame, texts: DataFrame, directory: Directory, owners: int) -> DataFrame:

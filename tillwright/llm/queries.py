@@ -1,13 +1,31 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.corpus import whole_text
+from tillwright.llm.bpe import decode_documents, encode_documents
+from tillwright.llm.corpus import doc_id, whole_text
 from tillwright.llm.exact_dedup import find_exact_duplicates
 from tillwright.llm.line_dedup import remove_repeated_chunks
+from tillwright.llm.lm_scoring import score_documents
 from tillwright.llm.mixing import Mix, cycled_weights, plan_mix
+from tillwright.llm.near_dedup import find_near_duplicates
+from tillwright.llm.neighbours import nearest_neighbours
+from tillwright.llm.quality import classify_quality
 from tillwright.llm.sharding import assign_shards
+from tillwright.llm.tables import spread
+from tillwright.llm.token_files import read_token_files, write_token_files
+from tillwright.llm.tokenization import tokenize_documents, vocabulary_size
+from tillwright.llm.vocabulary import TOKEN_ID, read_tokenizer_file
+from tillwright.sources.scratch import scratch_location
+
+# Vocabulary files in the folder TOKENIZER_DIR, and the id that closes each document in the token files.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
+HELD_OUT_FOLD, FOLDS = 1, 5
+QUERY_SPACING, NEIGHBOURS = 50, 5
 
 SHARDS = 40
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
@@ -23,11 +41,41 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that every label calls good and none calls toxic."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    agreed = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return agreed.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def round_trip(documents: DataFrame) -> DataFrame:
+    """Encode some documents and decode them again: their ``token_ids``, with digests of the ids and the decoded bytes."""
+    ranks = read_tokenizer_file(RANK_FILE)
+    return decode_documents(encode_documents(spread(documents), ranks), ranks).select(
+        "doc_id",
+        _token_count(),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
 def training_mix(documents: DataFrame) -> Mix:
     """Plan the training mix of some documents."""
     return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its number of BPE tokens and the digests of its ids and of what they decode to."""
+    return round_trip(read_documents(spark, data_dir)).drop("token_ids")
+
+
+def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that learned from four folds in five, beside the unigram yardstick."""
+    fold = F.crc32(doc_id().cast("string").cast("binary")) % FOLDS
+    return score_documents(spread(read_documents(spark, data_dir)), read_tokenizer_file(RANK_FILE), fold == HELD_OUT_FOLD)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays in its place, among texts that differ in their blanks at most."""
     found = find_exact_duplicates(read_documents(spark, data_dir))
@@ -67,6 +115,34 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_documents(spark, data_dir))
 
 
+def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files in the scratch folder, and describe each document as it is read back."""
+    tokenizer, location = read_tokenizer_file(TOKENIZER_FILE), scratch_location(spark, "tokens")
+    encoded = tokenize_documents(spread(read_documents(spark, data_dir)), tokenizer, END_ID)
+    write_token_files(encoded, location, vocabulary_size(tokenizer))
+    return read_token_files(spark, location).select("doc_id", "start", _token_count(), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it passes."""
+    return classify_quality(spread(read_documents(spark, data_dir)), trusted_ids(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents are linked that share 75% of their five-word shingles."""
+    return find_near_duplicates(spread(read_documents(spark, data_dir)))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is a multiple of 50."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(embeddings, F.col("vec_id") % QUERY_SPACING == 0, NEIGHBOURS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return training_mix(read_documents(spark, data_dir)).usage()
+
+
+def _token_count() -> Column:
+    return (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens")

@@ -1,12 +1,18 @@
 """Intermediate tables in the shared checkpoint folder, and joins that make use of their known size."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.joins import broadcast_if_small
 from tillwright.session import default_settings
+from tillwright.sources import files
 from tillwright.sources.scratch import land
 
+# A Parquet file below this size usually has one row group, which only one task can read.
+SMALL_FILE_BYTES = 128 << 20
+
 # Nothing reads the shuffle files behind a table once it is written, so Spark may free them at once.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -30,3 +36,12 @@ def sized(table: DataFrame) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a table whose files are too few and too small to give every core a share of work that is heavy per row."""
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(paths) <= cores // 2 and all(files.size_in_bytes(spark, unquote(path)) < SMALL_FILE_BYTES for path in paths):
+        return table.repartition(cores)
+    return table
