@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_ROWS, TRICKY_TEXTS, odd_documents
@@ -55,6 +55,7 @@ def test_the_query_matches_the_library(spark, given_dir, tokenizer):
 
 @settings(max_examples=1000, deadline=None)
 @given(texts=strategies.lists(TRICKY_TEXTS, min_size=1, max_size=4))
+@example(texts=["\n\n", "'"])
 def test_cached_pieces_give_the_ids_of_whole_texts(encoder, tokenizer, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [packed_ids(tokenizer, text) for text in texts]
 

@@ -39,7 +39,7 @@ class TextEncoder:
         if self._cache is None:
             return pack(*self._encode_strings(texts))
         data, offsets = unpack(texts)
-        is_cut = _safe_cuts(data)
+        is_cut = _safe_cuts(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return self._cache.encode(pack(data, cuts), np.searchsorted(cuts, offsets))
@@ -47,7 +47,7 @@ class TextEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Join neighbours that cannot affect each other, and divide the ids among them again by counting bytes."""
         data, offsets = unpack(pieces)
-        breaks = ~_safe_cuts(data)[offsets]
+        breaks = ~_safe_cuts(data, offsets)[offsets]
         breaks[::PIECES_PER_STRING] = True
         ids, _ = self._encode_strings(pack(data, offsets[breaks]))
         return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), offsets))
@@ -94,15 +94,16 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position up to the end, whether the GPT-2 pattern splits there whatever stands around it.
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each position in some strings laid end to end, whether the GPT-2 pattern is sure to split there.
 
-    That holds after the last ASCII letter before any other ASCII character, and before the last ASCII blank of a run.
-    The next character may be a blank too if it is a control character or begins with one of the bytes C2, E1, E2, E3.
+    That holds after the last ASCII letter before any other ASCII character, and before an ASCII blank that is followed,
+    within its own string, by something solid. Control characters and those that begin with C2, E1, E2 or E3 may be blanks.
     """
     letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
     blank = (data == 32) | (data - np.uint8(9) <= 4)
     solid = (data > 32) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
+    solid[offsets[offsets < len(data)]] = False
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
     is_cut[:-2] |= blank[:-1] & solid[1:]
