@@ -21,8 +21,8 @@ class MinHash:
     """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent``.
 
     With the default ``bands`` of ``band_rows`` hashes, a pair right at 75% shares no band with probability 2e-6, and a
-    pair at 80% with 5e-9. Candidates are compared ``batch_hashes`` at a time, and dropped once the posterior probability
-    that they reach the threshold falls below ``miss_probability``.
+    pair at 80% with 5e-9. Candidates are compared ``batch_hashes`` at a time. Each batch gets an equal share of
+    ``miss_probability``, and drops the pairs whose posterior probability of reaching the threshold is below that share.
     """
 
     shingle_words: int = 5
@@ -78,12 +78,13 @@ class MinHash:
         """
         similarity = (np.arange(POSTERIOR_POINTS) + 0.5) / POSTERIOR_POINTS
         reaches = similarity >= self.percent / 100 - 1 / POSTERIOR_POINTS
-        needed = {}
-        for seen in [*range(self.batch_hashes, self.hashes, self.batch_hashes), self.hashes]:
+        needed, looks = {}, [*range(self.batch_hashes, self.hashes, self.batch_hashes), self.hashes]
+        for seen in looks:
             matches = np.arange(seen + 1)[:, None]
             log_density = matches * np.log(similarity) + (seen - matches) * np.log1p(-similarity)
             density = np.exp(log_density - log_density.max(axis=1, keepdims=True))
-            needed[seen] = int(np.argmax(density[:, reaches].sum(axis=1) >= self.miss_probability * density.sum(axis=1)))
+            posterior = density[:, reaches].sum(axis=1) / density.sum(axis=1)
+            needed[seen] = int(np.argmax(posterior >= self.miss_probability / len(looks)))
         return needed
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
