@@ -8,10 +8,9 @@ import pytest
 
 from tests.support import assert_same_rows, data_folder, rows_of, stopped_before_publishing
 from tillwright.jobs import recommendations as jobs
-from tillwright.operators import joins, recommendations
+from tillwright.operators import bulk_baskets, joins
 from tillwright.operators.baskets import basket, wide_basket
 from tillwright.operators.correlation import PurchaseMatrix, cobought_correlation, correlation_matrix, similar_products
-from tillwright.operators.profile_search import ProfileIndex
 from tillwright.operators.recommendations import recommend_products, recommend_strong_products
 from tillwright.session import local_frame
 from tillwright.sources.snapshots import Snapshot
@@ -64,13 +63,13 @@ def test_lists_equal_those_of_the_dense_matrix(spark, sales):
     assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), dense_lists(sales))
 
 
-@pytest.mark.parametrize(("bulk_buyers", "profiled"), [(1, 32), (4, 32), (12, 32), (5, 2)])
-def test_lists_stay_exact_when_some_customers_buy_most_products(spark, monkeypatch, bulk_buyers, profiled):
-    monkeypatch.setattr(recommendations, "MAX_BULK_BUYERS", profiled)
+@pytest.mark.parametrize(("bulk_buyers", "block"), [(1, 16), (4, 16), (40, 100), (200, 1024)])
+def test_large_baskets_are_never_paired_and_the_lists_stay_exact(spark, monkeypatch, bulk_buyers, block):
+    monkeypatch.setattr(bulk_baskets, "BLOCK_PRODUCTS", block)
     sales = random_sales(bulk_buyers, 150, 300, 500, bulk_buyers)
-    with mock.patch.object(ProfileIndex, "of", wraps=ProfileIndex.of) as index:
+    with mock.patch.object(PurchaseMatrix, "pairs", autospec=True, side_effect=PurchaseMatrix.pairs) as pairs:
         assert_same_rows(recommend_products(matrix_of(spark, sales, piece_size=32)).collect(), dense_lists(sales))
-    index.assert_called_once_with(mock.ANY, 1 + min(bulk_buyers, profiled))
+    assert [call.args[1].where("customer_id < 0").count() for call in pairs.call_args_list] == [0]
 
 
 def test_lists_stay_exact_when_nothing_may_be_broadcast(spark, monkeypatch, settings):
@@ -91,6 +90,13 @@ def test_twins_recommend_each_other_and_constant_columns_vanish(spark):
     ]
 
 
+def test_a_listed_matrix_may_be_wider_than_a_piece(spark):
+    sales = random_sales(8, 30, 40, 100, bulk_buyers=2)
+    scores = dense_correlation(sales).iloc[:25, :25]
+    expected = [(x, y, None if np.isnan(score) else score) for x in scores for y, score in scores[x].items()]
+    assert_same_rows(correlation_matrix(matrix_of(spark, sales, piece_size=6), list(scores)).collect(), expected)
+
+
 def test_large_baskets_cut_into_pieces_give_each_pair_once(spark):
     sales = random_sales(4, 30, 60, 100, bulk_buyers=3)
     scores = dense_correlation(sales)

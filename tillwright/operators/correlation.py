@@ -6,20 +6,18 @@ Divide each column by the root of its summed squared deviations, and call the re
 
 where a column's level is the sum of its weights over the root of the number of customers. Zeros never have to be
 stored, and a pair without common buyers still has a score.
-
-A product's ``profile`` is its level followed by its weights for a few chosen customers. What those customers add to a
-score is then known from the two profiles alone, which is how huge baskets are kept from being expanded into pairs.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.joins import lookup, union_all
+from tillwright.operators.joins import lookup
 from tillwright.operators.ordering import top_rows
 from tillwright.session import task_count
 from tillwright.sources.scratch import checkpoint
@@ -29,15 +27,8 @@ PIECE_SIZE = 512
 
 PAIRS_PER_TASK = 4_000_000
 
-
-def profile_axes(width: int) -> list[str]:
-    """The field names of a profile."""
-    return ["level", *(f"weight{number}" for number in range(1, width))]
-
-
-def profile_terms(left: str, right: str, width: int) -> list[str]:
-    """SQL for the terms that two profiles add to a score."""
-    return [f"{'-' if axis == 'level' else ''}{left}.{axis} * {right}.{axis}" for axis in profile_axes(width)]
+# Scores are ranked at nine decimals.
+SCORE_SCALE = 10**9
 
 
 def as_score(value: str) -> str:
@@ -46,8 +37,8 @@ def as_score(value: str) -> str:
 
 
 def score_key(score: str = "score") -> str:
-    """SQL for a score at nine decimals, the precision at which scores are ranked."""
-    return f"bigint(rint(({score}) * 1e9))"
+    """SQL for a score as the whole number by which it is ranked."""
+    return f"bigint(rint(({score}) * {SCORE_SCALE}))"
 
 
 def best_first(product: str) -> list[Column]:
@@ -61,39 +52,43 @@ class PurchaseMatrix:
 
     basket: DataFrame
     customers: int
-    entry_count: int
     large_baskets: int
     pair_count: float
+    ordinary_pair_count: float
     everyone_buys_thousands: bool
     piece_size: int
 
     @classmethod
-    def of(cls, basket: DataFrame, piece_size: int = PIECE_SIZE) -> PurchaseMatrix:
-        """Compute the basket table once and measure it."""
+    def of(cls, basket: DataFrame, piece_size: int = PIECE_SIZE, customers: int | None = None) -> PurchaseMatrix:
+        """Compute the basket table once and measure it. If it lacks some products, give all ``customers``."""
         basket = checkpoint(basket)
         baskets = basket.groupBy("customer_id").agg(
             F.expr("count(*) AS size"), F.expr("max(abs(mean_quantity)) AS most")
         )
-        figures = baskets.selectExpr(
+        buyers, *figures = baskets.selectExpr(
             "count(*)",
-            "coalesce(sum(size), 0)",
             f"count_if(size > {piece_size})",
             "coalesce(sum(double(size) * size / 2), 0)",
+            f"coalesce(sum(double(size) * size / 2) FILTER (WHERE size <= {piece_size}), 0)",
             "(min(most) > 1000) IS TRUE",
-        )
-        return cls(basket, *figures.first(), piece_size)
+        ).first()
+        return cls(basket, customers or buyers, *figures, piece_size)
 
     def large_basket_sizes(self) -> DataFrame:
         """The ``count`` of products of each customer whose basket exceeds one piece."""
         return self.basket.groupBy("customer_id").count().where(f"count > {self.piece_size}")
 
-    def products(self, profiled_customers: Sequence = ()) -> DataFrame:
-        """The products whose column is not constant: ``buyers``, ``shift``, ``scale`` and ``profile``."""
-        axes = profile_axes(1 + len(profiled_customers))[1:]
-        own_quantities = (
-            F.max(F.when(F.col("customer_id") == customer, F.col("mean_quantity"))).alias(axis)
-            for customer, axis in zip(profiled_customers, axes, strict=True)
+    def by_basket_size(self) -> tuple[PurchaseMatrix, PurchaseMatrix]:
+        """The baskets that fit in one piece, and the larger ones, each to be used for ``entries`` and ``pairs``."""
+        bulk_buyers = checkpoint(self.large_basket_sizes())
+        ordinary, large = (lookup(self.basket, bulk_buyers, "customer_id", how) for how in ("left_anti", "left_semi"))
+        return (
+            dataclasses.replace(self, basket=ordinary, large_baskets=0, pair_count=self.ordinary_pair_count),
+            dataclasses.replace(self, basket=large, pair_count=self.pair_count - self.ordinary_pair_count),
         )
+
+    def products(self) -> DataFrame:
+        """The products whose column is not constant: ``buyers``, ``shift``, ``scale`` and ``level``."""
         cells = self.basket.withColumn("base", F.lit(0.0))
         if self.everyone_buys_thousands:
             # Only then can a column lie so far from zero that one pass would lose digits of its variance.
@@ -104,12 +99,8 @@ class PurchaseMatrix:
             F.expr("avg(mean_quantity) AS mean"),
             F.expr("var_pop(mean_quantity - base) AS variance"),
             F.expr("min(mean_quantity) = max(mean_quantity) AS uniform"),
-            *own_quantities,
         )
         n = f"{self.customers}D"
-        profile = {"level": f"buyers * (mean - shift) * scale / sqrt({n})"}
-        profile |= {axis: f"({axis} - shift) * scale" for axis in axes}
-        fields = ", ".join(f"coalesce({value}, 0D) AS {axis}" for axis, value in profile.items())
         return (
             columns.where(f"NOT uniform OR (buyers < {n} AND mean != 0)")
             .selectExpr(
@@ -123,20 +114,20 @@ class PurchaseMatrix:
                 "buyers",
                 "shift",
                 "scale",
-                f"struct({fields}) AS profile",
+                f"coalesce(buyers * (mean - shift) * scale / sqrt({n}), 0D) AS level",
             )
         )
 
     def entries(self, products: DataFrame) -> DataFrame:
-        """The basket rows of those products, each with its ``weight`` and its product's ``profile``."""
+        """The basket rows of those products, each with its ``weight`` and its product's ``level``."""
         return lookup(self.basket, products, "product_id").selectExpr(
-            "customer_id", "product_id", "(mean_quantity - shift) * scale AS weight", "profile"
+            "customer_id", "product_id", "(mean_quantity - shift) * scale AS weight", "level"
         )
 
-    def pairs(self, entries: DataFrame, width: int = 1, extra: Sequence[str] = ()) -> DataFrame:
-        """What each customer adds to each pair of their products, and what the pair's profiles add.
+    def pairs(self, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """What each customer adds to each pair of their products, and what the pair's levels add.
 
-        The columns are ``product_id``, the larger ``other_id``, ``shared`` and ``from_profiles``, and then any
+        The columns are ``product_id``, the larger ``other_id``, ``shared`` and ``from_levels``, and then any
         ``extra`` SQL expressions over the two entries ``a`` and ``b``. No list holds more than one piece of a basket.
         """
         tasks = task_count(entries.sparkSession, self.pair_count, PAIRS_PER_TASK)
@@ -161,7 +152,7 @@ class PurchaseMatrix:
             "least(a.product_id, b.product_id) AS product_id",
             "greatest(a.product_id, b.product_id) AS other_id",
             "a.weight * b.weight AS shared",
-            f"{' + '.join(profile_terms('a.profile', 'b.profile', width))} AS from_profiles",
+            "-a.level * b.level AS from_levels",
             *extra,
         )
 
@@ -181,7 +172,7 @@ def _pairs_across(pieces: DataFrame, tasks: int) -> DataFrame:
 
 def pair_score() -> Column:
     """Aggregate the rows that ``PurchaseMatrix.pairs`` gives for one pair into its ``score``."""
-    return F.expr(f"{as_score('sum(shared) + max(from_profiles)')} AS score")
+    return F.expr(f"{as_score('sum(shared) + max(from_levels)')} AS score")
 
 
 def cobought_correlation(matrix: PurchaseMatrix) -> DataFrame:
@@ -191,31 +182,22 @@ def cobought_correlation(matrix: PurchaseMatrix) -> DataFrame:
 
 
 def correlation_matrix(matrix: PurchaseMatrix, listed: Sequence) -> DataFrame:
-    """The ``score`` of every ordered pair from a short product list; null where a column is constant.
+    """The ``score`` of every ordered pair from a list of products; null where a column is constant.
 
     Every basket is cut down to the list. One further basket, which holds the whole list at weight 0, supplies the pairs
     without a common buyer.
     """
-    if len(listed) > PIECE_SIZE:
-        raise ValueError(f"a full matrix is limited to {PIECE_SIZE} products; use cobought_correlation for more")
     is_listed = F.col("product_id").isin(*listed)
-    products = checkpoint(matrix.products().where(is_listed))
     ids = matrix.basket.where(is_listed).select("product_id").distinct()
-    described = ids.join(F.broadcast(products), "product_id", "left")
-    whole_list = described.selectExpr("product_id", "0D AS weight", "profile")
-    baskets = (
-        union_all([matrix.entries(F.broadcast(products)).where(is_listed), whole_list])
-        .repartition(task_count(ids.sparkSession, matrix.customers, PAIRS_PER_TASK / 100), "customer_id")
-        .groupBy("customer_id")
-        .agg(F.expr("collect_list(struct(product_id, weight, profile.level)) AS items"))
-    )
-    return (
-        baskets.selectExpr("items", "explode(items) AS a")
-        .selectExpr("a", "explode(items) AS b")
-        .groupBy(F.col("a.product_id").alias("product_id"), F.col("b.product_id").alias("other_id"))
-        .agg(F.expr("sum(a.weight * b.weight) - max(a.level * b.level) AS score"))
-        .withColumn("score", F.expr(f"if(score IS NULL, NULL, if(product_id = other_id, 1D, {as_score('score')}))"))
-    )
+    products = checkpoint(ids.join(matrix.products().where(is_listed), "product_id", "left"))
+    whole_list = products.selectExpr("0 AS customer_id", "product_id", "0D AS weight", "level")
+    is_large = len(listed) > matrix.piece_size
+    one_basket = dataclasses.replace(matrix, basket=whole_list, large_baskets=is_large, pair_count=len(listed) ** 2 / 2)
+    pairs = matrix.pairs(matrix.entries(products.where("level IS NOT NULL"))).union(one_basket.pairs(whole_list))
+    score = F.when(F.count("from_levels") > 0, pair_score()).alias("score")
+    both_ways = "stack(2, product_id, other_id, other_id, product_id) AS (product_id, other_id)"
+    mirrored = pairs.groupBy("product_id", "other_id").agg(score).selectExpr(both_ways, "score")
+    return mirrored.union(products.selectExpr("product_id", "product_id", "if(level IS NULL, NULL, 1D)"))
 
 
 def similar_products(matrix: PurchaseMatrix, target=None, count: int = 5) -> DataFrame:
@@ -225,7 +207,7 @@ def similar_products(matrix: PurchaseMatrix, target=None, count: int = 5) -> Dat
     products = checkpoint(matrix.products())
     is_target = F.col("product_id") == target
     wanted = products.where(is_target).first()
-    shift, scale, level = (wanted.shift, wanted.scale, wanted.profile.level) if wanted else (0.0, 0.0, 0.0)
+    shift, scale, level = (wanted.shift, wanted.scale, wanted.level) if wanted else (0.0, 0.0, 0.0)
 
     target_weight = ((F.col("mean_quantity") - shift) * scale).alias("target_weight")
     overlaps = (
@@ -236,8 +218,8 @@ def similar_products(matrix: PurchaseMatrix, target=None, count: int = 5) -> Dat
     scored = (
         products.where(F.lit(wanted is not None))
         .join(overlaps, "product_id", "left")
-        .withColumn("level", F.lit(level))
-        .withColumn("score", F.expr(as_score("coalesce((overlap - shift * reach) * scale, 0) - level * profile.level")))
+        .withColumn("target_level", F.lit(level))
+        .withColumn("score", F.expr(as_score("coalesce((overlap - shift * reach) * scale, 0) - target_level * level")))
     )
     target_product = F.lit(target).cast(products.schema["product_id"].dataType).alias("target_product")
     return top_rows(scored, best_first("product_id"), count).select(target_product, "product_id", "rank", "score")

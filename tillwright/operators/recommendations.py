@@ -1,29 +1,21 @@
 """Recommendation lists from the correlation of buying patterns.
 
 Scoring every product against every other is never needed. Pairs with an ordinary common buyer come from the baskets.
-All other pairs, with no common buyer or only bulk buyers in common, are scored by their profiles, and a bounded search
-finds the few that matter. The lists are exact.
+Large baskets are never expanded into pairs; ``bulk_baskets`` searches among their products instead. The pairs without
+any common buyer that matter are found by ``level_search``. The lists are exact.
 """
 
-import dataclasses
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import unit_hash
-from tillwright.operators.correlation import PurchaseMatrix, best_first, pair_score
+from tillwright.operators.bulk_baskets import BulkBaskets
+from tillwright.operators.correlation import SCORE_SCALE, PurchaseMatrix, best_first, pair_score
 from tillwright.operators.joins import lookup, union_all
+from tillwright.operators.level_search import LevelIndex
 from tillwright.operators.ordering import top_rows_per
-from tillwright.operators.profile_search import ProfileIndex
 from tillwright.sources.scratch import checkpoint
 
-# The largest baskets go into the profiles; with more axes than this, the search's bounds would prune too little. Any
-# further large baskets are expanded piece by piece, so none is left out.
-MAX_BULK_BUYERS = 16
-
-# An axis pays off once its basket would give this many times more pairs than the whole matrix has entries.
-BULK_PAIRS_PER_ENTRY = 4
-
 _PAIR = ["product_id", "other_id"]
 _ENTRY = ["product_id", "recommended_product"]
 
@@ -33,10 +25,17 @@ def recommend_products(matrix: PurchaseMatrix, count: int = 5) -> DataFrame:
 
     Negative scores and pairs without a common buyer compete too. Products with a constant column have no score.
     """
-    matrix, bulk_buyers = _set_bulk_buyers_aside(matrix)
-    index = ProfileIndex.of(matrix.products(bulk_buyers), 1 + len(bulk_buyers))
-    entries = matrix.entries(index.products).where(~F.col("customer_id").isin(bulk_buyers))
-    return _complete_lists(index, count, matrix.pairs(entries, index.width))
+    products, ordinary, bulk = _set_large_baskets_aside(matrix)
+    index = LevelIndex.of(products)
+    scored = _both_ways(
+        union_all([ordinary.pairs(ordinary.entries(index.products)), index.promising_pairs(count)])
+        .groupBy(*_PAIR)
+        .agg(pair_score(), F.sum("shared").alias("shared"))
+    )
+    if bulk:
+        scored = checkpoint(bulk.described(scored))
+        scored = union_all([scored.where("own IS NULL OR other IS NULL"), bulk.best_partners(scored, count)])
+    return _complete_lists(scored, index, count)
 
 
 def recommend_strong_products(
@@ -49,26 +48,23 @@ def recommend_strong_products(
     random number for a customer, so those bought together keep the same buyers. The pairs that could reach
     ``min_score``, allowing for two standard errors and four missed buyers, are then scored exactly.
     """
-    matrix, bulk_buyers = _set_bulk_buyers_aside(matrix)
-    width = 1 + len(bulk_buyers)
-    products = checkpoint(matrix.products(bulk_buyers))
+    products, ordinary, bulk = _set_large_baskets_aside(matrix)
+    products = checkpoint(products)
     sample = (
-        matrix.entries(products)
+        ordinary.entries(products)
         .withColumn("chance", F.expr(f"least(1D, {sampled_buyers} * weight * weight)"))
-        .where((unit_hash("customer_id", seed) < F.col("chance")) & ~F.col("customer_id").isin(bulk_buyers))
+        .where(unit_hash("customer_id", seed) < F.col("chance"))
     )
-    estimate = "sum(shared / chance) + max(from_profiles)"
+    estimate = "sum(shared / chance) + max(from_levels)"
     standard_error = "sqrt(sum(shared * shared * (1 - chance) / (chance * chance)))"
-    candidates = (
-        matrix.pairs(sample, width, extra=["least(a.chance, b.chance) AS chance"])
+    estimated = (
+        ordinary.pairs(sample, extra=["least(a.chance, b.chance) AS chance"])
         .groupBy(*_PAIR)
-        .agg(F.expr(f"{estimate} + 2 * {standard_error} + 4 / {sampled_buyers} AS plausible"))
-        .where(F.col("plausible") >= min_score)
-        .select(*_PAIR)
+        .agg(F.expr(f"{estimate} + 2 * {standard_error} + 4 / {sampled_buyers} AS score"))
     )
-    if bulk_buyers:
-        by_profile = _complete_lists(ProfileIndex.of(products, width), count, min_score=min_score)
-        candidates = candidates.union(by_profile.select(F.least(*_ENTRY), F.greatest(*_ENTRY))).distinct()
+    if bulk:
+        estimated = _allowing_for_bulk_buyers(estimated, bulk, count, min_score)
+    candidates = estimated.where(F.round("score", 9) >= min_score).select(*_PAIR).distinct()
     scored = _exact_scores(matrix, products, candidates).withColumn("score", F.round("score", 9))
     return _lists(_both_ways(scored.where(F.col("score") >= min_score)), count)
 
@@ -88,44 +84,42 @@ def recommend_to_customers(basket: DataFrame, lists: DataFrame, count: int = 5)
     return ranked.select(*suggestion, "rank", "score")
 
 
-def _set_bulk_buyers_aside(matrix: PurchaseMatrix) -> tuple[PurchaseMatrix, list]:
-    """The customers with the largest baskets, and the matrix with figures for pairing all other baskets."""
+def _set_large_baskets_aside(matrix: PurchaseMatrix) -> tuple[DataFrame, PurchaseMatrix, BulkBaskets | None]:
+    """The products, ``in_bulk`` if a large basket holds them; the ordinary baskets; and the large ones, if any."""
     if not matrix.large_baskets:
-        return matrix, []
-    worth_an_axis = f"double(count) * count / 2 > {BULK_PAIRS_PER_ENTRY * matrix.entry_count}"
-    bulk = matrix.large_basket_sizes().where(worth_an_axis)
-    largest = bulk.orderBy(F.desc("count"), "customer_id").take(MAX_BULK_BUYERS)
-    others = dataclasses.replace(
-        matrix,
-        large_baskets=matrix.large_baskets - len(largest),
-        pair_count=matrix.pair_count - sum(size * size / 2 for _, size in largest),
-    )
-    return others, [customer for customer, _ in largest]
+        return matrix.products().withColumn("in_bulk", F.lit(False)), matrix, None
+    products, (ordinary, large) = checkpoint(matrix.products()), matrix.by_basket_size()
+    bulk = BulkBaskets.of(large.entries(products))
+    marked = products.join(bulk.products.selectExpr("product_id", "true AS in_bulk"), "product_id", "left")
+    return marked.fillna({"in_bulk": False}), ordinary, bulk
 
 
-def _complete_lists(index: ProfileIndex, count: int, *basket_pairs: DataFrame, min_score: float = -1.0) -> DataFrame:
-    """Rank the given pairs, then let in any other pair whose profiles beat a list's last place.
+def _complete_lists(scored: DataFrame, index: LevelIndex, count: int) -> DataFrame:
+    """Rank the given pairs, then let in any other pair whose levels beat a list's last place.
 
-    The search takes a pair's profile score for its whole score. That is right for pairs that were not given. Given
+    The search takes what a pair's levels give for its whole score. That is right for pairs that were not given. Given
     pairs that score more than that and still missed the list cannot clear its bar either. That leaves those that score
     less, because of returns: they are all kept, each as a group of its own, so that the search can be told of them.
     """
-    scored = (
-        union_all([*basket_pairs, index.promising_pairs(count)])
-        .groupBy(*_PAIR)
-        .agg(pair_score(), F.expr("sum(shared) < 0 AS opposed"))
-    )
-    entries = _both_ways(scored).withColumn("opposed", F.expr("if(opposed, recommended_product, NULL)"))
+    entries = scored.withColumn("opposed", F.expr("if(shared < 0, recommended_product, NULL)"))
     leading = top_rows_per(entries, ["product_id", "opposed"], best_first("recommended_product"), count)
     known = checkpoint(leading.select(*_ENTRY, "score"))
-    challengers = index.challengers(_lists(known, count).where(F.col("rank") == count), min_score)
-    contenders = known.unionByName(challengers.join(known, _ENTRY, "left_anti"))
-    return _lists(contenders.where(F.col("score") >= min_score), count)
+    challengers = index.challengers(_lists(known, count).where(F.col("rank") == count))
+    return _lists(known.unionByName(challengers.join(known, _ENTRY, "left_anti")), count)
+
+
+def _allowing_for_bulk_buyers(estimated: DataFrame, bulk: BulkBaskets, count: int, min_score: float) -> DataFrame:
+    """Raise estimates by the most that bulk buyers could add, and add the pairs that these make strong on their own."""
+    at_most = "score + coalesce(own.bulk * other.bulk, 0) AS score"
+    raised = bulk.described(estimated, "other_id").selectExpr(*_PAIR, at_most)
+    none_known = bulk.described(_both_ways(estimated.withColumn("shared", F.lit(0.0)).limit(0)))
+    strong = _lists(bulk.best_partners(none_known, count, min_score - 1 / SCORE_SCALE), count)
+    return raised.union(strong.select(F.least(*_ENTRY), F.greatest(*_ENTRY), "score"))
 
 
 def _exact_scores(matrix: PurchaseMatrix, products: DataFrame, pairs: DataFrame) -> DataFrame:
     """Score chosen pairs by looking up the buyers of the rarer product among those of the other."""
-    sides = products.selectExpr("product_id", "struct(buyers, product_id, shift, scale, profile.level)")
+    sides = products.selectExpr("product_id", "struct(buyers, product_id, shift, scale, level)")
     described = (
         pairs.join(sides.toDF("product_id", "one"), "product_id")
         .join(sides.toDF("other_id", "another"), "other_id")
@@ -143,7 +137,7 @@ def _exact_scores(matrix: PurchaseMatrix, products: DataFrame, pairs: DataFrame)
             *_PAIR,
             "coalesce((rare_quantity - rare.shift) * rare.scale * (common_quantity - common.shift) * common.scale, 0)"
             " AS shared",
-            "-rare.level * common.level AS from_profiles",
+            "-rare.level * common.level AS from_levels",
         )
         .groupBy(*_PAIR)
         .agg(pair_score())

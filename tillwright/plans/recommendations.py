@@ -97,8 +97,11 @@ SELECT * FROM ({ALL_CORRELATIONS_SQL.format(sales="wh_sales")}) WHERE product_id
 
 def best_seller_correlation_matrix(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The full correlation matrix of the best sellers."""
-    products = baskets.best_sellers(read_table(spark, data_dir, "wh_sales"), count)
-    return correlation.correlation_matrix(_matrix(spark, data_dir), products)
+    sales = read_table(spark, data_dir, "wh_sales")
+    products = baskets.best_sellers(sales, count)
+    customers = baskets.purchases(sales).select("customer_id").distinct().count()
+    matrix = PurchaseMatrix.of(baskets.basket(sales.where(sales.product_id.isin(*products))), customers=customers)
+    return correlation.correlation_matrix(matrix, products)
 
 
 BEST_SELLER_CORRELATION_MATRIX_SQL = f"""
