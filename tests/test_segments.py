@@ -93,12 +93,19 @@ def test_the_tree_code_equals_summing_every_pair(spark, monkeypatch, shape):
     points, weights = SHAPES[shape], np.arange(1, 2501)
     rows = zip(*points.T, weights % 2, weights, strict=True)
     table = local_frame(spark, rows, "x double, y double, segment int, weight long")
-    sums = distance_sums.distance_sums(table, 2, broadcast_points=0).orderBy("weight").collect()
+    sums = distance_sums.distance_sums(table, 2).orderBy("weight").collect()
     distances = np.hypot(points[:, :1] - points[:, 0], points[:, 1:] - points[:, 1])
     expected = distances @ np.column_stack([weights * (weights % 2 == segment) for segment in (0, 1)])
     np.testing.assert_allclose([row.sums for row in sums], expected, rtol=1e-11)
 
 
+def test_a_segmentation_may_have_hundreds_of_segments(spark):
+    points, labels = SHAPES["blob"][:600], np.arange(600) % 260
+    table = local_frame(spark, zip(*points.T, labels, strict=True), "x double, y double, segment int")
+    estimate = estimate_silhouette(table, ["x", "y"]).first()
+    assert tuple(estimate) == (600, 260, pytest.approx(silhouettes(points, labels).mean(), abs=1e-3))
+
+
 def test_the_silhouette_by_hand(spark):
     table = labelled(spark, [(0, 0), (1, 0), (4, 0), (6, 0)], [7, 7, -1, -1])
     assert silhouette_by_segment(table, "xy").first().overall_silhouette == pytest.approx(0.653734, abs=1e-6)

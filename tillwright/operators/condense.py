@@ -1,14 +1,13 @@
 """Stand in for any number of points in the plane with a bounded number of weighted cells."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.numbers import sql_double
-
-MAX_SEGMENTS = 256
+from tillwright.functions.numbers import constant_array
 
 # A cell is this many times smaller than its distance from the mean of its segment.
 RESOLUTION = 32
@@ -34,12 +33,14 @@ def segment_extents(points: DataFrame) -> dict[int, Extent]:
             F.expr("double(sum(y)) / count(*)"),
             F.expr("greatest(double(max(x)) - double(min(x)), double(max(y)) - double(min(y)))"),
         )
-        .orderBy("segment")
-        .take(MAX_SEGMENTS + 1)
+        .collect()
     )
-    if len(rows) > MAX_SEGMENTS:
-        raise ValueError(f"a segmentation may have at most {MAX_SEGMENTS} segments")
-    return {segment: Extent(*values) for segment, *values in rows}
+    return {segment: Extent(*values) for segment, *values in sorted(rows)}
+
+
+def segment_number(extents: dict[int, Extent]) -> Column:
+    """The place of a row's ``segment`` among the described ones, from 0."""
+    return F.array_position(constant_array(extents, "bigint"), F.col("segment").cast("bigint")).cast("int") - 1
 
 
 def condense(points: DataFrame, extents: dict[int, Extent]) -> DataFrame:
@@ -51,15 +52,15 @@ def condense(points: DataFrame, extents: dict[int, Extent]) -> DataFrame:
     grows with the logarithm of the segment's size: a trillion points fill fewer than 220,000 cells.
     """
 
-    def per_segment(value) -> str:
-        cases = " ".join(f"WHEN {segment} THEN {sql_double(value(extent))}" for segment, extent in extents.items())
-        return f"CASE segment {cases} END"
+    def per_segment(value: Callable[[Extent], float]) -> Column:
+        return constant_array(map(value, extents.values()))[segment_number(extents)]
 
-    across, up = f"double(x) - {per_segment(lambda e: e.x)}", f"double(y) - {per_segment(lambda e: e.y)}"
+    across = F.col("x").cast("double") - per_segment(lambda extent: extent.x)
+    up = F.col("y").cast("double") - per_segment(lambda extent: extent.y)
     # The mean distance from the middle is at least spread / size, so nothing is lost inside this radius.
-    core = per_segment(lambda e: e.spread / e.size / RESOLUTION or math.ulp(1.0))
-    ring = F.expr(f"floor(ln(greatest(hypot({across}, {up}), {core})) * {RESOLUTION})")
-    sector = F.expr(f"floor(atan2({up}, {across}) * {RESOLUTION})")
+    core = per_segment(lambda extent: extent.spread / extent.size / RESOLUTION or math.ulp(1.0))
+    ring = F.floor(F.ln(F.greatest(F.hypot(across, up), core)) * RESOLUTION)
+    sector = F.floor(F.atan2(up, across) * RESOLUTION)
     return (
         points.groupBy("segment", ring.alias("ring"), sector.alias("sector"))
         .agg(*(F.expr(f"double(sum({axis})) / count(*) AS {axis}") for axis in "xy"), F.count("*").alias("weight"))

@@ -7,7 +7,6 @@ point meets only its near neighbours one by one, and the rest as a few grids per
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,6 @@ from tillwright.operators.ordering import Numbered, number_rows
 from tillwright.session import task_count
 from tillwright.sources.scratch import checkpoint
 
-# Up to this many points are simply broadcast, which takes less than a megabyte for three segments.
-BROADCAST_POINTS = 16_384
-
 LEAF_POINTS = 256
 FAN_OUT = 8
 PROXIES_PER_AXIS = 14
@@ -34,31 +30,14 @@ TARGETS_PER_TASK = 16
 _SUMS = "segment int, weight long, sums array<double>"
 
 
-def distance_sums(points: DataFrame, segment_count: int, broadcast_points: int = BROADCAST_POINTS) -> DataFrame:
+def distance_sums(points: DataFrame, segment_count: int) -> DataFrame:
     """For each point its ``segment``, its ``weight`` and ``sums``, the weighted sum of distances to each segment.
 
-    Points have ``x``, ``y``, ``weight`` and a ``segment`` below ``segment_count``.
+    Points have ``x``, ``y``, ``weight`` and a ``segment`` below ``segment_count``. They are cut into targets, and each
+    target adds up the blocks that stand in for all points as seen from there.
     """
     masses = f"transform(sequence(0, {segment_count - 1}), index -> if(index = segment, double(weight), 0D)) AS masses"
     points = checkpoint(points.selectExpr("double(x) AS x", "double(y) AS y", "int(segment)", "bigint(weight)", masses))
-    if points.count() <= broadcast_points:
-        return _sums_by_broadcast(points)
-    return _sums_by_tree(points, segment_count)
-
-
-def _sums_by_broadcast(points: DataFrame) -> DataFrame:
-    spark = points.sparkSession
-    sources = spark.sparkContext.broadcast(points.select("x", "y", "masses").toArrow())
-
-    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for targets in batches:
-            yield targets.select(["segment", "weight"]).append_column("sums", _sum_distances(targets, sources.value))
-
-    return points.drop("masses").repartition(task_count(spark), "x", "y").mapInArrow(add_sums, _SUMS)
-
-
-def _sums_by_tree(points: DataFrame, segment_count: int) -> DataFrame:
-    """Cut the points into targets, find the blocks that stand in for everything as seen from each, and add them up."""
     ordered = number_rows(points, _z_order(points), "slot", start=0)
     target_size = LEAF_POINTS * FAN_OUT
     targets = ordered.rows.drop("masses").selectExpr("*", f"slot div {target_size} AS target")
@@ -147,7 +126,7 @@ def _list_column(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
 
 
-def _sum_distances(targets: pa.Table | pa.RecordBatch, sources: pa.Table) -> pa.Array:
+def _sum_distances(targets: pa.Table, sources: pa.Table) -> pa.Array:
     """Distances times masses, a few targets at a time so that the intermediate matrix stays in the CPU's cache."""
     x, y = targets["x"].to_numpy()[:, None], targets["y"].to_numpy()[:, None]
     source_x, source_y, masses = sources["x"].to_numpy(), sources["y"].to_numpy(), _mass_matrix(sources)

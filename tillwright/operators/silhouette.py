@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.condense import Extent, condense, segment_extents
+from tillwright.operators.condense import Extent, condense, segment_extents, segment_number
 from tillwright.operators.distance_sums import distance_sums
 from tillwright.session import local_frame
 
@@ -55,7 +55,7 @@ def _silhouette_totals(weighted: DataFrame, extents: dict[int, Extent]) -> dict[
     """The sum of the silhouettes in each segment. A point alone in its segment, or at no distance at all, adds 0."""
     labels = list(extents)
     sizes = f"array({', '.join(f'{extent.size}L' for extent in extents.values())})"
-    numbered = weighted.withColumn("segment", F.array_position(F.lit(labels), F.col("segment")) - 1)
+    numbered = weighted.withColumn("segment", segment_number(extents))
     totals = (
         distance_sums(numbered, len(labels))
         .selectExpr(
