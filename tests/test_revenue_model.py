@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.laws import assert_close_fit
 from tests.support import frame, rows_of
-from tillwright.models.revenue import MAX_LEVELS, RevenueModel, fit_revenue_model, grow_tree, training_sales
+from tillwright.models import revenue as forests
+from tillwright.models.regression_trees import grow_tree
+from tillwright.models.revenue import StoredForest, TabulatedForest, fit_revenue_model, training_sales
+from tillwright.models.store import Models, load_models, save_models
 from tillwright.plans import revenue
 from tillwright.schemas import SALES
 from tillwright.session import local_frame
@@ -32,7 +35,7 @@ def plain_tree(inputs: np.ndarray, targets: np.ndarray, point: np.ndarray) -> fl
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_a_tree_on_the_grid_equals_one_on_single_rows(seed):
+def test_a_tree_on_pair_means_equals_one_on_single_rows(seed):
     random = np.random.default_rng(seed)
     levels = [np.sort(random.uniform(0, 10, size)) for size in (7, 9)]
     # Whole lines of the grid stay empty, so that the place of each cut shows while no two cuts tie.
@@ -44,7 +47,15 @@ def test_a_tree_on_the_grid_equals_one_on_single_rows(seed):
     np.add.at(totals, tuple(cells.T), targets)
     inputs = np.column_stack([levels[0][cells[:, 0]], levels[1][cells[:, 1]]])
     expected = [[plain_tree(inputs, targets, np.array([x, y])) for y in levels[1]] for x in levels[0]]
-    np.testing.assert_allclose(grow_tree(rows, totals, levels), expected)
+    grid, occupied = np.stack(np.meshgrid(*levels, indexing="ij"), axis=-1), rows > 0
+    tree = grow_tree(grid[occupied], rows[occupied], totals[occupied] / rows[occupied])
+    np.testing.assert_allclose(tree.predict(grid.reshape(-1, 2)).reshape(7, 9), expected)
+
+
+def test_a_tree_on_jagged_targets_is_fully_grown():
+    points = np.column_stack([np.arange(20_000.0), np.zeros(20_000)])
+    targets = points[:, 0] % 2
+    assert (grow_tree(points, np.ones(20_000), targets).predict(points) == targets).all()
 
 
 def test_the_forest_fits_the_stored_sales(spark, given_dir, given):
@@ -60,18 +71,39 @@ def test_only_the_seed_decides_the_forest(given):
     assert fit_revenue_model(given("wh_sales"), trees=10, seed=7) != model
 
 
-def test_many_distinct_inputs_are_binned_and_an_outlier_keeps_its_level(spark):
-    sales = spark.range(6000).selectExpr(
+@pytest.mark.parametrize(("bulk_sales", "bulk_quantities"), [(1000, 123), (10_000, 9994)])
+def test_skewed_quantities_with_a_bar_code_among_them_are_all_told_apart(spark, bulk_sales, bulk_quantities):
+    bulk = f"100 + id % {bulk_quantities} * 7"
+    sales = spark.range(200_000).selectExpr(
         "id AS sale_id",
-        "int(if(id < 5, 90000, id % 1000)) AS quantity",
-        "CAST(id % 3 / 10 AS decimal(10,2)) AS discount",
+        f"int(CASE WHEN id = 0 THEN 90000000 WHEN id <= {bulk_sales} THEN {bulk} ELSE 1 + id % 5 END) AS quantity",
+        "0D AS discount",
     )
-    sales = sales.withColumn("revenue", F.expr("quantity * (1 - discount) * 20"))
-    model = fit_revenue_model(sales, trees=20)
-    assert len(model.quantities) <= MAX_LEVELS
-    predicted = model.predict(sales).toPandas()
+    sales = sales.withColumn("revenue", F.expr("if(sale_id = 0, 20, quantity * 20)"))
+    predicted = fit_revenue_model(sales, trees=20).predict(sales).toArrow().to_pandas()
     assert_close_fit(predicted)
-    assert (predicted.predicted_revenue - predicted.revenue.astype(float)).abs().median() < 100
+    assert (predicted.predicted_revenue / predicted.revenue)[predicted.sale_id > 0].between(0.7, 1.3).all()
+
+
+def test_a_stored_forest_predicts_what_its_lookup_table_does(given, monkeypatch):
+    tabulated = fit_revenue_model(given("wh_sales"), trees=12)
+    monkeypatch.setattr(forests, "TABULATED_NODES", 0)
+    monkeypatch.setattr(forests, "INPUTS_PER_TASK", 50)
+    stored = fit_revenue_model(given("wh_sales"), trees=12)
+    assert isinstance(tabulated, TabulatedForest) and isinstance(stored, StoredForest)
+    answers = [forest.predict(given("score_requests")) for forest in (tabulated, stored)]
+    assert answers[0].dtypes == answers[1].dtypes
+    assert len({tuple(rows_of(rows, "request_id", "predicted_revenue")) for rows in answers}) == 1
+
+
+def test_a_forest_of_many_regions_fits_and_is_kept_in_the_model_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(forests, "REGION_BAGS", 300)
+    sales = spark.range(4000).selectExpr("id AS sale_id", "id % 100 AS quantity", "id % 7 / 10 AS discount")
+    sales = sales.withColumn("revenue", F.expr("pmod(hash(quantity, discount), 500)"))
+    save_models(spark, str(tmp_path), Models(sales_model=fit_revenue_model(sales, trees=15)))
+    loaded = load_models(spark, str(tmp_path), "sales_model").sales_model
+    assert len(loaded.borders) > 9 and loaded.location.startswith(str(tmp_path))
+    assert_close_fit(loaded.predict(sales).toPandas())
 
 
 def test_a_single_sale_is_predicted_everywhere(spark):
@@ -79,8 +111,8 @@ def test_a_single_sale_is_predicted_everywhere(spark):
     assert fit_revenue_model(sale).predictions == [0.1]
 
 
-def test_requests_snap_to_the_nearest_level_and_bad_ones_get_null(spark):
-    model = RevenueModel(quantities=[-1.0, 1.0, 3.0], discounts=[0.0], predictions=[-5.0, 5.0, 15.0], trees=1)
+def test_requests_fall_between_the_thresholds_and_bad_ones_get_null(spark):
+    model = TabulatedForest(quantity_cuts=[0.0, 2.0], discount_cuts=[], predictions=[-5.0, 5.0, 15.0], trees=1)
     answers = {-1e300: -5, -0.0: -5, 0.1: 5, 2.0: 5, 2.01: 15, float("inf"): None, float("nan"): None, None: None}
     asked = [(number, quantity, 0.7) for number, quantity in enumerate(answers)]
     requests = local_frame(spark, asked, "n int, quantity double, discount double")

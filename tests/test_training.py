@@ -7,7 +7,7 @@ import pytest
 
 from tests.laws import silhouettes
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, database, rows_of, stopped_before_publishing, write_csv
+from tests.support import Stopped, assert_same_rows, database, rows_of, stopped_before_publishing, write_csv
 from tillwright.errors import MissingModelError
 from tillwright.jobs import serving
 from tillwright.jobs.checkouts import append_checkouts
@@ -16,7 +16,7 @@ from tillwright.jobs.end_to_end import exports_to_dashboard
 from tillwright.jobs.training import Metric, log_metrics, train_and_score
 from tillwright.models.fraud import FraudModel
 from tillwright.models.segments import SegmentModel
-from tillwright.models.store import Models, load_models, save_models
+from tillwright.models.store import Models, load_models, publish_with_models, save_models
 from tillwright.plans import reports
 from tillwright.plans.recommendations import PRODUCT_RECOMMENDATIONS_SQL
 from tillwright.schemas import PAYMENTS, SALES_EXPORT
@@ -55,6 +55,7 @@ def test_a_stopped_retraining_leaves_the_first_results_and_can_be_repeated(spark
     with stopped_before_publishing():
         train_and_score(spark, *locations)
     assert Snapshot.open(spark, locations[2]) == first
+    assert load_models(spark, locations[1]) == first_models
 
     second = train_and_score(spark, *locations)
     assert second.read("predictions_sales").count() > first.read("predictions_sales").count()
@@ -63,6 +64,30 @@ def test_a_stopped_retraining_leaves_the_first_results_and_can_be_repeated(spark
     assert len(log) == 6 and set(rows_of(first.read("model_metrics"))) < set(log)
 
 
+def test_models_go_live_at_the_moment_that_their_results_do(spark, tmp_path, monkeypatch):
+    def publish(centre: int) -> None:
+        results = Snapshot.open(spark, str(tmp_path / "results"))
+        publish_with_models(results, str(tmp_path), Models(kmeans_model=SegmentModel([[centre, 0]])))
+
+    def served() -> int:
+        return load_models(spark, str(tmp_path), "kmeans_model").kmeans_model.centres[0][0]
+
+    def stop_afterwards(draft: Snapshot, finish=Snapshot.publish) -> None:
+        finish(draft)
+        raise Stopped
+
+    publish(1)
+    with stopped_before_publishing():
+        publish(2)
+    log_metrics(spark, str(tmp_path / "results"), [Metric("m", "rmse", 2.0, 9)])
+    save_models(spark, str(tmp_path), Models(fraud_model=FraudModel([], [], None, trees=1)))
+    assert served() == 1
+    monkeypatch.setattr(Snapshot, "publish", stop_afterwards)
+    with pytest.raises(Stopped):
+        publish(3)
+    assert served() == 3
+
+
 def test_the_metric_log_only_grows(spark, tmp_path):
     log_metrics(spark, str(tmp_path), [Metric("m", "rmse", 2.0, 9)], at=datetime(2025, 3, 9, 2, 30))
     log = log_metrics(spark, str(tmp_path), [Metric("m", "rmse", None, 0), Metric("m", "mae", None, 0)])

@@ -28,17 +28,17 @@ def constant_array(values: Iterable[float], element_type: str = "double") -> Col
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def nearest_level(column: str, levels: Sequence[float]) -> Column:
-    """Index of the nearest of a few ascending levels, ties going down, as an unrolled binary search."""
+def interval_index(column: str, cuts: Sequence[float]) -> Column:
+    """How many of a few ascending cuts lie below the value, as an unrolled binary search."""
 
     def search(low: int, high: int) -> str:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        border = sql_double(levels[middle] / 2 + levels[middle + 1] / 2)
-        return f"if(double(`{column}`) <= {border}, {search(low, middle)}, {search(middle + 1, high)})"
+        is_below = f"double(`{column}`) <= {sql_double(cuts[middle])}"
+        return f"if({is_below}, {search(low, middle)}, {search(middle + 1, high)})"
 
-    return F.expr(search(0, len(levels) - 1))
+    return F.expr(search(0, len(cuts)))
 
 
 def anomaly_label(flag: str) -> Column:

@@ -1,4 +1,4 @@
-"""Answer tables or streams of requests with the stored models."""
+"""Answer tables of requests with the stored models."""
 
 from typing import Literal
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import is_finite
-from tillwright.models.store import load_models
+from tillwright.models.store import Models, load_models
 from tillwright.operators.reports import customer_spend, customer_totals
 
 # The kinds of request, with the inputs that each needs.
@@ -40,7 +40,11 @@ def answer_fraud_requests(requests: DataFrame, models: str) -> DataFrame:
 
 def answer_requests(requests: DataFrame, models: str) -> DataFrame:
     """One answer for each request of any kind, in its endpoint's column."""
-    stored = load_models(requests.sparkSession, models, "sales_model", "fraud_model")
+    return answer_with(load_models(requests.sparkSession, models, "sales_model", "fraud_model"), requests)
+
+
+def answer_with(stored: Models, requests: DataFrame) -> DataFrame:
+    """``answer_requests`` with models that are loaded already."""
     return stored.fraud_model.flag(stored.sales_model.predict(with_status(requests))).selectExpr(
         "request_id",
         "status",

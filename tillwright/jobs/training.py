@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.models.fraud import fit_fraud_model
 from tillwright.models.revenue import fit_revenue_model, training_sales
 from tillwright.models.segments import FEATURES, fit_segment_model
-from tillwright.models.store import Models, save_models
+from tillwright.models.store import Models, publish_with_models, save_models
 from tillwright.operators.baskets import basket
 from tillwright.operators.correlation import PurchaseMatrix
 from tillwright.operators.metrics import classification_report, regression_metrics
@@ -89,20 +89,22 @@ def _result(table: str, scored: DataFrame) -> dict[str, DataFrame]:
     return {table: scored.select(*RESULT_TABLES[table].names)}
 
 
+def train_all(sales: DataFrame, payments: DataFrame, seed: int = 42) -> list[Training]:
+    """Train the three models and the recommender side by side."""
+    trainings = {
+        "revenue": lambda: train_revenue(training_sales(sales), seed),
+        "segments": lambda: train_segments(sales, seed),
+        "fraud": lambda: train_fraud(payments.where("amount IS NOT NULL"), seed),
+        "recommender": lambda: train_recommender(sales),
+    }
+    return list(run_together(sales.sparkSession, trainings).values())
+
+
 def train_and_score(spark: SparkSession, warehouse: str, models: str, results: str, seed: int = 42) -> Snapshot:
-    """Train all four side by side on one snapshot of the warehouse, and publish them together."""
+    """Train all four on one snapshot of the warehouse, and publish them together."""
     source = Snapshot.open(spark, warehouse)
-    sales, payments = source.read("fact_sales"), source.read("fact_transactions")
-    trainings = run_together(
-        spark,
-        {
-            "revenue": lambda: train_revenue(training_sales(sales), seed),
-            "segments": lambda: train_segments(sales, seed),
-            "fraud": lambda: train_fraud(payments.where("amount IS NOT NULL"), seed),
-            "recommender": lambda: train_recommender(sales),
-        },
-    )
-    return publish_trainings(spark, trainings.values(), models, results, trained_on=[source.version, seed])
+    trainings = train_all(source.read("fact_sales"), source.read("fact_transactions"), seed)
+    return publish_trainings(spark, trainings, models, results, trained_on=[source.version, seed])
 
 
 def retrain_scoring_models(spark: SparkSession, warehouse: str, models: str, seed: int = 42) -> int:
@@ -118,11 +120,7 @@ def retrain_scoring_models(spark: SparkSession, warehouse: str, models: str, see
 def publish_trainings(
     spark: SparkSession, trainings: Iterable[Training], models: str, results: str, **marks: object
 ) -> Snapshot:
-    """Replace the result tables and extend the metric log in one step.
-
-    Everything that can fail at length is written first. The models are stored just before the results appear, and the
-    mark ``model_version`` says which ones the results came from.
-    """
+    """Replace the models and the result tables, and extend the metric log, all in one step."""
     tables, fitted, metrics = {}, {}, []
     for training in trainings:
         tables |= training.tables
@@ -130,7 +128,7 @@ def publish_trainings(
         metrics += training.metrics
     current = Snapshot.open(spark, results).create_missing(RESULT_TABLES)
     draft = current.stage(replace=tables, append=_log_entries(spark, metrics))
-    return draft.mark(model_version=save_models(spark, models, Models(**fitted)), **marks).publish()
+    return publish_with_models(draft.mark(**marks), models, Models(**fitted))
 
 
 def log_metrics(spark: SparkSession, results: str, metrics: Sequence[Metric], at: datetime | None = None) -> Snapshot:

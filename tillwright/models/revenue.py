@@ -1,14 +1,16 @@
-"""A random regression forest from quantity and discount to revenue.
+"""A random regression forest from quantity and discount to revenue, which may split at any distinct value.
 
 Rows with equal inputs always fall into the same leaf, so a tree needs only their count and mean. One aggregation
-therefore reduces the sales to a bounded grid of input levels, from which the trees are grown in parallel. Their
-average is again a grid, which makes scoring a table lookup rather than a hundred tree walks per row.
+therefore reduces the sales to the input pairs that occur. The first splits, which all trees share, cut those pairs into
+regions that fit in a task, and the rest of every tree is grown region by region. Neither the pairs nor a large forest
+ever come together in one process.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+import dataclasses
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,41 +18,121 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.numbers import constant_array, is_finite, nearest_level
+from tillwright.functions.numbers import constant_array, interval_index, is_finite
+from tillwright.models.regression_trees import Tree, grow_tree
 from tillwright.operators.joins import lookup
-from tillwright.operators.ordering import rank_values, top_rows_per, values_at_ranks
-from tillwright.session import local_frame, task_count
-from tillwright.sources.scratch import checkpoint
+from tillwright.operators.ordering import number_rows
+from tillwright.session import task_count
+from tillwright.sources.scratch import checkpoint, scratch_location
 
 FEATURES = ("quantity", "discount")
 
-# A feature with more distinct values than this is binned to this many levels.
-MAX_LEVELS = 128
-
 # Rows with equal inputs are dealt into this many bags, and each tree's bootstrap draws bags instead of rows. Rare
 # inputs are thus resampled row by row, and the means of common ones vary as much as they would then.
 BAGS = 32
 
+# The units of work: bags in a region, trees grown together, and distinct inputs scored together.
+REGION_BAGS = 32_768
+TREES_PER_TASK = 10
+INPUTS_PER_TASK = 500_000
+
+# A forest within these sizes is turned into a lookup table, which gives the same predictions without a join.
+TABULATED_NODES = 8192
+TABULATED_CUTS = 255
+
+_TREES = "region int, tree int, axes array<tinyint>, values array<double>"
+_INPUTS = ["_quantity", "_discount"]
+
 
 @dataclass(frozen=True)
-class RevenueModel:
-    """The forest's prediction for every pair of levels, quantity by quantity. Empty if there was nothing to learn."""
+class TabulatedForest:
+    """All thresholds of a small forest, and its prediction for each cell between them, quantity by quantity.
+
+    There are no predictions if there was nothing to learn from.
+    """
 
-    quantities: Sequence[float]
-    discounts: Sequence[float]
+    quantity_cuts: Sequence[float]
+    discount_cuts: Sequence[float]
     predictions: Sequence[float]
     trees: int
 
-    def prediction(self) -> Column:
-        """Revenue for the levels nearest to a row's inputs; null if an input is null, NaN or infinite."""
-        if not self.predictions:
-            return F.lit(None).cast("double")
-        cell = _cell(self.quantities, self.discounts)
-        return F.when(is_finite(*FEATURES), constant_array(self.predictions)[cell])
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_revenue``; null if an input is null, NaN or infinite."""
+        row = interval_index("quantity", self.quantity_cuts)
+        cell = row * (len(self.discount_cuts) + 1) + interval_index("discount", self.discount_cuts)
+        prediction = F.get(constant_array(self.predictions), cell)
+        return rows.withColumn("predicted_revenue", F.when(is_finite(*FEATURES), prediction))
+
+
+@dataclass(frozen=True)
+class StoredForest:
+    """A forest of any size, as a Parquet table with a row for each tree's part in each region.
+
+    ``borders`` holds the first pair of inputs of every region but the first, in ascending order.
+    """
+
+    borders: Sequence[Sequence[float]]
+    location: str
+    trees: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_revenue``."""
-        return rows.withColumn("predicted_revenue", self.prediction())
+        """Add ``predicted_revenue``; null if an input is null, NaN or infinite. ``rows`` is read twice.
+
+        Each distinct pair of inputs is taken to the trees of its region once.
+        """
+        keyed = rows.withColumns(dict(zip(_INPUTS, _inputs(), strict=True)))
+        distinct = keyed.where(is_finite(*FEATURES)).select(*_INPUTS).distinct()
+        asked = checkpoint(distinct.withColumn("region", _region(self.borders)))
+        shares = asked.groupBy("region").agg(F.ceil(F.count("*") / INPUTS_PER_TASK).alias("shares"))
+        inputs = lookup(asked, shares, "region").select(
+            F.col("region").alias("asked_region"), F.pmod(F.xxhash64(*_INPUTS), "shares").alias("share"), *_INPUTS
+        )
+        parts = self.read(rows.sparkSession).join(shares, "region")
+        parts = parts.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+
+        def answer(some: pa.Table, trees: pa.Table) -> pa.Table:
+            return some.select(_INPUTS).append_column("predicted_revenue", [_average(_trees(trees), _points(some))])
+
+        paired = inputs.groupBy("asked_region", "share").cogroup(parts.groupBy("region", "share"))
+        answers = paired.applyInArrow(answer, "_quantity double, _discount double, predicted_revenue double")
+        columns = [name for name in rows.columns if name != "predicted_revenue"]
+        return lookup(keyed.drop("predicted_revenue"), answers, _INPUTS, "left").select(*columns, "predicted_revenue")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table of trees."""
+        return spark.read.schema(_TREES).parquet(self.location)
+
+    def copied_to(self, spark: SparkSession, folder: str) -> StoredForest:
+        """The same forest with a copy of its table in a new place below the folder."""
+        copy = dataclasses.replace(self, location=f"{folder}/{uuid.uuid4().hex}")
+        self.read(spark).write.parquet(copy.location)
+        return copy
+
+    def tabulated(self, spark: SparkSession) -> TabulatedForest | None:
+        """The same forest as a lookup table, if it is small enough for one."""
+        if self.borders:
+            return None
+        nodes = (F.when(F.size("axes") <= TABULATED_NODES, F.col(name)).alias(name) for name in Tree._fields)
+        small = self.read(spark).select("tree", *nodes).toArrow()
+        if not len(small):
+            return TabulatedForest([], [], [], self.trees)
+        if small["axes"].null_count:
+            return None
+        trees = _trees(small)
+        cuts = [np.unique(np.concatenate([tree.values[tree.axes == axis] for tree in trees])) for axis in (0, 1)]
+        if max(map(len, cuts)) > TABULATED_CUTS:
+            return None
+        corners = np.meshgrid(*(np.append(along, np.inf) for along in cuts), indexing="ij")
+        predictions = _average(trees, np.stack(corners, axis=-1).reshape(-1, 2))
+        return TabulatedForest(cuts[0].tolist(), cuts[1].tolist(), predictions.tolist(), self.trees)
+
+
+RevenueModel = TabulatedForest | StoredForest
+
+
+def revenue_model(**fields) -> RevenueModel:
+    """The forest that has these fields."""
+    return StoredForest(**fields) if "location" in fields else TabulatedForest(**fields)
 
 
 def training_sales(sales: DataFrame) -> DataFrame:
@@ -60,24 +142,15 @@ def training_sales(sales: DataFrame) -> DataFrame:
 
 def fit_revenue_model(sales: DataFrame, key: str = "sale_id", trees: int = 100, seed: int = 42) -> RevenueModel:
     """Fit fully grown trees on all sales that have both inputs and a revenue. ``key`` identifies a row."""
+    spark = sales.sparkSession
     bags = checkpoint(
         training_sales(sales)
-        .groupBy(*FEATURES, F.pmod(F.xxhash64(key), BAGS).alias("bag"))
-        .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
+        .groupBy(*_inputs(), F.pmod(F.xxhash64(key), BAGS).alias("bag"))
+        .agg(F.count("*").alias("rows"), (F.sum("revenue") / F.count("*")).cast("double").alias("mean"))
     )
-    quantities, discounts = _levels(bags)
-    if not quantities:
-        return RevenueModel([], [], [], trees)
-
-    summary = (
-        bags.groupBy(_cell(quantities, discounts).alias("cell"), "bag")
-        .agg(F.sum("rows").alias("rows"), (F.sum("revenue") / F.sum("rows")).cast("double").alias("mean"))
-        .toArrow()
-        .sort_by([("cell", "ascending"), ("bag", "ascending")])
-    )
-    grids = _grow_trees(sales.sparkSession, summary, (np.array(quantities), np.array(discounts)), trees, seed)
-    forest = np.clip(grids.mean(axis=0), grids.min(axis=0), grids.max(axis=0))
-    return RevenueModel(quantities, discounts, forest.tolist(), trees)
+    forest = StoredForest(_region_borders(bags), scratch_location(spark, "forest"), trees)
+    _grow_trees(bags, forest.borders, trees, seed).write.parquet(forest.location)
+    return forest.tabulated(spark) or forest
 
 
 def pair_mean_baseline(sales: DataFrame) -> DataFrame:
@@ -87,84 +160,67 @@ def pair_mean_baseline(sales: DataFrame) -> DataFrame:
     return lookup(used, means, FEATURES)
 
 
-def _cell(quantities: Sequence[float], discounts: Sequence[float]) -> Column:
-    return nearest_level("quantity", quantities) * len(discounts) + nearest_level("discount", discounts)
+def _inputs() -> list[Column]:
+    return [F.col(feature).cast("double").alias(name) for feature, name in zip(FEATURES, _INPUTS, strict=True)]
 
 
-def _levels(bags: DataFrame) -> list[list[float]]:
-    """For each feature, its distinct values if they are few, and otherwise levels spread over them."""
-    values = bags.selectExpr("stack(2, 'quantity', double(quantity), 'discount', double(discount)) AS (feature, value)")
-    probe = top_rows_per(values.distinct(), ["feature"], [F.asc("value")], MAX_LEVELS + 1).collect()
-    found = {feature: sorted(row.value for row in probe if row.feature == feature) for feature in FEATURES}
-    return [found[name] if len(found[name]) <= MAX_LEVELS else _spread_levels(bags, name) for name in FEATURES]
+def _region_borders(bags: DataFrame) -> list[list[float]]:
+    """Sort the bags by their inputs across all tasks, and collect one pair for each region."""
+    if bags.count() <= REGION_BAGS:
+        return []
+    numbered = number_rows(bags, [*_INPUTS, "bag"], "number", start=0).rows
+    return sorted(map(list, numbered.where(f"number > 0 AND number % {REGION_BAGS} = 0").select(*_INPUTS).collect()))
 
 
-def _spread_levels(bags: DataFrame, feature: str) -> list[float]:
-    """Half of the levels at quantiles, for the bulk of the rows, and half at even steps, for the tails."""
-    ranked = rank_values(bags.groupBy(F.col(feature).cast("double").alias("value")).agg(F.sum("rows").alias("rows")))
-    count = MAX_LEVELS // 2
-    ranks = [(step * (ranked.count - 1) // (count - 1),) for step in range(count)]
-    found = values_at_ranks(ranked, local_frame(bags.sparkSession, ranks, "rank long"), count).collect()
-    quantiles = [row.value for row in found]
-    return np.union1d(quantiles, np.linspace(min(quantiles), max(quantiles), count)).tolist()
+def _region(borders: Sequence[Sequence[float]]) -> Column:
+    """The number of borders at or before a row's inputs, by binary search."""
+    quantities, discounts = (constant_array(border[axis] for border in borders) for axis in (0, 1))
 
+    def advance(passed: Column, step: Column) -> Column:
+        quantity, discount = (F.get(along, passed + step - 1) for along in (quantities, discounts))
+        reached = (quantity < F.col("_quantity")) | (quantity == F.col("_quantity")) & (discount <= F.col("_discount"))
+        return F.when(reached, passed + step).otherwise(passed)
 
-def _grow_trees(
-    spark: SparkSession, summary: pa.Table, levels: Sequence[np.ndarray], trees: int, seed: int
-) -> np.ndarray:
-    """Grow the trees on the executors; one row of predictions each. The summary has at most BAGS rows per cell."""
-    shared = spark.sparkContext.broadcast([summary[name].to_numpy() for name in ("cell", "rows", "mean")])
-    shape = tuple(map(len, levels))
+    steps = constant_array((2**power for power in reversed(range(len(borders).bit_length()))), "int")
+    return F.aggregate(steps, F.lit(0), advance)
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, rows, means = shared.value
-        for tree in (number for batch in batches for number in batch["id"].to_pylist()):
-            drawn = np.random.default_rng([seed, tree]).integers(len(cells), size=len(cells))
-            counts, totals = (
-                np.bincount(cells[drawn], weights[drawn], math.prod(shape)).reshape(shape)
-                for weights in (rows, rows * means)
-            )
-            predictions = np.clip(grow_tree(counts, totals, levels), means.min(), means.max())
-            yield pa.record_batch({"tree": [tree], "predictions": [predictions.ravel()]})
 
-    numbers = spark.range(trees, numPartitions=min(trees, task_count(spark)))
-    grown = numbers.mapInArrow(grow, "tree long, predictions array<double>").toArrow().sort_by("tree")
-    return np.stack(grown["predictions"].to_numpy())
+def _grow_trees(bags: DataFrame, borders: Sequence[Sequence[float]], trees: int, seed: int) -> DataFrame:
+    """Grow a few trees of one region in each task, each on its own bootstrap sample of the region's bags."""
 
+    def grow(group: tuple, region_bags: pa.Table) -> pa.Table:
+        region, first = (value.as_py() for value in group)
+        region_bags = region_bags.sort_by([(name, "ascending") for name in (*_INPUTS, "bag")])
+        pairs, pair_of = np.unique(_points(region_bags), axis=0, return_inverse=True)
+        rows, means = region_bags["rows"].to_numpy(), region_bags["mean"].to_numpy()
+        grown = []
+        for number in range(first, min(first + TREES_PER_TASK, trees)):
+            drawn = np.random.default_rng([seed, region, number]).integers(len(rows), size=len(rows))
+            counts, totals = (np.bincount(pair_of[drawn], part[drawn], len(pairs)) for part in (rows, rows * means))
+            seen = counts > 0
+            tree = grow_tree(pairs[seen], counts[seen], np.clip(totals[seen] / counts[seen], means.min(), means.max()))
+            grown.append({"region": np.int32(region), "tree": np.int32(number), **tree._asdict()})
+        return pa.Table.from_pylist(grown)
 
-def grow_tree(rows: np.ndarray, totals: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
-    """What a fully grown least-squares tree predicts for each cell of a grid of row counts and revenue totals.
+    firsts = F.explode(F.sequence(F.lit(0), F.lit(trees - 1), F.lit(TREES_PER_TASK)))
+    tasks = task_count(bags.sparkSession, len(borders) * trees, TREES_PER_TASK)
+    dealt = bags.withColumn("region", _region(borders)).withColumn("first", firsts)
+    return dealt.repartition(tasks, "region", "first").groupBy("region", "first").applyInArrow(grow, _TREES)
 
-    All nodes of one depth are split at once. Only the cells' node numbers are kept, not the tree itself.
-    """
-    places = np.indices(rows.shape).reshape(2, -1)
-    nodes = np.zeros(rows.size, dtype=int)
-    while True:
-        cuts = [_best_cuts(nodes, places[axis], rows.ravel(), totals.ravel(), levels[axis]) for axis in (0, 1)]
-        gains, first_right = np.array(cuts).transpose(1, 0, 2)
-        if gains.max() < 0:
-            break
-        axes = gains.argmax(axis=0)[nodes]
-        goes_right = (gains[axes, nodes] >= 0) & (np.choose(axes, places) >= first_right[axes, nodes])
-        _, nodes = np.unique(2 * nodes + goes_right, return_inverse=True)
-    leaf_means = np.bincount(nodes, totals.ravel()) / np.bincount(nodes, rows.ravel())
-    return leaf_means[nodes].reshape(rows.shape)
-
-
-def _best_cuts(
-    nodes: np.ndarray, places: np.ndarray, rows: np.ndarray, totals: np.ndarray, levels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the greatest drop in squared error along one feature, or -1, and the first level right of that cut.
-
-    A cut lies midway between the two neighbouring levels that the node has rows for.
-    """
-    shape = (nodes.max() + 1, len(levels))
-    rows, totals = (np.bincount(nodes * shape[1] + places, v, math.prod(shape)).reshape(shape) for v in (rows, totals))
-    left_rows, left_totals = rows.cumsum(axis=1), totals.cumsum(axis=1)
-    right_rows, right_totals = left_rows[:, -1:] - left_rows, left_totals[:, -1:] - left_totals
-    difference = left_totals / np.maximum(left_rows, 1) - right_totals / np.maximum(right_rows, 1)
-    gains = np.where((rows > 0) & (right_rows > 0), left_rows * right_rows / left_rows[:, -1:] * difference**2, -1)
-    below = gains.argmax(axis=1)
-    above = ((rows > 0) & (np.arange(len(levels)) > below[:, None])).argmax(axis=1)
-    midway = (levels[below] + levels[above]) / 2
-    return gains.max(axis=1), np.minimum(levels.searchsorted(midway, side="right"), above)
+
+def _points(inputs: pa.Table) -> np.ndarray:
+    return np.column_stack([inputs[name].to_numpy() for name in _INPUTS])
+
+
+def _trees(table: pa.Table) -> list[Tree]:
+    ordered = table.sort_by("tree")
+    nodes = zip(ordered["axes"], ordered["values"], strict=True)
+    return [Tree(axes.values.to_numpy(), values.values.to_numpy()) for axes, values in nodes]
+
+
+def _average(trees: Sequence[Tree], points: np.ndarray) -> np.ndarray:
+    """The trees' mean prediction. Taken as a running mean, it never leaves their range through rounding."""
+    mean = np.zeros(len(points))
+    for count, tree in enumerate(trees, 1):
+        mean += (tree.predict(points) - mean) / count
+    return mean

@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 from tillwright.errors import MissingModelError
 from tillwright.models.fraud import FraudModel
-from tillwright.models.revenue import RevenueModel
+from tillwright.models.revenue import RevenueModel, StoredForest, revenue_model
 from tillwright.models.segments import SegmentModel
+from tillwright.sources import files
 from tillwright.sources.journal import Journal
+from tillwright.sources.snapshots import Snapshot
 
-MODEL_TYPES = {"sales_model": RevenueModel, "kmeans_model": SegmentModel, "fraud_model": FraudModel}
+MODEL_TYPES = {"sales_model": revenue_model, "kmeans_model": SegmentModel, "fraud_model": FraudModel}
 
 
 @dataclass(frozen=True)
@@ -28,19 +30,58 @@ class Models:
 
 def save_models(spark: SparkSession, folder: str, models: Models) -> int:
     """Replace the given models in one step, keep any others that are stored, and return the new version."""
-    journal = Journal(spark, folder)
-    latest = journal.latest_version()
-    given = {name: dataclasses.asdict(model) for name in MODEL_TYPES if (model := getattr(models, name))}
-    journal.write(latest + 1, journal.read(latest) | given)
-    return latest + 1
+    return _write_version(Journal(spark, folder), models, awaits=None)
+
+
+def publish_with_models(results: Snapshot, folder: str, models: Models) -> Snapshot:
+    """Publish a draft of results and the models that they came from, in one step.
+
+    The models are stored first, but only count once published results name them in the mark ``model_version``. A note
+    in the model folder then confirms them, so that serving does not depend on the results' location.
+    """
+    journal = Journal(results.spark, folder)
+    version = _write_version(journal, models, awaits=[results.location, results.version + 1])
+    published = results.mark(model_version=version).publish()
+    files.create_text(results.spark, _confirmation(journal, version), "")
+    return published
 
 
 def load_models(spark: SparkSession, folder: str, *names: str, version: int | None = None) -> Models:
-    """Load the named models, or all three, from the newest or a given version. A missing one is an error."""
+    """Load the named models, or all three, from the current or a given version. A missing one is an error."""
     journal = Journal(spark, folder)
-    version = journal.latest_version() if version is None else version
+    version = _current_version(journal) if version is None else version
     stored = journal.read(version)
     names = names or tuple(MODEL_TYPES)
     if missing := [name for name in names if name not in stored]:
         raise MissingModelError(f"no {' and no '.join(missing)} in {folder}")
     return Models(**{name: MODEL_TYPES[name](**stored[name]) for name in names}, version=version)
+
+
+def _write_version(journal: Journal, models: Models, awaits: list | None) -> int:
+    if isinstance(forest := models.sales_model, StoredForest):
+        models = dataclasses.replace(models, sales_model=forest.copied_to(journal.spark, f"{journal.folder}/forests"))
+    version = journal.latest_version() + 1
+    given = {name: dataclasses.asdict(model) for name in MODEL_TYPES if (model := getattr(models, name))}
+    journal.write(version, journal.read(_current_version(journal)) | given | {"awaits": awaits})
+    return version
+
+
+def _current_version(journal: Journal) -> int:
+    """The newest version that is not waiting for its results."""
+    version = journal.latest_version()
+    while not files.exists(journal.spark, _confirmation(journal, version)) and _is_waiting(journal, version):
+        version -= 1
+    return version
+
+
+def _is_waiting(journal: Journal, version: int) -> bool:
+    if not (awaits := journal.read(version).get("awaits")):
+        return False
+    location, results_version = awaits
+    if Snapshot.open(journal.spark, location).version < results_version:
+        return True
+    return Snapshot.open(journal.spark, location, results_version).marks.get("model_version") != version
+
+
+def _confirmation(journal: Journal, version: int) -> str:
+    return f"{journal.folder}/confirmed/{version}"

@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwright.jobs.serving import answer_requests
+from tillwright.jobs.serving import answer_with
 from tillwright.models.store import load_models
 from tillwright.schemas import ANSWERS, CHECKED_PAYMENTS, CHECKOUT_SCORES
 from tillwright.sources.snapshots import Snapshot
 from tillwright.streaming.ingest import start_feed_ingest
-from tillwright.streaming.sinks import DEFAULT_INTERVAL, publish_batches, stream_writer
+from tillwright.streaming.sinks import DEFAULT_INTERVAL, publish_batches
 from tillwright.streaming.sources import first_arrivals
 
 
 def start_request_scoring(
     requests: DataFrame, models: str, output: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append one answer per request. There is no state and no shuffle, and Spark's file sink writes exactly once."""
-    answers = answer_requests(requests, models)
-    return stream_writer(answers, output, "answers", interval).format("parquet").start(f"{output}/answers")
+    """Append one answer per request to ``answers``. The stream keeps no state."""
+    stored = load_models(requests.sparkSession, models, "sales_model", "fraud_model")
+    Snapshot.open(requests.sparkSession, output).create_missing({"answers": ANSWERS}).publish()
+
+    def stage(asked: DataFrame, current: Snapshot) -> Snapshot:
+        return current.stage(append={"answers": answer_with(stored, asked)})
+
+    return publish_batches(requests, output, "answers", interval, stage)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
-    """The answers that ``start_request_scoring`` has committed so far."""
-    return spark.read.schema(ANSWERS).parquet(f"{output}/answers")
+    """The answers that ``start_request_scoring`` has published so far."""
+    return Snapshot.open(spark, output).read("answers")
 
 
 def start_payment_alerts(

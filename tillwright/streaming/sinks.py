@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.session import default_settings
 from tillwright.sources.scratch import land, temporary_landings
@@ -11,7 +11,7 @@ from tillwright.sources.snapshots import Snapshot
 
 DEFAULT_INTERVAL = "60 seconds"
 
-# The rows seen so far never expire, so they belong on the executors' disks rather than on their heaps.
+# The ids seen so far never expire, so they belong on the executors' disks rather than on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,12 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-def stream_writer(stream: DataFrame, output: str, name: str, interval: str | None) -> DataStreamWriter:
-    """A writer with its trigger set and its checkpoint inside the output location."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{output}/_streams/{name}").trigger(**trigger)
-
-
 def for_each_batch(
     stream: DataFrame, output: str, name: str, interval: str | None, handle: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
@@ -40,8 +34,10 @@ def for_each_batch(
         with temporary_landings(spark):
             handle(land(rows, spark), number)
 
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_streams/{name}").trigger(**trigger)
     with default_settings(spark, _STATE_SETTINGS):
-        return stream_writer(stream, output, name, interval).outputMode("update").foreachBatch(on_batch).start()
+        return writer.foreachBatch(on_batch).start()
 
 
 def publish_batches(
