@@ -1,17 +1,20 @@
 """Reading CSV exports. The damaged files here are made up for the tests."""
 
+import csv
+import random
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from tests.odd_tables import EXPORT_FILES, odd_tables
 from tests.support import assert_same_rows, complete_row, rows_of, write_csv
 from tillwright.errors import MissingInputError
+from tillwright.functions.csv_fields import Dialect
 from tillwright.operators.csv_lines import audit_files
 from tillwright.plans.exports import csv_file_audit
 from tillwright.schemas import NUMBERED_SALES_EXPORT, PAYMENTS, SALES_EXPORT
-from tillwright.sources import csv_exports
 from tillwright.sources.csv_exports import read_damaged_export, read_export, read_lines, read_sales_export
 from tillwright.sources.snapshots import Snapshot
 
@@ -31,7 +34,8 @@ def test_awkward_values_survive_files_of_different_layouts(spark, tmp_path, tabl
     rows = odd_tables()[table]
     write_csv(tmp_path / "export" / "a [1] 50%.csv", layout.names, rows[::2], line_end)
     folder = write_csv(tmp_path / "export" / "b.csv", ["spare", *reversed(layout.names)], rows[1::2], line_end)
-    assert_same_rows(read_export(spark, folder, layout).collect(), ([*complete_row(layout, row), None] for row in rows))
+    expected = ([*complete_row(layout, row), None, None] for row in rows)
+    assert_same_rows(read_export(spark, folder, layout).collect(), expected)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -51,7 +55,7 @@ def test_bad_records_get_a_reason_and_absent_columns_are_null(spark, tmp_path):
         ("Rome", None, None, "field_count"),
         ("Bern", 1, None, "field_count"),
     ]
-    assert read_sales_export(spark, str(tmp_path), null_tokens=["NA"]).where("city IS NULL").count() == 1
+    assert read_sales_export(spark, str(tmp_path), Dialect(["NA"])).where("city IS NULL").count() == 1
 
 
 def test_derived_line_numbers_follow_file_order_across_splits(spark, tmp_path, settings):
@@ -63,8 +67,7 @@ def test_derived_line_numbers_follow_file_order_across_splits(spark, tmp_path, s
     assert [sale for _, sale in numbered] == list(range(1000)) and len(dict(numbered)) == 1000
 
 
-def test_a_large_file_is_split_although_its_records_span_lines(spark, tmp_path, settings, monkeypatch):
-    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 0)
+def test_a_file_is_split_although_its_records_span_lines(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
     cities = ["plain", 'a\n"b"\n\nc', "\n", "", None, "1,looks like a record\n" * 40, "cr\r"] * 4
     rows = [{"transaction_id": number, "city": city} for number, city in enumerate(cities)]
@@ -74,11 +77,51 @@ def test_a_large_file_is_split_although_its_records_span_lines(spark, tmp_path,
     assert [row[1:] for row in read] == [(city, None) for city in cities]
 
 
-def test_a_stray_quote_in_a_large_file_is_an_error_rather_than_one_huge_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 0)
-    (tmp_path / "a.csv").write_text('product_name\n24" screen\nlamp\n27" screen\n')
-    with pytest.raises(Exception, match="stray quote"):
-        read_sales_export(spark, str(tmp_path)).collect()
+def test_any_soundly_quoted_text_comes_back_exactly(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    draw = random.Random(0)
+    rows = [tuple("".join(draw.choices('a,"\n', k=draw.randint(1, 4))) for _ in range(2)) for _ in range(2000)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("city", "brand"), *rows])
+    read = rows_of(read_sales_export(spark, str(tmp_path)), "line_no", "city", "brand")
+    assert [row[1:] for row in read] == rows
+
+
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", "128m"), ("\n", "300"), ("\r\n", "300")])
+def test_a_bare_quote_is_text_and_an_unclosed_one_spoils_one_line(spark, tmp_path, settings, line_end, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    written = {5: '27" monitor', 10: '"cut of', 20: '"a, b"', 30: 'size 27"', 50: '"two\nlines"', 99: '"cut'}
+    lines = ["age,product_name,quantity", *(f"{number},{written.get(number, 'lamp')},1" for number in range(100))]
+    (tmp_path / "a.csv").write_text(line_end.join(lines), newline="")
+    read = read_sales_export(spark, str(tmp_path))
+    expected = [(number, written.get(number, "lamp")) for number in range(100) if number not in (10, 99)]
+    unquoted = [(number, name[1:-1] if name.startswith('"') else name) for number, name in expected]
+    assert rows_of(read.where("reason IS NULL"), "age", "product_name") == unquoted
+    refused = rows_of(read.where("reason IS NOT NULL"), "line_text", "reason")
+    assert refused == [(lines[11], "malformed_quoting"), (lines[100], "malformed_quoting")]
+
+
+def test_a_file_written_by_pandas_loads_in_full_in_its_dialect(spark, tmp_path):
+    times = pd.to_datetime(["2025-03-09 02:30", None])
+    table = pd.DataFrame({"transaction_id": [7, None], "customer_id": ["C1", None], "transaction_time": times})
+    table.to_csv(tmp_path / "a.csv", na_rep="NA", date_format="%Y-%m-%dT%H:%M:%S")
+    (tmp_path / "b.csv").write_text("transaction_id\n9223372036854775807.0\n30.5\n")
+    dialect = Dialect(["NA"], time_formats=["yyyy-MM-dd'T'HH:mm:ss"], whole_decimals=True)
+    assert rows_of(read_export(spark, str(tmp_path), PAYMENTS, dialect), *table.columns, "reason") == [
+        (None, None, None, None),
+        (None, None, None, "bad_value:transaction_id"),
+        (7, "C1", datetime(2025, 3, 9, 2, 30), None),
+        (2**63 - 1, None, None, None),
+    ]
+    strict = rows_of(read_export(spark, str(tmp_path / "a.csv"), PAYMENTS), "customer_id", "reason")
+    assert strict == [("C1", "bad_value:transaction_id,bad_value:transaction_time"), ("NA", None)]
+
+
+def test_days_are_read_in_the_first_format_that_fits(spark, tmp_path):
+    days = {"2025/01/02T08:00": "2025-01-02", "3.4.2025 x": "2025-04-03", "2025/02/30": None, "0000/01/01": None}
+    write_csv(tmp_path / "a.csv", ["order_date"], [{"order_date": text} for text in days])
+    read = read_sales_export(spark, str(tmp_path), Dialect(date_formats=["yyyy/MM/dd", "d.M.yyyy"]))
+    assert [day for _, day in rows_of(read, "line_no", "order_date")] == list(days.values())
 
 
 @pytest.mark.parametrize("name", ["absent", ""])
@@ -107,7 +150,7 @@ def test_damaged_sales_files_keep_their_sound_lines(spark, damaged, tmp_path, se
     assert dict(rejected.where("file_name = 'sales_1.csv'").groupBy("reason").count().collect()) == {
         "field_count": 3,
         "malformed_quoting": 3,
-        "bad_value:transaction_id": 1,
+        "bad_value:transaction_id,bad_value:price,bad_value:quantity": 1,
         "bad_value:price": 3,
         "bad_value:quantity": 2,
     }

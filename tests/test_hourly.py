@@ -50,6 +50,19 @@ def test_trials_on_a_missing_export_give_no_rows(spark, tmp_path):
     assert all(trial.row_count == 0 and trial.rows.isEmpty() for trial in finished)
 
 
+def test_a_trial_refuses_only_rows_whose_own_columns_are_bad_and_counts_them(spark, tmp_path, caplog):
+    sales = [{"customer_id": f"C{n}", "product_id": "P", "age": "30.0", "price": n, "quantity": 1} for n in range(9)]
+    sales += [sales[0] | {"customer_id": "C9", "discount": "none"}, sales[0] | {"customer_id": "X", "price": "12,50"}]
+    export = write_csv(tmp_path / "sales" / "1.csv", SALES_EXPORT.names, sales)
+    trial = trials.price_segments_trial(trials.trial_sales(spark, export))
+    assert (trial.row_count, trial.refused) == (10, 1) and "bad_value:price" in caplog.text
+
+    payments = [{"amount": amount, "transaction_time": "2025-01-01T10:00:00"} for amount in (5, 6, "lots")]
+    export = write_csv(tmp_path / "payments" / "1.csv", PAYMENTS.names, payments)
+    trial = trials.fraud_trial(trials.trial_payments(spark, export))
+    assert (trial.row_count, trial.refused) == (2, 1)
+
+
 @pytest.fixture
 def locations(odd_dir, tmp_path) -> dict[str, str]:
     tables = odd_tables()
@@ -66,7 +79,7 @@ def test_a_failed_trial_is_retried_once_and_spares_the_others(spark, locations):
         reports = hourly.hourly_run(spark, **locations)
     assert failing.call_count == 2
     assert [report.status for report in reports] == ["done", "done", "failed", "done", "done", "done"]
-    assert reports[0] == ("bootstrap", "done", 14, None)
+    assert reports[0] == ("bootstrap", "done", 14, None, None)
 
 
 def test_an_append_that_fails_after_publishing_is_not_doubled_by_its_retry(spark, locations, tmp_path):

@@ -5,63 +5,107 @@ those is damaged, so these expressions check the written form before they conver
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, TimestampNTZType
 
-from tillwright.functions.dates import DAY_PATTERN
+from tillwright.functions.dates import DAY_PATTERN, leading_day, zone_free_time
+from tillwright.schemas import DAY_COLUMN
 
 # Spellings of a missing value in the exports.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "None", "NaN")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_OPEN_LINE = rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPEN_FIELD}"|(?!")[^,]*+'
+_FIELD_WITHOUT_BARE_QUOTES = rf'{_OPEN_FIELD}"|[^",]*+'
 
 _INTEGER = r"-?[0-9]++"
 _FRACTION = r"(?:\.[0-9]++)?"
 _TIME = rf"{DAY_PATTERN} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How an export spells its values. The defaults accept the strict forms only.
+
+    ``null_tokens`` stand for null in every column, quoted or not, and ``value_null_tokens`` in those that are not text.
+    Date and time formats are Spark datetime patterns; they are tried in order, in place of the ISO forms.
+    ``whole_decimals`` reads 30.0 as the integer 30, and ``whole_seconds`` refuses fractions of a second.
+    """
+
+    null_tokens: Sequence[str] = ()
+    date_formats: Sequence[str] = ()
+    time_formats: Sequence[str] = ()
+    whole_decimals: bool = False
+    whole_seconds: bool = False
+    value_null_tokens: Sequence[str] = NULL_TOKENS
+
+    def present(self, field: StructField) -> Column:
+        """A field's text, or null where it spells null."""
+        text = F.col(field.name)
+        tokens = {*self.null_tokens, *(() if isinstance(field.dataType, StringType) else self.value_null_tokens)}
+        # Unlike IN, this compiles to a loop, which keeps the code for a wide row small enough for the JIT compiler.
+        return F.when(~F.array_contains(F.lit(sorted(tokens)), text), text) if tokens else text
+
+    def converts(self, field: StructField) -> bool:
+        """Whether a field's text has to be converted, and so can be wrong."""
+        return not isinstance(field.dataType, StringType) or (field.name == DAY_COLUMN and bool(self.date_formats))
+
+    def converted(self, field: StructField) -> Column:
+        """Such a field in its declared type, a day as yyyy-MM-dd; null if it is written otherwise or does not fit."""
+        text, kind = F.col(field.name), field.dataType
+        match kind:
+            case StringType():
+                return leading_day(text, self.date_formats).cast("string")
+            case IntegralType() if self.whole_decimals:
+                return F.substring_index(_if_written(text, rf"{_INTEGER}(?:\.0++)?"), ".", 1).try_cast(kind)
+            case IntegralType():
+                return _if_written(text, _INTEGER).try_cast(kind)
+            case DecimalType():
+                return _if_written(text, _INTEGER + _FRACTION).try_cast(kind)
+            case TimestampNTZType() if self.time_formats:
+                return zone_free_time(text, self.time_formats)
+            case TimestampNTZType():
+                return _if_written(text, _TIME if self.whole_seconds else _TIME + _FRACTION).try_cast(kind)
+        raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
+
+
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of one line, or null if its quoting is malformed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted_fields, _unquote))
+    """The unquoted fields of one line, or null if its quoting is malformed. Only quoted fields may hold quotes."""
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(
+        F.transform(_written_fields(line, _FIELD_WITHOUT_BARE_QUOTES), _unquote)
+    )
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def record_values(record: Column) -> Column:
+    """Like ``split_fields``, but a quote within an unquoted field is text, and an empty unquoted field is null."""
+    written = F.when(~record.contains('"'), F.split(record, ",")).otherwise(_written_fields(record, _FIELD))
+    return F.transform(written, lambda field: F.when(field != "", _unquote(field)))
 
 
-def quote_parity(line: Column) -> Column:
-    """1 if the line has an odd number of quotes, and so opens or closes a field that spans lines; otherwise 0."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.when(line.contains('"'), quotes % 2).otherwise(0)
+def closed_field_count(text: Column) -> Column:
+    """The number of fields of a complete record; null if the text is not one."""
+    return F.array_size(_written_fields(text, _FIELD))
 
 
-def ends_in_open_field(line: Column) -> Column:
-    """Whether the line is the sound beginning of a record whose last field goes on in the next line."""
-    return line.rlike(_OPEN_LINE)
+def open_field_count(text: Column) -> Column:
+    """The number of fields, if the last is quoted and still open at the end of the text; otherwise null."""
+    is_open = text.rlike(rf"\A(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
+    return F.when(is_open, F.regexp_count(F.concat(text, F.lit('",')), F.lit(f"(?:{_FIELD}),")))
 
 
-def null_if_token(columns: Sequence[str], null_tokens: Sequence[str]) -> dict[str, Column]:
-    """For ``withColumns``: each text column, with null where it is exactly one of the tokens."""
-    if not null_tokens:
-        return {}
-    # Unlike IN, this compiles to a loop, which keeps the code for a wide row small enough for the JIT compiler.
-    tokens = F.lit(list(null_tokens))
-    return {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in columns}
+def _written_fields(text: Column, field: str) -> Column:
+    is_sound = text.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z")
+    return F.when(is_sound, F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({field}),"), 1))
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def typed_value(text: Column, data_type: DataType, whole_seconds: bool = False) -> Column:
-    """Convert a field to its declared type; null if it is written in another form or does not fit."""
-    if isinstance(data_type, StringType):
-        return text
-    time = _TIME if whole_seconds else _TIME + _FRACTION
-    for kind, form in ((IntegralType, _INTEGER), (DecimalType, _INTEGER + _FRACTION), (TimestampNTZType, time)):
-        if isinstance(data_type, kind):
-            return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type.simpleString()))
-    raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
+def _if_written(text: Column, form: str) -> Column:
+    return F.when(text.rlike(rf"\A{form}\z"), text)

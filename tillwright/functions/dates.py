@@ -1,5 +1,7 @@
 """Days and calendar fields, independent of the session's time zone and locale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,28 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def leading_day(text: Column | str) -> Column:
-    """The real yyyy-MM-dd date that begins the text, whatever follows it; null if there is none."""
-    return F.regexp_extract(text, f"^{DAY_PATTERN}", 0).try_cast("date")
+def leading_day(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """The real date that begins the text, whatever follows it; null if there is none.
+
+    It is written yyyy-MM-dd unless ``formats`` are given. A date of varying width, as in d/M/yyyy, must end at a space.
+    """
+    if not formats:
+        return F.regexp_extract(text, f"^{DAY_PATTERN}", 0).try_cast("date")
+
+    def beginning(form: str) -> Column:
+        if form.count("d") == form.count("M") == 2:
+            return F.left(text, F.lit(len(form)))
+        return F.substring_index(text, " ", form.count(" ") + 1)
+
+    return F.coalesce(*(zone_free_time(beginning(form), [form]) for form in formats)).cast("date")
+
+
+def zone_free_time(text: Column, formats: Sequence[str]) -> Column:
+    """The time in the years 1 to 9999 that the text spells in the first format that fits; null if there is none."""
+    # Spark's only lenient parser yields an instant, so the text is read as UTC and counted from the epoch.
+    instant = F.coalesce(*(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{form} X")) for form in formats))
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.when(F.year(time).between(1, 9999), time)
 
 
 def calendar_parts(day: Column | str) -> dict[str, Column]:

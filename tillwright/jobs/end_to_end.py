@@ -1,10 +1,12 @@
 """From raw export files to the warehouse, the models, their results and the dashboard."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.functions.csv_fields import Dialect
 from tillwright.jobs.dashboard import refresh_dashboard
 from tillwright.jobs.load import stage_star_schema
 from tillwright.jobs.training import train_and_score
@@ -23,7 +25,12 @@ class Refresh:
 
 
 def exports_to_dashboard(
-    spark: SparkSession, sales_export: str, payments_export: str, root: str, seed: int = 42
+    spark: SparkSession,
+    sales_export: str,
+    payments_export: str,
+    root: str,
+    seed: int = 42,
+    dialect: Dialect = Dialect(),
 ) -> Refresh:
     """Bring the folders ``warehouse``, ``models``, ``results`` and ``dashboard`` under ``root`` up to date.
 
@@ -37,9 +44,10 @@ def exports_to_dashboard(
     steps_run = []
 
     require_exports(spark, sales_export, payments_export)
-    exports = export_fingerprint(spark, sales_export, payments_export)
+    exports = [export_fingerprint(spark, sales_export, payments_export), json.dumps(asdict(dialect))]
     if warehouse.marks.get("loaded_from") != exports:
-        warehouse = stage_star_schema(warehouse, sales_export, payments_export).mark(loaded_from=exports).publish()
+        draft = stage_star_schema(warehouse, sales_export, payments_export, dialect)
+        warehouse = draft.mark(loaded_from=exports).publish()
         steps_run.append("load")
 
     if results.marks.get("trained_on") != [warehouse.version, seed]:

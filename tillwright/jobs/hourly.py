@@ -7,6 +7,7 @@ from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.functions.csv_fields import Dialect
 from tillwright.jobs import trials
 from tillwright.jobs.bootstrap import STARTER_KEYS, bootstrap_warehouse
 from tillwright.jobs.checkouts import append_checkouts, read_feed
@@ -30,10 +31,17 @@ class TaskReport(NamedTuple):
     status: str
     row_count: int | None = None
     outcome: float | None = None
+    refused: int | None = None
 
 
 def hourly_run(
-    spark: SparkSession, warehouse: str, feed: str, sales_export: str, payments_export: str, seed: int = 42
+    spark: SparkSession,
+    warehouse: str,
+    feed: str,
+    sales_export: str,
+    payments_export: str,
+    seed: int = 42,
+    dialect: Dialect = Dialect(),
 ) -> list[TaskReport]:
     """Run the six tasks, each at most twice, and report on all of them. Both writing tasks are safe to repeat."""
     writes = {
@@ -56,8 +64,8 @@ def hourly_run(
     finished = run_together(
         spark,
         {
-            "sales": lambda: _run_trials(spark, sales_export, trials.trial_sales, on_sales),
-            "payments": lambda: _run_trials(spark, payments_export, trials.trial_payments, on_payments),
+            "sales": lambda: _run_trials(spark, sales_export, dialect, trials.trial_sales, on_sales),
+            "payments": lambda: _run_trials(spark, payments_export, dialect, trials.trial_payments, on_payments),
         },
     )
     return list((reports | finished["sales"] | finished["payments"]).values())
@@ -66,18 +74,21 @@ def hourly_run(
 def _run_trials(
     spark: SparkSession,
     export: str,
-    read: Callable[[SparkSession, str], DataFrame],
+    dialect: Dialect,
+    read: Callable[[SparkSession, str, Dialect], DataFrame],
     tasks: dict[str, Callable[[DataFrame], trials.Trial]],
 ) -> dict[str, TaskReport]:
     """Parse an export once and run its trials side by side. One that fails does not affect the others."""
     if not has_export(spark, export):
         log.warning("no export at %s; skipping %s", export, ", ".join(tasks))
         return {task: TaskReport(task, "skipped") for task in tasks}
-    rows = _attempt(f"reading {export}", lambda: read(spark, export))
+    rows = _attempt(f"reading {export}", lambda: read(spark, export, dialect))
 
     def run(task: str) -> TaskReport:
         trial = None if rows is None else _attempt(task, lambda: tasks[task](rows))
-        return TaskReport(task, "done", trial.row_count, trial.outcome) if trial else TaskReport(task, "failed")
+        if trial is None:
+            return TaskReport(task, "failed")
+        return TaskReport(task, "done", trial.row_count, trial.outcome, trial.refused)
 
     return run_together(spark, {task: partial(run, task) for task in tasks})
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.csv_fields import Dialect
 from tillwright.functions.money import gross_revenue
 from tillwright.functions.numbers import anomaly_label
 from tillwright.models.fraud import fit_fraud_model
@@ -13,49 +14,55 @@ from tillwright.models.revenue import fit_revenue_model, training_sales
 from tillwright.models.segments import fit_segment_model
 from tillwright.operators.baskets import basket
 from tillwright.operators.correlation import PurchaseMatrix, similar_products
+from tillwright.operators.csv_lines import is_readable
 from tillwright.operators.metrics import regression_metrics
 from tillwright.operators.reports import customer_price_totals
 from tillwright.operators.sampling import preview, split_holdout
 from tillwright.sources.csv_exports import read_payments_export, read_sales_export
-from tillwright.sources.scratch import checkpoint, land
+from tillwright.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A trial's full result, how many rows, customers or products it worked on, and its headline figure."""
+    """A trial's full result, how many rows, customers or products it worked on, and its headline figure.
+
+    ``refused`` counts the records that it left out because they, or a value that it needs, could not be read.
+    """
 
     rows: DataFrame
     row_count: int
-    outcome: float | None = None
+    outcome: float | None
+    refused: int
 
 
-def trial_sales(spark: SparkSession, sales_export: str) -> DataFrame:
-    """The columns that the trials use, parsed once from the readable records of the sales export."""
-    export = read_sales_export(spark, sales_export, missing_ok=True)
-    used = export.select("line_no", "customer_id", "product_id", "price", "quantity", "discount", "reason")
-    return land(used).where("reason IS NULL").drop("reason")
+def trial_sales(spark: SparkSession, sales_export: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """The columns of the sales export that the trials use, parsed once."""
+    used = ["line_no", "customer_id", "product_id", "price", "quantity", "discount", "reason"]
+    return read_sales_export(spark, sales_export, dialect, missing_ok=True, prepare=lambda rows: rows[used])
 
 
-def trial_payments(spark: SparkSession, payments_export: str) -> DataFrame:
-    """The columns that the fraud trial uses, parsed once from the readable records of the payment export."""
-    export = read_payments_export(spark, payments_export, missing_ok=True)
-    return land(export.select("transaction_id", "amount", "reason")).where("reason IS NULL").drop("reason")
+def trial_payments(spark: SparkSession, payments_export: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """The columns of the payment export that the fraud trial uses, parsed once."""
+    used = ["transaction_id", "amount", "reason"]
+    return read_payments_export(spark, payments_export, dialect, missing_ok=True, prepare=lambda rows: rows[used])
 
 
 def revenue_trial(sales: DataFrame, test_share: float = 0.2, seed: int = 42) -> Trial:
     """Fit the revenue forest on part of the sales. The outcome is its RMSE on the part held out."""
+    sales, refused = _readable(sales, "revenue trial", "line_no", "price", "quantity", "discount")
     split = split_holdout(training_sales(sales.withColumn("revenue", gross_revenue())), "line_no", test_share, seed)
     model = fit_revenue_model(split.where("subset = 'train'"), key="line_no", seed=seed)
     predicted = model.predict(split).select("line_no", "subset", "revenue", "predicted_revenue")
     errors = regression_metrics(predicted.where("subset = 'test'")).first()
     log.info("revenue trial: RMSE %s and MAE %s on %d held-out rows", *errors)
-    return Trial(predicted, split.count(), errors.rmse)
+    return Trial(predicted, split.count(), errors.rmse, refused)
 
 
 def fraud_trial(payments: DataFrame, seed: int = 42) -> Trial:
     """Flag the most isolated amounts, without using labels. The outcome is the number of anomalies."""
+    payments, refused = _readable(payments, "fraud trial", "amount")
     used = payments.where("amount IS NOT NULL")
     flagged = fit_fraud_model(used, seed=seed).flag(used)
     row_count, anomalies = flagged.selectExpr("count(*)", "count_if(fraud = 1)").first()
@@ -67,26 +74,38 @@ def fraud_trial(payments: DataFrame, seed: int = 42) -> Trial:
         F.lit(anomalies).cast("long").alias("anomaly_count"),
     )
     _report(f"fraud trial: {anomalies} anomalies", preview(rows, ["transaction_id", "amount"]))
-    return Trial(rows, row_count, float(anomalies))
+    return Trial(rows, row_count, float(anomalies), refused)
 
 
 def price_segments_trial(sales: DataFrame, seed: int = 42) -> Trial:
     """Cluster the customers by summed unit price and quantity. The outcome is the size of the largest segment."""
+    sales, refused = _readable(sales, "segment trial", "price", "quantity")
     features = ("total_price", "total_quantity")
     customers = checkpoint(customer_price_totals(sales))
     model = fit_segment_model(customers, features, seed=seed)
     rows = model.assign(customers, features, ("centre_price", "centre_quantity"))
     sizes = [size for _, size in rows.groupBy("segment").count().collect()]
     _report("segment trial", preview(rows, ["customer_id"]))
-    return Trial(rows, sum(sizes), float(max(sizes)) if sizes else None)
+    return Trial(rows, sum(sizes), float(max(sizes)) if sizes else None, refused)
 
 
 def similar_products_trial(sales: DataFrame, target: str | None = None) -> Trial:
     """Find the five best matches of one product, by default that of smallest id."""
+    sales, refused = _readable(sales, "similar products", "quantity")
     matrix = PurchaseMatrix.of(basket(sales))
     matches = checkpoint(similar_products(matrix, target))
     _report("similar products", preview(matches, ["rank"]))
-    return Trial(matches, matrix.basket.select("product_id").distinct().count())
+    return Trial(matches, matrix.basket.select("product_id").distinct().count(), None, refused)
+
+
+def _readable(rows: DataFrame, trial: str, *columns: str) -> tuple[DataFrame, int]:
+    """The rows in which the columns could be read, and the number of the others, which are also logged by reason."""
+    if "reason" not in rows.columns:
+        return rows, 0
+    refused = dict(rows.where(~is_readable(*columns)).groupBy("reason").count().collect())
+    if refused:
+        log.warning("%s: left out %d records: %s", trial, sum(refused.values()), refused)
+    return rows.where(is_readable(*columns)).drop("reason"), sum(refused.values())
 
 
 def _report(title: str, rows: list[Row]) -> None:

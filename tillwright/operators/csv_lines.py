@@ -6,29 +6,18 @@ layouts is handled in one scan and the lines of a huge file never have to meet i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from tillwright.functions.csv_fields import (
-    NULL_TOKENS,
-    ends_in_open_field,
-    null_if_token,
-    quote_parity,
-    split_fields,
-    typed_value,
-)
+from pyspark.sql.types import StructType
+
+from tillwright.functions.csv_fields import NULL_TOKENS, Dialect, split_fields
 from tillwright.operators.joins import broadcast_if_small
-from tillwright.operators.ordering import running_total
 from tillwright.schemas import PAYMENTS, SALES_EXPORT
 from tillwright.sources.scratch import checkpoint, land
 
 SALES_FILE_PREFIX = "sales_"
 PAYMENT_FILE_PREFIX = "transactions_"
 
-# A quoted field that is still open after this many lines was never meant to be one.
-MAX_RECORD_LINES = 10_000
-
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: the columns that its header lacks or adds, and how many of its lines are unusable."""
@@ -65,86 +54,49 @@ def parse_lines(lines: DataFrame, layout: StructType, null_tokens: Sequence[str]
 
     Columns are bound by header name; absent ones are null. ``reason`` and ``line_text`` are null for sound lines.
     """
-    columns = _header_columns()
-    binding = {
-        "width": F.array_size(columns),
-        "places": F.transform(_names(layout), lambda name: F.array_position(columns, name).cast("int") - 1),
-    }
-    filled = _with_headers(lines, binding).where("line_text != ''")
-    split = filled.withColumn("fields", split_fields(F.col("line_text")))
-    texts = split.selectExpr(
-        "file_path",
-        "file_name",
-        *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(layout.names)),
-        "CASE WHEN fields IS NULL THEN 'malformed_quoting' WHEN size(fields) != width THEN 'field_count' END AS reason",
-        "line_text",
-        "line_text = header AS is_header",
-    )
-    typed = convert_fields(texts, layout, null_tokens, null_tokens, whole_seconds=True)
-    parsed = land(typed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+    filled = _with_headers(lines, column_binding(_header_columns(), layout)).where("line_text != ''")
+    split = filled.withColumns({"fields": split_fields(F.col("line_text")), "is_header": F.expr("line_text = header")})
+    dialect = Dialect(null_tokens, whole_seconds=True, value_null_tokens=())
+    parsed = land(typed_rows(split, layout, dialect, ["file_path", "file_name", "is_header"]))
     # Of the lines that equal their file's header, exactly one is the header; any others are data.
     header_like = parsed.where("is_header")
     data = parsed.where("NOT is_header").unionByName(header_like.exceptAll(header_like.distinct()))
     return data.drop("file_path", "is_header")
 
 
-def join_spanning_lines(lines: DataFrame) -> DataFrame:
-    """Turn the lines of soundly quoted files into their data records, rejoining those that span lines.
+def column_binding(columns: Column, layout: StructType) -> dict[str, Column]:
+    """From a header's column names: its ``width``, and the ``places`` of the layout's columns, -1 where absent."""
+    places = F.transform(_names(layout), lambda name: F.array_position(columns, name).cast("int") - 1)
+    return {"width": F.array_size(columns), "places": places}
 
-    A line continues a record if an odd number of quotes comes before it in its file. That parity is added up within
-    each split and then across the splits, so no task needs a whole file. Here ``line_id`` is a pair of ``split`` and
-    ``position``, and ``line_end`` is what ended the line.
+
+def typed_rows(split: DataFrame, layout: StructType, dialect: Dialect, carried: Sequence[str]) -> DataFrame:
+    """Turn rows of ``line_text``, its ``fields`` and its header's binding into the carried and the layout's columns.
+
+    ``reason`` says what is wrong with a row's form, or else names every value that cannot be converted, as in
+    'bad_value:age,bad_value:price'. Such values are null. Only rows with a reason keep their ``line_text``.
     """
-    text = F.col("line_text")
-    columns = ["file_path", "line_id", "line_text"]
-    # Both passes must see the same splits, which a second scan of the files would not guarantee.
-    lines = land(lines.select(*columns, "line_end", "line_id.split", quote_parity(text).alias("parity")))
-    earlier_splits = F.sum("parity").over(Window.partitionBy("file_path").orderBy("split")) - F.col("parity")
-    splits = lines.groupBy("file_path", "split").agg(F.sum("parity").alias("parity"))
-    in_split = Window.partitionBy("file_path", "split").orderBy("line_id.position")
-    placed = (
-        lines.join(splits.select("file_path", "split", earlier_splits.alias("carried")), ["file_path", "split"])
-        .withColumn("starts", 1 - (F.col("carried") + F.sum("parity").over(in_split) - F.col("parity")) % 2)
-        .withColumn("is_header", (F.col("split") == 0) & (F.count_if(text != "").over(in_split) == 1))
-        .where("NOT is_header")
-    )
-    is_whole = F.expr("starts = 1 AND parity = 0")
-    pieces = running_total(placed.where(~is_whole), ["file_path", "line_id"], "starts", "record").rows
-    opens_badly = (F.col("starts") == 1) & ~ends_in_open_field(text)
-    is_runaway = F.bool_or(opens_badly) | (F.count("*") > MAX_RECORD_LINES)
-    checked = pieces.groupBy("record", "file_path").agg(is_runaway.alias("bad"))
-    if runaway := checked.where("bad").first():
-        raise ValueError(f"{runaway.file_path} has a stray quote, so its records cannot be told apart")
-    # Line ends belong to the record, except that of its closing line.
-    piece = "line_text || if(parity > starts, '', line_end)"
-    records = pieces.groupBy("record", "file_path").agg(
-        F.min("line_id").alias("line_id"),
-        F.expr(f"array_sort(collect_list(struct(line_id, {piece} AS text))) AS all"),
+    fault = """CASE WHEN width IS NULL THEN 'malformed_header' WHEN fields IS NULL THEN 'malformed_quoting'
+                    WHEN size(fields) != width THEN 'field_count' END AS fault"""
+    bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(layout.names))
+    texts = split.selectExpr(*carried, *bound, fault, "line_text")
+    present = texts.withColumns({field.name: dialect.present(field) for field in layout})
+
+    values = {field.name: dialect.converted(field) for field in layout if dialect.converts(field)}
+    failures = [f"if(`{name}` IS NOT NULL AND `_typed_{name}` IS NULL, 'bad_value:{name}', NULL)" for name in values]
+    checked = present.withColumns({f"_typed_{name}": value for name, value in values.items()}).selectExpr(
+        *carried,
+        *(f"`_typed_{name}` AS `{name}`" if name in values else f"`{name}`" for name in layout.names),
+        f"coalesce(fault, concat_ws(',', {', '.join(failures) or 'NULL'})) AS reason",
+        "line_text",
     )
-    whole = placed.where(is_whole & (text != "")).select(*columns)
-    return whole.union(records.selectExpr("file_path", "line_id", "array_join(all.text, '')"))
-
+    return checked.withColumns({name: F.when(F.col("reason") != "", F.col(name)) for name in ("reason", "line_text")})
 
-def convert_fields(
-    texts: DataFrame,
-    layout: StructType,
-    text_nulls: Sequence[str],
-    value_nulls: Sequence[str],
-    whole_seconds: bool = False,
-) -> DataFrame:
-    """Turn text columns into the layout's types, naming in ``reason`` the first that cannot be converted.
 
-    ``text_nulls`` spell null in text columns, and ``value_nulls`` in all others.
-    """
-    values = {field.name: field.dataType for field in layout if not isinstance(field.dataType, StringType)}
-    present = null_if_token([name for name in layout.names if name not in values], text_nulls)
-    present |= null_if_token(list(values), value_nulls)
-    converted = {f"_typed_{name}": typed_value(F.col(name), kind, whole_seconds) for name, kind in values.items()}
-    failures = (f"if(`{name}` IS NOT NULL AND `_typed_{name}` IS NULL, 'bad_value:{name}', NULL)" for name in values)
-    outputs = {name: f"`_typed_{name}`" for name in values}
-    outputs["reason"] = f"coalesce({', '.join(['reason', *failures])})"
-    selection = (f"{outputs[name]} AS `{name}`" if name in outputs else f"`{name}`" for name in texts.columns)
-    return texts.withColumns(present).withColumns(converted).selectExpr(*selection)
+def is_readable(*columns: str) -> Column:
+    """Whether a row's ``reason``, if it has one, only concerns the values of columns other than these."""
+    spoilt = F.arrays_overlap(F.split("reason", ","), F.lit([f"bad_value:{name}" for name in columns]))
+    return F.isnull("reason") | F.col("reason").startswith("bad_value:") & ~spoilt
 
 
 def _names(layout: StructType) -> Column:

@@ -65,7 +65,10 @@ SALES_EXPORT = _layout(
     quantity=INT,
     discount=MONEY,
 )
+# The export's one column whose text spells a day.
+DAY_COLUMN = "order_date"
 NUMBERED_SALES_EXPORT = StructType([StructField("line_no", ID), *SALES_EXPORT])
+REFUSED_SALES = StructType([*NUMBERED_SALES_EXPORT, *_layout(reason=TEXT, line_text=TEXT, file_path=TEXT)])
 PAYMENTS = _layout(
     transaction_id=ID, customer_id=TEXT, amount=MONEY, payment_method=TEXT, transaction_time=TIME, is_fraud=FLAG
 )
@@ -122,7 +125,7 @@ FOREIGN_KEYS = {
     "date_id": "dim_date",
 }
 
-# Which sale and which payment each accepted checkout became.
+# Which sale and which payment each accepted checkout became. The payment is null once the payments were replaced.
 CHECKOUT_LEDGER = _layout(feed_id=ID, sale_id=ID, transaction_id=ID)
 
 CHECKED_PAYMENTS = _layout(feed_id=ID, customer_id=TEXT, amount=MONEY, anomaly_score=REAL, threshold=REAL, fraud=INT)
@@ -146,3 +149,14 @@ RESULT_TABLES = {
     "product_recommendations": _layout(product_id=TEXT, recommended_product=TEXT, rank=INT, score=REAL),
     "model_metrics": METRIC_LOG,
 }
+RESULT_KEYS = {
+    "predictions_sales": ("sale_id",),
+    "customer_segments": ("customer_id",),
+    "fraud_predictions": ("transaction_id",),
+    "product_recommendations": ("product_id", "rank"),
+    "model_metrics": ("timestamp", "model_name", "metric_name"),
+}
+
+DRIFT_LOG = _layout(
+    feature=TEXT, stored_count=ID, new_count=ID, distance=REAL, stored_metric=REAL, new_metric=REAL, timestamp=TIME
+)

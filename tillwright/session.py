@@ -48,6 +48,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def set_if_unset(spark: SparkSession, name: str, value: str | int) -> None:
+    """Give the session a lasting setting, for results that are computed later, unless it has chosen a value itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Make a frame of a few rows that the optimizer can size exactly and that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

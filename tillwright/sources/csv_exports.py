@@ -1,44 +1,32 @@
 """Folders of headed CSV files, read with a declared schema and bound by column name.
 
 ``read_export`` is for regular exports, in which a quoted field may span lines. ``read_damaged_export`` is for files
-with cut-off or over-full lines: it takes each line on its own, so that a stray quote cannot swallow its neighbours.
+that hold one record in each line, and refuses any quote that stands outside a quoted field.
 """
 
 import hashlib
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwright.errors import MissingInputError
-from tillwright.functions.csv_fields import NULL_TOKENS, quote_parity, split_fields
-from tillwright.operators.csv_lines import convert_fields, join_spanning_lines, parse_lines
-from tillwright.operators.joins import broadcast_if_small, union_all
-from tillwright.operators.ordering import POSITION_MASK
-from tillwright.schemas import NUMBERED_SALES_EXPORT, PAYMENTS, TEXT
-from tillwright.session import local_frame
+from tillwright.functions.csv_fields import NULL_TOKENS, Dialect, record_values
+from tillwright.operators.csv_lines import column_binding, parse_lines, typed_rows
+from tillwright.operators.csv_records import Outline
+from tillwright.operators.joins import broadcast_if_small
+from tillwright.operators.ordering import POSITION_MASK, running_total
+from tillwright.schemas import NUMBERED_SALES_EXPORT, PAYMENTS
+from tillwright.session import set_if_unset
 from tillwright.sources import files
+from tillwright.sources.scratch import land
 from tillwright.sources.snapshots import Snapshot
 
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    # Spark reads a quoted empty field as null unless null is spelled otherwise, so it gets a spelling that no text has.
-    "nullValue": "\0null\0",
-    # A record's length is only checked if all of its fields are read.
-    "columnPruning": False,
-    "columnNameOfCorruptRecord": "_broken",
-}
-_BROKEN_REASON = "if(_broken IS NULL, NULL, 'field_count') AS reason"
 _LINE_ID = f"""
 struct(_metadata.file_block_start AS split, monotonically_increasing_id() & {POSITION_MASK} AS position) AS line_id
 """
 
-# No file larger than this is read by a single task.
-LARGE_FILE_BYTES = 256 * 2**20
-
 
 def require_exports(spark: SparkSession, *locations: str) -> None:
     """Fail unless each location holds at least one file."""
@@ -88,94 +76,72 @@ def read_damaged_export(
     return parsed.where("reason IS NULL").select("file_name", *layout.names)
 
 
-def read_sales_export(spark: SparkSession, location: str, **options) -> DataFrame:
+def read_sales_export(spark: SparkSession, location: str, dialect: Dialect = Dialect(), **options) -> DataFrame:
     """``read_export`` for the sales export, with a ``line_no`` for each row."""
-    return read_export(spark, location, NUMBERED_SALES_EXPORT, **options)
+    return read_export(spark, location, NUMBERED_SALES_EXPORT, dialect, **options)
 
 
-def read_payments_export(spark: SparkSession, location: str, **options) -> DataFrame:
+def read_payments_export(spark: SparkSession, location: str, dialect: Dialect = Dialect(), **options) -> DataFrame:
     """``read_export`` for the payment export."""
-    return read_export(spark, location, PAYMENTS, **options)
+    return read_export(spark, location, PAYMENTS, dialect, **options)
 
 
 def read_export(
-    spark: SparkSession, location: str, layout: StructType, *, null_tokens: Sequence[str] = (), missing_ok: bool = False
+    spark: SparkSession,
+    location: str,
+    layout: StructType,
+    dialect: Dialect = Dialect(),
+    *,
+    missing_ok: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Every record of a file or folder, typed, with a ``reason`` where it has the wrong length or a bad value.
+    """Every record of a file or folder, typed. One that cannot be read in full has a ``reason`` and its ``line_text``.
 
     Files may order their columns differently; spare columns are ignored and absent ones are null. An empty field is
-    null and a quoted empty one is empty text. Text is otherwise kept exactly, unless it is one of ``null_tokens``.
-    If the layout has ``line_no`` and the files do not all bring one, it is derived: files count in name order.
-    """
-    listing = _describe_files(read_lines(spark, location, missing_ok=missing_ok))
-    if not listing:
-        if not missing_ok:
-            raise MissingInputError(f"no export files at {location}")
-        return local_frame(spark, [], StructType([*layout, StructField("reason", TEXT)]))
-    by_form = defaultdict(list)
-    for file in listing:
-        if file.columns is None:
-            raise ValueError(f"{file.file_path} has a malformed header")
-        by_form[tuple(file.columns), file.split].append(file.file_path)
-    texts = union_all(_scan(spark, paths, layout, *form) for form, paths in by_form.items())
-    if "line_no" in layout.names and not all("line_no" in columns for columns, _ in by_form):
-        texts = _with_file_order(texts, listing)
-    return convert_fields(texts.select(*layout.names, "reason"), layout, null_tokens, (*NULL_TOKENS, *null_tokens))
-
-
-def stream_export(spark: SparkSession, folder: str, layout: StructType, **options: object) -> DataFrame:
-    """Like ``read_export``, for files as they land. Each must have exactly the layout's columns, in its order."""
-    records = (
-        spark.readStream.schema(_text_layout(layout.names))
-        .options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, **options)
-        .csv(folder)
-    )
-    return convert_fields(records.selectExpr(*layout.names, _BROKEN_REASON), layout, (), NULL_TOKENS)
+    null and a quoted empty one is empty text. A quote that is never closed spoils only its own line. If the layout has
+    ``line_no`` and the files do not all bring one, it is derived: files count in name order.
 
-
-def _text_layout(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, TEXT) for name in (*names, "_broken")])
+    The text is parsed once, into the scratch folder. ``prepare`` may change the rows on their way there.
+    """
+    rows, headers, found = _parse(read_lines(spark, location, missing_ok=missing_ok), layout, dialect)
+    if not found.files and not missing_ok:
+        raise MissingInputError(f"no export files at {location}")
+    if found.malformed:
+        raise ValueError(f"{found.malformed} has a malformed header")
+    if "line_no" in layout.names and found.unnumbered:
+        rows = _with_file_order(rows, headers, found)
+    return land(prepare(rows.select(*layout.names, "reason", "line_text")))
 
 
-def _describe_files(lines: DataFrame) -> list[Row]:
-    """One row per file, like the listing that Spark itself holds: its size, its columns and how to ``split`` it.
+def read_export_files(spark: SparkSession, uris: Sequence[str], layout: StructType, dialect: Dialect) -> DataFrame:
+    """Like ``read_export`` for a list of files, with each row's ``file_path`` and ``line_id`` and nothing derived.
 
-    Spark's CSV source gives a file whose records span lines to a single task, and turns a CRLF inside a field into LF.
-    Where either matters, the records are put together from the file's lines instead.
+    No content is an error: the lines of a file with a malformed header all have that as their reason.
     """
-    split = f"""CASE WHEN NOT spans_lines THEN 'at_lines'
-                     WHEN has_crlf OR file_size > {LARGE_FILE_BYTES} THEN 'at_records' ELSE 'never' END AS split"""
-    text = F.col("line_text")
-    return (
-        lines.where("line_text != ''")
-        .groupBy("file_path", "file_size")
-        .agg(
-            F.min_by("line_text", "line_id").alias("header"),
-            F.bool_or((quote_parity(text) == 1) | text.contains("\r")).alias("spans_lines"),
-            # A set among the aggregates also makes Spark hash the lines by file instead of sorting them.
-            F.array_contains(F.collect_set("line_end"), "\r\n").alias("has_crlf"),
-        )
-        .select("file_path", "file_size", split_fields(F.col("header")).alias("columns"), F.expr(split))
-        .collect()
-    )
-
-
-def _scan(spark: SparkSession, uris: list[str], layout: StructType, columns: tuple[str, ...], split: str) -> DataFrame:
-    """Read files that have the same header as text columns."""
-    names = [
-        name if name in layout.names and columns.index(name) == place else f"_spare_{place}"
-        for place, name in enumerate(columns)
-    ]
-    paths = [files.literal_path(uri) for uri in uris]
-    if split == "at_records":
-        fields = F.from_csv("line_text", _text_layout(names).toDDL(), _CSV_OPTIONS).alias("fields")
-        parsed = join_spanning_lines(_lines(spark, paths)).select("*", fields)
-        records = parsed.select("file_path", "line_id", "fields.*")
-    else:
-        reader = spark.read.schema(_text_layout(names)).options(**_CSV_OPTIONS, multiLine=split == "never")
-        records = reader.csv(paths).selectExpr("_metadata.file_path", _LINE_ID, "*")
-    texts = (f"`{name}`" if name in names else f"string(NULL) AS `{name}`" for name in layout.names)
-    return records.selectExpr(*texts, _BROKEN_REASON, "file_path", "line_id")
+    return _parse(_lines(spark, [files.literal_path(uri) for uri in uris]), layout, dialect)[0]
+
+
+def _parse(lines: DataFrame, layout: StructType, dialect: Dialect) -> tuple[DataFrame, DataFrame, Row]:
+    """The typed records, each file's header, and some figures about all of the files."""
+    spark = lines.sparkSession
+    # Every pass must cut the files at the same places, even if executors come or go in between.
+    set_if_unset(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    outline = Outline.of(lines)
+    headers = outline.headers().withColumn("columns", record_values(F.col("header")))
+    headers = land(headers.withColumns(column_binding(F.col("columns"), layout)))
+    found = headers.selectExpr(
+        "count(*) AS files",
+        "sum(file_size) AS bytes",
+        "sum(mark_count) AS marks",
+        f"coalesce(sum(length(file_path) div 8 + {len(layout)}), 0) AS values",
+        "min(if(columns IS NULL, file_path, NULL)) AS malformed",
+        "count_if(array_position(columns, 'line_no') = 0) AS unnumbered",
+    ).first()
+    bindings = broadcast_if_small(headers.select("file_path", "header_id", "width", "places"), found.values)
+    records = outline.records(bindings) if found.marks else lines
+    data = records.join(bindings, "file_path").where("line_text != '' AND line_id != header_id")
+    split = data.withColumn("fields", record_values(F.col("line_text")))
+    return typed_rows(split, layout, dialect, ["file_path", "line_id"]), headers, found
 
 
 def _lines(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
@@ -190,18 +156,14 @@ def _lines(spark: SparkSession, paths: str | list[str], **options: object) -> Da
     )
 
 
-def _with_file_order(records: DataFrame, listing: list[Row]) -> DataFrame:
-    """Set a ``line_no`` that rises through the files, with gaps, without sorting or shuffling the records.
+def _with_file_order(rows: DataFrame, headers: DataFrame, found: Row) -> DataFrame:
+    """Set a ``line_no`` that rises through the files, with gaps, without sorting or shuffling the rows.
 
-    Its upper bits say where the record's split starts when the files are laid end to end, in units small enough to
-    tell any two splits apart. Its lower bits are the record's position in its task.
+    Its upper bits say where the row's split starts when the files are laid end to end, in units small enough to tell
+    any two splits apart. Its lower bits are the row's position in its task.
     """
-    unit = sum(file.file_size for file in listing) // 2**29 + 1
-    starts, start = [], 0
-    for file in sorted(listing, key=lambda file: file.file_path):
-        starts.append((file.file_path, start))
-        start += file.file_size // unit + 1
-    file_starts = local_frame(records.sparkSession, starts, "file_path string, file_start long")
-    line_no = f"string((file_start + line_id.split div {unit}) * {POSITION_MASK + 1} + line_id.position)"
-    words = sum(len(path) for path, _ in starts) // 8
-    return records.join(broadcast_if_small(file_starts, words), "file_path").withColumn("line_no", F.expr(line_no))
+    unit = found.bytes // 2**29 + 1
+    sizes = headers.selectExpr("file_path", f"file_size div {unit} + 1 AS units")
+    starts = running_total(sizes, ["file_path"], "units", "end").rows.selectExpr("file_path", "end - units AS start")
+    line_no = F.expr(f"(start + line_id.split div {unit}) * {POSITION_MASK + 1} + line_id.position")
+    return rows.join(broadcast_if_small(starts, found.values), "file_path").withColumn("line_no", line_no)
