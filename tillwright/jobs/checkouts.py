@@ -55,10 +55,10 @@ def append_checkouts(
 
 
 def appended_checkouts(warehouse: Snapshot) -> DataFrame:
-    """Each appended checkout, with the sale and the payment that it became, as the facts hold them."""
+    """Each appended checkout, with the sale and the payment that it became, as far as the facts hold them."""
     payments = warehouse.read("fact_transactions").drop("customer_id")
     sales = warehouse.read("fact_sales")
-    return warehouse.read("checkout_ledger").join(sales, "sale_id").join(payments, "transaction_id")
+    return warehouse.read("checkout_ledger").join(sales, "sale_id").join(payments, "transaction_id", "left")
 
 
 def unseen_checkouts(feed: DataFrame, state: Snapshot, ledger: str = "checkout_ledger") -> DataFrame:

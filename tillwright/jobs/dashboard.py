@@ -3,12 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.errors import MissingModelError
 from tillwright.jobs.serving import assign_segments
 from tillwright.operators import reports
 from tillwright.operators.joins import union_all
 from tillwright.schemas import WAREHOUSE_TABLES
+from tillwright.sources.scratch import checkpoint
 from tillwright.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
@@ -20,14 +22,14 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, models: str) -> DataF
     Nothing is trained. Without a stored segment model, the other three panels are still delivered.
     """
     source = Snapshot.open(spark, warehouse).create_missing(WAREHOUSE_TABLES)
-    sales = source.read("fact_sales")
+    days, products, buyers = _summed_by_each(source.read("fact_sales"), "date_id", "product_id", "customer_id")
     panels = [
-        _panel("revenue_by_date", reports.daily_revenue(sales, source.read("dim_date")), "order_date", "total_revenue"),
+        _panel("revenue_by_date", reports.daily_revenue(days, source.read("dim_date")), "order_date", "total_revenue"),
         _panel("fraud_by_date", reports.daily_fraud(source.read("fact_transactions")), "txn_date", "fraud_count"),
-        _panel("top_products", reports.top_products(sales), "product_id", "total_revenue"),
+        _panel("top_products", reports.top_products(products), "product_id", "total_revenue"),
     ]
     try:
-        customers = assign_segments(sales, models)
+        customers = assign_segments(buyers, models)
     except MissingModelError as error:
         log.warning("leaving out the segment panel: %s", error)
     else:
@@ -35,6 +37,14 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, models: str) -> DataF
     return union_all(panels)
 
 
+def _summed_by_each(sales: DataFrame, *keys: str) -> list[DataFrame]:
+    """Revenue and quantity summed by each of the keys in turn, from a single pass. Reports take these like sales."""
+    sums = (F.sum(name).alias(name) for name in ("revenue", "quantity"))
+    flags = (F.grouping(key).alias(f"across_{key}") for key in keys)
+    summed = checkpoint(sales.groupingSets([[key] for key in keys], *keys).agg(*sums, *flags))
+    return [summed.where(f"across_{key} = 0") for key in keys]
+
+
 def _panel(
     name: str, rows: DataFrame, item: str, value: str, quantity: str = "NULL", segment: str = "NULL"
 ) -> DataFrame:

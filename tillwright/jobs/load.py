@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.errors import ConstraintError
+from tillwright.functions.csv_fields import Dialect
 from tillwright.operators import star
 from tillwright.operators.constraints import (
     BAD_DATE,
@@ -16,6 +17,7 @@ from tillwright.operators.constraints import (
     breaks_any,
     constraint_failures,
     length_rules,
+    mistyped_columns,
 )
 from tillwright.operators.joins import union_all
 from tillwright.schemas import PAYMENTS, SALES, WAREHOUSE_TABLES
@@ -29,79 +31,91 @@ log = logging.getLogger(__name__)
 
 
 def load_star_schema(
-    spark: SparkSession, sales_export: str, payments_export: str, warehouse: str, null_tokens: Sequence[str] = ()
+    spark: SparkSession, sales_export: str, payments_export: str, warehouse: str, dialect: Dialect = Dialect()
 ) -> Snapshot:
     """Load two folders of CSV files into the six tables, setting aside the rows that these would refuse.
 
     The tables are replaced together with ``quarantine_sales`` and ``quarantine_payments``, and only after the written
     data has passed every constraint.
     """
-    return stage_star_schema(Snapshot.open(spark, warehouse), sales_export, payments_export, null_tokens).publish()
+    return stage_star_schema(Snapshot.open(spark, warehouse), sales_export, payments_export, dialect).publish()
 
 
 def stage_star_schema(
-    warehouse: Snapshot, sales_export: str, payments_export: str, null_tokens: Sequence[str] = ()
+    warehouse: Snapshot, sales_export: str, payments_export: str, dialect: Dialect = Dialect()
 ) -> Snapshot:
     """``load_star_schema`` up to its last step: return the checked draft."""
     spark = warehouse.spark
     require_exports(spark, sales_export, payments_export)
     preparations = {
-        "sales": lambda: _sales_tables(read_sales_export(spark, sales_export, null_tokens=null_tokens)),
-        "payments": lambda: _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens)),
+        "sales": lambda: _sales_tables(spark, sales_export, dialect),
+        "payments": lambda: _payment_tables(spark, payments_export, dialect),
     }
     with temporary_landings(spark):
         prepared = run_together(spark, preparations)
         draft = warehouse.stage(replace=prepared["sales"] | prepared["payments"])
     if broken := {name: count for name, count in check_warehouse(draft).items() if count}:
         raise ConstraintError(f"the load was not published: {broken}")
-    return _without_history(draft)
+    return without_history(draft)
 
 
-def load_payments(
-    spark: SparkSession, payments_export: str, warehouse: str, null_tokens: Sequence[str] = ()
-) -> Snapshot:
-    """Replace ``fact_transactions`` and ``quarantine_payments`` from a folder of CSV files."""
+def load_payments(spark: SparkSession, payments_export: str, warehouse: str, dialect: Dialect = Dialect()) -> Snapshot:
+    """Replace ``fact_transactions`` and ``quarantine_payments`` from a folder of CSV files.
+
+    Appended checkouts keep their sales and so stay in the ledger, but no longer point to a payment.
+    """
+    current = Snapshot.open(spark, warehouse)
     with temporary_landings(spark):
-        tables = _payment_tables(read_payments_export(spark, payments_export, null_tokens=null_tokens))
-        return Snapshot.open(spark, warehouse).stage(replace=tables).mark(loaded_from=None).publish()
+        tables = _payment_tables(spark, payments_export, dialect)
+        if current.parts("checkout_ledger"):
+            ledger = current.read("checkout_ledger")
+            tables["checkout_ledger"] = ledger.drop("transaction_id").to(ledger.schema)
+        return current.stage(replace=tables).mark(loaded_from=None).publish()
 
 
 def import_tables(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
     """Replace the six tables with those of a data folder, as they are."""
-    return _without_history(Snapshot.open(spark, warehouse).stage(replace=standing_tables(spark, data_dir))).publish()
+    return without_history(Snapshot.open(spark, warehouse).stage(replace=standing_tables(spark, data_dir))).publish()
 
 
-def _sales_tables(export: DataFrame) -> dict[str, DataFrame]:
+def _sales_tables(spark: SparkSession, export: str, dialect: Dialect) -> dict[str, DataFrame]:
     """The CSV text is parsed once; every table then reads only its own columns of the landed rows.
 
     The repeated ids are landed too. Spark then knows their size, and if they are few it writes the fact unshuffled.
     """
-    screened = land(star.screen_sales(export))
+    screened = read_sales_export(spark, export, dialect, prepare=star.screen_sales)
     accepted = screened.where("reason IS NULL")
     repeats = land(star.repeated_ids(accepted))
     refused = screened.where("reason IS NOT NULL").unionByName(star.later_copies(accepted, repeats))
     return star.build_star(accepted, repeats) | {"quarantine_sales": refused.drop("order_day", "revenue")}
 
 
-def _payment_tables(export: DataFrame) -> dict[str, DataFrame]:
-    judged = star.refuse_conflicting_payments(land(star.screen_payments(export)))
+def _payment_tables(spark: SparkSession, export: str, dialect: Dialect) -> dict[str, DataFrame]:
+    screened = read_payments_export(spark, export, dialect, prepare=star.screen_payments)
+    judged = star.refuse_conflicting_payments(screened)
     return {
         "fact_transactions": judged.where("reason IS NULL").drop("reason"),
         "quarantine_payments": judged.where("reason IS NOT NULL"),
     }
 
 
-def _without_history(draft: Snapshot) -> Snapshot:
+def without_history(draft: Snapshot) -> Snapshot:
     """Replaced facts no longer hold the checkouts or the exports that were recorded as loaded into them."""
     return draft.emptied("checkout_ledger").mark(loaded_from=None)
 
 
 def check_warehouse(warehouse: Snapshot) -> dict[str, int]:
-    """Fail unless the six tables have their declared types, and count what breaks each of their other constraints."""
-    for table, layout in WAREHOUSE_TABLES.items():
-        if warehouse.schema(table).simpleString() != layout.simpleString():
-            raise ConstraintError(f"{table} is {warehouse.schema(table).simpleString()}, not {layout.simpleString()}")
-    return constraint_failures({table: warehouse.read(table) for table in WAREHOUSE_TABLES})
+    """Fail if a column has an unusable type, and count what breaks each other constraint of the six tables.
+
+    Keys may be text or integers, and money any kind of fraction. Spare columns are ignored. Tables and attributes that
+    are absent count as empty, but there must be a sales fact.
+    """
+    warehouse.schema("fact_sales")
+    complete = warehouse.create_missing(WAREHOUSE_TABLES)
+    tables = {table: complete.read(table) for table in WAREHOUSE_TABLES}
+    if mistyped := mistyped_columns(tables):
+        raise ConstraintError(f"missing, or not of a usable type: {', '.join(mistyped)}")
+    return constraint_failures(tables)
 
 
 @dataclass(frozen=True)
@@ -125,7 +139,7 @@ def load_star_schema_strict(sales: DataFrame, payments: DataFrame, warehouse: st
     if committed:
         tables = star.build_star(sales)
         tables["fact_transactions"] = payments.where("transaction_id IS NOT NULL").to(PAYMENTS)
-        current = _without_history(current.stage(replace=tables)).publish()
+        current = without_history(current.stage(replace=tables)).publish()
     else:
         log.warning("load refused; offending rows by table: %s", violations)
     return StrictLoad(committed, violations, current.row_counts(WAREHOUSE_TABLES))

@@ -63,17 +63,11 @@ class FraudModel:
 
 
 def fit_fraud_model(
-    payments: DataFrame,
-    contamination: float = 0.05,
-    trees: int = 100,
-    sample_size: int = 256,
-    seed: int = 42,
-    rank_error: float | None = None,
+    payments: DataFrame, contamination: float = 0.05, trees: int = 100, sample_size: int = 256, seed: int = 42
 ) -> FraudModel:
     """Fit the forest on all finite amounts and set the threshold that flags the most isolated share of them.
 
-    The threshold is the exact, linearly interpolated percentile of the training scores. With ``rank_error`` it comes
-    from a quantile sketch instead, and may be off by that share of the payments.
+    The threshold is the exact, linearly interpolated percentile of the training scores.
     """
     amounts = payments.where(is_finite("amount")).select(F.col("amount").cast("double"))
     histogram = rank_values(amounts.groupBy(F.col("amount").alias("value")).agg(F.count("*").alias("rows")))
@@ -81,11 +75,7 @@ def fit_fraud_model(
         return FraudModel([], [], None, trees)
 
     model = _grow_forest(histogram, trees, min(sample_size, histogram.count), seed)
-    if rank_error is None:
-        threshold = _score_percentile(model, histogram, 1 - contamination)
-    else:
-        (threshold,) = model.score(amounts).approxQuantile("anomaly_score", [1 - contamination], rank_error)
-    return dataclasses.replace(model, threshold=threshold)
+    return dataclasses.replace(model, threshold=_score_percentile(model, histogram, 1 - contamination))
 
 
 def average_path_length(size: int) -> float:

@@ -1,14 +1,18 @@
 """The warehouse's column types, primary keys and foreign keys, which Parquet does not enforce."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from tillwright.functions.money import MONEY_LIMIT
-from tillwright.operators.joins import count_each, union_all
-from tillwright.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS
+from tillwright.operators.joins import union_all
+from tillwright.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS, WAREHOUSE_TABLES
+from tillwright.sources.scratch import land
+
+_STACKED_KEY = ["key_column", "key_value"]
 
 
 @dataclass(frozen=True)
@@ -59,30 +63,66 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return counts.where((F.col("row_count") > 1) | F.col(key).isNull())
 
 
+def unknown_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct non-null key of the fact that its dimension lacks, as ``key_column`` and ``key_value``.
+
+    ``dimensions`` maps each key column to the table that defines it. One pass covers all of the keys, and each task
+    passes a key on once, however many rows have it.
+    """
+    defined = union_all(_stacked_keys(dimension, [key]) for key, dimension in dimensions.items())
+    return _stacked_keys(fact, dimensions).distinct().join(defined, _STACKED_KEY, "left_anti")
+
+
 def orphans(fact: DataFrame, row_id: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per fact row and non-null key that is missing from its dimension: ``key_column``, ``key_value``.
+    """One row for each fact row and key of ``unknown_keys``.
 
-    ``dimensions`` maps each key column to the table that defines it. Each join carries two columns only.
+    Those keys are landed, so that Spark knows their size. If they are few, the fact is filtered without a shuffle.
     """
-    return union_all(
-        fact.where(F.col(key).isNotNull())
-        .join(dimension.select(key), key, "left_anti")
-        .selectExpr(row_id, f"'{key}' AS key_column", f"string({key}) AS key_value")
-        for key, dimension in dimensions.items()
-    )
+    unknown = land(unknown_keys(fact, dimensions))
+    used = _stacked_keys(fact, dimensions, row_id)
+    return used.join(unknown, _STACKED_KEY, "left_semi").select(row_id, *_STACKED_KEY)
+
+
+def mistyped_columns(tables: Mapping[str, DataFrame]) -> list[str]:
+    """Of the six warehouse tables, the keys that are absent and the columns whose type cannot stand for its own."""
+    mistyped = []
+    for table, layout in WAREHOUSE_TABLES.items():
+        found = {field.name: field.dataType for field in tables[table].schema}
+        keys = {PRIMARY_KEYS[table], *(FOREIGN_KEYS if table == "fact_sales" else ())}
+        for field in layout:
+            if field.name in {*keys, *found} and not isinstance(found.get(field.name), _usable_types(field)):
+                mistyped.append(f"{table}.{field.name}")
+    return mistyped
 
 
 def constraint_failures(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """For the six warehouse tables, the rows with over-long text and the distinct keys that are repeated or unknown.
 
-    The counts are named 'table.text_length', 'table.primary_key' and 'fact_sales.' plus the foreign key.
+    The counts are named 'table.text_length', 'table.primary_key' and 'fact_sales.' plus the foreign key. The sales fact
+    is read twice.
     """
-    offenders = {}
+    names, counts = [], []
     for table, key in PRIMARY_KEYS.items():
-        rows = tables[table]
-        offenders[f"{table}.text_length"] = rows.where(breaks_any(length_rules(rows.columns)))
-        offenders[f"{table}.primary_key"] = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
-    for key, dimension in FOREIGN_KEYS.items():
-        used = tables["fact_sales"].select(key).dropna().distinct()
-        offenders[f"fact_sales.{key}"] = used.join(tables[dimension], key, "left_anti")
-    return count_each(offenders)
+        names += [f"{table}.text_length", f"{table}.primary_key"]
+        too_long = F.count_if(breaks_any(length_rules(tables[table].columns))).alias("too_long")
+        keys = tables[table].groupBy(key).agg(too_long, F.count("*").alias("copies"))
+        totals = keys.selectExpr("sum(too_long) AS too_long", f"count_if(copies > 1 OR {key} IS NULL) AS repeated")
+        counts.append(totals.selectExpr(f"stack(2, '{names[-2]}', too_long, '{names[-1]}', repeated) AS (name, count)"))
+    names += [f"fact_sales.{key}" for key in FOREIGN_KEYS]
+    unknown = unknown_keys(tables["fact_sales"], {key: tables[dimension] for key, dimension in FOREIGN_KEYS.items()})
+    counts.append(unknown.groupBy(F.expr("'fact_sales.' || key_column AS name")).count())
+    found = dict(union_all(counts).collect())
+    return {name: found.get(name) or 0 for name in names}
+
+
+def _stacked_keys(rows: DataFrame, keys: Collection[str], *carried: str) -> DataFrame:
+    cells = ", ".join(f"'{key}', string({key})" for key in keys)
+    stacked = rows.selectExpr(*carried, f"stack({len(keys)}, {cells}) AS ({', '.join(_STACKED_KEY)})")
+    return stacked.where("key_value IS NOT NULL")
+
+
+def _usable_types(declared: StructField) -> tuple[type, ...]:
+    if declared.name in FOREIGN_KEYS:
+        return type(declared.dataType), IntegralType
+    kinds = tuple(kind for kind in (IntegralType, FractionalType) if isinstance(declared.dataType, kind))
+    return kinds or (type(declared.dataType),)

@@ -22,7 +22,8 @@ def labelled_fraud() -> Column:
     return F.expr("count_if(is_fraud = 1)")
 
 
-def _highest_revenue_first() -> list[Column]:
+def highest_revenue_first() -> list[Column]:
+    """The order of a product ranking. Ties go to the smaller id, and nulls come last."""
     return [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_id")]
 
 
@@ -47,14 +48,10 @@ def product_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_id").agg(F.sum("revenue").alias("total_revenue"))
 
 
-def rank_products(totals: DataFrame, count: int = 10) -> DataFrame:
-    """The leading rows of ``product_revenue``; ties go to the smaller id."""
-    return top_rows(totals, _highest_revenue_first(), count).select("rank", "product_id", "total_revenue")
-
-
 def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
     """The products with the highest revenue."""
-    return rank_products(product_revenue(sales), count)
+    leaders = top_rows(product_revenue(sales), highest_revenue_first(), count)
+    return leaders.select("rank", "product_id", "total_revenue")
 
 
 def top_products_per_store(sales: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -62,7 +59,7 @@ def top_products_per_store(sales: DataFrame, products: DataFrame, count: int = 1
     placed = sales.dropna(subset=["store_id", "product_id"])
     totals = placed.groupBy("store_id", "product_id").agg(F.sum("revenue").alias("total_revenue"))
     return (
-        top_rows_per(totals, ["store_id"], _highest_revenue_first(), count)
+        top_rows_per(totals, ["store_id"], highest_revenue_first(), count)
         .join(products, "product_id", "left")
         .select("store_id", "rank", "product_id", "product_name", "total_revenue")
     )
@@ -218,3 +215,14 @@ def sales_with_members(
         .join(stores.selectExpr("store_id", "city AS store_city"), "store_id", "left")
         .select(*sales.columns, "order_date", "customer_name", "list_price", "store_city")
     )
+
+
+def sales_and_payments(sales: DataFrame, dates: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both facts as one listing, each row with its ``table_name``, its time and its ``value`` in money."""
+    sold = sales.join(dates, "date_id", "left").selectExpr(
+        "'fact_sales'", "sale_id", "customer_id", "CAST(order_date AS timestamp_ntz)", "quantity", "revenue", "NULL"
+    )
+    paid = payments.selectExpr(
+        "'fact_transactions'", "transaction_id", "customer_id", "transaction_time", "NULL", "amount", "is_fraud"
+    )
+    return sold.union(paid).toDF("table_name", "id", "customer_id", "happened_at", "quantity", "value", "is_fraud")

@@ -14,8 +14,9 @@ from tillwright import schemas
 from tillwright.functions.dates import calendar_parts, leading_day
 from tillwright.functions.money import gross_revenue
 from tillwright.operators.constraints import BAD_DATE, REVENUE_OVERFLOW, Rule, length_rules, refusal_reason
-from tillwright.operators.joins import lookup, missing_from, union_all
+from tillwright.operators.joins import lookup, missing_from
 from tillwright.operators.ordering import first_rows
+from tillwright.sources.scratch import land
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,7 @@ def build_star(accepted: DataFrame, repeats: DataFrame | None = None) -> dict[st
 
     Rows that the fact leaves out, for a null or repeated id, still feed the dimensions.
     """
-    dates = date_dimension(accepted)
+    dates = land(date_dimension(accepted))
     first = accepted.where("transaction_id IS NOT NULL")
     if repeats is not None:
         first = first.join(repeats, F.expr(_IS_LATER_COPY), "left_anti")
@@ -146,24 +147,20 @@ def later_copies(accepted: DataFrame, repeats: DataFrame) -> DataFrame:
 def dimension_conflicts(sales: DataFrame) -> DataFrame:
     """Attributes with several values under one key, and how many rows keeping the first value overrules."""
 
-    def values(dimension: Dimension) -> DataFrame:
-        versions = (
-            sales.where(F.col(dimension.key).isNotNull())
-            .groupBy(dimension.key, *dimension.attributes)
-            .agg(F.count("*").alias("rows"), F.min("line_no").alias("line_no"))
-        )
-        cells = ", ".join(f"'{name}', string({name})" for name in dimension.attributes)
-        return versions.selectExpr(
-            f"'{dimension.name}' AS dimension",
-            f"string({dimension.key}) AS member_key",
-            f"stack({len(dimension.attributes)}, {cells}) AS (attribute, value)",
-            "rows",
-            "line_no",
-        )
+    def version(dimension: Dimension) -> str:
+        values = ", ".join(f"string({name})" for name in dimension.attributes)
+        member = f"'{dimension.name}' AS dimension, string({dimension.key}) AS member_key"
+        return f"struct({member}, array({values}) AS value)"
 
+    names = " ".join(f"WHEN '{dimension.name}' THEN array{dimension.attributes}" for dimension in DIMENSIONS)
     cell = ["dimension", "member_key", "attribute"]
     return (
-        union_all(map(values, DIMENSIONS))
+        sales.selectExpr(f"inline(array({', '.join(map(version, DIMENSIONS))}))", "line_no")
+        .where("member_key IS NOT NULL")
+        .groupBy("dimension", "member_key", "value")
+        .agg(F.count("*").alias("rows"), F.min("line_no").alias("line_no"))
+        .withColumn("attribute", F.expr(f"CASE dimension {names} END"))
+        .selectExpr("dimension", "member_key", "inline(arrays_zip(attribute, value))", "rows", "line_no")
         .groupBy(*cell, "value")
         .agg(F.sum("rows").alias("rows"), F.min("line_no").alias("line_no"))
         .groupBy(*cell)

@@ -19,9 +19,9 @@ def store_fraud_model(spark: SparkSession, data_dir: str) -> str:
     return models
 
 
-def _flagged_payments(spark: SparkSession, data_dir: str, rank_error: float | None = None) -> DataFrame:
+def _flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "wh_transactions").where("amount IS NOT NULL")
-    return fit_fraud_model(payments, rank_error=rank_error).flag(payments)
+    return fit_fraud_model(payments).flag(payments)
 
 
 def fraud_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def fraud_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.scored.select("transaction_id", "amount", "anomaly_score", "fraud_prediction")
 
 
-def fraud_flags_approx_threshold(spark: SparkSession, data_dir: str, rank_error: float = 0.0002) -> DataFrame:
-    """Scores and flags under a threshold that comes from a quantile sketch."""
-    return _flagged_payments(spark, data_dir, rank_error).selectExpr(
+def fraud_flags_approx_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores, flags and their threshold. It comes from the fit's histogram, so the scores are never sorted."""
+    return _flagged_payments(spark, data_dir).selectExpr(
         "transaction_id", "amount", "anomaly_score", "threshold", "fraud AS fraud_prediction"
     )
 
