@@ -1,14 +1,13 @@
 """Appending checkouts, and totals that follow them."""
 
-import dataclasses
 from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, rows_of, stopped_before_publishing
+from tests.support import frame, rows_of, stopped_before_publishing, write_csv
 from tillwright.jobs.bootstrap import bootstrap_warehouse
 from tillwright.jobs.checkouts import append_checkouts, append_feed_batches, appended_checkouts
-from tillwright.jobs.load import import_tables
+from tillwright.jobs.load import import_tables, load_payments
 from tillwright.jobs.merge import insert_missing
 from tillwright.jobs.running_totals import (
     CUSTOMER_TOTALS,
@@ -21,6 +20,7 @@ from tillwright.operators.joins import union_all
 from tillwright.operators.reports import customer_activity
 from tillwright.schemas import CHECKOUT_FEED, PRODUCTS, SALES
 from tillwright.session import local_frame
+from tillwright.sources import snapshots
 from tillwright.sources.snapshots import Snapshot
 from tillwright.sources.tables import read_table
 
@@ -78,6 +78,16 @@ def test_replaced_facts_take_the_same_checkouts_again(spark, odd_dir, warehouse)
     assert rows_of(appended_checkouts(append_checkouts(checkout, warehouse)), "sale_id") == [(highest + 1,)]
 
 
+def test_replaced_payments_are_linked_to_no_checkout_and_no_sale_is_doubled(spark, warehouse, tmp_path):
+    feed = frame(spark, CHECKOUT_FEED, [{"feed_id": 1, "amount": 11}, {"feed_id": 2, "amount": 22}])
+    append_checkouts(feed.where("feed_id = 1"), warehouse)
+    export = write_csv(tmp_path / "payments" / "1.csv", ["transaction_id"], [{"transaction_id": 1000}])
+    load_payments(spark, export, warehouse)
+    appended = append_checkouts(feed, warehouse)
+    assert rows_of(appended_checkouts(appended), "feed_id", "amount") == [(1, None), (2, 22)]
+    assert appended.read("fact_sales").count() == 2
+
+
 def test_upserted_totals_equal_fresh_ones_however_deliveries_overlap(spark, odd_dir, tmp_path):
     sales, feed = (read_table(spark, odd_dir, name) for name in ("wh_sales", "checkout_feed"))
     store_customer_totals(sales, str(tmp_path))
@@ -90,16 +100,18 @@ def test_upserted_totals_equal_fresh_ones_however_deliveries_overlap(spark, odd_
     assert rows_of(CUSTOMER_TOTALS.read(state)) == rows_of(fresh)
 
 
-def test_an_update_writes_only_touched_keys_until_the_layers_are_merged(spark, tmp_path):
+def test_an_update_writes_only_touched_keys_until_the_layers_are_merged(spark, tmp_path, monkeypatch):
     def rows(*values):
         return local_frame(spark, values, "key string, total long")
 
-    totals = dataclasses.replace(RunningTotals("totals", ("key",), ("total",)), max_layers=2)
+    monkeypatch.setattr(snapshots, "MAX_PARTS", 4)
+    totals = RunningTotals("totals", ("key",), ("total",))
     state = totals.start(Snapshot.open(spark, str(tmp_path)), rows(("a", 1), ("b", None), (None, 5))).publish()
     state = totals.add(state, rows((None, -5), ("c", None))).publish()
     assert rows_of(state.read("totals", state.parts("totals")[1:]), "key") == [(None,), ("c",)]
     assert rows_of(totals.read(state)) == [(None, 0), ("a", 1), ("b", None), ("c", None)]
 
-    state = totals.add(state, rows(("c", 2))).publish()
-    assert len(state.parts("totals")) == 1
-    assert rows_of(totals.read(state)) == [(None, 0), ("a", 1), ("b", None), ("c", 2)]
+    for _ in range(4):
+        state = totals.add(state, rows(("c", 2))).publish()
+    assert len(state.parts("totals")) == 4
+    assert rows_of(totals.read(state)) == [(None, 0), ("a", 1), ("b", None), ("c", 8)]

@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillwright.jobs.running_totals import RunningTotals
+from tillwright.operators.constraints import orphans, unknown_keys
 from tillwright.operators.joins import lookup, missing_from
-from tillwright.plans import exports, fraud, recommendations, reports, revenue, segments
+from tillwright.operators.reports import sales_with_members
+from tillwright.plans import exports, fraud, recommendations, reports, revenue, segments, warehouse
+from tillwright.sources.snapshots import Snapshot
 
 
 @pytest.fixture
@@ -30,15 +34,58 @@ def test_first_rows_are_reduced_before_the_shuffle(spark, given_dir, final_plan)
     assert "partial_min_by" in final_plan(exports.product_dimension(spark, given_dir))
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, settings, final_plan):
+@pytest.fixture
+def small_partitions(settings) -> None:
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
+
+
+@pytest.fixture
+def hot_sales(spark):
+    keys = "string(id) AS customer_id", "string(id) AS store_id", "id AS date_id"
+    numbers = spark.range(60_000, numPartitions=8)
+    return numbers.selectExpr("xxhash64(id) AS sale_id", "string(if(id % 3 = 0, 0, id)) AS product_id", *keys)
+
+
+def test_a_hot_product_is_split_when_sales_are_listed(hot_sales, given, small_partitions, final_plan):
+    listing = sales_with_members(hot_sales, *map(given, ("wh_dates", "wh_customers", "wh_products", "wh_stores")))
+    assert "(skew=true) [product_id" in final_plan(listing.agg(F.max(F.xxhash64("*"))))
+
+
+def test_a_hot_orphan_is_combined_to_be_found_and_split_to_be_listed(hot_sales, given, small_partitions, final_plan):
+    dimensions = {"product_id": given("wh_products"), "store_id": given("wh_stores")}
+    search = final_plan(unknown_keys(hot_sales, dimensions).agg(F.count("*")))
+    assert search.count("Range (") == 1 and search.split("Range (")[0].split("Exchange")[-1].count("Aggregate") == 1
+    assert "skew=true" in final_plan(orphans(hot_sales, "sale_id", dimensions).agg(F.max("sale_id")))
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (exports.dimension_conflicts, "sales_raw", 1),
+        (warehouse.foreign_key_orphans, "wh_sales", 1),
+        (reports.dashboard_refresh, "wh_sales", 0),
+    ],
+)
+def test_a_result_does_not_scan_its_table_again_for_each_part(spark, given_dir, final_plan, query, table, scans):
+    assert final_plan(query(spark, given_dir)).count(f"{table}.parquet") == scans
+
+
+def test_an_update_of_running_totals_reads_only_its_buckets(spark, tmp_path, final_plan):
+    totals = RunningTotals("totals", ("id",), ("total",))
+    state = totals.start(Snapshot.open(spark, str(tmp_path)), spark.range(50_000).withColumn("total", F.lit(1)))
+    state = totals.add(state.publish(), spark.range(3).withColumn("total", F.lit(1)))
+    assert "PushedFilters: [In(bucket" in final_plan(totals.stored_for(state, spark.range(10)))
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, small_partitions, final_plan):
     numbers = spark.range(60_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
     joined = lookup(rows, rows.groupBy("key").count(), "key")

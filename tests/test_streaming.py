@@ -3,6 +3,7 @@
 import os
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -10,23 +11,26 @@ from tests.odd_tables import odd_tables
 from tests.support import frame, rows_of, stopped_before_publishing, write_csv
 from tillwright.errors import MissingModelError
 from tillwright.jobs.checkouts import append_checkouts, appended_checkouts
+from tillwright.jobs.load import check_warehouse
+from tillwright.jobs.running_totals import RunningTotals
 from tillwright.jobs.serving import answer_requests
 from tillwright.models.fraud import FraudModel
-from tillwright.models.revenue import RevenueModel
+from tillwright.models.revenue import TabulatedForest
 from tillwright.models.segments import SegmentModel
 from tillwright.models.store import Models, save_models
 from tillwright.operators import reports, star
 from tillwright.operators.checkouts import checkout_sales, screen_checkouts
 from tillwright.operators.joins import union_all
 from tillwright.operators.ordering import first_rows
-from tillwright.schemas import CHECKOUT_FEED, NUMBERED_SALES_EXPORT
+from tillwright.schemas import CHECKOUT_FEED, NUMBERED_SALES_EXPORT, SALES_EXPORT
+from tillwright.session import local_frame
 from tillwright.sources.snapshots import Snapshot
 from tillwright.sources.tables import attach_warehouse, read_table
 from tillwright.streaming import ingest, live_reports, scoring
 from tillwright.streaming.sources import checkout_stream, request_stream, sales_export_stream
 
 MODELS = Models(
-    sales_model=RevenueModel([1.0, 3.0], [0.0], [10.0, 30.0], trees=1),
+    sales_model=TabulatedForest([2.0], [], [10.0, 30.0], trees=1),
     kmeans_model=SegmentModel([[0.0, 0.0], [3000.0, 20.0], [1e8, 0.0]]),
     fraud_model=FraudModel([0.0, 1000.0], [0.7, 0.4, 0.8], threshold=0.7, trees=1),
 )
@@ -112,6 +116,20 @@ def test_top_products_follow_the_feed(spark, odd_dir, all_sales, run_feed, outpu
     assert rows_of(leaders) == rows_of(reports.top_products(all_sales))
 
 
+def test_all_totals_are_read_only_when_returns_leave_too_few_leaders(spark, output, monkeypatch):
+    monkeypatch.setattr(live_reports, "LEADERS", 12)
+    totals, layout = {f"P{number:02}": number for number in range(40)}, "product_id string, total_revenue long"
+    state = live_reports.PRODUCT_REVENUE.start(Snapshot.open(spark, output), local_frame(spark, totals.items(), layout))
+    state = live_reports.with_top_products(state).publish()
+    for changes, full_reads in [({"P03": 100, "P39": -39}, 0), ({"P03": -100, "P38": -38, "P37": -37}, 1)]:
+        totals |= {product: totals[product] + change for product, change in changes.items()}
+        draft = live_reports.PRODUCT_REVENUE.add(state, local_frame(spark, changes.items(), layout))
+        with mock.patch.object(RunningTotals, "read", autospec=True, side_effect=RunningTotals.read) as read:
+            state = live_reports.with_top_products(draft).publish()
+        expected = sorted(totals, key=totals.get, reverse=True)[:10]
+        assert [row[1] for row in rows_of(state.read("top_products"))] == expected and read.call_count == full_reads
+
+
 def test_segments_follow_the_feed_and_a_new_model(spark, odd_dir, all_sales, run_feed, inbox, models, output):
     locations = attach_warehouse(spark, odd_dir), models, output
     run_feed(live_reports.start_customer_segments, *locations)
@@ -189,7 +207,7 @@ def test_a_restart_scores_with_the_newest_models(spark, inbox, models, output):
         checkouts = frame(spark, CHECKOUT_FEED, [{"feed_id": 1}, {"feed_id": last}], quantity=1, discount=0, amount=5)
         checkouts.write.parquet(f"{inbox}/{last}")
         scoring.start_scored_ingest(checkout_stream(spark, inbox), output, models, interval=None).awaitTermination()
-        save_models(spark, models, Models(sales_model=RevenueModel([1.0], [0.0], [99.0], trees=1)))
+        save_models(spark, models, Models(sales_model=TabulatedForest([], [], [99.0], trees=1)))
     scores = Snapshot.open(spark, output).read("checkout_scores")
     assert rows_of(scores, "sale_id", "model_version", "predicted_revenue", "fraud") == [
         (10001, 1, 10, 0),
@@ -215,3 +233,27 @@ def test_exports_in_any_order_give_the_star_of_one_load(spark, odd, tmp_path, in
         first_members = first_rows(star.member_rows(dated, dimension), dimension.key, "line_no")
         assert rows_of(loaded.read(dimension.table)) == rows_of(first_members)
     assert loaded.read("quarantine_sales").count() == len(rows) - dated.count()
+
+
+def test_a_batch_that_overrules_one_sale_writes_one_row(spark, tmp_path, inbox, output):
+    sales = [{"line_no": 10 + n, "transaction_id": n, "order_date": "2025-01-01", "quantity": 1} for n in range(50)]
+    for name, delivery in (("all", sales), ("earlier", [sales[7] | {"line_no": 1, "quantity": 9}])):
+        write_csv(tmp_path / "inbox" / f"{name}.csv", list(sales[0]), delivery)
+        ingest.start_export_load(sales_export_stream(spark, inbox), output, interval=None).awaitTermination()
+    loaded = Snapshot.open(spark, output)
+    assert [loaded.read("fact_sales", [part]).count() for part in loaded.parts("fact_sales")] == [50, 1]
+    assert rows_of(loaded.read("fact_sales"), "sale_id", "quantity") == [(n, 9 if n == 7 else 1) for n in range(50)]
+
+
+def test_exports_need_no_line_numbers_and_a_bad_file_stops_nothing(spark, tmp_path, inbox, output):
+    # Made up for the test: two files that are no exports.
+    (tmp_path / "inbox" / "broken.csv").write_text('"never closed\n1,2\n')
+    (tmp_path / "inbox" / "notes [1].txt").write_text("remember\nthe milk\n")
+    sale = {"transaction_id": 1, "order_date": "2025-01-01", "store_id": "S1", "price": 2}
+    for quantities, columns in (([3, 4], SALES_EXPORT.names), ([5], SALES_EXPORT.names[::-1])):
+        write_csv(tmp_path / "inbox" / f"{quantities[0]}.csv", columns, [sale | {"quantity": n} for n in quantities])
+        ingest.start_export_load(sales_export_stream(spark, inbox), output, interval=None).awaitTermination()
+    loaded = Snapshot.open(spark, output)
+    assert rows_of(loaded.read("fact_sales"), "sale_id", "revenue") == [(1, 6)]
+    assert rows_of(loaded.read("quarantine_sales"), "reason") == [("bad_date:order_date",), ("malformed_header",)]
+    assert not any(check_warehouse(loaded).values())

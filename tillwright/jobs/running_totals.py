@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.jobs.checkouts import unseen_checkouts
@@ -12,60 +12,70 @@ from tillwright.operators.reports import customer_activity
 from tillwright.sources.scratch import checkpoint
 from tillwright.sources.snapshots import Snapshot
 
+# Keys are hashed into this many buckets, which also bounds the list of those that an update touches.
+BUCKETS = 16_384
+
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A table of sums by key.
+    """A table of sums by key. ``describe`` may add columns that follow from a row's totals.
 
-    An update writes new rows for the keys that it touches and no others, as a further layer of the table; for each key
-    the row of the highest ``revision`` counts. The update that would exceed ``max_layers`` rewrites the table as one
-    layer. ``describe`` may add columns that follow from a row's totals.
+    An update writes new rows for the keys that it touches and no others, as a further layer of the table, in which the
+    row of least ``age`` counts. Layers are sorted by ``bucket``, so the update reads only the row groups that hold its
+    keys. A table that is small by nature need not be ``layered``, and is then simply rewritten.
     """
 
     table: str
     keys: tuple[str, ...]
     sums: tuple[str, ...]
-    max_layers: int = 32
+    layered: bool = True
     describe: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def start(self, state: Snapshot, totals: DataFrame) -> Snapshot:
         """Stage the table with these totals."""
-        return state.stage(replace={self.table: self._layer(state, totals)})
+        staged = state.stage(replace={self.table: self._layer(state, totals)})
+        return staged.keyed(self.table, ["bucket", *self.keys], "age")
 
     def read(self, state: Snapshot) -> DataFrame:
         """The current row of every key."""
-        return self._current(state, state.read(self.table))
+        return state.read(self.table).drop("bucket", "age")
+
+    def last_changed(self, state: Snapshot) -> DataFrame:
+        """The rows that the latest update wrote."""
+        return state.read(self.table, state.parts(self.table)[-1:]).drop("bucket", "age")
 
     def add(self, state: Snapshot, increments: DataFrame, append: dict[str, DataFrame] | None = None) -> Snapshot:
         """Stage the sums of the stored totals and the increments, along with rows for other tables.
 
-        ``increments`` may be read twice. As in SQL, nulls are skipped and a sum of nothing but nulls is null.
+        As in SQL, nulls are skipped and a sum of nothing but nulls is null.
         """
-        stored = state.read(self.table)
-        rewrite = len(state.parts(self.table)) >= self.max_layers
-        if not rewrite:
-            same_key = F.expr(" AND ".join(f"stored.{key} <=> touched.{key}" for key in self.keys))
-            stored = stored.alias("stored").join(increments.alias("touched"), same_key, "left_semi")
+        if self.layered:
+            increments = checkpoint(increments)
+        stored = self.stored_for(state, increments) if self.layered else state.read(self.table)
         columns = [*self.keys, *self.sums]
         totals = (
-            self._current(state, stored)
-            .select(*columns)
+            stored.select(*columns)
             .unionByName(increments.select(*columns))
             .groupBy(*self.keys)
             .agg(*(F.sum(name).cast(stored.schema[name].dataType).alias(name) for name in self.sums))
         )
         layer = {self.table: self._layer(state, totals)}
-        return state.stage(replace=layer, append=append) if rewrite else state.stage(append=layer | (append or {}))
+        return state.stage(append=layer | (append or {})) if self.layered else state.stage(replace=layer, append=append)
+
+    def stored_for(self, state: Snapshot, touched: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``touched``, which is read twice."""
+        buckets = ", ".join(str(bucket) for (bucket,) in touched.select(self._bucket()).distinct().collect())
+        nearby = state.read(self.table).where(f"bucket IN ({buckets or 'NULL'})")
+        same_key = F.expr(" AND ".join(f"stored.{key} <=> touched.{key}" for key in self.keys))
+        return nearby.alias("stored").join(touched.alias("touched"), same_key, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), BUCKETS).cast("int")
 
     def _layer(self, state: Snapshot, totals: DataFrame) -> DataFrame:
-        revision = F.lit(state.version + 1).cast("long")
-        return self.describe(totals.select(*self.keys, *self.sums)).withColumn("revision", revision)
-
-    def _current(self, state: Snapshot, layers: DataFrame) -> DataFrame:
-        if len(state.parts(self.table)) <= 1:
-            return layers.drop("revision")
-        values = [name for name in layers.columns if name not in (*self.keys, "revision")]
-        return layers.groupBy(*self.keys).agg(*(F.max_by(name, "revision").alias(name) for name in values))
+        placement = {"bucket": self._bucket(), "age": F.lit(-state.version).cast("long")}
+        rows = self.describe(totals.select(*self.keys, *self.sums)).withColumns(placement)
+        return rows.orderBy("bucket") if self.layered else rows
 
 
 CUSTOMER_TOTALS = RunningTotals("customer_totals", ("customer_id",), ("total_revenue", "total_quantity", "frequency"))

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.errors import MissingInputError
+from tillwright.errors import ConstraintError, MissingInputError
 from tillwright.operators.joins import count_each
 from tillwright.session import local_frame, run_together
 from tillwright.sources import files
@@ -29,10 +30,12 @@ MAX_PARTS = 64
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema, as JSON, and the size in bytes of each of its parts."""
+    """A table's schema, as JSON, and the size in bytes of each of its parts. ``Snapshot.keyed`` sets the rest."""
 
     schema: dict
     parts: dict[str, int]
+    key: list[str] | None = None
+    precedence: str | None = None
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,12 @@ class Snapshot:
         """Scan a table, or some of its parts."""
         schema = self.schema(name)
         folders = [self._folder(name, part) for part in (self.parts(name) if parts is None else parts)]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+        table = self.tables[name]
+        if not table.key or len(folders) < 2:
+            return rows
+        winners = (F.min_by(other, F.struct(table.precedence)).alias(other) for other in rows.drop(*table.key).columns)
+        return rows.groupBy(*table.key).agg(*winners).select(*schema.names)
 
     def row_counts(self, names: Collection[str]) -> dict[str, int]:
         """The number of rows in each of the tables."""
@@ -85,6 +93,15 @@ class Snapshot:
         """Add the tables that are absent, empty. Existing ones stay as they are."""
         return self._with({name: Table(s.jsonValue(), {}) for name, s in schemas.items() if name not in self.tables})
 
+    def keyed(self, name: str, key: list[str], precedence: str) -> Snapshot:
+        """Let appended rows overrule stored ones: of a key's rows, readers see that with the lowest ``precedence``.
+
+        Each part must hold a key at most once. Overruled rows go when their parts are merged.
+        """
+        if precedence not in self.schema(name).names:
+            raise ConstraintError(f"{name} at {self.location} has no column {precedence} to order its rows by")
+        return self._with({name: dataclasses.replace(self.tables[name], key=key, precedence=precedence)})
+
     def attach(self, name: str, location: str, schema: StructType) -> Snapshot:
         """Make Parquet data that lies elsewhere the table's content, without copying or ever changing it."""
         file_system, path = files.resolve(self.spark, location)
@@ -99,14 +116,9 @@ class Snapshot:
         writes |= {name: partial(self._appended, name, rows) for name, rows in (append or {}).items()}
         return self._with(run_together(self.spark, writes))
 
-    def without_parts(self, name: str, parts: Collection[str]) -> Snapshot:
-        """Take parts out of a table, so that a corrected copy of them can be appended."""
-        table = self.tables[name]
-        return self._with({name: Table(table.schema, {p: size for p, size in table.parts.items() if p not in parts})})
-
     def emptied(self, name: str) -> Snapshot:
         """Take all rows out of a table, if it exists."""
-        return self.without_parts(name, self.parts(name)) if name in self.tables else self
+        return self._with({name: dataclasses.replace(self.tables[name], parts={})}) if name in self.tables else self
 
     def mark(self, **marks: object) -> Snapshot:
         """Set marks."""
@@ -147,9 +159,10 @@ class Snapshot:
         parts = table.parts
         if len(parts) >= MAX_PARTS:
             small = sorted(parts, key=parts.get)[: MAX_PARTS // 2]
-            merged = self._write_part(name, self.read(name, small))
+            together = self.read(name, small)
+            merged = self._write_part(name, together.orderBy(*table.key) if table.key else together)
             parts = {part: size for part, size in parts.items() if part not in small} | merged
-        return Table(table.schema, parts | added)
+        return dataclasses.replace(table, parts=parts | added)
 
 
 def _manifests(spark: SparkSession, location: str) -> Journal:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwright.functions.csv_fields import Dialect
 from tillwright.jobs.checkouts import Derive, append_checkouts, open_for_checkouts
 from tillwright.operators import star
-from tillwright.operators.constraints import BAD_DATE, Rule
-from tillwright.operators.joins import missing_from, union_all
-from tillwright.operators.ordering import first_rows
-from tillwright.schemas import DATES, PRIMARY_KEYS
-from tillwright.session import run_together
+from tillwright.operators.constraints import BAD_DATE
+from tillwright.operators.ordering import first_rows, number_rows
+from tillwright.schemas import DATES, NUMBERED_SALES_EXPORT, PRIMARY_KEYS, REFUSED_SALES
+from tillwright.session import local_frame
+from tillwright.sources.csv_exports import read_export_files
+from tillwright.sources.scratch import land
 from tillwright.sources.snapshots import Snapshot
 from tillwright.streaming.sinks import DEFAULT_INTERVAL, for_each_batch, publish_batches
 
-_EXPORT_RULES = (BAD_DATE, Rule("line_no", "missing", "line_no IS NULL"))
-
 
 def start_feed_ingest(
     feed: DataFrame, warehouse: str, interval: str | None = DEFAULT_INTERVAL, derive: Derive | None = None
@@ -32,16 +32,24 @@ def start_feed_ingest(
     return for_each_batch(feed, warehouse, "checkouts", interval, lambda rows, _: append(rows))
 
 
-def start_export_load(sales: DataFrame, warehouse: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_export_load(
+    arrivals: DataFrame, warehouse: str, interval: str | None = DEFAULT_INTERVAL, dialect: Dialect = Dialect()
+) -> StreamingQuery:
     """Keep a star schema of its own loaded from sales files that land in any order.
 
     For every member and sale the row of lowest ``line_no`` wins, even if it comes last, so the tables keep that column.
-    Text of any length and revenue of any size are stored. Rows without a day go to ``quarantine_sales``.
+    A batch only appends its own rows, and readers pick the winners. Rows without a ``line_no`` are numbered after all
+    that came before. Text of any length and revenue of any size are stored. Rows that cannot be read or have no day go
+    to ``quarantine_sales``, as do all lines of a file that is no sales export.
     """
-    current = Snapshot.open(sales.sparkSession, warehouse).create_missing({"dim_date": DATES})
-    tables = _table_rows(star.with_day_and_revenue(sales), current)
-    current.create_missing({table: rows.schema.toNullable() for table, rows in tables.items()}).publish()
-    return publish_batches(sales, warehouse, "exports", interval, _stage_export_batch)
+    spark = arrivals.sparkSession
+    current = Snapshot.open(spark, warehouse).create_missing({"dim_date": DATES, "quarantine_sales": REFUSED_SALES})
+    no_sales = star.with_day_and_revenue(local_frame(spark, [], NUMBERED_SALES_EXPORT))
+    for table, rows in _table_rows(no_sales, current).items():
+        current = current.create_missing({table: rows.schema.toNullable()})
+        current = current.keyed(table, [PRIMARY_KEYS[table]], "line_no")
+    current.publish()
+    return publish_batches(arrivals, warehouse, "exports", interval, partial(_stage_export_batch, dialect=dialect))
 
 
 def _table_rows(sales: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:
@@ -50,34 +58,26 @@ def _table_rows(sales: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:
     return members | {"fact_sales": star.sale_rows(sales, warehouse.read("dim_date"))}
 
 
-def _stage_export_batch(sales: DataFrame, current: Snapshot) -> Snapshot:
-    screened = star.screen_sales(sales, _EXPORT_RULES)
-    accepted = screened.where("reason IS NULL")
+def _stage_export_batch(arrivals: DataFrame, current: Snapshot, dialect: Dialect) -> Snapshot:
+    uris = [row.file_path for row in arrivals.collect()]
+    if not uris:
+        return current
+    sales = read_export_files(current.spark, uris, NUMBERED_SALES_EXPORT, dialect)
+    screened = land(star.screen_sales(sales, [BAD_DATE]))
+    accepted, last_line = _numbered(screened.where("reason IS NULL"), current.marks.get("last_line_no", 0))
     draft = current.stage(append={"dim_date": star.date_dimension(accepted, current.read("dim_date"))})
-
-    incoming = _table_rows(accepted, draft)
-    keys = accepted.withColumnRenamed("transaction_id", "sale_id")
-    searches = {table: partial(_overruled_parts, draft, table, keys) for table in incoming}
-
-    additions = {"quarantine_sales": screened.where("reason IS NOT NULL").select(*sales.columns)}
-    for table, parts in run_together(current.spark, searches).items():
-        rows, key = incoming[table], PRIMARY_KEYS[table]
-        if parts:
-            rows = rows.unionByName(draft.read(table, parts))
-            draft = draft.without_parts(table, parts)
-        rows = first_rows(rows, key, "line_no")
-        additions[table] = missing_from(rows, draft.read(table), key, keys) if draft.parts(table) else rows
-    return draft.stage(append=additions)
-
-
-def _overruled_parts(warehouse: Snapshot, table: str, keys: DataFrame) -> list[str]:
-    """The parts that hold a row for which an earlier one has now come. Files that land in order rewrite nothing."""
-    if not warehouse.parts(table):
-        return []
-    key = PRIMARY_KEYS[table]
-    stored = union_all(
-        warehouse.read(table, [part]).select(key, "line_no", F.lit(part).alias("part"))
-        for part in warehouse.parts(table)
-    )
-    overruled = stored.join(keys.groupBy(key).agg(F.min("line_no").alias("earliest")), key).where("earliest < line_no")
-    return [row.part for row in overruled.select("part").distinct().collect()]
+    offered = _table_rows(accepted, draft)
+    additions = {table: first_rows(rows, PRIMARY_KEYS[table], "line_no") for table, rows in offered.items()}
+    additions["quarantine_sales"] = screened.where("reason IS NOT NULL")
+    return draft.stage(append=additions).mark(last_line_no=last_line)
+
+
+def _numbered(sales: DataFrame, last_line: int) -> tuple[DataFrame, int]:
+    """Number the rows that have no ``line_no`` in file order. Return all rows, and the highest number so far."""
+    highest, unnumbered = sales.agg(F.max("line_no"), F.count_if(F.isnull("line_no"))).first()
+    last_line = max(last_line, highest or 0)
+    if not unnumbered:
+        return sales, last_line
+    without = sales.where("line_no IS NULL").drop("line_no")
+    late = number_rows(without, ["file_path", "line_id"], "line_no", start=last_line + 1)
+    return sales.where("line_no IS NOT NULL").unionByName(late.rows), last_line + late.count

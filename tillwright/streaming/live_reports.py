@@ -7,9 +7,12 @@ location of its own.
 
 import dataclasses
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from tillwright.jobs.checkouts import unseen_checkouts
 from tillwright.jobs.running_totals import RunningTotals
@@ -17,16 +20,23 @@ from tillwright.models.segments import FEATURES
 from tillwright.models.store import load_models
 from tillwright.operators import reports
 from tillwright.operators.checkouts import checkout_sales
+from tillwright.operators.joins import union_all
+from tillwright.schemas import INT
+from tillwright.session import local_frame
 from tillwright.sources.snapshots import Snapshot
 from tillwright.streaming.sinks import DEFAULT_INTERVAL, publish_batches
 from tillwright.streaming.sources import first_arrivals
 
 # The calendar keeps the daily tables small, so they are simply rewritten.
-DAILY_REVENUE = RunningTotals("revenue_by_date", ("order_date",), ("total_revenue",), max_layers=1)
-DAILY_FRAUD = RunningTotals("fraud_by_date", ("txn_date",), ("fraud_count",), max_layers=1)
+DAILY_REVENUE = RunningTotals("revenue_by_date", ("order_date",), ("total_revenue",), layered=False)
+DAILY_FRAUD = RunningTotals("fraud_by_date", ("txn_date",), ("fraud_count",), layered=False)
 PRODUCT_REVENUE = RunningTotals("product_revenue", ("product_id",), ("total_revenue",))
 CUSTOMER_SEGMENTS = RunningTotals("customer_segments", ("customer_id",), FEATURES)
 
+# The top products are the first of a longer list of leaders, which leaves room for returns to push some of them out.
+TOP_PRODUCTS = 10
+LEADERS = 1000
+
 
 def start_revenue_by_date(
     feed: DataFrame, warehouse: str, output: str, interval: str | None = DEFAULT_INTERVAL
@@ -52,13 +62,32 @@ def start_top_products(
     feed: DataFrame, warehouse: str, output: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep ``top_products`` current. All products' totals are stored, since returns can let any of them move up."""
-
-    def with_leaders(draft: Snapshot) -> Snapshot:
-        return draft.stage(replace={"top_products": reports.rank_products(PRODUCT_REVENUE.read(draft))})
-
     sales = checkout_sales(feed).select("feed_id", "product_id", "revenue")
     summarise = reports.product_revenue
-    return _start(sales, warehouse, "fact_sales", summarise, PRODUCT_REVENUE, output, interval, with_leaders)
+    return _start(sales, warehouse, "fact_sales", summarise, PRODUCT_REVENUE, output, interval, with_top_products)
+
+
+def with_top_products(draft: Snapshot) -> Snapshot:
+    """Stage ``top_products`` after a change to the products' totals, as a rule from the changed ones alone.
+
+    Every product that is neither changed nor a leader ranks after the place where the last leader stood. So all that
+    now rank up to that place are known, and the totals are read in full only if too few of them remain.
+    """
+    leaders = []
+    if "product_leaders" in draft.tables:
+        before, changed = draft.read("product_leaders"), PRODUCT_REVENUE.last_changed(draft)
+        border = before.orderBy(F.desc("rank")).limit(1).withColumn("is_border", F.lit(True))
+        unchanged = before.join(changed, before.product_id.eqNullSafe(changed.product_id), "left_anti")
+        ranking = union_all([changed, unchanged, border]).orderBy(*reports.highest_revenue_first(), "is_border")
+        leaders = list(takewhile(lambda row: not row.is_border, ranking.take(LEADERS)))
+    if len(leaders) < TOP_PRODUCTS:
+        leaders = PRODUCT_REVENUE.read(draft).orderBy(*reports.highest_revenue_first()).take(LEADERS)
+    totals = draft.schema(PRODUCT_REVENUE.table)
+    layout = StructType([StructField("rank", INT), totals["product_id"], totals["total_revenue"]])
+    rows = [(rank, row.product_id, row.total_revenue) for rank, row in enumerate(leaders, 1)]
+    lists = {"product_leaders": rows, "top_products": rows[:TOP_PRODUCTS]}
+    frames = {name: local_frame(draft.spark, some, layout).coalesce(1) for name, some in lists.items()}
+    return draft.stage(replace=frames)
 
 
 def start_customer_segments(
@@ -109,6 +138,7 @@ def _start(
         if baseline.parts("checkout_ledger"):
             # Checkouts that had reached the warehouse before the first start are in the totals already.
             rows = unseen_checkouts(rows, baseline)
-        return finish(totals.add(state, summarise(rows)))
+        updated = totals.add(state, summarise(rows))
+        return finish(updated) if updated.is_draft else updated
 
     return publish_batches(first_arrivals(arrivals), output, totals.table, interval, stage)

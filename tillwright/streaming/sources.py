@@ -1,14 +1,14 @@
 """Folders in which files keep landing, as streams. Options such as ``maxBytesPerTrigger`` go to Spark's file source."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwright.schemas import CHECKOUT_FEED, NUMBERED_SALES_EXPORT, SCORE_REQUESTS
-from tillwright.sources.csv_exports import stream_export
+from tillwright.schemas import CHECKOUT_FEED, SCORE_REQUESTS
 
 # By default Spark silently skips a file whose timestamp is a week older than the newest one it has seen.
 _ANY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def checkout_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Checkouts from Parquet files."""
@@ -20,16 +20,15 @@ def request_stream(spark: SparkSession, folder: str, **options: object) -> DataF
     return spark.readStream.schema(SCORE_REQUESTS).options(**_ANY_FILE | options).parquet(folder)
 
 
-def sales_export_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """Sales from CSV files. They may land in any order, so each row brings its own ``line_no``."""
-    return stream_export(spark, folder, NUMBERED_SALES_EXPORT, **_ANY_FILE | options)
+def sales_export_stream(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The ``file_path`` of each CSV file. Each batch then reads its files like any other export."""
+    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    return listing.options(**_ANY_FILE, maxFilesPerTrigger=files_per_batch).load(folder).select("_metadata.file_path")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. The query must run in update mode.
+def first_arrivals(checkouts: DataFrame) -> DataFrame:
+    """Each checkout once, in the batch in which it first arrives.
 
-    A copy may come any time later, so no watermark is safe and the state store remembers every row. This is an
-    aggregation because ``dropDuplicates`` on a stream would send all copies of a row to the same task.
+    A copy may come any time later, so no watermark is safe. The state store keeps every ``feed_id``, and nothing else.
     """
-    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+    return checkouts.dropDuplicates(["feed_id"])
