@@ -22,6 +22,8 @@ from tillwright.sources.tables import FOLDER_TABLES
 
 def data_folder(scale: str) -> str:
     """One of the data folders under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -10,9 +10,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.errors import ConcurrentWriteError, ConstraintError, MissingInputError, MissingModelError
-from tillwright.jobs import bootstrap, checkouts, dashboard, end_to_end, hourly, load, merge, serving, sql, training
+from tillwright.functions.csv_fields import Dialect
+from tillwright.jobs import (
+    bootstrap,
+    checkouts,
+    dashboard,
+    drift,
+    end_to_end,
+    exchange,
+    hourly,
+    load,
+    merge,
+    migration,
+    serving,
+    sql,
+    training,
+)
 from tillwright.operators.csv_lines import audit_files
-from tillwright.schemas import PRIMARY_KEYS, SCORE_REQUESTS
+from tillwright.schemas import SCORE_REQUESTS
 from tillwright.session import build_session
 from tillwright.sources import csv_exports, database
 from tillwright.sources.snapshots import Snapshot
@@ -46,22 +61,30 @@ OPTIONS = {
     "requests": {"help": "Parquet file or folder of scoring requests"},
     "inbox": {"help": "folder in which the stream's files land"},
     "warehouse": {"help": "location of the warehouse"},
+    "source": {"help": "location of a warehouse with integer keys"},
+    "report": {"help": "location of the drift log"},
     "models": {"help": "location of the model store"},
     "results": {"help": "location of the published results"},
     "root": {"help": "location under which warehouse, models, results and dashboard are kept"},
     "output": {"help": "location to write to; without it, the first rows are shown"},
     "seed": {"help": "seed of the models' random choices", "type": int, "default": 42},
     "null-token": {"help": "text that stands for null; may be repeated", "action": "append", "default": []},
+    "date-format": {"help": "pattern of the days, as dd/MM/yyyy; may be repeated", "action": "append", "default": []},
+    "time-format": {"help": "pattern of the payment times; may be repeated", "action": "append", "default": []},
+    "whole-decimals": {"help": "read 30.0 as the integer 30", "action": "store_true"},
     "strict": {"help": "refuse the whole load over a single violation", "action": "store_true"},
     "name": {"help": "a query in tillwright.plans, such as reports.top_products", "type": _ready_made_query},
     "statement": {"help": "SQL text with :name markers"},
     "parameters": {"help": "the markers' values, as a JSON object", "type": json.loads},
-    "table": {"help": "warehouse table", "choices": list(PRIMARY_KEYS)},
+    "table": {"help": "warehouse or result table", "choices": list(exchange.TABLE_KEYS)},
     "connection": {"help": 'local JSON file: {"url": ..., "properties": {...}}', "type": Path},
     "interval": {"help": "time between batches", "default": DEFAULT_INTERVAL},
     "once": {"help": "process what has arrived, then end", "action": "store_true"},
 }
 
+# The options of every command that reads exports.
+DIALECT = "null-token date-format time-format whole-decimals"
+
 # Each stream's source, its job, and the locations that the job takes.
 STREAMS = {
     "checkouts": (checkout_stream, ingest.start_feed_ingest, "warehouse"),
@@ -76,25 +99,33 @@ STREAMS = {
 }
 
 
+def _dialect(given: Options) -> Dialect:
+    return Dialect(given.null_token, given.date_format, given.time_format, given.whole_decimals)
+
+
+def _database(given: Options) -> database.Database:
+    return database.Database(**json.loads(given.connection.read_text()))
+
+
 def _load(spark: SparkSession, given: Options) -> Outcome:
     if not given.strict:
-        return load.load_star_schema(spark, given.sales, given.payments, given.warehouse, given.null_token)
-    sales = csv_exports.read_sales_export(spark, given.sales, null_tokens=given.null_token)
-    payments = csv_exports.read_payments_export(spark, given.payments, null_tokens=given.null_token)
+        return load.load_star_schema(spark, given.sales, given.payments, given.warehouse, _dialect(given))
+    sales = csv_exports.read_sales_export(spark, given.sales, _dialect(given))
+    payments = csv_exports.read_payments_export(spark, given.payments, _dialect(given))
     return int(not load.load_star_schema_strict(sales, payments, given.warehouse).committed)
 
 
 def _load_payments(spark: SparkSession, given: Options) -> Outcome:
-    return load.load_payments(spark, given.payments, given.warehouse, given.null_token)
+    return load.load_payments(spark, given.payments, given.warehouse, _dialect(given))
 
 
 def _merge_sales(spark: SparkSession, given: Options) -> Outcome:
-    sales = csv_exports.read_sales_export(spark, given.sales, null_tokens=given.null_token)
+    sales = csv_exports.read_sales_export(spark, given.sales, _dialect(given))
     return merge.merge_sales(sales, given.warehouse)
 
 
 def _merge_payments(spark: SparkSession, given: Options) -> Outcome:
-    payments = csv_exports.read_payments_export(spark, given.payments, null_tokens=given.null_token)
+    payments = csv_exports.read_payments_export(spark, given.payments, _dialect(given))
     return merge.merge_payments(payments, given.warehouse)
 
 
@@ -102,6 +133,10 @@ def _import(spark: SparkSession, given: Options) -> Outcome:
     return load.import_tables(spark, given.data_dir, given.warehouse)
 
 
+def _migrate(spark: SparkSession, given: Options) -> Outcome:
+    return migration.migrate_warehouse(spark, given.source, given.warehouse)
+
+
 def _bootstrap(spark: SparkSession, given: Options) -> Outcome:
     return bootstrap.bootstrap_warehouse(spark, given.warehouse)
 
@@ -124,8 +159,17 @@ def _train(spark: SparkSession, given: Options) -> Outcome:
     return training.train_and_score(spark, given.warehouse, given.models, given.results, given.seed)
 
 
+def _train_database(spark: SparkSession, given: Options) -> Outcome:
+    return exchange.train_from_database(spark, _database(given), given.models, given.results, given.seed)
+
+
+def _drift(spark: SparkSession, given: Options) -> Outcome:
+    return drift.report_drift(spark, given.warehouse, given.feed, given.models, given.report)
+
+
 def _hourly(spark: SparkSession, given: Options) -> Outcome:
-    reports = hourly.hourly_run(spark, given.warehouse, given.feed, given.sales, given.payments, given.seed)
+    locations = given.warehouse, given.feed, given.sales, given.payments
+    reports = hourly.hourly_run(spark, *locations, given.seed, _dialect(given))
     for report in reports:
         print(json.dumps(report._asdict()))
     return int(any(report.status == "failed" for report in reports))
@@ -136,7 +180,8 @@ def _dashboard(spark: SparkSession, given: Options) -> Outcome:
 
 
 def _refresh(spark: SparkSession, given: Options) -> Outcome:
-    return end_to_end.exports_to_dashboard(spark, given.sales, given.payments, given.root, given.seed).panels
+    locations = given.sales, given.payments, given.root
+    return end_to_end.exports_to_dashboard(spark, *locations, given.seed, _dialect(given)).panels
 
 
 def _score(spark: SparkSession, given: Options) -> Outcome:
@@ -152,16 +197,17 @@ def _query(spark: SparkSession, given: Options) -> Outcome:
 
 
 def _to_database(spark: SparkSession, given: Options) -> Outcome:
-    target = database.Database(**json.loads(given.connection.read_text()))
-    rows = Snapshot.open(spark, given.warehouse).read(given.table)
-    log.info("wrote %d rows", database.replace_table(rows, target, given.table, PRIMARY_KEYS[given.table]))
+    published = Snapshot.open(spark, given.warehouse)
+    log.info("wrote %d rows", exchange.copy_to_database(published, given.table, _database(given)))
     return 0
 
 
 def _stream(spark: SparkSession, given: Options) -> Outcome:
     source, start, locations = STREAMS[given.command.removeprefix("stream-")]
-    interval = None if given.once else given.interval
-    query = start(source(spark, given.inbox), *(getattr(given, name) for name in locations.split()), interval)
+    options = {"interval": None if given.once else given.interval}
+    if source is sales_export_stream:
+        options["dialect"] = _dialect(given)
+    query = start(source(spark, given.inbox), *(getattr(given, name) for name in locations.split()), **options)
     query.awaitTermination()
     return 0
 
@@ -178,25 +224,29 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required.split(), **OPTIONS[option])
 
     add("audit", _audit, "check export files' headers and lines", "exports", "output")
-    add("load", _load, "replace the warehouse from both exports", "sales payments warehouse", "strict null-token")
-    add("load-payments", _load_payments, "replace the payment fact", "payments warehouse", "null-token")
-    add("merge-sales", _merge_sales, "add an export's new members and sales", "sales warehouse", "null-token")
-    add("merge-payments", _merge_payments, "add an export's new payments", "payments warehouse", "null-token")
+    add("load", _load, "replace the warehouse from both exports", "sales payments warehouse", f"strict {DIALECT}")
+    add("load-payments", _load_payments, "replace the payment fact", "payments warehouse", DIALECT)
+    add("merge-sales", _merge_sales, "add an export's new members and sales", "sales warehouse", DIALECT)
+    add("merge-payments", _merge_payments, "add an export's new payments", "payments warehouse", DIALECT)
     add("import", _import, "replace the warehouse from Parquet tables", "data-dir warehouse")
+    add("migrate", _migrate, "replace the warehouse from one with integer keys", "source warehouse")
     add("bootstrap", _bootstrap, "create absent tables and starter members", "warehouse")
     add("append", _append, "append whole batches of checkouts", "feed warehouse")
     add("check", _check, "count what breaks the warehouse's constraints", "warehouse")
     add("train", _train, "train all models and publish their results", "warehouse models results", "seed")
-    add("hourly", _hourly, "bootstrap, append and run the model trials", "warehouse feed sales payments", "seed")
+    add("train-database", _train_database, "train from and publish to a database", "connection models results", "seed")
+    add("drift", _drift, "compare new checkouts with the facts and models", "warehouse feed models report", "output")
+    add("hourly", _hourly, "bootstrap, append and run the trials", "warehouse feed sales payments", f"seed {DIALECT}")
     add("dashboard", _dashboard, "compute the four dashboard panels", "warehouse models", "output")
-    add("refresh", _refresh, "go from exports to dashboard, resuming if stopped", "sales payments root", "seed output")
+    add("refresh", _refresh, "go from exports to dashboard, resumably", "sales payments root", f"seed output {DIALECT}")
     add("score", _score, "answer a table of requests", "requests models", "output")
     add("sql", _sql, "run a statement over published tables", "warehouse statement", "parameters output")
     add("query", _query, "run a ready-made query on Parquet tables", "name data-dir", "output")
     add("to-database", _to_database, "replace a table in a relational database", "warehouse table connection")
-    for name, (_, start, locations) in STREAMS.items():
+    for name, (source, start, locations) in STREAMS.items():
         summary = start.__doc__.split(".")[0].replace("`", "").lower()
-        add(f"stream-{name}", _stream, summary, f"inbox {locations}", "interval once")
+        reading = DIALECT if source is sales_export_stream else ""
+        add(f"stream-{name}", _stream, summary, f"inbox {locations}", f"interval once {reading}")
     return parser
 
 

@@ -5,7 +5,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.errors import MissingModelError
-from tillwright.jobs import training
+from tillwright.jobs import drift, training
 from tillwright.jobs.checkouts import append_checkouts
 from tillwright.models.fraud import fit_fraud_model
 from tillwright.models.revenue import fit_revenue_model, training_sales
@@ -75,6 +75,14 @@ JOIN ({RESULT_SIZES_SQL.format(sales="later_sales", payments="later_payments", r
 """
 
 
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's features lie from the stored facts', and how models fitted on those facts do on both."""
+    warehouse = attach_warehouse(spark, data_dir, "fact_sales", "fact_transactions")
+    models, report = scratch_location(spark, "models"), scratch_location(spark, "drift")
+    training.retrain_scoring_models(spark, warehouse, models)
+    return drift.report_drift(spark, warehouse, f"{data_dir}/checkout_feed.parquet", models, report).drop("timestamp")
+
+
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model, how many of its answers change by storing and loading it, and whether a store needs it."""
     sales = read_table(spark, data_dir, "wh_sales")
@@ -91,8 +99,9 @@ def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = load_models(spark, folder)
 
     flagged = fitted.fraud_model.flag(payments).selectExpr("amount", "fraud AS before")
+    predicted = fitted.sales_model.predict(training_sales(sales)).withColumnRenamed("predicted_revenue", "before")
     answers = {
-        "sales_model": training_sales(sales).select(fitted.sales_model.prediction(), loaded.sales_model.prediction()),
+        "sales_model": loaded.sales_model.predict(predicted).select("before", "predicted_revenue"),
         "kmeans_model": customers.select(fitted.kmeans_model.segment(), loaded.kmeans_model.segment()),
         "fraud_model": loaded.fraud_model.flag(flagged).select("before", "fraud"),
     }
