@@ -126,6 +126,8 @@ def _parse(lines: DataFrame, layout: StructType, dialect: Dialect) -> tuple[Data
     spark = lines.sparkSession
     # Every pass must cut the files at the same places, even if executors come or go in between.
     set_if_unset(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    # The JVM never compiles a longer method, and converting a wide row in a single one would exceed that.
+    set_if_unset(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
     outline = Outline.of(lines)
     headers = outline.headers().withColumn("columns", record_values(F.col("header")))
     headers = land(headers.withColumns(column_binding(F.col("columns"), layout)))
