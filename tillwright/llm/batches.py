@@ -9,12 +9,28 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Built = TypeVar("Built")
 
 # Work arrays are some ten times as large as their input, so tasks take their batches in slices of about this size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on batches of about one slice, unless the session has chosen their size itself.
+
+    Spark's default of 64 MB is held several times over, all of it outside the executor's heap. The result is lazy, so
+    the setting has to stay in the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def unpack(column: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -45,11 +61,12 @@ def steps_within(bounds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that a column holds about ``size`` bytes. A longer row is never cut."""
+    """Cut batches evenly between rows so that a column holds about ``size`` bytes. A longer row is never cut."""
     for batch in batches:
         if batch.num_rows:
-            starts = unpack(batch[column])[1][:-1]
-            firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
+            bounds = unpack(batch[column])[1]
+            count = max(1, round(bounds[-1] / size))
+            firsts = np.flatnonzero(np.diff(bounds[:-1] * count // (bounds[-1] + 1), prepend=-1))
             yield from (batch[first:end] for first, end in pairwise([*firsts.tolist(), batch.num_rows]))
 
 

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import bounds_of, per_worker, replaced, slices
+from tillwright.llm.batches import bounds_of, map_batches, per_worker, replaced, slices
 from tillwright.llm.corpus import doc_id, unicode_text
 from tillwright.llm.vocabulary import SPLIT_PATTERN, PieceCache, Vocabulary, compile_split_pattern
 
@@ -88,9 +88,9 @@ def encode_documents(documents: DataFrame, rank_file: bytes, chunk_size: int = 3
             yield encode(batch["doc_id"], texts).append_column("copies", batch["copies"])
 
     texts, is_long = documents.select(doc_id(), unicode_text()), F.octet_length("text") > chunk_size
-    short = texts.where(~is_long).mapInArrow(encode_single_chunks, "doc_id long, token_ids binary")
+    short = map_batches(texts.where(~is_long), encode_single_chunks, "doc_id long, token_ids binary")
     pretokenised = _pretokenise_chunks(texts.where(is_long), chunker)
-    stitched = pretokenised.mapInArrow(encode_stitched, "doc_id long, token_ids binary, copies long")
+    stitched = map_batches(pretokenised, encode_stitched, "doc_id long, token_ids binary, copies long")
     return short.union(stitched.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
 
@@ -103,7 +103,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
             yield batch.append_column("decoded", vocabulary().decode(batch["token_ids"]))
 
     rows = encoded.drop("decoded")
-    return rows.mapInArrow(decode, rows.withColumn("decoded", F.col("token_ids")).schema)
+    return map_batches(rows, decode, rows.withColumn("decoded", F.col("token_ids")).schema)
 
 
 def _pretokenise_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
@@ -124,11 +124,11 @@ def _pretokenise_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
     identity = "doc_id long, text_hash long"
     chunks = (
         texts.withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(cut, f"{identity}, chunks array<string>")
+        .transform(map_batches, cut, f"{identity}, chunks array<string>")
         .select("doc_id", "text_hash", F.posexplode("chunks").alias("number", "chunk"))
         .groupBy("doc_id", "text_hash", "number", "chunk")
         .agg(F.count("*").alias("copies"))
-        .mapInArrow(pretokenise, f"{identity}, number int, chunk string, copies long, lengths binary")
+        .transform(map_batches, pretokenise, f"{identity}, number int, chunk string, copies long, lengths binary")
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "chunk", "lengths"))).alias("parts")
     whole = chunks.groupBy("doc_id", "text_hash", "copies").agg(in_order)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import slices
+from tillwright.llm.batches import map_batches, slices
 from tillwright.llm.corpus import KEY
 from tillwright.llm.sharded_lookup import sum_weights
 from tillwright.llm.tables import store
@@ -92,7 +92,7 @@ def _count(texts: DataFrame, order: int) -> dict[int, DataFrame]:
             predicted = np.flatnonzero(tokens != START)
             yield pa.record_batch({name: tokens[predicted - age].view(np.int64) for age, name in enumerate(words)})
 
-    grams = texts.select("text").mapInArrow(emit, ", ".join(f"{name} long" for name in words))
+    grams = map_batches(texts.select("text"), emit, ", ".join(f"{name} long" for name in words))
     counts = {order: store(grams.groupBy(*words).count()).withColumn("frequency", F.col("count"))}
     for length in range(order - 1, 0, -1):
         totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")

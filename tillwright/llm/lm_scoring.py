@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.attention import Adam, Architecture, ForwardPass, Windows, window_batches
-from tillwright.llm.batches import SLICE_BYTES, per_worker, replaced, slices, unpack
+from tillwright.llm.batches import map_batches, per_worker, replaced, slices, unpack
 from tillwright.llm.corpus import KEY, Corpus, doc_id, unicode_text
 from tillwright.llm.output_classes import OutputClasses, symbols_by_frequency
 from tillwright.llm.tables import store
@@ -51,7 +51,7 @@ class AttentionModel:
                 yield replaced(batch, "token_ids", score=pa.array(scores))
 
         rows = encoded.drop("score")
-        return rows.mapInArrow(score, rows.drop("token_ids").withColumn("score", F.lit(0.0)).schema)
+        return map_batches(rows, score, rows.drop("token_ids").withColumn("score", F.lit(0.0)).schema)
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each of some documents."""
@@ -114,11 +114,11 @@ def subword_ids(texts: DataFrame, rank_file: bytes, end_id: int) -> DataFrame:
     cache = per_worker(texts.sparkSession, build_cache, rank_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in slices(batches, "text"):
             words = Words.of(batch["text"], lower=True)
             yield replaced(batch, "text", token_ids=cache().encode(words.spellings(), words.bounds))
 
-    encoded = texts.mapInArrow(encode, texts.drop("text").withColumn("token_ids", F.lit(b"")).schema)
+    encoded = map_batches(texts, encode, texts.drop("text").withColumn("token_ids", F.lit(b"")).schema)
     return encoded.withColumn("token_ids", F.concat("token_ids", F.lit(np.array(end_id, TOKEN_ID).tobytes())))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import SLICE_BYTES, replaced, slices, unpack
+from tillwright.llm.batches import SLICE_BYTES, map_batches, replaced, slices, unpack
 from tillwright.llm.components import connected_components, contract, relabel
 from tillwright.llm.corpus import KEY, Corpus, doc_id, mark_repeats, unicode_text, with_verdicts
 from tillwright.llm.minhash import HASH, MinHash
@@ -61,11 +61,11 @@ def _verdicts(corpus: Corpus, minhash: MinHash) -> DataFrame:
 
 def _sketches(corpus: Corpus, minhash: MinHash) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES // 4):
+        for batch in slices(batches, "text", SLICE_BYTES // 2):
             yield replaced(batch, "text", **minhash.sketch(batch["text"]))
 
     layout = "doc_key long, variant long, doc_id long, n_shingles long, fingerprint binary, signature binary"
-    return corpus.select(doc_id(), unicode_text()).mapInArrow(sketch, layout)
+    return map_batches(corpus.select(doc_id(), unicode_text()), sketch, layout)
 
 
 def _components(corpus: Corpus, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -110,7 +110,7 @@ def _plausible_pairs(pairs: DataFrame, signatures: DataFrame, minhash: MinHash)
             survivors = minhash.plausible(left, right, np.arange(len(batch)).repeat(2).reshape(-1, 2))
             yield batch.select(["a", "b"]).take(survivors[:, 0].copy())
 
-    return _with_both(pairs, signatures).mapInArrow(prune, LINKS)
+    return map_batches(_with_both(pairs, signatures), prune, LINKS)
 
 
 def _tiles(grouped: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def _plausible_pairs_in_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
                     pairs = pairs[~shared[:, : bucket % minhash.bands].any(axis=1)]
                     yield pa.record_batch({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
 
-    return tiles.mapInArrow(prune, LINKS)
+    return map_batches(tiles, prune, LINKS)
 
 
 def _confirmed(pairs: DataFrame, corpus: Corpus, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -179,7 +179,7 @@ def _confirmed(pairs: DataFrame, corpus: Corpus, nodes: DataFrame, minhash: MinH
             linked = [minhash.linked(shingles(left.as_py()), shingles(right.as_py())) for left, right in sides]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return _with_both(pairs, texts).mapInArrow(confirm, LINKS)
+    return map_batches(_with_both(pairs, texts), confirm, LINKS)
 
 
 def _with_both(pairs: DataFrame, per_node: DataFrame) -> DataFrame:

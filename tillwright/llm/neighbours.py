@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import bounds_of
+from tillwright.llm.batches import bounds_of, map_batches
 from tillwright.llm.stable_hashing import StableHash
 from tillwright.llm.tables import shuffle_width, sized, store, store_numbered
 from tillwright.operators.ordering import top_rows_per
@@ -59,7 +59,7 @@ def nearest_neighbours(
     cells = max(shuffle_width(vectors.sparkSession), math.ceil(rows * tables * dimension / CELL_VALUES))
     visits = _visits(vectors, hashing, dimension, cells).join(vectors.drop("is_query"), "row")
     arranged = visits.repartitionById(cells, "cell").sortWithinPartitions("cell", "is_query")
-    return _best(arranged.mapInArrow(partial(_search, dimension=dimension, count=count), FOUND), count)
+    return _best(map_batches(arranged, partial(_search, dimension=dimension, count=count), FOUND), count)
 
 
 class _Cell:
@@ -96,7 +96,7 @@ def _fit(hashing: StableHash, vectors: DataFrame, dimension: int, count: int, re
             ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimension)
             yield _found([_nearest(*query, ids, matrix, count) for query in zip(query_ids, queries, strict=True)])
 
-    truth = store(_best(vectors.mapInArrow(scan, FOUND), count))
+    truth = store(_best(map_batches(vectors, scan, FOUND), count))
     known = vectors.join(sized(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("vector").alias("vector")).toArrow()
     if not len(known):
         return hashing
@@ -126,7 +126,7 @@ def _bucket_rows(vectors: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarr
                 buckets = buckets_of(_matrix(some["vector"], dimension))
                 yield pa.record_batch({"row": some["row"].to_numpy().repeat(buckets[0].size), "bucket": buckets.ravel()})
 
-    return vectors.mapInArrow(emit, "row long, bucket long")
+    return map_batches(vectors, emit, "row long, bucket long")
 
 
 def _search(batches: Iterable[pa.RecordBatch], dimension: int, count: int) -> Iterator[pa.RecordBatch]:

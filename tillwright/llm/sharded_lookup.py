@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import SLICE_BYTES, slices
+from tillwright.llm.batches import SLICE_BYTES, map_batches, slices
 from tillwright.llm.corpus import KEY
 
 # At 24 bytes a slot, the summary never exceeds 24 MB. It has at most one slot for every two features.
@@ -37,10 +37,11 @@ def sum_weights(texts: DataFrame, table: DataFrame, featurize: Featurizer) -> Da
     summary = texts.sparkSession.sparkContext.broadcast(_summarise(table))
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES // 8):
+        for batch in slices(batches, "text", SLICE_BYTES // 4):
             yield from _terms(batch, summary.value, *featurize(batch["text"]))
 
-    terms = texts.select(*KEY, "text").mapInArrow(emit, TERMS).join(table.select("feature", "weight"), "feature", "left")
+    asked = map_batches(texts.select(*KEY, "text"), emit, TERMS)
+    terms = asked.join(table.select("feature", "weight"), "feature", "left")
     sums = terms.groupBy(*KEY).agg(
         F.count_if(F.col("n_tokens") > 0).alias("copies"),
         F.sum("n_tokens").alias("n_tokens"),

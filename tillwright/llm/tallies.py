@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import slices, unpack
+from tillwright.llm.batches import map_batches, slices, unpack
 from tillwright.llm.vocabulary import TOKEN_ID
 
 
@@ -19,7 +19,8 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]]
         cells = np.flatnonzero(vector)
         yield pa.record_batch({"cell": cells, "value": vector[cells].astype(np.float64)})
 
-    sums = rows.mapInArrow(emit, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    parts = map_batches(rows, emit, "cell long, value double")
+    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return total

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import MissingInputError
 from tillwright.functions.numbers import constant_array
-from tillwright.llm.batches import SLICE_BYTES, bounds_of, pack, per_worker, slices, unpack
+from tillwright.llm.batches import SLICE_BYTES, bounds_of, map_batches, pack, per_worker, slices, unpack
 from tillwright.llm.corpus import LAST_ID, doc_id
 from tillwright.llm.huffman import HuffmanCode, code_lengths
 from tillwright.llm.tables import shuffle_width, store_numbered
@@ -60,16 +60,16 @@ def write_token_files(
     borders = _shard_borders(rows, shards or shuffle_width(spark))
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "token_ids", SLICE_BYTES // 8):
+        for batch in slices(batches, "token_ids", SLICE_BYTES // 4):
             yield _compressed(batch, code(), borders)
 
     in_order = (
-        rows.mapInArrow(compress, f"{CODED}, doc_key long, content long")
+        map_batches(rows, compress, f"{CODED}, doc_key long, content long")
         .repartitionById(len(borders) + 1, "shard")
         .sortWithinPartitions("shard", "doc_key", "content")
         .drop("doc_key", "content")
     )
-    in_order.mapInArrow(_with_offsets, STORED).write.parquet(f"{location}/shards", compression="none")
+    map_batches(in_order, _with_offsets, STORED).write.parquet(f"{location}/shards", compression="none")
 
     sizes = dict(_stored(spark, location).groupBy("shard").agg(F.sum("n_tokens")).collect())
     starts = bounds_of([sizes.get(shard, 0) for shard in range(len(borders) + 1)])
@@ -86,14 +86,14 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     code = per_worker(spark, HuffmanCode, np.array(header["code_lengths"], np.uint8), header["block_ids"])
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bits", SLICE_BYTES // 8):
+        for batch in slices(batches, "bits", SLICE_BYTES // 4):
             bounds = bounds_of(batch["n_tokens"].to_numpy())
             ids = code().decode(*unpack(batch["bits"]), batch["checkpoints"].flatten().to_numpy(), bounds)
             yield batch.select(["doc_id", "start"]).append_column("token_ids", pack(ids, bounds))
 
     start = constant_array(header["shard_starts"], "bigint")[F.col("shard")] + F.col("offset")
     placed = _stored(spark, location).withColumn("start", start)
-    return placed.mapInArrow(expand, "doc_id long, start long, token_ids binary")
+    return map_batches(placed, expand, "doc_id long, start long, token_ids binary")
 
 
 def _stored(spark: SparkSession, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwright.llm.batches import SLICE_BYTES, bounds_of, pack, per_worker, replaced, slices, unpack
+from tillwright.llm.batches import bounds_of, map_batches, pack, per_worker, replaced, slices, unpack
 from tillwright.llm.corpus import doc_id, unicode_text
 from tillwright.llm.vocabulary import TOKEN_ID, PieceCache
 
@@ -68,11 +68,11 @@ def tokenize_documents(documents: DataFrame, tokenizer_file: bytes, end_id: int
     encoder = per_worker(documents.sparkSession, TextEncoder, tokenizer_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in slices(batches, "text"):
             yield replaced(batch, "text", token_ids=encoder().encode(batch["text"]))
 
     ending = np.array([] if end_id is None else [end_id], TOKEN_ID).tobytes()
-    encoded = documents.select(doc_id(), unicode_text()).mapInArrow(encode, "doc_id long, token_ids binary")
+    encoded = map_batches(documents.select(doc_id(), unicode_text()), encode, "doc_id long, token_ids binary")
     return encoded.withColumn("token_ids", F.concat("token_ids", F.lit(ending)))
 
 

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import SLICE_BYTES, slices
+from tillwright.llm.batches import SLICE_BYTES, map_batches, slices
 from tillwright.llm.corpus import KEY
 from tillwright.llm.sharded_lookup import sum_weights
 from tillwright.llm.tables import store
@@ -18,6 +19,9 @@ from tillwright.llm.words import Words
 PSEUDO_COUNT = 0.5
 END = 0
 
+# A task counts this many slices together before it passes anything on to the shuffle.
+SLICES_PER_COUNT = 48
+
 
 def unigram_scores(training: DataFrame, texts: DataFrame) -> DataFrame:
     """Score keyed texts by the token counts of the training texts: lower-cased words, known by their hash, and one end.
@@ -27,11 +31,11 @@ def unigram_scores(training: DataFrame, texts: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 * SLICE_BYTES):
-            tokens = np.concatenate([_tokens(part["text"])[1] for part in slices([batch], "text", SLICE_BYTES // 8)])
-            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), names=["feature", "frequency"])
+        tokens = (_tokens(batch["text"])[1] for batch in slices(batches, "text", SLICE_BYTES // 4))
+        for some in batched(tokens, SLICES_PER_COUNT):
+            yield pa.record_batch(list(np.unique_counts(np.concatenate(some))), names=["feature", "frequency"])
 
-    partial_counts = training.select("text").mapInArrow(count, "feature long, frequency long")
+    partial_counts = map_batches(training.select("text"), count, "feature long, frequency long")
     counts = store(partial_counts.groupBy("feature").agg(F.sum("frequency").alias("frequency")))
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("frequency"), F.lit(0))).first()
     unknown = math.log10(PSEUDO_COUNT / (total + PSEUDO_COUNT * (distinct + 1)))
