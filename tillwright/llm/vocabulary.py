@@ -15,6 +15,7 @@ import regex
 import tiktoken
 
 from tillwright.llm.batches import bounds_of, pack, unpack
+from tillwright.llm.words import hash_strings
 
 # The GPT-2 split pattern, which goes with the public rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,7 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A document's ids travel as one binary value of this element type, which Spark copies without looking inside.
 TOKEN_ID = np.dtype("<u4")
 
-CACHED_BYTES = 32 << 20
+CACHED_BYTES = 24 << 20
+CACHE_SLOTS = 1 << 21
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -33,24 +35,59 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class PieceCache:
-    """Remembers the packed ids of the pieces seen so far. Those seen first, the frequent ones, are never evicted."""
+    """A hash table of fixed size from pieces to their packed ids.
+
+    A slot keeps the first piece that falls into it, which is usually the most frequent. A hit needs equal bytes.
+    """
 
     def __init__(self, encode_new: Callable[[pa.Array], pa.Array], capacity: int = CACHED_BYTES):
         self._encode_new, self._capacity = encode_new, capacity
-        self._pieces = self._ids = pa.array([], pa.binary())
+        # A free slot points to entry 0, the empty piece, which has no ids.
+        self._entries = np.zeros(CACHE_SLOTS, np.int32)
+        self._pieces, self._ids = _GrowingColumn(capacity), _GrowingColumn(capacity)
 
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
         """The packed ids of each sequence of pieces."""
-        known = len(self._pieces)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(numbered.dictionary[known:])])
-        self._pieces = numbered.dictionary
-        ids, piece_bounds = unpack(self._ids.take(numbered.indices[known:]), TOKEN_ID)
-        while self._pieces.nbytes + self._ids.nbytes > self._capacity and len(self._pieces):
-            kept = len(self._pieces) * 3 // 4
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+        numbered = pc.dictionary_encode(pieces)
+        ids, piece_bounds = unpack(self._look_up(numbered.dictionary).take(numbered.indices), TOKEN_ID)
         return pack(ids, piece_bounds[bounds])
 
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        slots = hash_strings(distinct).view(np.int64) & (CACHE_SLOTS - 1)
+        entries = self._entries[slots]
+        missed = pc.not_equal(self._pieces.take(entries), distinct).to_numpy(zero_copy_only=False)
+        ids = pc.replace_with_mask(self._ids.take(entries), missed, self._encode_new(distinct.filter(missed)))
+
+        free = np.flatnonzero(entries == 0)
+        new_pieces, new_ids = distinct.take(free), ids.take(free)
+        if self._pieces.nbytes + self._ids.nbytes + new_pieces.nbytes + new_ids.nbytes <= self._capacity:
+            self._entries[slots[free]] = self._pieces.length + np.arange(len(free))
+            self._pieces.extend(new_pieces)
+            self._ids.extend(new_ids)
+        return ids
+
+
+class _GrowingColumn:
+    """A binary column that starts with one empty value and grows in place, up to a number of bytes."""
+
+    def __init__(self, capacity: int):
+        self.length = 1
+        self._data, self._bounds = np.zeros(capacity, np.uint8), np.zeros(capacity // 4 + 2, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._bounds[self.length]) + 4 * self.length
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.length, buffers).take(places)
+
+    def extend(self, values: pa.Array) -> None:
+        (data, bounds), end = unpack(values), self._bounds[self.length]
+        self._data[end : end + len(data)] = data
+        self._bounds[self.length : self.length + len(bounds)] = end + bounds
+        self.length += len(values)
+
 
 class Vocabulary:
     """A rank file: one token on each line, in Base64, followed by its id."""

@@ -40,21 +40,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        starts, ends = self.edges[0::2], self.edges[1::2]
-        lengths = ends - starts
-        hashes = mix(lengths.view(np.uint64) * MIXERS[0] ^ self._eight_bytes(starts, lengths))
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, SHORT_WORD_BYTES, 8):
-            hashes[longer] = mix(hashes[longer] ^ self._eight_bytes(starts[longer] + done, lengths[longer] - done))
-            longer = longer[lengths[longer] > done + 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : ends[word]])
-        return hashes
-
-    def _eight_bytes(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        """Up to eight bytes from each position as one number, with those beyond the word's end shifted out."""
-        overlapping = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
-        return overlapping[starts] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+        return _hash_spans(self.data, self.edges[0::2], self.edges[1::2])
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value of a string or binary column."""
+    data, bounds = unpack(strings)
+    return _hash_spans(np.pad(data, (0, 8)), bounds[:-1], bounds[1:])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -64,3 +56,22 @@ def mix(values: np.ndarray) -> np.ndarray:
         values *= multiplier
     values ^= values >> 31
     return values
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash some spans of bytes, after the last of which at least eight more must follow."""
+    overlapping = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    def eight_bytes(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        """The bytes from each position as one number, with those beyond the span's end shifted out."""
+        return overlapping[positions] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+
+    lengths = ends - starts
+    hashes = mix(lengths.view(np.uint64) * MIXERS[0] ^ eight_bytes(starts, lengths))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        hashes[longer] = mix(hashes[longer] ^ eight_bytes(starts[longer] + done, lengths[longer] - done))
+        longer = longer[lengths[longer] > done + 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
