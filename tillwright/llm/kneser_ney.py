@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.batches import map_batches, slices
 from tillwright.llm.corpus import KEY
 from tillwright.llm.sharded_lookup import sum_weights
-from tillwright.llm.tables import store
+from tillwright.llm.tables import Store, store, temporary_tables
 from tillwright.llm.words import Words, mix
 from tillwright.operators.joins import union_all
 
@@ -57,33 +57,30 @@ def train_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModel:
     """Train on a column ``text`` without nulls. Words keep their case and punctuation, which tell much about quality."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-    counts = _count(texts, order)
-    discount = _discount(counts[1])
-    vocabulary, total, freed = counts[1].agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
-    unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
-    level = counts[1].withColumns({"shared": F.lit(unknown), "own": (F.col("count") - discount) / (total or 1)})
-    terms = [_gains(level, _words(1))]
-    for length in range(2, order + 1):
-        words, discount = _words(length), _discount(counts[length])
-        gamma = (F.sum(discount) / F.sum("count")).alias("gamma")
-        contexts = store(counts[length].groupBy(*words[1:]).agg(F.sum("count").alias("total"), gamma))
-        shorter = level.select(*words[:-1], (F.col("own") + F.col("shared")).alias("shorter"))
-        joined = counts[length].join(contexts, words[1:]).join(shorter, words[:-1])
-        own, shared = (F.col("count") - discount) / F.col("total"), F.col("gamma") * F.col("shorter")
-        level = joined.select(*words, "frequency", own.alias("own"), shared.alias("shared"))
-        level = store(level) if length < order else level
-        backoffs = contexts.select(_feature(words[1:]), F.log10("gamma").alias("weight"), F.lit(0).alias("frequency"))
-        terms += [_gains(level, words), backoffs]
-    merged = union_all(terms).groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("weight", "frequency")))
-    return KneserNeyModel(order, store(merged), math.log10(unknown))
+    with temporary_tables(texts.sparkSession) as hold:
+        counts = _count(texts, order, hold)
+        discount = _discount(counts[1])
+        vocabulary, total, freed = counts[1].agg(F.count("*"), F.sum("count"), F.sum(discount)).first()
+        unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
+        level = counts[1].withColumns({"shared": F.lit(unknown), "own": (F.col("count") - discount) / (total or 1)})
+        terms = []
+        for length in range(2, order + 1):
+            words, discount = _words(length), _discount(counts[length])
+            gamma = (F.sum(discount) / F.sum("count")).alias("gamma")
+            contexts = hold(counts[length].groupBy(*words[1:]).agg(F.sum("count").alias("total"), gamma))
+            terms.append(store(_with_backoffs(_gains(level, words[:-1]), contexts, words[1:])))
+            level = _interpolated(counts[length], discount, contexts, level, words)
+            level = hold(level) if length < order else level
+        terms.append(store(_gains(level, _words(order))))
+    return KneserNeyModel(order, union_all(terms), math.log10(unknown))
 
 
 def _words(length: int) -> list[str]:
     return [f"w{age}" for age in range(length)]
 
 
-def _count(texts: DataFrame, order: int) -> dict[int, DataFrame]:
-    """The n-grams of each length. ``count`` is their ``frequency`` at full length, and else their distinct predecessors."""
+def _count(texts: DataFrame, order: int, hold: Store) -> dict[int, DataFrame]:
+    """The n-grams by length. ``count`` is their ``frequency`` at full length, and else their distinct predecessors."""
     words = _words(order)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +90,10 @@ def _count(texts: DataFrame, order: int) -> dict[int, DataFrame]:
             yield pa.record_batch({name: tokens[predicted - age].view(np.int64) for age, name in enumerate(words)})
 
     grams = map_batches(texts.select("text"), emit, ", ".join(f"{name} long" for name in words))
-    counts = {order: store(grams.groupBy(*words).count()).withColumn("frequency", F.col("count"))}
+    counts = {order: hold(grams.groupBy(*words).count()).withColumn("frequency", F.col("count"))}
     for length in range(order - 1, 0, -1):
         totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        counts[length] = store(counts[length + 1].groupBy(*words[:length]).agg(*totals))
+        counts[length] = hold(counts[length + 1].groupBy(*words[:length]).agg(*totals))
     return counts
 
 
@@ -111,6 +108,22 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
 
 
+def _interpolated(
+    counts: DataFrame, discount: Column, contexts: DataFrame, lower: DataFrame, words: Sequence[str]
+) -> DataFrame:
+    """Each n-gram's probability in two parts: its ``own``, and what it gets of the mass ``shared`` by its context."""
+    shorter = lower.select(*words[:-1], (F.col("own") + F.col("shared")).alias("shorter"))
+    own, shared = (F.col("count") - discount) / F.col("total"), F.col("gamma") * F.col("shorter")
+    joined = counts.join(contexts, words[1:]).join(shorter, words[:-1])
+    return joined.select(*words, "frequency", own.alias("own"), shared.alias("shared"))
+
+
+def _with_backoffs(gains: DataFrame, contexts: DataFrame, words: Sequence[str]) -> DataFrame:
+    """One term for each n-gram, from its gain and from the back-off weight that it has as a context."""
+    backoffs = contexts.select(_feature(words), F.log10("gamma").alias("weight"), F.lit(0).alias("frequency"))
+    return gains.union(backoffs).groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("weight", "frequency")))
+
+
 def _gains(level: DataFrame, words: Sequence[str]) -> DataFrame:
     """How much likelier each n-gram is than its context's shared mass alone would make it."""
     return level.select(_feature(words), F.log10(1 + F.col("own") / F.col("shared")).alias("weight"), "frequency")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.batches import SLICE_BYTES, map_batches, slices
 from tillwright.llm.corpus import KEY
+from tillwright.llm.tables import store
 
 # At 24 bytes a slot, the summary never exceeds 24 MB. It has at most one slot for every two features.
 MAX_SLOT_BITS = 20
@@ -59,7 +60,7 @@ def _summarise(table: DataFrame) -> np.ndarray:
     filled = table.groupBy(F.col("feature").bitwiseAND(len(slots) - 1).alias("slot")).agg(
         F.max(F.struct("frequency", "feature", "weight")).alias("top"), F.bit_or(F.expr(bits)).alias("filter")
     )
-    collected = filled.select("slot", "top.feature", "top.weight", "filter").toArrow()
+    collected = store(filled.select("slot", "top.feature", "top.weight", "filter")).toArrow()
     for name in SLOT.names:
         slots[name][collected["slot"].to_numpy()] = collected[name].to_numpy()
     return slots

@@ -1,5 +1,8 @@
 """Intermediate tables in the shared checkpoint folder, and joins that make use of their known size."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwright.operators.joins import broadcast_if_small
 from tillwright.session import default_settings
 from tillwright.sources import files
-from tillwright.sources.scratch import land
+from tillwright.sources.scratch import scratch_location, temporary_location
 
 # A Parquet file below this size usually has one row group, which only one task can read.
 SMALL_FILE_BYTES = 128 << 20
@@ -16,11 +19,23 @@ SMALL_FILE_BYTES = 128 << 20
 # Nothing reads the shuffle files behind a table once it is written, so Spark may free them at once.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Store = Callable[[DataFrame], DataFrame]
 
-def store(rows: DataFrame) -> DataFrame:
+
+def store(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, where they survive the loss of any executor."""
-    with default_settings(rows.sparkSession, FREE_SHUFFLES):
-        return land(rows)
+    spark = rows.sparkSession
+    location = location or scratch_location(spark, "table")
+    with default_settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A way to store tables that are removed as soon as the block ends, and not only with the application."""
+    with temporary_location(spark, "tables") as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def store_numbered(rows: DataFrame) -> DataFrame:
