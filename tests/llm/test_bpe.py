@@ -53,6 +53,8 @@ def test_odd_rows_survive_the_round_trip(spark, rank_file, whole_text_encoder, c
     result = decode_documents(encode_documents(odd_documents(spark), rank_file, chunk_size, overlap), rank_file)
     expected = [(row[0], packed_ids(whole_text_encoder, row[1]), (row[1] or "").encode()) for row in ODD_ROWS]
     assert rows_of(result) == in_order(expected)
+    in_one_pass = encode_documents(odd_documents(spark), rank_file, chunk_size, overlap, decode=True)
+    assert rows_of(in_one_pass) == in_order(expected)
 
 
 def test_broken_utf8_is_replaced(spark, rank_file):

@@ -61,36 +61,50 @@ class Chunker:
         yield _between(text, bounds)
 
 
-def encode_documents(documents: DataFrame, rank_file: bytes, chunk_size: int = 32_768, overlap: int = 256) -> DataFrame:
+class _Encoder:
+    """A worker's vocabulary, with the cache of the pieces that it has encoded."""
+
+    def __init__(self, rank_file: bytes, decode: bool):
+        self._vocabulary, self._decode = Vocabulary(rank_file), decode
+        self._cache = PieceCache(self._vocabulary.encode_pieces)
+
+    def columns(self, texts: Iterable[Iterable[list[str]]]) -> dict[str, pa.Array]:
+        """The output columns for some texts, each given as runs of pieces."""
+        runs = [[pa.array(run, pa.binary()) for run in text] for text in texts]
+        ids = self._cache.encode(pa.concat_arrays(chain(*runs)), bounds_of([sum(map(len, text)) for text in runs]))
+        return {"token_ids": ids} | ({"decoded": self._vocabulary.decode(ids)} if self._decode else {})
+
+
+def encode_documents(
+    documents: DataFrame, rank_file: bytes, chunk_size: int = 32_768, overlap: int = 256, decode: bool = False
+) -> DataFrame:
     """Encode whole texts by a rank file, as tiktoken does with the GPT-2 pattern and without special tokens.
 
     Returns a row for each input row, whether or not its id is null or repeated: ``doc_id`` and ``token_ids``, packed as
     little-endian unsigned 32-bit integers. A null text has no ids. The ids do not depend on the chunk size or overlap.
-    Texts that fit in one chunk are encoded where they are read.
+    Texts that fit in one chunk are encoded where they are read. ``decode`` adds the column of ``decode_documents`` in
+    the same pass, which spares each task a second Python worker.
     """
     if not 0 <= overlap <= chunk_size or chunk_size < 1:
         raise ValueError("a chunk needs at least one character, and at least as many as the overlap")
     chunker = Chunker(compile_split_pattern(SPLIT_PATTERN), chunk_size, overlap)
-    cache = per_worker(documents.sparkSession, lambda ranks: PieceCache(Vocabulary(ranks).encode_pieces), rank_file)
-
-    def encode(doc_ids: pa.Array, texts: Iterable[Iterable[list[str]]]) -> pa.RecordBatch:
-        runs = [[pa.array(run, pa.binary()) for run in text] for text in texts]
-        bounds = bounds_of([sum(map(len, text)) for text in runs])
-        return pa.record_batch({"doc_id": doc_ids, "token_ids": cache().encode(pa.concat_arrays(chain(*runs)), bounds)})
+    encoder = per_worker(documents.sparkSession, _Encoder, rank_file, decode)
+    outputs = "token_ids binary, decoded binary" if decode else "token_ids binary"
 
     def encode_single_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield encode(batch["doc_id"], ([chunker.pattern.findall(text)] for text in batch["text"].to_pylist()))
+            texts = ([chunker.pattern.findall(text)] for text in batch["text"].to_pylist())
+            yield replaced(batch, "text", **encoder().columns(texts))
 
     def encode_stitched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "chunks"):
             texts = map(chunker.stitch, _chunk_lists(batch, chunk_size + overlap))
-            yield encode(batch["doc_id"], texts).append_column("copies", batch["copies"])
+            yield replaced(batch.drop_columns("lengths"), "chunks", **encoder().columns(texts))
 
     texts, is_long = documents.select(doc_id(), unicode_text()), F.octet_length("text") > chunk_size
-    short = map_batches(texts.where(~is_long), encode_single_chunks, "doc_id long, token_ids binary")
+    short = map_batches(texts.where(~is_long), encode_single_chunks, f"doc_id long, {outputs}")
     pretokenised = _pretokenise_chunks(texts.where(is_long), chunker)
-    stitched = map_batches(pretokenised, encode_stitched, "doc_id long, token_ids binary, copies long")
+    stitched = map_batches(pretokenised, encode_stitched, f"doc_id long, copies long, {outputs}")
     return short.union(stitched.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.bpe import decode_documents, encode_documents
+from tillwright.llm.bpe import encode_documents
 from tillwright.llm.corpus import doc_id, whole_text
 from tillwright.llm.exact_dedup import find_exact_duplicates
 from tillwright.llm.line_dedup import remove_repeated_chunks
@@ -49,9 +49,8 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip(documents: DataFrame) -> DataFrame:
-    """Encode some documents and decode them again: their ``token_ids``, with digests of the ids and the decoded bytes."""
-    ranks = read_tokenizer_file(RANK_FILE)
-    return decode_documents(encode_documents(spread(documents), ranks), ranks).select(
+    """Encode documents and decode them again: their ``token_ids``, with digests of the ids and the decoded bytes."""
+    return encode_documents(spread(documents), read_tokenizer_file(RANK_FILE), decode=True).select(
         "doc_id",
         _token_count(),
         F.sha2("token_ids", 256).alias("ids_sha256"),

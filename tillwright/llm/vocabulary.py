@@ -4,7 +4,7 @@ import base64
 import os
 import sys
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain, groupby
 from pathlib import Path
 
@@ -119,12 +119,13 @@ class Vocabulary:
         return pa.array([by_id.get(rank, b"") for rank in range(self.size)], pa.binary())
 
 
+@cache
 def compile_split_pattern(pattern: str) -> "regex.Pattern":
     """Compile a split pattern so that it matches exactly what it does in tiktoken.
 
     The regex package may know a later Unicode version. Characters added since are taken out of each property.
     """
-    characters = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
     single_bytes = {bytes([value]): value for value in range(256)}
     for category in set(regex.findall(r"\\p\{\w+\}", pattern)):
         probe = tiktoken.Encoding("probe", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
