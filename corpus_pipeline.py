@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to the folder's documents. Each result goes to the shared folder as Parquet and is reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))

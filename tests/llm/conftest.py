@@ -14,4 +14,5 @@ def rank_file() -> bytes:
 
 @pytest.fixture(scope="session")
 def whole_text_encoder(rank_file) -> tiktoken.Encoding:
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=Vocabulary(rank_file).ranks, special_tokens={})
+    ranks = Vocabulary(rank_file).ranks
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -87,7 +87,8 @@ def test_the_gradient_matches_finite_differences(model, monkeypatch):
         return -importance @ np.log(ForwardPass(SHAPE, point, inputs, logits).probabilities(classes))
 
     expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert ForwardPass(SHAPE, weights, inputs, logits).gradient(classes, importance) == pytest.approx(expected, abs=1e-5)
+    gradient = ForwardPass(SHAPE, weights, inputs, logits).gradient(classes, importance)
+    assert gradient == pytest.approx(expected, abs=1e-5)
 
 
 def test_the_fast_exponential_is_close_to_a_multiple_of_exp():

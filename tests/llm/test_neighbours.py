@@ -34,7 +34,8 @@ def checked_recall(found: list[tuple], vectors: np.ndarray, query_ids: range) ->
 def test_the_query_finds_nine_in_ten(spark):
     folder = data_folder("sf0.1")
     vectors = np.array([row[1] for row in rows_of(spark.read.parquet(f"{folder}/embeddings.parquet"))])
-    assert checked_recall(rows_of(queries.embedding_neighbours(spark, folder)), vectors, range(0, len(vectors), 50)) >= 0.9
+    found = rows_of(queries.embedding_neighbours(spark, folder))
+    assert checked_recall(found, vectors, range(0, len(vectors), 50)) >= 0.9
 
 
 def test_a_vector_that_a_third_of_the_rows_share(spark):

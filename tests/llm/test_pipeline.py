@@ -26,7 +26,8 @@ def test_each_stage_takes_effect(spark, given_dir, whole_text_encoder):
     assert set(Counter(mixed).values()) == {1, 2}
     words = [sum(len(words_of(text)) for _, text in rows) for rows in (distant, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.01)
-    encoded = [(number, np.frombuffer(ids, "<u4").tolist()) for number, ids in rows_of(tables[-1], "doc_id", "token_ids")]
+    packed = rows_of(tables[-1], "doc_id", "token_ids")
+    encoded = [(number, np.frombuffer(ids, "<u4").tolist()) for number, ids in packed]
     assert encoded == [(number, whole_text_encoder.encode_ordinary(text)) for number, text in mixed]
 
 
@@ -34,6 +35,7 @@ def test_each_stage_takes_effect(spark, given_dir, whole_text_encoder):
 def test_odd_and_empty_folders(spark, tmp_path, rows):
     table = with_clashing_columns(documents(spark, rows))
     table.write.parquet(f"{tmp_path}/documents.parquet")
-    table.selectExpr("doc_id", "nullif(1, doc_id) AS quality", "int(null) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = table.selectExpr("doc_id", "nullif(1, doc_id) AS quality", "int(null) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     digests = {row.decoded_sha256 for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert bool(digests) == bool(rows) and digests <= {sha256(row[1].encode()).hexdigest() for row in rows if row[1]}

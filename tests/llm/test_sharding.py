@@ -54,7 +54,8 @@ def test_one_text_and_one_source_are_split_evenly_whatever_the_partitioning(spar
 def test_odd_rows_each_get_a_slot(spark):
     table = odd_documents(spark).withColumn("ratio", F.when(F.col("doc_id") > 4, float("nan")).otherwise(0.5))
     rows = assign_shards(table, ["lang", "n_chars", "ratio"], shards=3, carry=["shard"]).collect()
-    assert in_order(row[:2] for row in rows) == in_order((row[0], len((row[1] or "").encode()) + 16) for row in ODD_ROWS)
+    sizes = [(row[0], len((row[1] or "").encode()) + 16) for row in ODD_ROWS]
+    assert in_order(row[:2] for row in rows) == in_order(sizes)
     assert set(shard_bytes(rows)) <= {0, 1, 2} and {row.carried.shard for row in rows} == {"extra"}
 
 

@@ -70,13 +70,14 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 @given(counts=strategies.lists(strategies.integers(1, 500), min_size=1, max_size=6), limit=strategies.integers(3, 4))
 def test_code_lengths_are_the_best_within_the_limit(counts, limit):
     lengths = code_lengths(np.array([0, *counts]), limit).tolist()
-    possible = [option for option in product(range(1, limit + 1), repeat=len(counts)) if sum(0.5**n for n in option) <= 1]
+    options = product(range(1, limit + 1), repeat=len(counts))
+    possible = [option for option in options if sum(0.5**n for n in option) <= 1]
     assert lengths[0] == 0 and tuple(lengths[1:]) in possible
     assert np.dot(lengths[1:], counts) == (np.array(possible) @ counts).min()
 
 
 @settings(max_examples=300, deadline=None)
-@given(texts=strategies.lists(strategies.lists(strategies.integers(0, 29)), min_size=1), block=strategies.integers(1, 9))
+@given(strategies.lists(strategies.lists(strategies.integers(0, 29)), min_size=1), strategies.integers(1, 9))
 def test_any_documents_decode_to_themselves(texts, block):
     code = HuffmanCode(code_lengths(2 ** np.arange(30), 14), block)
     ids, bounds = np.array(sum(texts, []), np.uint32), bounds_of([len(text) for text in texts])
@@ -91,7 +92,8 @@ def test_codes_are_canonical_and_a_block_decodes_alone():
 
 
 def test_odd_rows_are_all_stored_in_order(spark, tmp_path, tokenizer_file, tokenizer):
-    encoded = tokenize_documents(odd_documents(spark), tokenizer_file, end_id=2).selectExpr("*", "1 AS shard", "2 AS row")
+    encoded = tokenize_documents(odd_documents(spark), tokenizer_file, end_id=2)
+    encoded = encoded.selectExpr("*", "1 AS shard", "2 AS row")
     write_token_files(encoded, str(tmp_path), vocabulary_size(tokenizer_file), max_code_bits=10, shards=5)
     rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     order = sorted((row[0] for row in ODD_ROWS), key=lambda number: (number is None, number))

@@ -36,7 +36,7 @@ class Architecture:
 
     @property
     def shapes(self) -> dict[str, tuple[int, int]]:
-        """The weight matrices. With one head, the query and key projections matter only as their product, ``affinity``."""
+        """The weight matrices. With one head, ``affinity`` can stand for the query and key projections together."""
         return {
             "embedding": (self.symbols, self.width),
             "affinity": (self.width, self.width),
@@ -61,7 +61,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Windows:
-    """For each window: its ``inputs``, the ``targets`` after its last inputs, which are ``scored``, and its document."""
+    """For each window: its ``inputs``, the ``targets`` after the last ones, which are ``scored``, and its document."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -92,7 +92,7 @@ def window_batches(
 
 
 def fast_exp(values: np.ndarray) -> np.ndarray:
-    """A multiple of exp to within 3%, written straight into the bits of a float (Schraudolph, 1999). Overwrites its input.
+    """A multiple of exp to within 3%, written into the bits of a float (Schraudolph, 1999). Overwrites its input.
 
     It is positive and increasing, so a softmax built on it still adds up to one, at a fraction of the cost.
     """
@@ -103,7 +103,7 @@ def fast_exp(values: np.ndarray) -> np.ndarray:
 
 
 class ForwardPass:
-    """The activations for a batch of windows. Each scored position has a row of ``odds``, which add up to its ``total``."""
+    """The activations for a batch of windows. Each scored position has a row of ``odds`` and their ``total``."""
 
     def __init__(self, shape: Architecture, weights: np.ndarray, inputs: np.ndarray, base_logits: np.ndarray):
         self.shape, self.weights, self.inputs = shape, weights, inputs
@@ -179,6 +179,6 @@ class Adam:
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, which is kept. For short rows a product with ones is several times faster than ``sum``."""
+    """Sums along the last axis, which is kept. For short rows a product with ones is much faster than ``sum``."""
     length = values.shape[-1]
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)

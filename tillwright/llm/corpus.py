@@ -89,7 +89,7 @@ def mark_repeats(numbered: DataFrame) -> DataFrame:
 
 
 def with_verdicts(marked: DataFrame, keeper: Column) -> DataFrame:
-    """Given the smallest key of each row's group, add ``keep_id``, ``is_keeper`` (the row has that key) and ``kept``."""
+    """Given the smallest key of each row's group, add ``keep_id``, ``is_keeper`` (it has that key) and ``kept``."""
     is_keeper = (F.col("doc_key") == keeper["doc_key"]) & (F.col("variant") == keeper["variant"])
     keep_id = F.when(F.col("doc_key") == keeper["doc_key"], F.col("doc_id")).otherwise(keeper["doc_key"])
     return marked.withColumns({"keep_id": keep_id, "is_keeper": is_keeper, "kept": is_keeper & ~F.col("is_repeat")})

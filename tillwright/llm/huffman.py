@@ -69,7 +69,9 @@ class HuffmanCode:
         firsts, owners = steps_within(bounds, self.block_ids)
         return words.astype(">u4").view(np.uint8), offsets[bounds] >> 3, offsets[firsts] - offsets[bounds[owners]]
 
-    def decode(self, data: np.ndarray, byte_bounds: np.ndarray, checkpoints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def decode(
+        self, data: np.ndarray, byte_bounds: np.ndarray, checkpoints: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The ids of some documents, of which ``bounds`` tells the numbers."""
         firsts, owners = steps_within(bounds, self.block_ids)
         blocks = self.decode_blocks(data, checkpoints + 8 * byte_bounds[owners])

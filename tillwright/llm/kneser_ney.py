@@ -54,7 +54,7 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModel:
-    """Train on a column ``text`` without nulls. Words keep their case and punctuation, which tell much about quality."""
+    """Train on a column ``text`` without nulls. Words keep their case and punctuation, which betray low quality."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
     with temporary_tables(texts.sparkSession) as hold:

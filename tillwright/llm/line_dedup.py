@@ -1,6 +1,6 @@
 """Removing repeated runs of lines, found by content-defined chunking (Muthitacharoen et al., 2001).
 
-A chunk ends where a rolling hash of the last few lines says so. Lines added or removed elsewhere in a document therefore
+A chunk ends where a rolling hash of the last few lines says so. Lines added or removed elsewhere in a document thus
 move no boundary, and a run that many documents share is cut alike in all of them, wherever it stands.
 """
 
@@ -35,11 +35,11 @@ class Chunking:
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove every occurrence of a chunk but the first, by id and then by line, within documents as well as across them.
+    """Remove every occurrence of a chunk but the first, by id and then by line, within and across documents.
 
     Returns a row for each input row: ``doc_id``, the remaining ``text``, ``n_lines`` (before removal), and
-    ``removed_lines`` (their numbers, from 0). Lines end at a line feed and compare exactly. A null text has no lines and
-    comes back empty. Null ids come last. Rows with the same id and text are one document and get the same result.
+    ``removed_lines`` (their numbers, from 0). Lines end at a line feed and compare exactly. A null text has no lines
+    and comes back empty. Null ids come last. Rows with the same id and text are one document and get the same result.
     """
     corpus = Corpus.of(documents)
     chunks = store(line_chunks(corpus.select(whole_text()), chunking))
@@ -101,7 +101,7 @@ def _first_occurrences(corpus: Corpus, suspects: DataFrame) -> DataFrame:
     # The one-element array binds the lines to a variable, so that they are split once and not once for each span.
     contents = F.transform(
         F.array(_lines()),
-        lambda lines: F.transform("spans", lambda span: span.withField("bytes", F.array_join(_covered(lines, span), "\n"))),
+        lambda lines: F.transform("spans", lambda span: _with_bytes(span, lines)),
     )
     occurrences = marked.select(*KEY, F.inline(contents[0]))
     return occurrences.groupBy("bytes").agg(F.min(F.struct(*suspects.columns)).alias("place")).select("place.*")
@@ -140,3 +140,7 @@ def _covered(per_line: Column | str, span: Column) -> Column:
 
 def _with_hash(span: Column) -> Column:
     return span.withField("hash", F.xxhash64(_covered("hashes", span)))
+
+
+def _with_bytes(span: Column, lines: Column) -> Column:
+    return span.withField("bytes", F.array_join(_covered(lines, span), "\n"))

@@ -84,7 +84,8 @@ class AttentionModel:
         boundary = output.symbol_of[self.end_id]
         for windows in window_batches(output.symbol_of[ids], bounds, boundary, self.shape, BATCH_WINDOWS, shuffle):
             previous = windows.inputs[:, -self.shape.stride :].ravel()
-            yield windows, previous, ForwardPass(self.shape, weights, windows.inputs, output.class_logits.take(previous, 0))
+            base_logits = output.class_logits.take(previous, axis=0)
+            yield windows, previous, ForwardPass(self.shape, weights, windows.inputs, base_logits)
 
 
 def score_documents(
@@ -129,7 +130,8 @@ def train_attention_model(encoded: DataFrame, end_id: int, shape: Architecture,
     symbol_of = symbols_by_frequency(id_counts, shape.symbols)
     pair_counts = _count_pairs(documents, symbol_of, shape.symbols)
     output = OutputClasses.fit(symbol_of, id_counts, pair_counts, shape.classes)
-    model = AttentionModel(shape, end_id, encoded.sparkSession.sparkContext.broadcast(output), shape.initial_weights(seed))
+    shared_output = encoded.sparkSession.sparkContext.broadcast(output)
+    model = AttentionModel(shape, end_id, shared_output, shape.initial_weights(seed))
 
     lot, first = F.pmod(F.xxhash64(F.lit(seed), "token_ids"), F.lit(sum(share for share, _ in ROUNDS))), 0
     for share, rate in ROUNDS:

@@ -107,5 +107,5 @@ class MinHash:
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
-        """Multiplying by an odd number permutes the odd 32-bit numbers, which suffices for values that are hashes already."""
+        """Multiplying by an odd number permutes the odd 32-bit numbers, which suffices for values that are hashes."""
         return np.random.default_rng(self.seed).integers(0, 2**32, self.hashes, np.uint32) | 1

@@ -19,14 +19,14 @@ from tillwright.operators.ordering import number_rows, running_total
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. ``schedule`` has a row for each use of a document, and the ``position`` in words at which it ends."""
+    """A planned mix. ``schedule`` has a row for each use of a document, with its end's ``position`` in words."""
 
     corpus: Corpus
     sizes: DataFrame
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, its ``source_size`` and source's ``target``, and the words ``taken``."""
+        """For each input row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, and words ``taken``."""
         uses = self.schedule.groupBy("row").agg(F.count("*").alias("uses"))
         taken = F.coalesce(F.col("uses"), F.lit(0)) * F.col("size")
         counted = self.sizes.join(uses, "row", "left")
@@ -84,7 +84,8 @@ def _target(sources: DataFrame, supply: Column, budget: float) -> Column:
     level = 0.0
     while True:
         exhausted = F.col("weight") * level >= supply
-        given, open_weight = sources.agg(F.sum(F.when(exhausted, supply)), F.sum(F.when(~exhausted, F.col("weight")))).first()
+        sums = F.sum(F.when(exhausted, supply)), F.sum(F.when(~exhausted, F.col("weight")))
+        given, open_weight = sources.agg(*sums).first()
         raised = (budget - (given or 0)) / open_weight if open_weight else level
         if raised <= level:
             return F.least(F.col("weight") * level, supply.cast("double"))

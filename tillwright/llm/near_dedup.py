@@ -96,7 +96,7 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair each member with the one in its bucket that meets the most nodes overall, usually the original of the others."""
+    """Pair each member with the one in its bucket that meets the most nodes overall, which is usually the original."""
     reach = store(members.groupBy("node").agg(F.sum("size").alias("reach")))
     centre = F.max(F.struct("reach", "node"))["node"].alias("a")
     centres = store(members.join(sized(reach), "node").groupBy("bucket").agg(centre))
@@ -128,15 +128,14 @@ def _tiles(grouped: DataFrame, signatures: DataFrame) -> DataFrame:
     def places(left: bool, own_side: str, other_side: str) -> Column:
         own = F.pmod(F.xxhash64("node"), F.ceil(F.col(own_side) / BLOCK_MEMBERS))
         others = F.sequence(F.lit(0), F.ceil(F.col(other_side) / BLOCK_MEMBERS) - 1)
-        return F.transform(
-            others,
-            lambda other: F.struct(F.array(*((own, other) if left else (other, own))).alias("tile"), F.lit(left).alias("left")),
-        )
+        tiles = F.transform(others, lambda other: F.array(own, other) if left else F.array(other, own))
+        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(left).alias("left")))
 
     outsider = F.col("component") != F.col("main")
     on_the_right = places(False, "size", "outsiders")
     all_places = F.when(outsider, F.concat(on_the_right, places(True, "outsiders", "size"))).otherwise(on_the_right)
-    placed = members.select("bucket", "node", "component", outsider.alias("outsider"), "signature", F.inline(all_places))
+    sides = members.withColumn("outsider", outsider)
+    placed = sides.select("bucket", "node", "component", "outsider", "signature", F.inline(all_places))
     member = F.struct("node", "component", "outsider", "left", "signature")
     return placed.groupBy("bucket", "tile").agg(F.collect_list(member).alias("members")).drop("tile")
 

@@ -8,6 +8,7 @@ The network supplies the first factor. The other two, and the logits that it sta
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -23,7 +24,7 @@ def symbols_by_frequency(id_counts: np.ndarray, symbols: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class OutputClasses:
-    """The tables of the output layer, as natural logarithms. Their size depends on the vocabulary, not on the corpus."""
+    """The output layer's tables, as natural logarithms. Their size depends on the vocabulary, not on the corpus."""
 
     symbol_of: np.ndarray
     class_of: np.ndarray
@@ -32,7 +33,7 @@ class OutputClasses:
     class_logits: np.ndarray
 
     @classmethod
-    def fit(cls, symbol_of: np.ndarray, id_counts: np.ndarray, pair_counts: np.ndarray, classes: int) -> "OutputClasses":
+    def fit(cls, symbol_of: np.ndarray, id_counts: np.ndarray, pair_counts: np.ndarray, classes: int) -> Self:
         """From the counts of ids and of (previous symbol, symbol), with Witten-Bell smoothing towards the former."""
         smoothed = id_counts + 0.5
         mass = np.bincount(symbol_of, smoothed, len(pair_counts))

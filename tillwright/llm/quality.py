@@ -19,8 +19,8 @@ class QualitySettings:
 
     The model has n-grams up to ``order`` and learns from half of the trusted documents, chosen by the hash of their id,
     but from ``max_training_documents`` at most (None for no bound). All other trusted documents are held out. A
-    language's threshold is ``margin`` times the ``quantile`` of its held-out perplexities. The margin protects languages
-    with too few of them to show the tail.
+    language's threshold is ``margin`` times the ``quantile`` of its held-out perplexities. The margin protects
+    languages with too few of them to show the tail.
     """
 
     order: int = 3
@@ -33,7 +33,9 @@ class QualitySettings:
             raise ValueError("the quantile must lie in (0, 1], and the margin must be positive")
 
 
-def classify_quality(documents: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def classify_quality(
+    documents: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """Score every whole text, given a table with the ``doc_id`` of the trusted documents.
 
     Returns a row for each input row: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
@@ -45,7 +47,9 @@ def classify_quality(documents: DataFrame, trusted: DataFrame, settings: Quality
     return verdicts.select("doc_id", "language.lang", "n_tokens", "perplexity", "threshold", "kept")
 
 
-def drop_low_quality(documents: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """The rows that ``classify_quality`` keeps, with all their columns."""
     corpus = Corpus.of(documents, "lang")
     return corpus.without(_verdicts(corpus, trusted, settings).where("NOT kept")).rows
@@ -82,4 +86,5 @@ def _thresholds(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
     language = Window.partitionBy("language")
     reached = F.sum("count").over(language.orderBy("step")) >= settings.quantile * F.sum("count").over(language)
     threshold = settings.margin * F.pow(10.0, F.min("step") / STEPS_PER_DECADE)
-    return histogram.withColumn("reached", reached).where("reached").groupBy("language").agg(threshold.alias("threshold"))
+    upper_steps = histogram.withColumn("reached", reached).where("reached")
+    return upper_steps.groupBy("language").agg(threshold.alias("threshold"))

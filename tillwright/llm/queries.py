@@ -72,7 +72,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a model that learned from four folds in five, beside the unigram yardstick."""
     fold = F.crc32(doc_id().cast("string").cast("binary")) % FOLDS
-    return score_documents(spread(read_documents(spark, data_dir)), read_tokenizer_file(RANK_FILE), fold == HELD_OUT_FOLD)
+    documents = spread(read_documents(spark, data_dir))
+    return score_documents(documents, read_tokenizer_file(RANK_FILE), fold == HELD_OUT_FOLD)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer, location = read_tokenizer_file(TOKENIZER_FILE), scratch_location(spark, "tokens")
     encoded = tokenize_documents(spread(read_documents(spark, data_dir)), tokenizer, END_ID)
     write_token_files(encoded, location, vocabulary_size(tokenizer))
-    return read_token_files(spark, location).select("doc_id", "start", _token_count(), F.crc32("token_ids").alias("ids_crc32"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return read_token_files(spark, location).select("doc_id", "start", _token_count(), checksum)
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Adding up, for each document, the weights that a table too large to broadcast gives to its words or n-grams.
 
-The table stays sharded by feature, and documents join with it. A summary of fixed size spares the join most of its rows:
+The table stays sharded by feature, and documents join with it. A summary of fixed size spares the join most rows:
 each of its slots holds the most frequent feature that falls there, which is then never a hot join key, and a Bloom
 filter of the others, which rules out most features that the table lacks. Neither changes a sum.
 """
@@ -26,12 +26,12 @@ FILTER_SHIFTS = (34, 42, 50)
 
 TERMS = "doc_key long, variant long, feature long, times long, n_tokens long, found long, subtotal double"
 
-# From texts to each one's number of tokens (at least one), all their 64-bit features, and the bounds of each text in those.
+# From texts to each one's number of tokens (at least one), all their 64-bit features, and each text's bounds in those.
 Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def sum_weights(texts: DataFrame, table: DataFrame, featurize: Featurizer) -> DataFrame:
-    """For each key of the keyed ``texts``: ``n_tokens``, how many features were ``found``, and their weights' ``total``.
+    """For each key of the ``texts``: ``n_tokens``, how many features were ``found``, and their weights' ``total``.
 
     ``table`` is stored and has distinct values of ``feature``, each with a ``weight`` and a ``frequency``.
     """
@@ -49,7 +49,8 @@ def sum_weights(texts: DataFrame, table: DataFrame, featurize: Featurizer) -> Da
         F.sum(F.col("found") + F.when(F.col("weight").isNotNull(), F.col("times")).otherwise(0)).alias("found"),
         F.sum(F.col("subtotal") + F.col("times") * F.coalesce("weight", F.lit(0.0))).alias("total"),
     )
-    return sums.selectExpr(*KEY, "n_tokens div copies AS n_tokens", "found div copies AS found", "total / copies AS total")
+    per_copy = "n_tokens div copies AS n_tokens", "found div copies AS found", "total / copies AS total"
+    return sums.selectExpr(*KEY, *per_copy)
 
 
 def _summarise(table: DataFrame) -> np.ndarray:

@@ -13,7 +13,7 @@ WIDTHS = np.geomspace(0.25, 512, 89)
 
 @dataclass(frozen=True)
 class StableHash:
-    """A function cuts one random direction into slots of ``width``, and a table's bucket is the slots of all its functions.
+    """A function cuts a random direction into slots of ``width``. A table's bucket is the slots of all its functions.
 
     A bucket's key is linear in its slots, so that moving to the next slot adds or subtracts one multiplier.
     """
@@ -62,7 +62,7 @@ class StableHash:
         return float((probed == self.buckets(neighbours)[..., None]).any(axis=(1, 2)).mean())
 
     def narrowed(self, queries: np.ndarray, neighbours: np.ndarray, owners: np.ndarray, recall: float) -> "StableHash":
-        """The same tables with the narrowest slots that still reach a recall on known neighbours, found by bisection."""
+        """The same tables with the narrowest slots that still reach a recall on known neighbours, by bisection."""
         low, high = 0, len(WIDTHS) - 1
         while low < high:
             middle = (low + high) // 2

@@ -54,9 +54,10 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal out a table whose files are too few and too small to give every core a share of work that is heavy per row."""
+    """Deal out a table whose files are too few and too small to give every core a share of heavy work."""
     spark, paths = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 0 < len(paths) <= cores // 2 and all(files.size_in_bytes(spark, unquote(path)) < SMALL_FILE_BYTES for path in paths):
+    sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
+    if 0 < len(paths) <= cores // 2 and max(sizes) < SMALL_FILE_BYTES:
         return table.repartition(cores)
     return table

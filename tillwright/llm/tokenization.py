@@ -21,7 +21,7 @@ STRINGS_PER_CALL = 256
 
 
 class TextEncoder:
-    """A tokenizer that, if it is plain byte-level BPE, encodes each distinct word once instead of every text in full."""
+    """A tokenizer that, if it is plain byte-level BPE, encodes each distinct word once and not every text in full."""
 
     def __init__(self, tokenizer_file: bytes):
         # Spark already runs one task for each core.
@@ -90,7 +90,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter.get("add_prefix_space", True)
         and not settings.get("normalizer")
         and all(token["special"] for token in settings.get("added_tokens", []))
-        and not any(settings["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
 
 
@@ -98,7 +98,7 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each position in some strings laid end to end, whether the GPT-2 pattern is sure to split there.
 
     That holds after the last ASCII letter before any other ASCII character, and before an ASCII blank that is followed,
-    within its own string, by something solid. Control characters and those that begin with C2, E1, E2 or E3 may be blanks.
+    within its own string, by something solid. Control characters and those that begin with C2 or E1 to E3 may be blank.
     """
     letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
     blank = (data == 32) | (data - np.uint8(9) <= 4)

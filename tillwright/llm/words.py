@@ -26,7 +26,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, lower: bool) -> "Words":
-        """Split at spaces and at the characters from tab to carriage return, optionally putting A to Z in lower case."""
+        """Split at spaces and at the characters from tab to carriage return, optionally with A to Z in lower case."""
         texts = texts.cast(pa.string())
         # Eight spaces keep the texts apart and let any word be read eight bytes at a time.
         data, offsets = unpack(pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, "", " " * 8))
