@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.corpus import KEY, Corpus, doc_id, unicode_text
@@ -80,11 +80,8 @@ def _split_trusted(corpus: Corpus, trusted: DataFrame, bound: int | None) -> tup
 
 
 def _thresholds(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each language's threshold. Its window sees a few thousand steps at most, however common the language is."""
-    step = F.ceil(F.col("log_perplexity") * STEPS_PER_DECADE).alias("step")
-    histogram = held_out.where("log_perplexity IS NOT NULL").groupBy("language", step).count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("step")) >= settings.quantile * F.sum("count").over(language)
-    threshold = settings.margin * F.pow(10.0, F.min("step") / STEPS_PER_DECADE)
-    upper_steps = histogram.withColumn("reached", reached).where("reached")
-    return upper_steps.groupBy("language").agg(threshold.alias("threshold"))
+    """Each language's threshold. Tasks count the documents on each step, so a common language costs no more."""
+    step = f"ceil(log_perplexity * {STEPS_PER_DECADE})"
+    quantile = F.expr(f"percentile_disc({settings.quantile}D) WITHIN GROUP (ORDER BY {step})")
+    threshold = settings.margin * F.pow(10.0, quantile / STEPS_PER_DECADE)
+    return held_out.groupBy("language").agg(threshold.alias("threshold"))
