@@ -1,5 +1,9 @@
 """Folders in which files keep landing, as streams. Options such as ``maxBytesPerTrigger`` go to Spark's file source."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.schemas import CHECKOUT_FEED, SCORE_REQUESTS
@@ -30,5 +34,11 @@ def first_arrivals(checkouts: DataFrame) -> DataFrame:
     """Each checkout once, in the batch in which it first arrives.
 
     A copy may come any time later, so no watermark is safe. The state store keeps every ``feed_id``, and nothing else.
+    On a stream Spark would send all copies of a checkout to one task, so each task first drops those that it can see.
     """
-    return checkouts.dropDuplicates(["feed_id"])
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["feed_id"]), batch["feed_id"]))
+
+    return checkouts.mapInArrow(thinned, checkouts.schema).dropDuplicates(["feed_id"])
