@@ -110,8 +110,8 @@ def check_warehouse(warehouse: Snapshot) -> dict[str, int]:
     Keys may be text or integers, and money any kind of fraction. Spare columns are ignored. Tables and attributes that
     are absent count as empty, but there must be a sales fact.
     """
-    warehouse.schema("fact_sales")
-    complete = warehouse.create_missing(WAREHOUSE_TABLES)
+    optional = {table: layout for table, layout in WAREHOUSE_TABLES.items() if table != "fact_sales"}
+    complete = warehouse.create_missing(optional)
     tables = {table: complete.read(table) for table in WAREHOUSE_TABLES}
     if mistyped := mistyped_columns(tables):
         raise ConstraintError(f"missing, or not of a usable type: {', '.join(mistyped)}")

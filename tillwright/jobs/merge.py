@@ -43,7 +43,7 @@ def not_yet_quarantined(refused: DataFrame, warehouse: Snapshot, table: str) ->
     """Leave out the rows that an earlier run has already put in that quarantine table."""
     if not warehouse.parts(table):
         return refused
-    return refused.exceptAll(warehouse.read(table).select(*refused.columns))
+    return refused.to(warehouse.schema(table)).exceptAll(warehouse.read(table))
 
 
 def _new_sales(screened: DataFrame, warehouse: Snapshot) -> dict[str, DataFrame]:

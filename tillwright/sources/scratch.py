@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not is_local(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="tillwright-")
+            folder = _make_own_folder(spark, tempfile.gettempdir())
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,10 +37,7 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     run = (spark.sparkContext.applicationId, shared)
     with _lock:
         if run not in _run_folders:
-            _run_folders[run] = f"{shared}/tillwright-{uuid.uuid4().hex}"
-            file_system, path = files.resolve(spark, _run_folders[run])
-            file_system.mkdirs(path)
-            file_system.deleteOnExit(path)
+            _run_folders[run] = _make_own_folder(spark, shared)
     return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
 
 
@@ -82,3 +79,12 @@ def land(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     location = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_location(spark, "table")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def _make_own_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder under a new name, to be removed when the application ends."""
+    folder = f"{parent}/tillwright-{uuid.uuid4().hex}"
+    file_system, path = files.resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
