@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from tests.llm.samples import documents, odd_documents, prose, words_of
 from tests.support import in_order, rows_of
 from tillwright.llm import near_dedup, queries
+from tillwright.llm.batches import BATCH_BYTES_SETTING
 from tillwright.llm.components import connected_components
 from tillwright.llm.minhash import HASH, MinHash
 from tillwright.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -45,8 +47,10 @@ def test_the_query_matches_all_pairs(spark, given_dir):
     assert rows_of(queries.near_duplicates(spark, given_dir)) == expected
 
 
-def test_crowded_buckets_around_the_threshold_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 8)
+def test_crowded_buckets_around_the_threshold_lose_no_link(spark, monkeypatch, settings):
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 8)
+    monkeypatch.setattr(near_dedup, "SEAT_BYTES", 200)
+    settings({BATCH_BYTES_SETTING: "5000"})
     words = prose(1, 700).split()
     chain = [" ".join(words[start : start + 100]) for start in range(0, 600, 10)]
     variants = [edited(prose(2, 150), seed, 2 + seed % 4) for seed in range(150)]
@@ -56,6 +60,14 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, monkeypatch):
     assert rows_of(find_near_duplicates(documents(spark, rows))) == expected
 
 
+def test_texts_just_outside_a_large_group_do_not_travel_once_for_each_member(spark):
+    rows = [(seed, edited(prose(3, 100), seed, 1 if seed < 300 else 3)) for seed in range(360)]
+    with mock.patch.object(near_dedup, "compare_in_tiles", wraps=near_dedup.compare_in_tiles) as compare:
+        found = rows_of(find_near_duplicates(documents(spark, rows)))
+    assert found == all_pairs(rows)
+    assert sum(call.args[0].count() for call in compare.call_args_list if "text" in call.args[0].columns) < 3000
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     texts = ["a b c d e f g h", "A b  c d e f g", "a b c d e f g h i j", "x y", "X\ny", "x y z", "Ä", "ä", "", None]
     result = rows_of(find_near_duplicates(documents(spark, enumerate(texts))))

@@ -18,14 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lot = F.xxhash64(F.lit(len(moves)), "neighbour")
         moves.append(store(ends.groupBy("node").agg(F.min_by("neighbour", lot).alias("component"))))
-        edges = store(contract(edges, moves[-1]))
+        edges = store(_contract(edges, moves[-1]))
     components = moves.pop() if moves else edges.toDF("node", "component")
     for earlier in reversed(moves):
         components = store(relabel(earlier, "component", components))
     return components
 
 
-def contract(links: DataFrame, components: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, components: DataFrame) -> DataFrame:
     """The distinct links that remain between the stored components."""
     renamed = relabel(relabel(links, "a", components), "b", components)
     return renamed.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

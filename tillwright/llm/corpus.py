@@ -1,6 +1,6 @@
 """Telling documents apart, so that verdicts reached on narrow tables can be brought back to the texts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +71,13 @@ class Corpus:
     def without(self, dropped: DataFrame) -> "Corpus":
         """The corpus less the documents whose keys are given."""
         kept = self.packed().join(sized(store(dropped.select(*KEY).distinct())), KEY, "left_anti")
-        return Corpus(kept.select("document.*"), self.ambiguous, self.variant)
+        return replace(self, rows=kept.select("document.*"))
 
-    def once_each(self) -> DataFrame:
-        """One row for each key. Only the rows with ambiguous ids are shuffled."""
-        repeats = Corpus(self.rows.where(self.ambiguous), self.ambiguous, self.variant).packed()
+    def once_each(self) -> "Corpus":
+        """The corpus with one row for each key. Only the rows with ambiguous ids are shuffled."""
+        repeats = replace(self, rows=self.rows.where(self.ambiguous)).packed()
         chosen = repeats.groupBy(*KEY).agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
-        return self.rows.where(~self.ambiguous).union(chosen.select("document.*"))
+        return replace(self, rows=self.rows.where(~self.ambiguous).union(chosen.select("document.*")))
 
 
 def mark_repeats(numbered: DataFrame) -> DataFrame:

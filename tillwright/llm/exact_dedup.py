@@ -56,7 +56,7 @@ def find_exact_duplicates(documents: DataFrame, bucket_capacity: int | None = No
 def drop_exact_duplicates(documents: DataFrame, bucket_capacity: int | None = None, key_bits: int = 60) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
     corpus = Corpus.of(documents)
-    return corpus.without(_verdicts(corpus, bucket_capacity, key_bits).where("NOT is_keeper")).once_each()
+    return corpus.without(_verdicts(corpus, bucket_capacity, key_bits).where("NOT is_keeper")).once_each().rows
 
 
 def grow_directory(keys: DataFrame, capacity: int, key_bits: int) -> Directory:

@@ -1,13 +1,16 @@
 """MinHash signatures, and their sequential Bayesian comparison (Satuluri and Parthasarathy, 2012)."""
 
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+from tillwright.llm.batches import bounds_of, pack
 from tillwright.llm.words import Words, mix
 
 # A signature keeps 16 bits of each minimum. Chance agreements only make pairs look more alike, so they lose no link.
@@ -53,8 +56,7 @@ class MinHash:
         sizes, fingerprints, signatures = [], [], []
         for first, end in pairwise(words.bounds.tolist()):
             length = max(1, min(self.shingle_words, end - first))
-            shingles = np.sort(runs[length - 1][first : end - length + 1])
-            shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)]]
+            shingles = _distinct(runs[length - 1][first : end - length + 1])
             sizes.append(len(shingles))
             fingerprints.append(xxhash.xxh3_128_digest(shingles))
             signatures.append(self._signature(shingles).tobytes())
@@ -70,6 +72,11 @@ class MinHash:
             pairs, matches, done = pairs[matches >= needed], matches[matches >= needed], seen
         return pairs
 
+    def first_shared_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each row of two signature matrices, the first band in which they agree throughout."""
+        agree = left == right
+        return reduce(np.logical_and, (agree[:, row :: self.band_rows] for row in range(self.band_rows))).argmax(axis=1)
+
     @cached_property
     def matches_needed(self) -> dict[int, int]:
         """For the number of hashes seen after each batch, the fewest matches with which a pair stays.
@@ -87,15 +94,32 @@ class MinHash:
             needed[seen] = int(np.argmax(posterior >= self.miss_probability / len(looks)))
         return needed
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's shingles as words, without any hashing. Fewer words than a shingle has make one shingle."""
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))), strict=False))
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles, numbered by comparing their words, so that no hash can confuse two of them.
 
-    def linked(self, first: set, second: set) -> bool:
-        """The exact test on two sets of shingles."""
-        common = len(first & second)
-        return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
+        Fewer words than a shingle has make one shingle.
+        """
+        words, width = Words.of(texts, lower=True), self.shingle_words
+        numbered_words = pc.dictionary_encode(words.spellings()).indices.to_numpy()
+        padded = np.insert(numbered_words, words.bounds[1:].repeat(width), -1)
+        lengths = np.diff(words.bounds)
+        bounds = bounds_of(np.maximum(lengths - width + 1, lengths > 0))
+        firsts = words.bounds[:-1] + width * np.arange(len(lengths))
+        starts = np.arange(bounds[-1]) + (firsts - bounds[:-1]).repeat(np.diff(bounds))
+        shingles = np.lib.stride_tricks.sliding_window_view(padded, width)[starts].ravel()
+        numbers = pc.dictionary_encode(pack(shingles, width * np.arange(len(starts) + 1))).indices.to_numpy()
+        return [_distinct(numbers[start:end]) for start, end in pairwise(bounds.tolist())]
+
+    def linked(self, sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+        """Of some pairs of such sets, those that pass the exact test."""
+        sizes = np.array([len(shingles) for shingles in sets])
+        present, common = np.zeros(sizes.sum(), bool), []
+        for first, partners in groupby(pairs.tolist(), itemgetter(0)):
+            present[sets[first]] = True
+            common += [np.count_nonzero(present.take(sets[second])) for _, second in partners]
+            present[sets[first]] = False
+        common = np.array(common, np.int64)
+        return pairs[(common > 0) & (100 * common >= self.percent * (sizes[pairs].sum(axis=1) - common))]
 
     def _signature(self, shingles: np.ndarray) -> np.ndarray:
         odd = (shingles >> 32).astype(np.uint32) | 1
@@ -109,3 +133,8 @@ class MinHash:
     def _multipliers(self) -> np.ndarray:
         """Multiplying by an odd number permutes the odd 32-bit numbers, which suffices for values that are hashes."""
         return np.random.default_rng(self.seed).integers(0, 2**32, self.hashes, np.uint32) | 1
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]

@@ -70,8 +70,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, budget_share: float, max_
     queues = store(running_total(queued, ["source"], "queued", "queue_end").rows)
 
     sizes = rows.join(sized(queues), "source")
-    once_each = Corpus(corpus.once_each(), corpus.ambiguous, corpus.variant)
-    return Mix(once_each, sizes, _schedule(sizes.where("size > 0 AND target > 0"), budget, max_epochs, seed))
+    return Mix(corpus.once_each(), sizes, _schedule(sizes.where("size > 0 AND target > 0"), budget, max_epochs, seed))
 
 
 def _source() -> Column:

@@ -5,10 +5,12 @@ Groups need connections, not all links, so the work goes in three steps of which
 1. Documents with equal shingle sets become one node.
 2. Each node is compared with the most central node of each of its buckets. That is linear, and joins most groups.
 3. In buckets that still hold more than one group, all pairs from different groups are compared, in bounded tiles.
+
+Surviving pairs are not listed either. Similar nodes sit together in blocks of 64 seats, and a *visit* says in one bit
+mask which seats of a block a node may be linked to. For the exact test a text travels once per visit, not per pair.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.batches import SLICE_BYTES, map_batches, replaced, slices, unpack
-from tillwright.llm.components import connected_components, contract, relabel
-from tillwright.llm.corpus import KEY, Corpus, doc_id, mark_repeats, unicode_text, with_verdicts
+from tillwright.llm.components import connected_components, relabel
+from tillwright.llm.corpus import KEY, Corpus, doc_id, mark_repeats, unicode_text, whole_text, with_verdicts
 from tillwright.llm.minhash import HASH, MinHash
 from tillwright.llm.tables import sized, store, store_numbered
+from tillwright.llm.tiles import compare_in_tiles
+from tillwright.operators.ordering import running_total
+
+# A tile of signatures has about this many on each side.
+TILE_SIDE = 256
 
-# The members of a bucket are hashed into blocks of about this many, and a tile is one block against another.
-BLOCK_MEMBERS = 256
+# A text takes one of a block's seats for every so many bytes, which bounds the bytes in a tile of texts.
+SEATS = 64
+SEAT_BYTES = 16_384
 
-LINKS = "a long, b long"
+VISITS = "node long, block long, seats long"
 
 
 def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -41,12 +49,12 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
     corpus = Corpus.of(documents)
-    return corpus.without(_verdicts(corpus, minhash).where("NOT is_keeper")).once_each()
+    return corpus.without(_verdicts(corpus, minhash).where("NOT is_keeper")).once_each().rows
 
 
 def _verdicts(corpus: Corpus, minhash: MinHash) -> DataFrame:
     sketches = store_numbered(_sketches(corpus, minhash))
-    first = F.min(F.struct(*KEY, F.col("row").alias("node"), "signature")).alias("first")
+    first = F.min(F.struct(*KEY, F.col("row").alias("node"), "weight", "signature")).alias("first")
     nodes = store(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
     components = _components(corpus, nodes, minhash)
 
@@ -64,20 +72,23 @@ def _sketches(corpus: Corpus, minhash: MinHash) -> DataFrame:
         for batch in slices(batches, "text", SLICE_BYTES // 2):
             yield replaced(batch, "text", **minhash.sketch(batch["text"]))
 
-    layout = "doc_key long, variant long, doc_id long, n_shingles long, fingerprint binary, signature binary"
-    return map_batches(corpus.select(doc_id(), unicode_text()), sketch, layout)
+    weight = F.least(F.floor(F.octet_length(whole_text()) / SEAT_BYTES) + 1, F.lit(SEATS)).alias("weight")
+    carried = "doc_key long, variant long, doc_id long, weight long"
+    layout = f"{carried}, n_shingles long, fingerprint binary, signature binary"
+    return map_batches(corpus.select(doc_id(), weight, unicode_text()), sketch, layout)
 
 
 def _components(corpus: Corpus, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The stored component of every node that has a link."""
+    texts, signatures = corpus.once_each().select(unicode_text()), nodes.select("node", "signature")
     members = _bucket_members(nodes, minhash)
-    signatures = nodes.select("node", "signature")
-    spokes = _plausible_pairs(_pairs_with_centres(members), signatures, minhash)
-    early = connected_components(_confirmed(spokes, corpus, nodes, minhash))
+    seated = _seat(members, nodes)
+    visits = _visits_to_centres(members, seated, signatures, minhash)
+    early = connected_components(_confirmed(visits, seated, texts, minhash))
 
-    grouped = store(relabel(members.withColumn("component", F.col("node")), "component", early))
-    rest = _plausible_pairs_in_tiles(_tiles(grouped, signatures), minhash)
-    late = connected_components(contract(_confirmed(rest, corpus, nodes, minhash), early))
+    seated = store(relabel(seated, "component", early))
+    visits = _visits_in_tiles(_signature_tiles(members, seated, signatures), minhash)
+    late = connected_components(_confirmed(visits, seated, texts, minhash))
     return store(relabel(early, "component", late).union(late.join(sized(early), "node", "left_anti")))
 
 
@@ -95,95 +106,107 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     return store(banded.join(sized(shared), "bucket"))
 
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair each member with the one in its bucket that meets the most nodes overall, which is usually the original."""
-    reach = store(members.groupBy("node").agg(F.sum("size").alias("reach")))
-    centre = F.max(F.struct("reach", "node"))["node"].alias("a")
-    centres = store(members.join(sized(reach), "node").groupBy("bucket").agg(centre))
-    return members.join(sized(centres), "bucket").select("a", F.col("node").alias("b")).where("a != b").distinct()
+def _seat(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each member a ``block``, a ``seat`` bit in it, and a ``component`` of its own.
+
+    Members sit next to those with the same largest bucket. ``reach`` is how many nodes a member meets in all buckets.
+    """
+    home = F.max(F.struct("size", "bucket")).alias("home")
+    measured = members.groupBy("node").agg(F.sum("size").alias("reach"), home)
+    weighed = store(measured.join(nodes.select("node", *KEY, "weight"), "node"))
+    lined_up = running_total(weighed, ["home", "node"], "weight", "place").rows
+    seat = f"place div {SEATS} AS block", f"shiftleft(1L, int(place % {SEATS})) AS seat"
+    return store(lined_up.selectExpr("node", *KEY, "weight", "reach", *seat, "node AS component"))
+
 
+def _visits_to_centres(members: DataFrame, seated: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    """Compare each member with the one of greatest reach in its bucket, which is usually the original of the others."""
 
-def _plausible_pairs(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
     def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "left"):
-            left, right = (_matrix(batch[side], minhash) for side in ("left", "right"))
-            survivors = minhash.plausible(left, right, np.arange(len(batch)).repeat(2).reshape(-1, 2))
-            yield batch.select(["a", "b"]).take(survivors[:, 0].copy())
+        for batch in batches:
+            own, central = (_matrix(batch[side], minhash) for side in ("signature", "central"))
+            survivors = minhash.plausible(own, central, np.arange(len(batch)).repeat(2).reshape(-1, 2))
+            yield batch.select(["node", "block", "seats"]).take(survivors[:, 0].copy())
 
-    return map_batches(_with_both(pairs, signatures), prune, LINKS)
+    ranked = members.join(sized(seated.select("node", "reach", "block", "seat")), "node")
+    centre = F.max(F.struct("reach", F.col("node").alias("centre"), "block", F.col("seat").alias("seats")))
+    centres = store(ranked.groupBy("bucket").agg(centre.alias("best")).select("bucket", "best.*").drop("reach"))
+    pairs = members.join(sized(centres), "bucket").where("node != centre").drop("bucket", "size").distinct()
+    signed = pairs.join(signatures, "node").join(signatures.toDF("centre", "central"), "centre")
+    return map_batches(signed, prune, VISITS)
 
 
-def _tiles(grouped: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Lists of ``members`` that between them hold every pair from different components of a bucket.
+def _signature_tiles(members: DataFrame, seated: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Tiles that between them hold every pair from different components of a bucket.
 
-    Each such pair has an outsider, a node that is not in the bucket's largest component. So only outsiders stand on the
-    ``left`` of a tile, and a huge group costs no more than its size for each block of outsiders.
+    Each such pair has an outsider, a node that is not in the bucket's largest component. So only outsiders are guests,
+    and a huge group costs no more than its size for each tile's worth of them.
     """
-    counts = grouped.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))
+    grouped = members.join(sized(seated.select("node", "component", "block", "seat")), "node")
+    counts, largest = grouped.groupBy("bucket", "component").count(), F.max(F.struct("count", "component"))
     outsiders = (F.sum("count") - largest["count"]).alias("outsiders")
     mixed = store(counts.groupBy("bucket").agg(largest["component"].alias("main"), outsiders).where("outsiders > 0"))
-    members = grouped.join(sized(mixed), "bucket").join(signatures, "node")
-
-    def places(left: bool, own_side: str, other_side: str) -> Column:
-        own = F.pmod(F.xxhash64("node"), F.ceil(F.col(own_side) / BLOCK_MEMBERS))
-        others = F.sequence(F.lit(0), F.ceil(F.col(other_side) / BLOCK_MEMBERS) - 1)
-        tiles = F.transform(others, lambda other: F.array(own, other) if left else F.array(other, own))
-        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(left).alias("left")))
-
-    outsider = F.col("component") != F.col("main")
-    on_the_right = places(False, "size", "outsiders")
-    all_places = F.when(outsider, F.concat(on_the_right, places(True, "outsiders", "size"))).otherwise(on_the_right)
-    sides = members.withColumn("outsider", outsider)
-    placed = sides.select("bucket", "node", "component", "outsider", "signature", F.inline(all_places))
-    member = F.struct("node", "component", "outsider", "left", "signature")
-    return placed.groupBy("bucket", "tile").agg(F.collect_list(member).alias("members")).drop("tile")
-
-
-def _plausible_pairs_in_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """Compare within each tile. A surviving pair is reported only by the first band that it shares."""
-
-    def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, offsets = batch["members"].values, batch["members"].offsets.to_numpy()
-            names = ("node", "component", "outsider", "left")
-            node, component, outsider, left = (members.field(name).to_numpy(zero_copy_only=False) for name in names)
-            signatures = _matrix(members.field("signature"), minhash)
-            for bucket, start, end in zip(batch["bucket"].to_pylist(), offsets, offsets[1:], strict=False):
-                rows, columns = (start + np.flatnonzero(side) for side in (left[start:end], ~left[start:end]))
-                apart = component[rows, None] != component[columns]
-                row, column = np.nonzero(apart & (~outsider[columns] | (node[rows, None] < node[columns])))
-                pairs = minhash.plausible(signatures, signatures, np.column_stack([rows[row], columns[column]]))
-                if len(pairs):
-                    agree = signatures[pairs[:, 0]] == signatures[pairs[:, 1]]
-                    shared = agree.reshape(len(pairs), minhash.bands, -1).all(axis=2)
-                    pairs = pairs[~shared[:, : bucket % minhash.bands].any(axis=1)]
-                    yield pa.record_batch({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
-
-    return map_batches(tiles, prune, LINKS)
-
-
-def _confirmed(pairs: DataFrame, corpus: Corpus, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that pass the exact test. Only the texts of the nodes in a pair are fetched."""
-    pairs = store(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = store(nodes.select("node", *KEY).join(ends, "node"))
-    fetched = corpus.select(unicode_text()).join(sized(needed), KEY)
-    texts = store(fetched.select("node", F.col("text").cast("binary")).distinct())
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(minhash.shingles)
-        for batch in batches:
-            sides = zip(batch["left"], batch["right"], strict=True)
-            linked = [minhash.linked(shingles(left.as_py()), shingles(right.as_py())) for left, right in sides]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return map_batches(_with_both(pairs, texts), confirm, LINKS)
-
 
-def _with_both(pairs: DataFrame, per_node: DataFrame) -> DataFrame:
-    """Add the value that a table of nodes and values has for each end of a pair, as ``left`` and ``right``."""
-    return pairs.join(per_node.toDF("b", "right"), "b").join(per_node.toDF("a", "left"), "a")
+    def places(host: bool, own_side: str, other_side: str) -> Column:
+        own = F.pmod(F.xxhash64("block"), F.ceil(F.col(own_side) / TILE_SIDE))
+        others = F.sequence(F.lit(0), F.ceil(F.col(other_side) / TILE_SIDE) - 1)
+        tiles = F.transform(others, lambda other: F.xxhash64("bucket", *((own, other) if host else (other, own))))
+        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(host).alias("host")))
+
+    outsider, as_host = F.col("component") != F.col("main"), places(True, "size", "outsiders")
+    all_places = F.when(outsider, F.concat(as_host, places(False, "outsiders", "size"))).otherwise(as_host)
+    signed = grouped.join(sized(mixed), "bucket").join(signatures, "node").withColumn("outsider", outsider)
+    return signed.select("bucket", "node", "component", "outsider", "block", "seat", "signature", F.inline(all_places))
+
+
+def _visits_in_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Compare the signatures in each tile. A surviving pair is reported only by the first band that it shares."""
+
+    def prune(batch: pa.RecordBatch, all_pairs: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        names = ("bucket", "node", "component", "outsider", "block", "seat")
+        bucket, node, component, outsider, block, seat = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+        signatures, band = _matrix(batch["signature"], minhash), bucket % minhash.bands
+        for pairs in all_pairs:
+            guests, hosts = pairs.T
+            is_open = (component[guests] != component[hosts]) & (~outsider[hosts] | (node[guests] < node[hosts]))
+            guests, hosts = minhash.plausible(signatures, signatures, pairs[is_open]).T
+            is_first = minhash.first_shared_band(signatures[guests], signatures[hosts]) == band[guests]
+            found = pa.table({"node": node[guests], "block": block[hosts], "seats": seat[hosts]}).filter(is_first)
+            # A pair is found once, so the seats in a sum are all different bits.
+            visits = found.group_by(["node", "block"], use_threads=False).aggregate([("seats", "sum")])
+            yield from visits.rename_columns(found.column_names).to_batches()
+
+    return compare_in_tiles(tiles, prune, VISITS)
+
+
+def _confirmed(visits: DataFrame, seated: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The components ``a`` and ``b`` that the exact test links. Only the texts that a visit needs are fetched."""
+
+    def confirm(batch: pa.RecordBatch, all_pairs: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        component, seats = batch["component"].to_numpy(), batch["seats"].to_numpy()
+        sets = minhash.shingle_sets(batch["text"])
+        for pairs in all_pairs:
+            linked = minhash.linked(sets, pairs[seats[pairs[:, 0]] & seats[pairs[:, 1]] != 0])
+            yield pa.record_batch(list(np.unique(component[linked], axis=0).T.copy()), names=["a", "b"])
+
+    tiles = texts.join(sized(_text_tiles(visits, seated)), KEY).drop(*KEY)
+    return compare_in_tiles(tiles, confirm, "a long, b long")
+
+
+def _text_tiles(visits: DataFrame, seated: DataFrame) -> DataFrame:
+    """The keys of the texts in each tile: a block's visited members as hosts, and a share of its visitors as guests."""
+    merged = visits.groupBy("node", "block").agg(F.bit_or("seats").alias("seats"))
+    visitors = store(merged.join(sized(seated.select("node", *KEY, "component", "weight")), "node"))
+    shares = F.ceil(F.sum("weight") / SEATS).alias("shares")
+    blocks = sized(store(visitors.groupBy("block").agg(F.bit_or("seats").alias("visited"), shares)))
+    guests = visitors.join(blocks, "block").withColumn("share", F.pmod(F.xxhash64("node"), "shares"))
+    hosts = (
+        seated.join(blocks, "block")
+        .where("visited & seat != 0")
+        .withColumns({"seats": F.col("seat"), "share": F.explode(F.sequence(F.lit(0), F.col("shares") - 1))})
+    )
+    columns = [*KEY, "component", "seats", F.xxhash64("block", "share").alias("tile")]
+    return store(guests.select(*columns, F.lit(False).alias("host")).union(hosts.select(*columns, F.lit(True))))
 
 
 def _matrix(signatures: pa.Array, minhash: MinHash) -> np.ndarray:
