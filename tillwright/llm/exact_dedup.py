@@ -94,7 +94,7 @@ def _verdicts(corpus: Corpus, capacity: int | None, key_bits: int) -> DataFrame:
     capacity = capacity or max(SMALLEST_CAPACITY, keys.count() // (owners * BUCKETS_PER_OWNER))
     directory = grow_directory(keys, capacity, key_bits)
 
-    sharing = entries.join(keys.where("rows > 1"), "key", "left_semi")
+    sharing = entries.join(sized(keys.where("rows > 1").select("key")), "key", "left_semi")
     contested = store(sharing.select(*KEY, "key").distinct())
     texts = corpus.select(whole_text()).join(sized(contested), KEY).withColumn("text", normalised_text())
     index = _write_index(keys.where("rows = 1"), texts, directory, owners)
