@@ -47,8 +47,11 @@ class Architecture:
 
     def matrices(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector of weights or gradients."""
-        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in self.shapes.values()])[:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts, strict=True)}
+        views, start = {}, 0
+        for name, shape in self.shapes.items():
+            views[name] = vector[start : start + math.prod(shape)].reshape(shape)
+            start += views[name].size
+        return views
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random weights with a silent output, so that training starts from the supplied logits."""
@@ -152,7 +155,8 @@ class ForwardPass:
         embedded = self.attention.mT @ self._by_window(mixed) + scores.mT @ self.queries
         embedded[:, self.overlap :] += self._by_window(hidden + queries @ matrix["affinity"].T)
         cells = np.arange(of["embedding"].size).reshape(-1, width).take(self.inputs, axis=0)
-        np.add.at(of["embedding"].ravel(), cells.ravel(), embedded.ravel())
+        # On arrays that were unpickled in a task, np.add.at would take longer than all the rest together.
+        of["embedding"].ravel()[:] = np.bincount(cells.ravel(), embedded.ravel(), of["embedding"].size)
         return gradient
 
     def _by_window(self, rows: np.ndarray) -> np.ndarray:

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwright.session import set_if_unset
+
 Built = TypeVar("Built")
 
 # Work arrays are some ten times as large as their input, so tasks take their batches in slices of about this size.
@@ -24,13 +26,16 @@ BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` on batches of about one slice, unless the session has chosen their size itself.
 
-    Spark's default of 64 MB is held several times over, all of it outside the executor's heap. The result is lazy, so
-    the setting has to stay in the session.
+    Spark's default of 64 MB is held several times over, all of it outside the executor's heap. Workers outlive their
+    tasks, so each task also hands back the memory that Arrow has kept in reserve.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    set_if_unset(rows.sparkSession, BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(run, schema)
 
 
 def unpack(column: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -26,13 +26,13 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]]
     return total
 
 
-def count_ids(encoded: DataFrame, vocabulary_size: int) -> np.ndarray:
+def count_ids(encoded: DataFrame, vocabulary_size: int, id_type: np.dtype = TOKEN_ID) -> np.ndarray:
     """How often each id occurs in the packed ``token_ids`` of all rows."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(vocabulary_size, np.int64)
         for batch in slices(batches, "token_ids"):
-            ids = unpack(batch["token_ids"], TOKEN_ID)[0]
+            ids = unpack(batch["token_ids"], id_type)[0]
             if ids.max(initial=0) >= vocabulary_size:
                 raise ValueError(f"id {ids.max()} lies outside a vocabulary of {vocabulary_size}")
             counts += np.bincount(ids, minlength=vocabulary_size)
