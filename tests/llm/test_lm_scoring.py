@@ -15,8 +15,9 @@ from tests.support import assert_same_rows, rows_of
 from tillwright.llm import attention, queries
 from tillwright.llm.attention import Architecture, ForwardPass
 from tillwright.llm.batches import bounds_of
-from tillwright.llm.lm_scoring import AttentionModel, id_type, score_documents, train_attention_model
+from tillwright.llm.lm_scoring import AttentionModel, score_documents, train_attention_model
 from tillwright.llm.output_classes import OutputClasses, symbols_by_frequency
+from tillwright.llm.vocabulary import narrowest_id_type
 from tillwright.session import local_frame
 
 SHAPE = Architecture(symbols=9, width=4, classes=3, window=7, stride=4)
@@ -99,7 +100,7 @@ def test_the_fast_exponential_is_close_to_a_multiple_of_exp():
 def test_attention_learns_what_the_previous_token_cannot_tell(spark):
     # Each made-up text repeats three random ids, so a token equals the one three places before it.
     texts = [np.append(np.tile(np.random.default_rng(seed).integers(0, 4, 3), 50), 4) for seed in range(12_000)]
-    rows = [(number % 5 == 0, text.astype(id_type(4)).tobytes()) for number, text in enumerate(texts)]
+    rows = [(number % 5 == 0, text.astype(narrowest_id_type(4)).tobytes()) for number, text in enumerate(texts)]
     encoded = local_frame(spark, rows, "held_out boolean, token_ids binary").coalesce(2)
     shape = Architecture(symbols=5, classes=5)
     trained = train_attention_model(encoded.where("NOT held_out"), 4, shape)

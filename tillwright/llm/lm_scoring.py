@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.attention import Adam, Architecture, ForwardPass, Windows, window_batches
-from tillwright.llm.batches import map_batches, pack, per_worker, replaced, slices, unpack
+from tillwright.llm.batches import map_batches, per_worker, replaced, slices, unpack
 from tillwright.llm.corpus import KEY, Corpus, doc_id, unicode_text
 from tillwright.llm.output_classes import OutputClasses, symbols_by_frequency
 from tillwright.llm.tables import store
 from tillwright.llm.tallies import count_ids, sum_over_tasks
 from tillwright.llm.unigram import unigram_scores
-from tillwright.llm.vocabulary import TOKEN_ID, PieceCache, Vocabulary
+from tillwright.llm.vocabulary import PieceCache, Vocabulary, narrowest_id_type, repacked
 from tillwright.llm.words import Words
 
 BATCH_WINDOWS = 384
@@ -35,7 +35,10 @@ ROUNDS = ((1, 0.02), (3, 0.015), (8, 0.01), (20, 0.005))
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """A trained model. ``end_id`` closes every document and is the context before its first token."""
+    """A trained model. ``end_id`` closes every document and is the context before its first token.
+
+    It is also the largest id, and ``token_ids`` are packed as narrowly as it allows.
+    """
 
     shape: Architecture
     end_id: int
@@ -47,7 +50,7 @@ class AttentionModel:
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "token_ids"):
-                scores = self.log10_probabilities(*unpack(batch["token_ids"], id_type(self.end_id)))
+                scores = self.log10_probabilities(*unpack(batch["token_ids"], narrowest_id_type(self.end_id)))
                 yield replaced(batch, "token_ids", score=pa.array(scores))
 
         rows = encoded.drop("score")
@@ -69,7 +72,7 @@ class AttentionModel:
         """Learn from some rows. Returns their number of tokens, followed by the new weights times that number."""
         optimizer, shuffle, tokens = Adam(self.weights, rate), np.random.default_rng(seed), 0
         for batch in slices(batches, "token_ids"):
-            ids, bounds = unpack(batch["token_ids"], id_type(self.end_id))
+            ids, bounds = unpack(batch["token_ids"], narrowest_id_type(self.end_id))
             tokens += len(ids)
             for windows, _, forward in self._passes(optimizer.weights, ids, bounds, shuffle):
                 importance = windows.scored.ravel() / np.float32(BATCH_WINDOWS * self.shape.stride)
@@ -106,11 +109,6 @@ def score_documents(
     return model.score(encoded).join(baseline, KEY).select("doc_id", "held_out", *baseline.drop(*KEY).columns, "score")
 
 
-def id_type(end_id: int) -> np.dtype:
-    """How the model's ``token_ids`` are packed: as narrowly as they fit, because training reads them several times."""
-    return np.min_scalar_type(end_id)
-
-
 def subword_ids(texts: DataFrame, rank_file: bytes, end_id: int) -> DataFrame:
     """Replace ``text`` by the packed ``token_ids`` of its lower-cased words, each after one space, and the end."""
 
@@ -122,9 +120,8 @@ def subword_ids(texts: DataFrame, rank_file: bytes, end_id: int) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words.of(batch["text"], lower=True)
-            ids, bounds = unpack(cache().encode(words.spellings(), words.bounds), TOKEN_ID)
-            ended = np.insert(ids.astype(id_type(end_id)), bounds[1:], end_id)
-            yield replaced(batch, "text", token_ids=pack(ended, bounds + np.arange(len(bounds))))
+            ids = cache().encode(words.spellings(), words.bounds)
+            yield replaced(batch, "text", token_ids=repacked(ids, narrowest_id_type(end_id), end_id))
 
     return map_batches(texts, encode, texts.drop("text").withColumn("token_ids", F.lit(b"")).schema)
 
@@ -132,7 +129,7 @@ def subword_ids(texts: DataFrame, rank_file: bytes, end_id: int) -> DataFrame:
 def train_attention_model(encoded: DataFrame, end_id: int, shape: Architecture, seed: int = 0) -> AttentionModel:
     """Count the output layer's tables, then learn from every token once. ``end_id`` is the largest id."""
     documents = encoded.select("token_ids")
-    id_counts = count_ids(documents, end_id + 1, id_type(end_id))
+    id_counts = count_ids(documents, end_id + 1, narrowest_id_type(end_id))
     symbol_of = symbols_by_frequency(id_counts, shape.symbols)
     pair_counts = _count_pairs(documents, symbol_of, shape.symbols)
     output = OutputClasses.fit(symbol_of, id_counts, pair_counts, shape.classes)
@@ -156,7 +153,7 @@ def _count_pairs(documents: DataFrame, symbol_of: np.ndarray, symbols: int) -> n
         counts = np.zeros(symbols * symbols, np.int64)
         for batch in slices(batches, "token_ids"):
             # Every document closes with the end, so rolling the stream puts an end before each first token.
-            stream = symbol_of[unpack(batch["token_ids"], id_type(len(symbol_of) - 1))[0]].astype(np.intp)
+            stream = symbol_of[unpack(batch["token_ids"], narrowest_id_type(len(symbol_of) - 1))[0]].astype(np.intp)
             np.add.at(counts, np.roll(stream, 1) * symbols + stream, 1)
         return counts
 

@@ -16,7 +16,7 @@ from tillwright.llm.sharding import assign_shards
 from tillwright.llm.tables import spread
 from tillwright.llm.token_files import read_token_files, write_token_files
 from tillwright.llm.tokenization import tokenize_documents, vocabulary_size
-from tillwright.llm.vocabulary import TOKEN_ID, read_tokenizer_file
+from tillwright.llm.vocabulary import TOKEN_ID, narrowest_id_type, read_tokenizer_file
 from tillwright.sources.scratch import scratch_location
 
 # Vocabulary files in the folder TOKENIZER_DIR, and the id that closes each document in the token files.
@@ -118,8 +118,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in the scratch folder, and describe each document as it is read back."""
     tokenizer, location = read_tokenizer_file(TOKENIZER_FILE), scratch_location(spark, "tokens")
-    encoded = tokenize_documents(spread(read_documents(spark, data_dir)), tokenizer, END_ID)
-    write_token_files(encoded, location, vocabulary_size(tokenizer))
+    size = vocabulary_size(tokenizer)
+    id_type = narrowest_id_type(size - 1)
+    encoded = tokenize_documents(spread(read_documents(spark, data_dir)), tokenizer, END_ID, id_type)
+    write_token_files(encoded, location, size, id_type=id_type)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return read_token_files(spark, location).select("doc_id", "start", _token_count(), checksum)
 

@@ -42,8 +42,9 @@ def write_token_files(
     max_code_bits: int = 20,
     block_ids: int = 128,
     shards: int | None = None,
+    id_type: np.dtype = TOKEN_ID,
 ) -> None:
-    """Write ``doc_id`` and packed ``token_ids`` to a new location, in a code built from the counts of all ids.
+    """Write ``doc_id`` and ``token_ids``, packed as ``id_type``, to a new location, in a code built from all counts.
 
     Every row is written, repeated or not. Null ids come last, and null ``token_ids`` are empty. There are as many
     shards as shuffle partitions by default. Documents are coded before they are sorted, so the one shuffle moves only
@@ -55,13 +56,13 @@ def write_token_files(
     content = F.shiftright(F.xxhash64(token_ids), 2) + F.when(doc_id().isNull(), 1 << 62).otherwise(0)
     rows = store_numbered(encoded.select(doc_id(), doc_key, content.alias("content"), token_ids))
 
-    lengths = code_lengths(count_ids(rows, vocabulary_size), max_code_bits)
+    lengths = code_lengths(count_ids(rows, vocabulary_size, id_type), max_code_bits)
     code = per_worker(spark, HuffmanCode, lengths, block_ids)
     borders = _shard_borders(rows, shards or shuffle_width(spark))
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "token_ids", SLICE_BYTES // 4):
-            yield _compressed(batch, code(), borders)
+            yield _compressed(batch, id_type, code(), borders)
 
     in_order = (
         map_batches(rows, compress, f"{CODED}, doc_key long, content long")
@@ -108,8 +109,8 @@ def _shard_borders(rows: DataFrame, shards: int) -> np.ndarray:
     return np.array(sorted(map(tuple, firsts)), ORDER_TYPE)
 
 
-def _compressed(batch: pa.RecordBatch, code: HuffmanCode, borders: np.ndarray) -> pa.RecordBatch:
-    ids, bounds = unpack(batch["token_ids"], TOKEN_ID)
+def _compressed(batch: pa.RecordBatch, id_type: np.dtype, code: HuffmanCode, borders: np.ndarray) -> pa.RecordBatch:
+    ids, bounds = unpack(batch["token_ids"], id_type)
     data, byte_bounds, checkpoints = code.encode(ids, bounds)
     block_bounds = bounds_of(-(-np.diff(bounds) // code.block_ids))
     keys = np.rec.fromarrays([batch[name].to_numpy() for name in ORDER], ORDER_TYPE)

@@ -8,12 +8,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwright.llm.batches import bounds_of, map_batches, pack, per_worker, replaced, slices, unpack
 from tillwright.llm.corpus import doc_id, unicode_text
-from tillwright.llm.vocabulary import TOKEN_ID, PieceCache
+from tillwright.llm.vocabulary import TOKEN_ID, PieceCache, repacked
 
 # New pieces go to the library joined into strings of this many, which saves a third of its time.
 PIECES_PER_STRING = 64
@@ -60,20 +59,23 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of([len(text) for text in ids])
 
 
-def tokenize_documents(documents: DataFrame, tokenizer_file: bytes, end_id: int | None = None) -> DataFrame:
-    """A row for each input row: ``doc_id``, and the whole text's packed ``token_ids``, followed by ``end_id`` if given.
+def tokenize_documents(
+    documents: DataFrame, tokenizer_file: bytes, end_id: int | None = None, id_type: np.dtype = TOKEN_ID
+) -> DataFrame:
+    """A row for each input row: ``doc_id``, and the whole text's ``token_ids``, followed by ``end_id`` if given.
 
-    No special tokens are added, and their spellings in a text count as ordinary text. A null text is empty.
+    No special tokens are added, and their spellings in a text count as ordinary text. A null text is empty. The ids are
+    packed as ``id_type``, which must be wide enough for all of them.
     """
+    if max(vocabulary_size(tokenizer_file) - 1, end_id or 0) > np.iinfo(id_type).max:
+        raise ValueError(f"the ids do not fit in {id_type}")
     encoder = per_worker(documents.sparkSession, TextEncoder, tokenizer_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield replaced(batch, "text", token_ids=encoder().encode(batch["text"]))
+            yield replaced(batch, "text", token_ids=repacked(encoder().encode(batch["text"]), id_type, end_id))
 
-    ending = np.array([] if end_id is None else [end_id], TOKEN_ID).tobytes()
-    encoded = map_batches(documents.select(doc_id(), unicode_text()), encode, "doc_id long, token_ids binary")
-    return encoded.withColumn("token_ids", F.concat("token_ids", F.lit(ending)))
+    return map_batches(documents.select(doc_id(), unicode_text()), encode, "doc_id long, token_ids binary")
 
 
 def vocabulary_size(tokenizer_file: bytes) -> int:

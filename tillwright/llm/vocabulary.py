@@ -34,6 +34,19 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or "", name).read_bytes()
 
 
+def narrowest_id_type(largest_id: int) -> np.dtype:
+    """A packing that saves time and space wherever ids are stored for a while and read again."""
+    return np.min_scalar_type(largest_id)
+
+
+def repacked(token_ids: pa.Array, id_type: np.dtype, end_id: int | None) -> pa.Array:
+    """The same sequences in another packing, each followed by ``end_id`` if given."""
+    ids, bounds = unpack(token_ids, TOKEN_ID)
+    if end_id is None:
+        return pack(ids.astype(id_type), bounds)
+    return pack(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds)))
+
+
 class PieceCache:
     """A hash table of fixed size from pieces to their packed ids.
 
