@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import bounds_of, map_batches
+from tillwright.llm.batches import map_batches
 from tillwright.llm.stable_hashing import StableHash
 from tillwright.llm.tables import shuffle_width, sized, store, store_numbered
 from tillwright.operators.ordering import top_rows_per
@@ -25,6 +25,9 @@ SLICE_MEMBERS = 256
 CELL_VALUES = 4_000_000
 ROWS_AT_ONCE = 256
 
+# Far more than two ways of computing the same cosine can differ by.
+ROUNDING_MARGIN = 1e-10
+
 FOUND = "query_id long, vec_id long, score double"
 
 log = logging.getLogger(__name__)
@@ -57,32 +60,63 @@ def nearest_neighbours(
     drawn = StableHash.draw(dimension, tables, max(4, rows.bit_length() - 6), probes, seed)
     hashing = _fit(drawn, vectors, dimension, count, recall, fit_queries)
     cells = max(shuffle_width(vectors.sparkSession), math.ceil(rows * tables * dimension / CELL_VALUES))
-    visits = _visits(vectors, hashing, dimension, cells).join(vectors.drop("is_query"), "row")
+    visits = _visits(vectors, hashing, dimension, cells, count).join(vectors.drop("is_query"), "row")
     arranged = visits.repartitionById(cells, "cell").sortWithinPartitions("cell", "is_query")
     return _best(map_batches(arranged, partial(_search, dimension=dimension, count=count), FOUND), count)
 
 
 class _Cell:
-    """The rows that one task indexes, each with the buckets that brought it there."""
+    """The rows that one task indexes, listed under the buckets that brought them there."""
 
     def __init__(self, members: pa.RecordBatch, dimension: int):
-        self.ids, self.vectors = members["vec_id"].to_numpy(), _matrix(members["vector"], dimension)
-        buckets = members["buckets"].flatten().to_numpy()
-        order = np.argsort(buckets)
-        self._buckets, self._rows = buckets[order], members["buckets"].value_parent_indices().to_numpy()[order]
-
-    def candidates(self, buckets: np.ndarray) -> np.ndarray:
-        """The rows in any of some buckets, each once."""
-        starts, ends = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
-        bounds = bounds_of(ends - starts)
-        return np.unique(self._rows[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)])
+        members = members.sort_by("vec_id")
+        self._ids, self._vectors = members["vec_id"].to_numpy(), _matrix(members["vector"], dimension)
+        self._units, self._buckets = _units(self._vectors), _rows_by_bucket(members)
+
+    def search(self, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        """The best items for each query, merged from all buckets that it probes here.
+
+        A bucket meets all of its queries in one matrix product. Only the rows that rounding errors leave a chance of
+        being among a query's best go on to the exact ranking.
+        """
+        vectors = _matrix(queries["vector"], self._vectors.shape[1])
+        units, bars = _units(vectors), np.full(len(vectors), -np.inf)
+        probed = [(self._buckets.get(bucket, ()), asking) for bucket, asking in _rows_by_bucket(queries).items()]
+        candidates = [set() for _ in vectors]
+        for rows, asking in sorted(probed, key=lambda probe: -len(probe[0])):
+            if not len(rows):
+                break
+            cosines = units[asking] @ self._units[rows].T
+            if len(rows) > count:
+                bars[asking] = np.maximum(bars[asking], self._bars(cosines, rows, count))
+            for query, row in zip(*np.nonzero(cosines >= bars[asking, None]), strict=True):
+                candidates[asking[query]].add(rows[row])
+        searches = zip(queries["vec_id"].to_pylist(), vectors, map(list, candidates), strict=True)
+        return _found([_nearest(*query, self._ids[rows], self._vectors[rows], count) for *query, rows in searches])
+
+    def _bars(self, cosines: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray | float:
+        """For each query, a cosine that ``count`` items surely exceed, even if one more is the query itself."""
+        firsts = np.unique(self._ids[rows], return_index=True)[1]
+        if len(firsts) <= count:
+            return -np.inf
+        return np.partition(cosines.take(firsts, axis=1), -count - 1, axis=1)[:, -count - 1] - ROUNDING_MARGIN
+
+
+def _rows_by_bucket(visits: pa.RecordBatch) -> dict[int, np.ndarray]:
+    buckets = visits["buckets"].flatten().to_numpy()
+    order = np.argsort(buckets, kind="stable")
+    rows = np.arange(len(visits)).repeat(visits["buckets"].value_lengths())[order]
+    distinct, starts = np.unique(buckets[order], return_index=True)
+    spans = pairwise([*starts.tolist(), len(rows)])
+    return {bucket: rows[start:end] for bucket, (start, end) in zip(distinct.tolist(), spans, strict=True)}
 
 
 def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
     kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
     columns = F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"), is_query.alias("is_query")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return embeddings.select(*columns).where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0))
+    nonzero = F.exists("vector", lambda value: value != 0)
+    return embeddings.select(*columns).where(F.isnotnull("vec_id") & finite & nonzero)
 
 
 def _fit(hashing: StableHash, vectors: DataFrame, dimension: int, count: int, recall: float, bound: int) -> StableHash:
@@ -97,18 +131,20 @@ def _fit(hashing: StableHash, vectors: DataFrame, dimension: int, count: int, re
             yield _found([_nearest(*query, ids, matrix, count) for query in zip(query_ids, queries, strict=True)])
 
     truth = store(_best(map_batches(vectors, scan, FOUND), count))
-    known = vectors.join(sized(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("vector").alias("vector")).toArrow()
+    pairs = vectors.join(sized(truth), "vec_id").groupBy("query_id", "vec_id")
+    known = pairs.agg(F.min("vector").alias("vector")).toArrow()
     if not len(known):
         return hashing
-    examples = queries, _matrix(known["vector"].combine_chunks(), dimension), np.searchsorted(query_ids, known["query_id"])
+    neighbours = _matrix(known["vector"].combine_chunks(), dimension)
+    examples = queries, neighbours, np.searchsorted(query_ids, known["query_id"])
     fitted = hashing.narrowed(*examples, recall)
     log.info("slot width %.3g has recall %.3f on %d queries", fitted.width, fitted.recall(*examples), len(queries))
     return fitted
 
 
-def _visits(vectors: DataFrame, hashing: StableHash, dimension: int, cells: int) -> DataFrame:
-    """Each cell that a row goes to, as a member or as a query, with its buckets there. A vector travels once for each."""
-    index = store(_bucket_rows(vectors, hashing.buckets, dimension))
+def _visits(vectors: DataFrame, hashing: StableHash, dimension: int, cells: int, count: int) -> DataFrame:
+    """Each cell that a row goes to, as a member or as a query, with its buckets there."""
+    index = store(_bucket_rows(_without_spare_copies(vectors, count), hashing.buckets, dimension))
     directory = sized(store(index.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_MEMBERS).alias("slices"))))
     members = index.join(directory, "bucket").withColumn("slice", F.pmod(F.xxhash64("row"), "slices"))
     probed = _bucket_rows(vectors.where("is_query"), hashing.probe_sequences, dimension).join(directory, "bucket")
@@ -118,13 +154,20 @@ def _visits(vectors: DataFrame, hashing: StableHash, dimension: int, cells: int)
     return both.groupBy("row", "is_query", cell).agg(F.collect_list("bucket").alias("buckets"))
 
 
+def _without_spare_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Let the smallest ids stand for all copies of a vector. Ties go to them, so no other copy can enter any list."""
+    items = vectors.groupBy("vector", "vec_id").agg(F.min("row").alias("row"))
+    return top_rows_per(items, ["vector"], [F.asc("vec_id")], count + 1)
+
+
 def _bucket_rows(vectors: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], dimension: int) -> DataFrame:
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
                 some = batch[first : first + ROWS_AT_ONCE]
                 buckets = buckets_of(_matrix(some["vector"], dimension))
-                yield pa.record_batch({"row": some["row"].to_numpy().repeat(buckets[0].size), "bucket": buckets.ravel()})
+                rows = some["row"].to_numpy().repeat(buckets[0].size)
+                yield pa.record_batch({"row": rows, "bucket": buckets.ravel()})
 
     return map_batches(vectors, emit, "row long, bucket long")
 
@@ -132,17 +175,12 @@ def _bucket_rows(vectors: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarr
 def _search(batches: Iterable[pa.RecordBatch], dimension: int, count: int) -> Iterator[pa.RecordBatch]:
     """Load each cell's members, then stream its queries past them. A query visits only cells that have members."""
     cell = None
-    for (_, is_query), runs in groupby(_runs(batches), lambda run: (run["cell"][0].as_py(), run["is_query"][0].as_py())):
-        if not is_query:
+    roles = groupby(_runs(batches), lambda run: (run["cell"][0].as_py(), run["is_query"][0].as_py()))
+    for (_, is_query), runs in roles:
+        if is_query:
+            yield from (cell.search(run, count) for run in runs)
+        else:
             cell = _Cell(pa.concat_batches(list(runs)), dimension)
-            continue
-        for run in runs:
-            found = []
-            queries = zip(run["vec_id"].to_pylist(), _matrix(run["vector"], dimension), run["buckets"], strict=True)
-            for query_id, query, buckets in queries:
-                rows = cell.candidates(buckets.values.to_numpy())
-                found.append(_nearest(query_id, query, cell.ids[rows], cell.vectors.take(rows, axis=0), count))
-            yield _found(found)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +214,10 @@ def _best(found: DataFrame, count: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two. That changes no cosine and rules out overflow."""
     matrix = np.zeros((len(vectors), dimension))
