@@ -47,6 +47,15 @@ def test_a_vector_that_a_third_of_the_rows_share(spark):
     assert [row[2] for row in found if row[0] == 2985] == [0, 3, 6, 9, 12]
 
 
+def test_queries_far_from_all_others_still_fill_their_lists(spark):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(40, 32)).repeat(10, axis=0) + random.normal(0, 1e-3, (400, 32))
+    vectors[:20] = random.normal(size=(20, 32))
+    table = local_frame(spark, enumerate(vectors.tolist()), LAYOUT)
+    found = rows_of(nearest_neighbours(table, F.lit(True), 5, recall=0.85, tables=2, probes=1))
+    assert checked_recall(found, vectors, range(400)) >= 0.9
+
+
 def test_probes_come_in_the_order_of_their_cost():
     hashing, vector = StableHash.draw(6, tables=1, functions=5, probes=30, seed=0), np.arange(6.0)[None]
     position = hashing.directions[0] @ vector[0] / np.linalg.norm(vector) / hashing.width + hashing.shifts[0]

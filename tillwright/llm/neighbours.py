@@ -47,7 +47,8 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double precision. Ties go to the
     smaller id. Every row is indexed. The slot width is the narrowest at which a sample of at most ``fit_queries``
-    queries reaches ``recall``, measured against a brute-force search of all rows.
+    queries reaches ``recall``, measured against a brute-force search of all rows. A query whose buckets hold too few
+    rows to fill its list is compared with all rows instead, block by block.
 
     Rows take no part if their id or vector is null, or the vector is zero or has a null or non-finite component.
     Shorter vectors are padded with zeros. Rows that share an id are one item with the best score of any of them, and an
@@ -59,8 +60,23 @@ def nearest_neighbours(
     rows, dimension = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     drawn = StableHash.draw(dimension, tables, max(4, rows.bit_length() - 6), probes, seed)
     hashing = _fit(drawn, vectors, dimension, count, recall, fit_queries)
-    cells = max(shuffle_width(vectors.sparkSession), math.ceil(rows * tables * dimension / CELL_VALUES))
-    visits = _visits(vectors, hashing, dimension, cells, count).join(vectors.drop("is_query"), "row")
+    members, queries = store(_without_spare_copies(vectors, count)), vectors.where("is_query")
+    found = store(_probe(members, queries, hashing, count))
+
+    complete = found.where(F.col("rank") == count).select("query_id")
+    lonely = store(queries.join(complete, F.col("vec_id") == F.col("query_id"), "left_anti"))
+    if lonely.isEmpty():
+        return found
+    one_bucket = StableHash.draw(dimension, tables=1, functions=0, probes=1, seed=seed)
+    return found.join(complete, "query_id", "left_semi").union(_probe(members, lonely, one_bucket, count))
+
+
+def _probe(members: DataFrame, queries: DataFrame, hashing: StableHash, count: int) -> DataFrame:
+    """Index the members, and rank those that each query finds in the buckets that it probes."""
+    tables, _, dimension = hashing.directions.shape
+    cells = max(shuffle_width(members.sparkSession), math.ceil(members.count() * tables * dimension / CELL_VALUES))
+    vectors = _with_roles(members, queries.select(*members.columns))
+    visits = _visits(members, queries, hashing, dimension, cells).join(vectors, ["row", "is_query"])
     arranged = visits.repartitionById(cells, "cell").sortWithinPartitions("cell", "is_query")
     return _best(map_batches(arranged, partial(_search, dimension=dimension, count=count), FOUND), count)
 
@@ -142,22 +158,25 @@ def _fit(hashing: StableHash, vectors: DataFrame, dimension: int, count: int, re
     return fitted
 
 
-def _visits(vectors: DataFrame, hashing: StableHash, dimension: int, cells: int, count: int) -> DataFrame:
+def _visits(members: DataFrame, queries: DataFrame, hashing: StableHash, dimension: int, cells: int) -> DataFrame:
     """Each cell that a row goes to, as a member or as a query, with its buckets there."""
-    index = store(_bucket_rows(_without_spare_copies(vectors, count), hashing.buckets, dimension))
+    index = store(_bucket_rows(members, hashing.buckets, dimension))
     directory = sized(store(index.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_MEMBERS).alias("slices"))))
-    members = index.join(directory, "bucket").withColumn("slice", F.pmod(F.xxhash64("row"), "slices"))
-    probed = _bucket_rows(vectors.where("is_query"), hashing.probe_sequences, dimension).join(directory, "bucket")
-    queries = probed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    both = members.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
+    placed = index.join(directory, "bucket").withColumn("slice", F.pmod(F.xxhash64("row"), "slices"))
+    probed = _bucket_rows(queries, hashing.probe_sequences, dimension).join(directory, "bucket")
+    both = _with_roles(placed, probed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))))
     cell = F.pmod(F.xxhash64("bucket", "slice"), F.lit(cells)).cast("int").alias("cell")
-    return both.groupBy("row", "is_query", cell).agg(F.collect_list("bucket").alias("buckets"))
+    return both.groupBy("row", "is_query", cell).agg(F.collect_set("bucket").alias("buckets"))
+
+
+def _with_roles(members: DataFrame, queries: DataFrame) -> DataFrame:
+    return members.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
 
 
 def _without_spare_copies(vectors: DataFrame, count: int) -> DataFrame:
     """Let the smallest ids stand for all copies of a vector. Ties go to them, so no other copy can enter any list."""
     items = vectors.groupBy("vector", "vec_id").agg(F.min("row").alias("row"))
-    return top_rows_per(items, ["vector"], [F.asc("vec_id")], count + 1)
+    return top_rows_per(items, ["vector"], [F.asc("vec_id")], count + 1).drop("rank")
 
 
 def _bucket_rows(vectors: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], dimension: int) -> DataFrame:
