@@ -37,6 +37,9 @@ PLAIN_REPEATS = 2
 # The discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# The rare n-grams of all texts would fill about as much disk in a shuffle as the texts do in Parquet.
+SCORING_PASSES = 2
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -48,7 +51,7 @@ class KneserNeyModel:
 
     def score(self, texts: DataFrame) -> DataFrame:
         """For each key of the keyed texts, ``n_tokens`` (the words and one end) and ``log10_probability``."""
-        sums = sum_weights(texts, self.terms, partial(_features, order=self.order))
+        sums = sum_weights(texts, self.terms, partial(_features, order=self.order), SCORING_PASSES)
         probability = F.col("total") + F.col("n_tokens") * self.unknown_log10
         return sums.select(*KEY, "n_tokens", probability.alias("log10_probability"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.batches import SLICE_BYTES, map_batches, slices
 from tillwright.llm.corpus import KEY
 from tillwright.llm.tables import store
+from tillwright.operators.joins import union_all
 
 # At 24 bytes a slot, the summary never exceeds 24 MB. It has at most one slot for every two features.
 MAX_SLOT_BITS = 20
@@ -30,10 +31,11 @@ TERMS = "doc_key long, variant long, feature long, times long, n_tokens long, fo
 Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def sum_weights(texts: DataFrame, table: DataFrame, featurize: Featurizer) -> DataFrame:
+def sum_weights(texts: DataFrame, table: DataFrame, featurize: Featurizer, passes: int = 1) -> DataFrame:
     """For each key of the ``texts``: ``n_tokens``, how many features were ``found``, and their weights' ``total``.
 
-    ``table`` is stored and has distinct values of ``feature``, each with a ``weight`` and a ``frequency``.
+    ``table`` is stored and has distinct values of ``feature``, each with a ``weight`` and a ``frequency``. With
+    several ``passes``, each joins a share of the texts and frees its shuffle files before the next begins.
     """
     summary = texts.sparkSession.sparkContext.broadcast(_summarise(table))
 
@@ -41,7 +43,12 @@ def sum_weights(texts: DataFrame, table: DataFrame, featurize: Featurizer) -> Da
         for batch in slices(batches, "text", SLICE_BYTES // 4):
             yield from _terms(batch, summary.value, *featurize(batch["text"]))
 
-    asked = map_batches(texts.select(*KEY, "text"), emit, TERMS)
+    shares = (texts.where(F.pmod(F.xxhash64(*KEY), passes) == share).select(*KEY, "text") for share in range(passes))
+    return union_all(store(_joined_sums(map_batches(share, emit, TERMS), table)) for share in shares)
+
+
+def _joined_sums(asked: DataFrame, table: DataFrame) -> DataFrame:
+    """Look up what the summary left open and add up each text. A repeated row's terms came once for each copy."""
     terms = asked.join(table.select("feature", "weight"), "feature", "left")
     sums = terms.groupBy(*KEY).agg(
         F.count_if(F.col("n_tokens") > 0).alias("copies"),
