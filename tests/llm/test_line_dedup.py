@@ -1,5 +1,7 @@
 """Removal of repeated line chunks against a line-by-line version."""
 
+from itertools import product
+
 import pytest
 import xxhash
 
@@ -18,10 +20,13 @@ def spans_of(lines: list[str], chunking: Chunking) -> list[range]:
             rolling ^= (value << age | value >> (64 - age)) % 2**64
         if (rolling - 2**64 * (rolling >= 2**63)) % chunking.average_lines == 0:
             starts.append(last + 1)
-    chunks = map(range, starts, [*starts[1:], len(lines)])
+    chunks = [*map(range, starts, [*starts[1:], len(lines)]), range(len(lines))]
     spans = [span for span in chunks if sum(bool(words_of(lines[number])) for number in span) >= chunking.min_lines]
+    filled = [number for number, line in enumerate(lines) if words_of(line)]
+    spans += [range(first, last + 1) for first, last in zip(filled, filled[chunking.min_lines - 1 :])]
     longest = chunking.passage_words or float("inf")
-    return spans + [range(number, number + 1) for number, line in enumerate(lines) if len(words_of(line)) > longest]
+    spans += [range(number, number + 1) for number, line in enumerate(lines) if len(words_of(line)) > longest]
+    return sorted(set(spans), key=lambda span: span.start)
 
 
 def brute_force(rows: list[tuple], chunking: Chunking = Chunking()) -> list[tuple]:
@@ -56,6 +61,28 @@ def test_a_shared_block_goes_wherever_it_stands(spark, chunking):
         assert text.count("own") == shift and set(removed) >= {line + shift for line in inner}
 
 
+@pytest.mark.parametrize("edge, separator", [("", "\n"), ("\n \n", "\n\n")])
+def test_an_exact_copy_goes_whole(spark, edge, separator):
+    bodies = [separator.join(prose(100 * size + line, 20) for line in range(size)) for size in range(2, 30)]
+    texts = [edge + body + edge for body in bodies]
+    result = rows_of(remove_repeated_chunks(documents(spark, enumerate(texts * 2))))
+    assert [row[1] for row in result] == texts + [""] * len(texts)
+    assert all(removed == list(range(n_lines)) for _, _, n_lines, removed in result[len(texts) :])
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_a_shared_run_goes_whole_if_it_has_enough_lines(spark, min_lines):
+    rows, expected = [], []
+    for seed, (size, shift) in enumerate(product(range(1, 7), range(5))):
+        run = [prose(10 * seed + line, 18) for line in range(size)]
+        for number, lead in ((2 * seed, 2), (2 * seed + 1, shift)):
+            lines = [*(f"own {number} {line}" for line in range(lead)), *run, f"last {number}"]
+            rows.append((number, "\n".join(lines)))
+        expected += [[], list(range(shift, shift + size)) if size >= min_lines else []]
+    result = rows_of(remove_repeated_chunks(documents(spark, rows), Chunking(min_lines=min_lines)))
+    assert [row[3] for row in result] == expected
+
+
 def test_short_and_blank_lines_stay_but_a_repeated_passage_goes(spark):
     passage = prose(0, 51)
     rows = [(number, f"first {number}\nRegards\nsecond {number}\n{passage}\nlast {number}") for number in range(3)]

@@ -2,6 +2,9 @@
 
 A chunk ends where a rolling hash of the last few lines says so. Lines added or removed elsewhere in a document thus
 move no boundary, and a run that many documents share is cut alike in all of them, wherever it stands.
+
+Chunks alone leave holes: some are too short to go, and those at a run's edges take in the document's own lines. So the
+shortest run that may go is matched as well, from every line on. These runs overlap and cover any longer one whole.
 """
 
 from dataclasses import dataclass
@@ -19,9 +22,10 @@ from tillwright.operators.joins import broadcast_if_small
 class Chunking:
     """How lines are cut into chunks, and which chunks may go.
 
-    A boundary depends on ``window`` lines and comes every ``average_lines`` on average. Only chunks with ``min_lines``
-    lines that are not blank are removed, so a common heading or greeting stays. Where a paragraph is one line, it would
-    never fill a chunk: lines of over ``passage_words`` words therefore also count as chunks, unless that is None.
+    A boundary depends on ``window`` lines and comes every ``average_lines`` on average. A repeated run goes if it has
+    ``min_lines`` lines that are not blank, wherever the boundaries fall, so a common heading or greeting stays. Where a
+    paragraph is one line, it would never fill a chunk: lines of over ``passage_words`` words therefore also count as
+    chunks, unless that is None.
     """
 
     window: int = 2
@@ -35,7 +39,9 @@ class Chunking:
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove every occurrence of a chunk but the first, by id and then by line, within and across documents.
+    """Remove every occurrence of a run of lines but the first, by id and then by line, within and across documents.
+
+    Blank lines inside a run go with it. Those around it go only as part of a repeated chunk or a repeated whole text.
 
     Returns a row for each input row: ``doc_id``, the remaining ``text``, ``n_lines`` (before removal), and
     ``removed_lines`` (their numbers, from 0). Lines end at a line feed and compare exactly. A null text has no lines
@@ -62,7 +68,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
 
 def line_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The removable chunks of keyed texts: the ``first`` line of each, its number of ``lines`` and their ``hash``."""
+    """The removable spans of keyed texts: the ``first`` line of each, its number of ``lines`` and their ``hash``."""
     passages = F.array().cast("array<int>")
     if chunking.passage_words is not None:
         long_line = rf"^[{BLANKS}]*+(?:[^{BLANKS}]++[{BLANKS}]++){{{chunking.passage_words}}}[^{BLANKS}]"
@@ -80,12 +86,28 @@ def line_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     def chunk(first: Column, place: Column) -> Column:
         return _span(first, F.coalesce(F.get("starts", place + 1), F.size("hashes")) - first)
 
-    def long_enough(span: Column) -> Column:
-        return F.size(F.array_remove(_covered("filled", span), False)) >= chunking.min_lines
+    def shortest_run(last: Column, place: Column) -> Column:
+        first = F.col("filled_lines")[place]
+        return _span(first, last - first + 1)
+
+    def has_blank_edge(span: Column) -> Column:
+        return ~(F.col("filled")[span["first"]] & F.col("filled")[span["first"] + span["lines"] - 1])
 
-    bounded = hashed.withColumn("starts", F.filter(_line_numbers("hashes"), starts_chunk))
+    # A span that is listed twice would share its hash with itself, and have its bytes fetched for nothing.
+    def exceeds_shortest_run(span: Column) -> Column:
+        filled = F.size(F.array_remove(_covered("filled", span), False))
+        return (filled > chunking.min_lines) | ((filled == chunking.min_lines) & has_blank_edge(span))
+
+    bounded = hashed.select(
+        "*",
+        F.filter(_line_numbers("hashes"), starts_chunk).alias("starts"),
+        F.filter(_line_numbers("filled"), lambda number: F.col("filled")[number]).alias("filled_lines"),
+    )
+    whole = F.array(_span(F.lit(0), F.size("hashes")))
+    padded_text = F.filter(whole, lambda span: has_blank_edge(span) & (F.size("starts") > 1))
     spans = F.concat(
-        F.filter(F.transform("starts", chunk), long_enough),
+        F.filter(F.concat(F.transform("starts", chunk), padded_text), exceeds_shortest_run),
+        F.transform(F.slice("filled_lines", chunking.min_lines, F.size("filled_lines")), shortest_run),
         F.transform("passages", lambda number: _span(number, F.lit(1))),
     )
     found = bounded.select(*KEY, F.explode(F.transform(spans, _with_hash)).alias("span"))
