@@ -90,6 +90,11 @@ def test_short_and_blank_lines_stay_but_a_repeated_passage_goes(spark):
     assert [row[3] for row in result] == [[], [3], [3], [], []]
 
 
+def test_a_passage_inside_a_longer_line_stays(spark):
+    rows = [(1, prose(0, 60)), (2, f"Before. {prose(0, 60)} After.")]
+    assert rows_of(remove_repeated_chunks(documents(spark, rows))) == [(*row, 1, []) for row in rows]
+
+
 def test_a_long_text_that_repeats_itself(spark):
     rows = [(1, "\n".join(f"line {number % 5000}" for number in range(100_000)))]
     assert rows_of(remove_repeated_chunks(documents(spark, rows))) == brute_force(rows)

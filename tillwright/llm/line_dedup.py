@@ -42,6 +42,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     """Remove every occurrence of a run of lines but the first, by id and then by line, within and across documents.
 
     Blank lines inside a run go with it. Those around it go only as part of a repeated chunk or a repeated whole text.
+    Lines go or stay whole: a passage shared inside lines that otherwise differ is not found, however long it is.
 
     Returns a row for each input row: ``doc_id``, the remaining ``text``, ``n_lines`` (before removal), and
     ``removed_lines`` (their numbers, from 0). Lines end at a line feed and compare exactly. A null text has no lines
