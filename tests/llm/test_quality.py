@@ -83,6 +83,17 @@ def test_each_language_has_its_own_quantile(spark):
     assert rows_of(verdicts.where("lang = 'c'"), "threshold", "kept") == [(None, True)]
 
 
+def test_the_margin_fades_as_a_language_has_more_held_out_documents(spark):
+    languages = ["rare"] * 12 + ["middling"] * 400 + ["common"] * 3000
+    rows = [(number, prose(number, 8), language) for number, language in enumerate(languages)]
+    table = documents(spark, rows + [(-number, "", "rare") for number in range(1, 1000)])
+    verdicts = classify_quality(table, table).where("xxhash64(doc_id) >= 0 AND perplexity IS NOT NULL").collect()
+    for language, least, most in (("rare", 1.9, 2.01), ("middling", 1.2, 1.6), ("common", 1, 1.01)):
+        held_out = sorted((row.perplexity, row.threshold) for row in verdicts if row.lang == language)
+        quantile, threshold = held_out[math.ceil(0.995 * len(held_out)) - 1]
+        assert least <= threshold / quantile <= most
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     plain = [(100 + number, prose(100 + number, 50), (None, "en")[number % 2], "web") for number in range(20)]
     table = with_clashing_columns(documents(spark, ODD_ROWS + plain))

@@ -19,8 +19,9 @@ class QualitySettings:
 
     The model has n-grams up to ``order`` and learns from half of the trusted documents, chosen by the hash of their id,
     but from ``max_training_documents`` at most (None for no bound). All other trusted documents are held out. A
-    language's threshold is ``margin`` times the ``quantile`` of its held-out perplexities. The margin protects
-    languages with too few of them to show the tail.
+    language's threshold is the ``quantile`` of its n held-out perplexities, times ``1 + (margin - 1) * quantile ** n``.
+    The power is the chance that none of them lies beyond the true quantile. So the ``margin`` protects languages with
+    too few of them to show the tail, and fades as they grow in number.
     """
 
     order: int = 3
@@ -83,5 +84,6 @@ def _thresholds(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
     """Each language's threshold. Tasks count the documents on each step, so a common language costs no more."""
     step = f"ceil(log_perplexity * {STEPS_PER_DECADE})"
     quantile = F.expr(f"percentile_disc({settings.quantile}D) WITHIN GROUP (ORDER BY {step})")
-    threshold = settings.margin * F.pow(10.0, quantile / STEPS_PER_DECADE)
+    tail_unseen = F.pow(F.lit(settings.quantile), F.count("log_perplexity"))
+    threshold = (1 + (settings.margin - 1) * tail_unseen) * F.pow(10.0, quantile / STEPS_PER_DECADE)
     return held_out.groupBy("language").agg(threshold.alias("threshold"))
