@@ -8,9 +8,10 @@ import pytest
 
 from tests.support import assert_same_rows, data_folder, rows_of, stopped_before_publishing
 from tillwright.jobs import recommendations as jobs
-from tillwright.operators import bulk_baskets, joins
+from tillwright.operators import bulk_baskets, joins, leading_pairs, recommendations
 from tillwright.operators.baskets import basket, wide_basket
 from tillwright.operators.correlation import PurchaseMatrix, cobought_correlation, correlation_matrix, similar_products
+from tillwright.operators.level_search import LevelIndex
 from tillwright.operators.recommendations import recommend_products, recommend_strong_products
 from tillwright.session import local_frame
 from tillwright.sources.snapshots import Snapshot
@@ -79,6 +80,36 @@ def test_lists_stay_exact_when_nothing_may_be_broadcast(spark, monkeypatch, sett
     assert_same_rows(recommend_products(matrix_of(spark, sales, piece_size=32)).collect(), dense_lists(sales))
 
 
+def test_only_a_few_partners_of_each_product_reach_the_ranking(spark):
+    sales = random_sales(10, 100, 200, 4000)
+    with mock.patch.object(recommendations, "_complete_lists", wraps=recommendations._complete_lists) as ranking:
+        assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), dense_lists(sales))
+    assert ranking.call_args.args[0].count() <= 15 * 200
+
+
+@pytest.mark.parametrize(("bulk_buyers", "returns"), [(0, 0.5), (2, 0.1)])
+def test_lists_stay_exact_with_popular_products_and_short_batches(spark, monkeypatch, settings, bulk_buyers, returns):
+    monkeypatch.setattr(leading_pairs, "POPULAR_BUYERS", 8)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5" if bulk_buyers else "50"})
+    sales = random_sales(11, 80, 150, 900, bulk_buyers, returns)
+    assert_same_rows(recommend_products(matrix_of(spark, sales, piece_size=32)).collect(), dense_lists(sales))
+
+
+def test_products_returned_by_buyers_of_the_best_sellers_do_not_meet_the_whole_catalogue(spark, monkeypatch):
+    best_sellers = [(buyer, product, 1 + (buyer + product) % 3) for buyer in range(30) for product in range(8)]
+    returned = [(buyer, 100 + buyer, -1) for buyer in range(20)]
+    sales = best_sellers + returned + [(number, number, 1) for number in range(1000, 1400)]
+    search, found = LevelIndex.challengers, []
+
+    def recorded(*arguments):
+        found.append(search(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(LevelIndex, "challengers", recorded)
+    assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), dense_lists(sales))
+    assert found[0].where("product_id BETWEEN 100 AND 119").count() <= 20 * len(returned)
+
+
 def test_twins_recommend_each_other_and_constant_columns_vanish(spark):
     sales = [(1, 10, 2), (1, 11, 2), (1, 12, 3), (2, 12, 3), (2, 13, 0)]
     assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), [(10, 11, 1, 1.0), (11, 10, 1, 1.0)])

@@ -118,10 +118,10 @@ class PurchaseMatrix:
             )
         )
 
-    def entries(self, products: DataFrame) -> DataFrame:
-        """The basket rows of those products, each with its ``weight`` and its product's ``level``."""
+    def entries(self, products: DataFrame, *carried: str) -> DataFrame:
+        """The basket rows of those products, each with its ``weight`` and its product's ``level`` and ``carried``."""
         return lookup(self.basket, products, "product_id").selectExpr(
-            "customer_id", "product_id", "(mean_quantity - shift) * scale AS weight", "level"
+            "customer_id", "product_id", "(mean_quantity - shift) * scale AS weight", "level", *carried
         )
 
     def pairs(self, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

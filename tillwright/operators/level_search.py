@@ -2,14 +2,15 @@
 
 Such a pair scores minus the product of its levels. Products are sorted by level and cut into nested blocks, whose
 lowest and highest level bound the score of everything in them. A search only opens the blocks whose bound could still
-enter a list. Two products that are both ``in_bulk`` may share a bulk buyer, so they are never paired here.
+enter a list, and of those only the best few, however low the list's last place is. Two products that are both
+``in_bulk`` may share a bulk buyer, so they are never paired here.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import sql_double
@@ -19,6 +20,10 @@ from tillwright.operators.ordering import number_rows, top_rows_per
 
 FAN_OUT = 16
 
+# The best and the worst that a product scores by levels alone with the members of a block.
+_BEST = as_score("greatest(-level * low, -level * high)")
+_WORST = as_score("least(-level * low, -level * high)")
+
 
 @dataclass(frozen=True)
 class LevelIndex:
@@ -34,7 +39,7 @@ class LevelIndex:
         return cls(numbered.rows, numbered.count)
 
     def promising_pairs(self, count: int) -> DataFrame:
-        """At least ``count`` likely partners for each product, shaped like ``PurchaseMatrix.pairs``.
+        """At least ``count`` likely partners ``other_id`` for each product, with nothing ``shared``.
 
         The best by level are the same few for all products of one sign. Their scores give the search a bar to clear.
         """
@@ -49,27 +54,29 @@ class LevelIndex:
             self.products.withColumn("sign", F.expr("int(signum(level))"))
             .join(F.broadcast(leaders), ["sign", "in_bulk"])
             .where("product_id != other_id")
-            .selectExpr(
-                "least(product_id, other_id) AS product_id",
-                "greatest(product_id, other_id) AS other_id",
-                "0D AS shared",
-                "-level * other_level AS from_levels",
-            )
+            .selectExpr("product_id", "other_id", "0D AS shared", "-level * other_level AS from_levels")
         )
 
-    def challengers(self, last_places: DataFrame) -> DataFrame:
-        """Every pair whose levels alone outrank the last place of a product's list, with that ``score``.
+    def challengers(self, last_places: DataFrame, opposed: DataFrame, count: int) -> DataFrame:
+        """The best pairs whose levels alone outrank the last place of a product's list, with that ``score``.
 
-        A product that has no row in ``last_places`` is paired with all others.
+        A product that has no row in ``last_places`` has no place to outrank. ``opposed`` has a row for each partner of
+        a ``product_id`` that scores less than its level says. Enough are found to fill ``count`` places without those.
         """
-        bound = as_score("greatest(-level * low, -level * high)")
-        may_enter = f"NOT (in_bulk AND all_in_bulk) AND {score_key(bound)} + if(first_id < bar_id, 1, 0) > bar"
-        searches = self.products.join(last_places, "product_id", "left").selectExpr(
-            "product_id",
-            "level",
-            "in_bulk",
-            f"coalesce({score_key()}, {score_key(sql_double(-1))} - 1) AS bar",
-            "recommended_product AS bar_id",
+        may_enter = f"NOT (in_bulk AND all_in_bulk) AND {score_key(_BEST)} + if(first_id < bar_id, 1, 0) > bar"
+        searches = (
+            self.products.join(last_places, "product_id", "left")
+            .join(opposed.groupBy("product_id").agg(F.count("*").alias("opponents")), "product_id", "left")
+            .selectExpr(
+                "product_id",
+                "level",
+                "in_bulk",
+                f"coalesce({score_key()}, {score_key(sql_double(-1))} - 1) AS bar",
+                "recommended_product AS bar_id",
+                # One block may owe its bound to the product itself, and one that is partly in bulk to that part.
+                f"{count} + 2 + coalesce(opponents, 0) AS wanted",
+            )
+            .repartition("product_id")
         )
         sizes = [1]
         while sizes[-1] * FAN_OUT < self.count:
@@ -77,9 +84,10 @@ class LevelIndex:
         children = f"explode(sequence(block * {FAN_OUT}, block * {FAN_OUT} + {FAN_OUT - 1})) AS block"
         kept = searches.selectExpr("*", "0L AS block")
         for size in reversed(sizes):
-            kept = kept.selectExpr(*searches.columns, children).join(self._blocks(size), "block").where(may_enter)
+            opened = kept.selectExpr(*searches.columns, children).join(self._blocks(size), "block")
+            kept = _best_blocks(opened.where(may_enter))
         found = kept.where("product_id != first_id")
-        return found.selectExpr("product_id", "first_id AS recommended_product", f"{bound} AS score")
+        return found.selectExpr("product_id", "first_id AS recommended_product", f"{_BEST} AS score")
 
     def _blocks(self, size: int) -> DataFrame:
         """For every run of so many products: its smallest id, its range of levels, and whether all are in bulk."""
@@ -90,3 +98,14 @@ class LevelIndex:
             blocks = self.products.groupBy(F.expr(f"slot div {size}")).agg(*summaries)
         blocks = blocks.toDF("block", "first_id", "low", "high", "all_in_bulk")
         return broadcast_if_small(blocks, (self.count // size + 1) * len(blocks.columns))
+
+
+def _best_blocks(opened: DataFrame) -> DataFrame:
+    """Drop a product's block if ``wanted`` others each hold a member that outranks everything in it.
+
+    Some member always reaches a block's bound. That of smallest id is only sure to if all members score the same.
+    """
+    tied = F.expr(f"{score_key(_BEST)} = {score_key(_WORST)}")
+    best_first = [F.expr(score_key(_BEST)).desc(), F.when(tied, F.col("first_id"))]
+    standing = F.rank().over(Window.partitionBy("product_id", tied).orderBy(*best_first))
+    return opened.withColumn("standing", standing).where("standing <= wanted")

@@ -1,8 +1,9 @@
 """Recommendation lists from the correlation of buying patterns.
 
-Scoring every product against every other is never needed. Pairs with an ordinary common buyer come from the baskets.
-Large baskets are never expanded into pairs; ``bulk_baskets`` searches among their products instead. The pairs without
-any common buyer that matter are found by ``level_search``. The lists are exact.
+Scoring every product against every other is never needed. Of the pairs with an ordinary common buyer,
+``leading_pairs`` keeps those that can matter. Large baskets are never expanded into pairs; ``bulk_baskets`` searches
+among their products instead. The pairs without any common buyer that matter are found by ``level_search``. The lists
+are exact.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tillwright.functions.numbers import unit_hash
 from tillwright.operators.bulk_baskets import BulkBaskets
 from tillwright.operators.correlation import SCORE_SCALE, PurchaseMatrix, best_first, pair_score
 from tillwright.operators.joins import lookup, union_all
+from tillwright.operators.leading_pairs import leading_pairs
 from tillwright.operators.level_search import LevelIndex
 from tillwright.operators.ordering import top_rows_per
 from tillwright.sources.scratch import checkpoint
@@ -27,9 +29,10 @@ def recommend_products(matrix: PurchaseMatrix, count: int = 5) -> DataFrame:
     """
     products, ordinary, bulk = _set_large_baskets_aside(matrix)
     index = LevelIndex.of(products)
-    scored = _both_ways(
-        union_all([ordinary.pairs(ordinary.entries(index.products)), index.promising_pairs(count)])
-        .groupBy(*_PAIR)
+    scored = (
+        union_all([leading_pairs(ordinary, index, count), index.promising_pairs(count)])
+        .withColumnRenamed("other_id", "recommended_product")
+        .groupBy(*_ENTRY)
         .agg(pair_score(), F.sum("shared").alias("shared"))
     )
     if bulk:
@@ -97,14 +100,16 @@ def _set_large_baskets_aside(matrix: PurchaseMatrix) -> tuple[DataFrame, Purchas
 def _complete_lists(scored: DataFrame, index: LevelIndex, count: int) -> DataFrame:
     """Rank the given pairs, then let in any other pair whose levels beat a list's last place.
 
-    The search takes what a pair's levels give for its whole score. That is right for pairs that were not given. Given
-    pairs that score more than that and still missed the list cannot clear its bar either. That leaves those that score
-    less, because of returns: they are all kept, each as a group of its own, so that the search can be told of them.
+    The search takes what a pair's levels give for its whole score. For pairs that were not given, that is right or
+    too little to enter. Given pairs that score more than that and still missed the list cannot clear its bar either.
+    That leaves those that score less, because of returns: they are all kept, each as a group of its own, so that the
+    search can be told of them.
     """
     entries = scored.withColumn("opposed", F.expr("if(shared < 0, recommended_product, NULL)"))
     leading = top_rows_per(entries, ["product_id", "opposed"], best_first("recommended_product"), count)
-    known = checkpoint(leading.select(*_ENTRY, "score"))
-    challengers = index.challengers(_lists(known, count).where(F.col("rank") == count))
+    leading = checkpoint(leading.selectExpr(*_ENTRY, "score", "opposed IS NOT NULL AS opposed"))
+    known = leading.drop("opposed")
+    challengers = index.challengers(_lists(known, count).where(F.col("rank") == count), leading.where("opposed"), count)
     return _lists(known.unionByName(challengers.join(known, _ENTRY, "left_anti")), count)
 
 
