@@ -2,9 +2,12 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillwright.functions.csv_fields import Dialect, record_values
 from tillwright.jobs.running_totals import RunningTotals
 from tillwright.operators.constraints import orphans, unknown_keys
+from tillwright.operators.csv_lines import typed_rows
 from tillwright.operators.joins import lookup, missing_from
 from tillwright.operators.reports import sales_with_members
 from tillwright.plans import exports, fraud, recommendations, reports, revenue, segments, warehouse
@@ -85,6 +88,14 @@ def test_an_update_of_running_totals_reads_only_its_buckets(spark, tmp_path, fin
     assert "PushedFilters: [In(bucket" in final_plan(totals.stored_for(state, spark.range(10)))
 
 
+def test_csv_text_is_not_copied_through_the_conversion_of_the_numbers(spark, final_plan):
+    lines = spark.range(1).selectExpr("'Oslo,' || id AS line_text", "2 AS width", "array(0, 1) AS places")
+    split = lines.withColumn("fields", record_values(F.col("line_text")))
+    typed = typed_rows(split, StructType.fromDDL("city string, age int"), Dialect(["NA"]), [])
+    assert len([step for step in final_plan(typed).splitlines() if "city#" in step]) <= 2
+    assert typed.collect() == [("Oslo", 0, None, None)]
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, small_partitions, final_plan):
     numbers = spark.range(60_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")

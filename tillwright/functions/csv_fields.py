@@ -83,7 +83,10 @@ def split_fields(line: Column) -> Column:
 def record_values(record: Column) -> Column:
     """Like ``split_fields``, but a quote within an unquoted field is text, and an empty unquoted field is null."""
     written = F.when(~record.contains('"'), F.split(record, ",")).otherwise(_written_fields(record, _FIELD))
-    return F.transform(written, lambda field: F.when(field != "", _unquote(field)))
+    values = F.transform(written, lambda field: F.when(field != "", _unquote(field)))
+    # Spark interprets a lambda field by field, so records that need nothing from it go around it.
+    is_plain = ~record.contains('"') & ~F.concat(F.lit(","), record, F.lit(",")).contains(",,")
+    return F.when(is_plain, F.split(record, ",")).otherwise(values)
 
 
 def closed_field_count(text: Column) -> Column:

@@ -4,7 +4,7 @@ Every file has its own header, its line of lowest ``line_id``. Headers are joine
 layouts is handled in one scan and the lines of a huge file never have to meet in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,19 +78,26 @@ def typed_rows(split: DataFrame, layout: StructType, dialect: Dialect, carried:
     """
     fault = """CASE WHEN width IS NULL THEN 'malformed_header' WHEN fields IS NULL THEN 'malformed_quoting'
                     WHEN size(fields) != width THEN 'field_count' END AS fault"""
-    bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(layout.names))
-    texts = split.selectExpr(*carried, *bound, fault, "line_text")
-    present = texts.withColumns({field.name: dialect.present(field) for field in layout})
+
+    def with_texts(rows: DataFrame, names: Collection[str]) -> DataFrame:
+        texts = rows.withColumns({name: F.expr(f"get(fields, places[{layout.names.index(name)}])") for name in names})
+        return texts.withColumns({name: dialect.present(layout[name]) for name in names})
 
     values = {field.name: dialect.converted(field) for field in layout if dialect.converts(field)}
+    present = with_texts(split.selectExpr(*carried, "fields", "places", fault, "line_text"), values)
     failures = [f"if(`{name}` IS NOT NULL AND `_typed_{name}` IS NULL, 'bad_value:{name}', NULL)" for name in values]
     checked = present.withColumns({f"_typed_{name}": value for name, value in values.items()}).selectExpr(
         *carried,
-        *(f"`_typed_{name}` AS `{name}`" if name in values else f"`{name}`" for name in layout.names),
+        "fields",
+        "places",
+        *(f"`_typed_{name}` AS `{name}`" for name in values),
         f"coalesce(fault, concat_ws(',', {', '.join(failures) or 'NULL'})) AS reason",
         "line_text",
     )
-    return checked.withColumns({name: F.when(F.col("reason") != "", F.col(name)) for name in ("reason", "line_text")})
+    # Plain text leaves the array last, so that the steps of the conversion do not each copy it column by column.
+    rows = with_texts(checked, [name for name in layout.names if name not in values])
+    rows = rows.select(*carried, *(f"`{name}`" for name in layout.names), "reason", "line_text")
+    return rows.withColumns({name: F.when(F.col("reason") != "", F.col(name)) for name in ("reason", "line_text")})
 
 
 def is_readable(*columns: str) -> Column:
