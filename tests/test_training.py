@@ -1,6 +1,7 @@
 """Training runs, the model store, the dashboard and the run from exports to dashboard."""
 
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,10 +14,11 @@ from tillwright.jobs import serving
 from tillwright.jobs.checkouts import append_checkouts
 from tillwright.jobs.dashboard import refresh_dashboard
 from tillwright.jobs.end_to_end import exports_to_dashboard
-from tillwright.jobs.training import Metric, log_metrics, train_and_score
+from tillwright.jobs.training import Metric, log_metrics, train_and_score, train_recommender
 from tillwright.models.fraud import FraudModel
 from tillwright.models.segments import SegmentModel
 from tillwright.models.store import Models, load_models, publish_with_models, save_models
+from tillwright.operators import recommendations
 from tillwright.plans import reports
 from tillwright.plans.recommendations import PRODUCT_RECOMMENDATIONS_SQL
 from tillwright.schemas import PAYMENTS, SALES_EXPORT
@@ -156,3 +158,11 @@ def test_the_whole_run_resumes_where_it_stopped_and_follows_new_exports(spark, t
     redone = exports_to_dashboard(*arguments)
     assert redone.steps_run == ["load", "train", "dashboard"]
     assert rows_of(redone.panels.where("item = '2020-05-05'"), "panel", "value") == [("fraud_by_date", 1)]
+
+
+def test_training_ranks_only_a_few_partners_of_each_product(spark):
+    keys = "string(id % 100) AS customer_id", "string(pmod(xxhash64(id), 200)) AS product_id"
+    sales = spark.range(4000).selectExpr(*keys, "int(1 + id % 7) AS quantity")
+    with mock.patch.object(recommendations, "_complete_lists", wraps=recommendations._complete_lists) as ranking:
+        assert train_recommender(sales).tables["product_recommendations"].count() == 5 * 200
+    assert ranking.call_args.args[0].count() <= 15 * 200
