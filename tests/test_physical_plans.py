@@ -88,6 +88,15 @@ def test_an_update_of_running_totals_reads_only_its_buckets(spark, tmp_path, fin
     assert "PushedFilters: [In(bucket" in final_plan(totals.stored_for(state, spark.range(10)))
 
 
+def test_the_parts_of_a_keyed_table_are_sorted_once_to_be_read(spark, tmp_path, final_plan):
+    state = Snapshot.open(spark, str(tmp_path))
+    for line in (2, 1, 3):
+        state = state.stage(append={"names": spark.range(3).selectExpr("id", f"'{line}' AS rank", f"{line} AS line")})
+    names = state.keyed("names", ["id"], "line").read("names")
+    assert final_plan(names).count("Sort [") == 1
+    assert sorted(names.collect()) == [(number, "1", 1) for number in range(3)]
+
+
 def test_csv_text_is_not_copied_through_the_conversion_of_the_numbers(spark, final_plan):
     lines = spark.range(1).selectExpr("'Oslo,' || id AS line_text", "2 AS width", "array(0, 1) AS places")
     split = lines.withColumn("fields", record_values(F.col("line_text")))

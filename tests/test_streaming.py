@@ -245,6 +245,16 @@ def test_a_batch_that_overrules_one_sale_writes_one_row(spark, tmp_path, inbox,
     assert rows_of(loaded.read("fact_sales"), "sale_id", "quantity") == [(n, 9 if n == 7 else 1) for n in range(50)]
 
 
+def test_a_line_that_one_batch_brings_twice_is_stored_once(spark, tmp_path, inbox, output):
+    sale = {"order_date": "2025-01-01", "store_id": "S1"}
+    sales = [sale | {"line_no": line, "transaction_id": key} for line, key in ((3, 1), (2, 1), (2, 1), (4, 2))]
+    write_csv(tmp_path / "inbox" / "sales.csv", list(sales[0]), sales)
+    ingest.start_export_load(sales_export_stream(spark, inbox), output, interval=None).awaitTermination()
+    loaded = Snapshot.open(spark, output)
+    assert rows_of(loaded.read("fact_sales"), "sale_id", "line_no") == [(1, 2), (2, 4)]
+    assert rows_of(loaded.read("dim_store"), "store_id", "line_no") == [("S1", 2)]
+
+
 def test_exports_need_no_line_numbers_and_a_bad_file_stops_nothing(spark, tmp_path, inbox, output):
     # Made up for the test: two files that are no exports.
     (tmp_path / "inbox" / "broken.csv").write_text('"never closed\n1,2\n')

@@ -26,10 +26,12 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFra
     return rows.orderBy(*order_by).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
 
 
-def top_rows_per(rows: DataFrame, group: Sequence[Column | str], order_by: Sequence[Column], count: int) -> DataFrame:
-    """Each group's first ``count`` rows, with their ``rank``. Spark applies the limit before the shuffle as well."""
+def top_rows_per(
+    rows: DataFrame, group: Sequence[Column | str], order_by: Sequence[Column], count: int, name: str = "rank"
+) -> DataFrame:
+    """Each group's first ``count`` rows, ranked in ``name``. Spark applies the limit before the shuffle as well."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
 @dataclass(frozen=True)

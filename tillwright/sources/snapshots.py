@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillwright.errors import ConstraintError, MissingInputError
 from tillwright.operators.joins import count_each
+from tillwright.operators.ordering import top_rows_per
 from tillwright.session import local_frame, run_together
 from tillwright.sources import files
 from tillwright.sources.journal import Journal
@@ -82,8 +83,9 @@ class Snapshot:
         table = self.tables[name]
         if not table.key or len(folders) < 2:
             return rows
-        winners = (F.min_by(other, F.struct(table.precedence)).alias(other) for other in rows.drop(*table.key).columns)
-        return rows.groupBy(*table.key).agg(*winners).select(*schema.names)
+        # A part holds a key once at most, so sorting the rows before the shuffle as well would drop next to none.
+        winners = top_rows_per(rows.repartition(*table.key), table.key, [F.asc(table.precedence)], 1, "_rank")
+        return winners.select(*schema.names)
 
     def row_counts(self, names: Collection[str]) -> dict[str, int]:
         """The number of rows in each of the tables."""

@@ -10,7 +10,8 @@ from tillwright.functions.csv_fields import Dialect
 from tillwright.jobs.checkouts import Derive, append_checkouts, open_for_checkouts
 from tillwright.operators import star
 from tillwright.operators.constraints import BAD_DATE
-from tillwright.operators.ordering import first_rows, number_rows
+from tillwright.operators.joins import broadcast_if_small
+from tillwright.operators.ordering import number_rows, top_rows_per
 from tillwright.schemas import DATES, NUMBERED_SALES_EXPORT, PRIMARY_KEYS, REFUSED_SALES
 from tillwright.session import local_frame
 from tillwright.sources.csv_exports import read_export_files
@@ -67,11 +68,25 @@ def _stage_export_batch(arrivals: DataFrame, current: Snapshot, dialect: Dialect
     accepted, last_line = _numbered(screened.where("reason IS NULL"), current.marks.get("last_line_no", 0))
     draft = current.stage(append={"dim_date": star.date_dimension(accepted, current.read("dim_date"))})
     offered = _table_rows(accepted, draft)
-    additions = {table: first_rows(rows, PRIMARY_KEYS[table], "line_no") for table, rows in offered.items()}
+    additions = {"fact_sales": _first_sales(offered.pop("fact_sales"), accepted)}
+    additions |= {table: _first_lines(rows, PRIMARY_KEYS[table]) for table, rows in offered.items()}
     additions["quarantine_sales"] = screened.where("reason IS NOT NULL")
     return draft.stage(append=additions).mark(last_line_no=last_line)
 
 
+def _first_lines(rows: DataFrame, key: str) -> DataFrame:
+    """For each non-null key, its row of lowest ``line_no``. Every row must have one."""
+    return top_rows_per(rows.where(F.col(key).isNotNull()), [key], [F.asc("line_no")], 1).drop("rank")
+
+
+def _first_sales(sales: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each sale's first row. Few ids are repeated as a rule, and then all other rows are written without a shuffle."""
+    repeated = land(star.repeated_ids(accepted).selectExpr("repeated_id AS sale_id"))
+    repeated = broadcast_if_small(repeated, 4 * repeated.count())
+    contested = _first_lines(sales.join(repeated, "sale_id", "left_semi"), "sale_id")
+    return sales.join(repeated, "sale_id", "left_anti").unionByName(contested)
+
+
 def _numbered(sales: DataFrame, last_line: int) -> tuple[DataFrame, int]:
     """Number the rows that have no ``line_no`` in file order. Return all rows, and the highest number so far."""
     highest, unnumbered = sales.agg(F.max("line_no"), F.count_if(F.isnull("line_no"))).first()
