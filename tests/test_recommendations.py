@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_folder, rows_of, stopped_before_publishing
 from tillwright.jobs import recommendations as jobs
-from tillwright.operators import bulk_baskets, joins, leading_pairs, recommendations
+from tillwright.operators import bulk_baskets, joins, leading_pairs, level_search, recommendations
 from tillwright.operators.baskets import basket, wide_basket
 from tillwright.operators.correlation import PurchaseMatrix, cobought_correlation, correlation_matrix, similar_products
 from tillwright.operators.level_search import LevelIndex
@@ -95,6 +95,44 @@ def test_lists_stay_exact_with_popular_products_and_short_batches(spark, monkeyp
     assert_same_rows(recommend_products(matrix_of(spark, sales, piece_size=32)).collect(), dense_lists(sales))
 
 
+def shuffled(plan, metric: str) -> int:
+    """The sum of a metric over all shuffles of an executed plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled(plan.executedPlan(), metric)
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled(plan.plan(), metric)
+    own = plan.metrics().apply(metric).value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled(plan.children().apply(place), metric) for place in range(plan.children().size()))
+
+
+def test_pairs_are_shuffled_in_few_rows_and_few_bytes(spark):
+    baskets, size = 50, 100
+    sales = [(buyer, (7 * buyer + item) % 200, 1 + item % 3) for buyer in range(baskets) for item in range(size)]
+    matrix = matrix_of(spark, sales)
+    index = LevelIndex.of(matrix.products().selectExpr("*", "false AS in_bulk"))
+    pairs = leading_pairs.leading_pairs(matrix, index, 5)
+    assert len({pair.product_id for pair in pairs.collect()}) == 200
+    plan = pairs._jdf.queryExecution().executedPlan()
+    assert 0 < shuffled(plan, "dataSize") < 16 * baskets * size**2
+    assert shuffled(plan, "shuffleRecordsWritten") < 2 * len(sales)
+
+
+def test_lists_that_common_buyers_settle_are_not_searched_further(spark):
+    loners = [(number, number, 1) for number in range(1000, 1003)]
+    sales = random_sales(12, 100, 60, 1500, returns=0) + loners
+    with mock.patch.object(recommendations, "_complete_lists", wraps=recommendations._complete_lists) as ranking:
+        assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), dense_lists(sales))
+    assert rows_of(ranking.call_args.args[0].select("product_id").distinct()) == [(1000,), (1001,), (1002,)]
+
+
+def test_lists_stay_exact_with_wide_bands_and_small_units_of_work(spark, monkeypatch):
+    monkeypatch.setattr(level_search, "BAND_RESOLUTION", 1)
+    for name, value in {"POPULAR_BUYERS": 12, "TERMS_PER_GROUP": 300, "TERMS_PER_BUCKET": 100}.items():
+        monkeypatch.setattr(leading_pairs, name, value)
+    sales = random_sales(13, 60, 150, 900, returns=0.3)
+    assert_same_rows(recommend_products(matrix_of(spark, sales)).collect(), dense_lists(sales))
+
+
 def test_products_returned_by_buyers_of_the_best_sellers_do_not_meet_the_whole_catalogue(spark, monkeypatch):
     best_sellers = [(buyer, product, 1 + (buyer + product) % 3) for buyer in range(30) for product in range(8)]
     returned = [(buyer, 100 + buyer, -1) for buyer in range(20)]

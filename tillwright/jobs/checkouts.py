@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwright.jobs.merge import not_yet_quarantined
 from tillwright.operators.checkouts import CHECKOUT_RULES, distinct_checkouts, refused_batches, screen_checkouts
@@ -19,6 +20,8 @@ from tillwright.sources.tables import read_parquet
 SALE_ID_FLOOR = 10000
 TRANSACTION_ID_FLOOR = 1000
 
+_APPENDED_TABLES = ("fact_sales", "fact_transactions", "checkout_ledger")
+
 Derive = Callable[[DataFrame], dict[str, DataFrame]]
 
 
@@ -80,14 +83,19 @@ def open_for_checkouts(spark: SparkSession, warehouse: str) -> Snapshot:
 
 def _append(judged: DataFrame, warehouse: Snapshot, derive: Derive | None = None) -> Snapshot:
     last_sale, last_transaction = _last_ids(warehouse)
-    numbered = number_rows(judged.where("reason IS NULL"), ["feed_id"], "sale_id", start=last_sale + 1)
+    passed = judged.where("reason IS NULL")
+    if not derive:
+        # Numbering sorts whole rows, so they are first cut down to the columns and types that get stored.
+        stored = {field.name: field for table in _APPENDED_TABLES for field in warehouse.schema(table)}
+        passed = passed.to(StructType([stored[name] for name in passed.columns if name in stored]))
+    numbered = number_rows(passed, ["feed_id"], "sale_id", start=last_sale + 1)
     accepted = numbered.rows.withColumn("transaction_id", F.col("sale_id") - last_sale + last_transaction)
 
     refused = judged.where("reason IS NOT NULL").select(*CHECKOUT_FEED.names, "reason")
     additions = {"quarantine_checkouts": not_yet_quarantined(refused, warehouse, "quarantine_checkouts")}
     if numbered.count:
         # Each table takes the columns that it declares.
-        additions |= dict.fromkeys(("fact_sales", "fact_transactions", "checkout_ledger"), accepted)
+        additions |= dict.fromkeys(_APPENDED_TABLES, accepted)
         additions |= derive(accepted) if derive else {}
     draft = warehouse.stage(append=additions)
     last_ids = [last_sale + numbered.count, last_transaction + numbered.count]

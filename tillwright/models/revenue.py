@@ -58,10 +58,12 @@ class TabulatedForest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_revenue``; null if an input is null, NaN or infinite."""
-        row = interval_index("quantity", self.quantity_cuts)
-        cell = row * (len(self.discount_cuts) + 1) + interval_index("discount", self.discount_cuts)
+        # The inputs become columns first, or the search would convert them again for every comparison.
+        keyed = rows.withColumns(dict(zip(_INPUTS, _inputs(), strict=True)))
+        row = interval_index("_quantity", self.quantity_cuts)
+        cell = row * (len(self.discount_cuts) + 1) + interval_index("_discount", self.discount_cuts)
         prediction = F.get(constant_array(self.predictions), cell)
-        return rows.withColumn("predicted_revenue", F.when(is_finite(*FEATURES), prediction))
+        return keyed.withColumn("predicted_revenue", F.when(is_finite(*_INPUTS), prediction)).drop(*_INPUTS)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwright.operators.joins import lookup
 from tillwright.operators.ordering import top_rows
 from tillwright.session import task_count
-from tillwright.sources.scratch import checkpoint
+from tillwright.sources.scratch import checkpoint, land
 
 # A basket with more products than this is cut into pieces, and each pair of pieces is a unit of work of its own.
 PIECE_SIZE = 512
@@ -48,7 +48,7 @@ def best_first(product: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class PurchaseMatrix:
-    """A checkpointed basket table, with the figures that decide how its pairs are formed."""
+    """A landed basket table, with the figures that decide how its pairs are formed."""
 
     basket: DataFrame
     customers: int
@@ -61,7 +61,7 @@ class PurchaseMatrix:
     @classmethod
     def of(cls, basket: DataFrame, piece_size: int = PIECE_SIZE, customers: int | None = None) -> PurchaseMatrix:
         """Compute the basket table once and measure it. If it lacks some products, give all ``customers``."""
-        basket = checkpoint(basket)
+        basket = land(basket)
         baskets = basket.groupBy("customer_id").agg(
             F.expr("count(*) AS size"), F.expr("max(abs(mean_quantity)) AS most")
         )

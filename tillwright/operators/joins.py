@@ -43,5 +43,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def count_each(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """Count the rows of several frames in one action."""
-    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
-    return dict.fromkeys(frames, 0) | dict(names.groupBy("name").count().collect())
+    counts = union_all(rows.select(F.lit(name).alias("name"), F.count("*")) for name, rows in frames.items())
+    return dict.fromkeys(frames, 0) | dict(counts.collect())

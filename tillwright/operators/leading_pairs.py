@@ -1,12 +1,12 @@
 """The co-bought pairs that can matter to a recommendation list, without making a row of every pair.
 
-Each basket is sent to its products, so a task sees all pairs of a product, adds them up and passes on only the best
-few. Popular products are sent no baskets, which bounds what a task holds of any one product. A pair is the same from
-both sides, so their partners nominate themselves. Only pairs of two popular products are added up across tasks.
-"""
+What one buyer adds to one pair is a term. Products are dealt into buckets, and terms travel to the bucket of the
+product that owns them, packed many to a row. So a task sees all pairs of a product, adds them up and passes on only the
+best few. Levels do not travel: narrow bounds are enough to choose, and the chosen pairs are given the exact ones.
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+Popular products own no terms, which bounds what a task holds of any one product. A pair is the same from both sides, so
+their partners nominate themselves. Only pairs of two popular products are added up across tasks.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.correlation import PAIRS_PER_TASK, SCORE_SCALE, PurchaseMatrix
 from tillwright.operators.joins import broadcast_if_small
-from tillwright.operators.level_search import LevelIndex
+from tillwright.operators.level_search import LevelBands, LevelIndex
 from tillwright.session import task_count
 
 # A product with more buyers than this is popular.
 POPULAR_BUYERS = 1024
 
-_ITEM = ["slot", "weight", "level", "popular", "in_bulk"]
-_FOUND = "slot long, other_slot long, shared double, from_levels double"
+# The units of work: terms that are formed together, and terms that are added up together.
+TERMS_PER_GROUP = 1_000_000
+TERMS_PER_BUCKET = 250_000
+
+# A product travels as one code: its slot, followed by these flags.
+_POPULAR, _IN_BULK, _FLAG_BITS = 1, 2, 2
+
+_PACKED = "bucket long, owners binary, sizes binary, partners binary, terms binary"
+_FOUND = "slot long, other_slot long, shared double"
 
 
 def leading_pairs(matrix: PurchaseMatrix, index: LevelIndex, count: int) -> DataFrame:
@@ -32,24 +39,33 @@ def leading_pairs(matrix: PurchaseMatrix, index: LevelIndex, count: int) -> Data
     products that are both ``in_bulk`` always stay, as their score is not complete. No basket may exceed one piece.
     """
     products = index.products.withColumn("popular", F.col("buyers") > POPULAR_BUYERS)
-    baskets = (
-        matrix.entries(products, "slot", "popular", "in_bulk")
-        .repartition(task_count(products.sparkSession, matrix.pair_count, PAIRS_PER_TASK), "customer_id")
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct(*_ITEM)).alias("items"))
-        .where("size(items) > 1")
-        .select(*(f"items.{name}" for name in _ITEM))
-    )
+    spark, slots, bands = products.sparkSession, index.count, index.bands
+    work = max(2 * matrix.pair_count, slots)
+    tasks = task_count(spark, work, PAIRS_PER_TASK)
+    groups, buckets = (task_count(spark, work, size) for size in (TERMS_PER_GROUP, TERMS_PER_BUCKET))
+
+    def pack(baskets: pa.Table) -> pa.Table:
+        return _packed_terms(baskets, slots, buckets)
+
+    def choose(packed: pa.Table) -> pa.Table:
+        return _leaders(packed, slots, buckets, bands, count)
+
+    code = f"shiftleft(slot, {_FLAG_BITS}) + if(popular, {_POPULAR}, 0) + if(in_bulk, {_IN_BULK}, 0) AS code"
+    coded = broadcast_if_small(products.selectExpr("*", code), 4 * slots)
     found = (
-        baskets.selectExpr("*", "posexplode(slot) AS (place, owner)")
-        .where("NOT popular[place]")
-        .repartition(task_count(products.sparkSession, 2 * matrix.pair_count, PAIRS_PER_TASK), "owner")
-        .sortWithinPartitions("owner")
-        .mapInArrow(partial(_leaders, products=index.count, count=count), _FOUND)
+        matrix.entries(coded, "code")
+        .selectExpr(f"int(pmod(xxhash64(customer_id), {groups})) AS group", "customer_id", "code", "weight")
+        .repartition(tasks, "group")
+        .groupBy("group")
+        .applyInArrow(pack, _PACKED)
+        .repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(choose, _FOUND)
     )
-    ids = broadcast_if_small(products.select("slot", "product_id"), 4 * index.count)
-    named = found.join(ids, "slot").join(ids.toDF("other_slot", "other_id"), "other_slot")
-    return named.select("product_id", "other_id", "shared", "from_levels").union(_among_popular(matrix, products))
+    ids = broadcast_if_small(products.select("slot", "product_id", "level"), 6 * slots)
+    named = found.join(ids, "slot").join(ids.toDF("other_slot", "other_id", "other_level"), "other_slot")
+    leading = named.selectExpr("product_id", "other_id", "shared", "-level * other_level AS from_levels")
+    return leading.union(_among_popular(matrix, products))
 
 
 def _among_popular(matrix: PurchaseMatrix, products: DataFrame) -> DataFrame:
@@ -61,50 +77,92 @@ def _among_popular(matrix: PurchaseMatrix, products: DataFrame) -> DataFrame:
     return summed.selectExpr("stack(2, product_id, other_id, other_id, product_id)", "shared", "from_levels")
 
 
-def _leaders(batches: Iterable[pa.RecordBatch], products: int, count: int) -> Iterator[pa.RecordBatch]:
-    """Add up each owner's pairs. Keep those that lead its list, or that lead among a popular partner's pairs here."""
-    for baskets in _whole_owners(batches):
-        slot, weight, level, popular, in_bulk = (baskets[name].flatten().to_numpy(False) for name in _ITEM)
-        sizes = baskets["slot"].value_lengths().to_numpy()
-        owner = (sizes.cumsum() - sizes + baskets["place"].to_numpy()).repeat(sizes)
+def _packed_terms(baskets: pa.Table, slots: int, buckets: int) -> pa.Table:
+    """The terms of some whole baskets, in one row for each bucket. ``sizes`` counts each owner's partners."""
+    buyer = baskets["customer_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = buyer.argsort()
+    code, weight = baskets["code"].to_numpy()[order], baskets["weight"].to_numpy()[order]
+    basket_sizes = np.bincount(buyer)
+    first, others = (values.repeat(basket_sizes) for values in (basket_sizes.cumsum() - basket_sizes, basket_sizes - 1))
+
+    bucket = (code >> _FLAG_BITS) % buckets
+    owner = np.flatnonzero((code & _POPULAR == 0) & (others > 0))
+    owner = owner[bucket[owner].argsort()]
+    sizes = others[owner]
+    offsets = np.append(0, sizes.cumsum())
+    partner = np.arange(offsets[-1]) + (first[owner] - offsets[:-1]).repeat(sizes)
+    partner += partner >= owner.repeat(sizes)
+
+    starts = _run_starts(bucket[owner])
+    borders = np.append(starts, len(owner))
+    code = code.astype(_code_type(slots))
+    packed = {
+        "bucket": bucket[owner[starts]],
+        "owners": _packed(code[owner], borders),
+        "sizes": _packed(sizes.astype(np.int32), borders),
+        "partners": _packed(code[partner], offsets[borders]),
+        "terms": _packed(weight[owner].repeat(sizes) * weight[partner], offsets[borders]),
+    }
+    return pa.table(packed)
+
+
+def _leaders(packed: pa.Table, slots: int, buckets: int, bands: LevelBands, count: int) -> pa.Table:
+    """Add up a bucket's pairs. Keep those that may lead their owner's list, or a popular partner's pairs here."""
+    owners, partners = (_unpacked(packed[name], _code_type(slots)).astype(np.int64) for name in ("owners", "partners"))
+    owners = owners.repeat(_unpacked(packed["sizes"], np.int32))
+    pair = (partners >> _FLAG_BITS) * slots + (owners >> _FLAG_BITS)
+    order = pair.argsort()
+    starts = _run_starts(pair[order])
+    shared = np.add.reduceat(_unpacked(packed["terms"], np.float64)[order], starts)
+    own, other = owners[order[starts]], partners[order[starts]]
+    complete, mirrored = own & other & _IN_BULK == 0, np.flatnonzero(other & _POPULAR)
+    own, other = own >> _FLAG_BITS, other >> _FLAG_BITS
+
+    place = own // buckets
+    own_band = bands.holding(np.arange(packed["bucket"][0].as_py(), slots, buckets))[place]
+    low, high = bands.from_levels(own_band, bands.holding(other))
+    worst, best = shared + low, shared.clip(0) + high
+    kept = np.flatnonzero(_may_lead(place, worst, best, complete, count))
+    _, popular = np.unique(other[mirrored], return_inverse=True)
+    nominated = mirrored[_may_lead(popular, worst[mirrored], best[mirrored], complete[mirrored], count)]
+    found = {
+        "slot": np.append(own[kept], other[nominated]),
+        "other_slot": np.append(other[kept], own[nominated]),
+        "shared": np.append(shared[kept], shared[nominated]),
+    }
+    return pa.table(found)
+
+
+def _may_lead(product: np.ndarray, worst: np.ndarray, best: np.ndarray, complete: np.ndarray, count: int) -> np.ndarray:
+    """Which pairs are incomplete, or at their best are beaten by fewer than ``count`` complete ones of their product.
+
+    Products are numbered from 0. Where one has too few complete pairs, its bar lies beyond all of its positions.
+    """
+    span = 2 * SCORE_SCALE + 1
+    middle = product * span + SCORE_SCALE
+
+    def position(score: np.ndarray) -> np.ndarray:
+        return middle - np.rint(score.clip(-1, 1) * SCORE_SCALE).astype(np.int64)
 
-        pair = slot[owner] * products + slot
-        order = pair.argsort()
-        order = order[owner[order] != order]
-        starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
-        shared = np.add.reduceat((weight[owner] * weight)[order], starts)
-        own, other = owner[order[starts]], order[starts]
+    ranked = np.append(np.sort(position(worst)[complete]), np.iinfo(np.int64).max)
+    tops = ranked.searchsorted(np.arange(product.max(initial=0) + 1) * span)
+    bars = ranked.take(tops + count - 1, mode="clip")
+    return ~complete | (position(best) <= bars[product])
 
-        mirrored = popular[other]
-        own, other = np.append(own, other[mirrored]), np.append(other, own[mirrored])
-        shared, from_levels = np.append(shared, shared[mirrored]), -level[own] * level[other]
-        kept = _may_lead(slot[own], shared, from_levels, ~(in_bulk[own] & in_bulk[other]), count)
-        found = [slot[own[kept]], slot[other[kept]], shared[kept], from_levels[kept]]
-        yield pa.record_batch(found, names=["slot", "other_slot", "shared", "from_levels"])
 
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
 
-def _may_lead(
-    slot: np.ndarray, shared: np.ndarray, from_levels: np.ndarray, complete: np.ndarray, count: int
-) -> np.ndarray:
-    """Which pairs are incomplete, or at their best are beaten by fewer than ``count`` complete ones of their slot."""
-    top = slot * (2 * SCORE_SCALE + 1)
 
-    def position(score: np.ndarray) -> np.ndarray:
-        return top + SCORE_SCALE - np.rint(score.clip(-1, 1) * SCORE_SCALE).astype(np.int64)
-
-    ranked = np.sort(position(shared + from_levels)[complete])
-    better = ranked.searchsorted(position(shared.clip(0) + from_levels)) - ranked.searchsorted(top)
-    return ~complete | (better < count)
-
-
-def _whole_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew, so that the baskets of one owner lie in one batch."""
-    held = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*held, batch])
-        owners = rows["owner"].to_numpy()
-        last = int(owners.searchsorted(owners[-1]))
-        if last:
-            yield rows[:last]
-        held = [rows[last:]]
-    yield from held
+def _code_type(slots: int) -> np.dtype:
+    return np.min_scalar_type(slots << _FLAG_BITS)
+
+
+def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of the values between every two borders."""
+    offsets = pa.array(borders * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.ChunkedArray, value_type: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), value_type)

@@ -8,8 +8,10 @@ enter a list, and of those only the best few, however low the list's last place
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,29 +19,79 @@ from tillwright.functions.numbers import sql_double
 from tillwright.operators.correlation import as_score, score_key
 from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.ordering import number_rows, top_rows_per
+from tillwright.sources.scratch import land
 
 FAN_OUT = 16
 
+# A band of levels is this many times narrower than its distance from zero.
+BAND_RESOLUTION = 256
+
 # The best and the worst that a product scores by levels alone with the members of a block.
 _BEST = as_score("greatest(-level * low, -level * high)")
 _WORST = as_score("least(-level * low, -level * high)")
 
+_ROUNDED_LEVEL = "rint(level * 1e12)"
+
+
+@dataclass(frozen=True)
+class LevelBands:
+    """Runs of slots with nearly equal levels: where each starts, and its lowest and highest level."""
+
+    starts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, products: DataFrame) -> LevelBands:
+        """Summarise numbered products on a logarithmic scale. A trillion customers give fewer than 30,000 bands."""
+        band = F.expr(f"signum({_ROUNDED_LEVEL}) * ceil(log1p(abs({_ROUNDED_LEVEL}) / 1e6) * {BAND_RESOLUTION})")
+        figures = F.min("slot").alias("start"), F.min("level").alias("low"), F.max("level").alias("high")
+        bands = products.groupBy("in_bulk", band).agg(*figures).toArrow().sort_by("start")
+        return cls(*(bands[name].to_numpy() for name in ("start", "low", "high")))
+
+    def holding(self, slots: np.ndarray) -> np.ndarray:
+        """The band of each slot."""
+        return self.starts.searchsorted(slots, side="right") - 1
+
+    def from_levels(self, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the most that levels add to pairs from these bands, allowing for any rounding error."""
+        middles, reaches = (self.lows + self.highs) / 2, np.maximum(-self.lows, self.highs) * (1 + 1e-12)
+        middle = -middles[own] * middles[other]
+        slack = reaches[own] * reaches[other] - np.abs(middle)
+        return middle - slack, middle + slack
+
 
 @dataclass(frozen=True)
 class LevelIndex:
-    """Checkpointed products, each with its ``slot`` in the order of levels."""
+    """Checkpointed products, each with its ``slot`` in the order of levels. Partners are found for the ``seekers``."""
 
     products: DataFrame
     count: int
+    bands: LevelBands
+    seekers: DataFrame
 
     @classmethod
     def of(cls, products: DataFrame) -> LevelIndex:
         """Sort and number the products. Rounding hides noise, so that those of equal level are in order of id."""
-        numbered = number_rows(products, ["in_bulk", F.expr("rint(level * 1e12)"), "product_id"], "slot", start=0)
-        return cls(numbered.rows, numbered.count)
+        numbered = number_rows(products, ["in_bulk", F.expr(_ROUNDED_LEVEL), "product_id"], "slot", start=0)
+        return cls(numbered.rows, numbered.count, LevelBands.of(numbered.rows), numbered.rows)
+
+    def for_open_lists(self, scored: DataFrame, count: int) -> LevelIndex:
+        """Stop seeking for products with ``count`` or more partners that all ``score`` more than levels alone can.
+
+        Those ``in_bulk`` go on seeking, as their scores are not complete.
+        """
+        given = scored.groupBy("product_id").agg(F.count("*").alias("partners"), F.min("score").alias("score"))
+        extremes = {"low": self.bands.lows.min(initial=0), "high": self.bands.highs.max(initial=0)}
+        seekers = (
+            self.seekers.join(given, "product_id", "left")
+            .withColumns({name: F.lit(float(level)) for name, level in extremes.items()})
+            .where(f"in_bulk OR (partners >= {count} AND {score_key()} > {score_key(_BEST)}) IS NOT TRUE")
+        )
+        return dataclasses.replace(self, seekers=land(seekers.select("product_id", "level", "in_bulk")))
 
     def promising_pairs(self, count: int) -> DataFrame:
-        """At least ``count`` likely partners ``other_id`` for each product, with nothing ``shared``.
+        """At least ``count`` likely partners ``other_id`` for each seeker, with nothing ``shared``.
 
         The best by level are the same few for all products of one sign. Their scores give the search a bar to clear.
         """
@@ -51,21 +103,21 @@ class LevelIndex:
         best_first = [F.expr("rint(sign * other_level * 1e12)"), F.asc("other_id")]
         leaders = top_rows_per(sides, ["sign", "in_bulk"], best_first, count + 1)
         return (
-            self.products.withColumn("sign", F.expr("int(signum(level))"))
+            self.seekers.withColumn("sign", F.expr("int(signum(level))"))
             .join(F.broadcast(leaders), ["sign", "in_bulk"])
             .where("product_id != other_id")
             .selectExpr("product_id", "other_id", "0D AS shared", "-level * other_level AS from_levels")
         )
 
     def challengers(self, last_places: DataFrame, opposed: DataFrame, count: int) -> DataFrame:
-        """The best pairs whose levels alone outrank the last place of a product's list, with that ``score``.
+        """The best pairs whose levels alone outrank the last place of a seeker's list, with that ``score``.
 
         A product that has no row in ``last_places`` has no place to outrank. ``opposed`` has a row for each partner of
         a ``product_id`` that scores less than its level says. Enough are found to fill ``count`` places without those.
         """
         may_enter = f"NOT (in_bulk AND all_in_bulk) AND {score_key(_BEST)} + if(first_id < bar_id, 1, 0) > bar"
         searches = (
-            self.products.join(last_places, "product_id", "left")
+            self.seekers.join(last_places, "product_id", "left")
             .join(opposed.groupBy("product_id").agg(F.count("*").alias("opponents")), "product_id", "left")
             .selectExpr(
                 "product_id",

@@ -2,8 +2,8 @@
 
 Scoring every product against every other is never needed. Of the pairs with an ordinary common buyer,
 ``leading_pairs`` keeps those that can matter. Large baskets are never expanded into pairs; ``bulk_baskets`` searches
-among their products instead. The pairs without any common buyer that matter are found by ``level_search``. The lists
-are exact.
+among their products instead. The pairs without any common buyer that matter are found by ``level_search``, for the
+lists that they could still enter. The lists are exact.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import unit_hash
 from tillwright.operators.bulk_baskets import BulkBaskets
-from tillwright.operators.correlation import SCORE_SCALE, PurchaseMatrix, best_first, pair_score
+from tillwright.operators.correlation import SCORE_SCALE, PurchaseMatrix, as_score, best_first, pair_score
 from tillwright.operators.joins import lookup, union_all
 from tillwright.operators.leading_pairs import leading_pairs
 from tillwright.operators.level_search import LevelIndex
 from tillwright.operators.ordering import top_rows_per
-from tillwright.sources.scratch import checkpoint
+from tillwright.sources.scratch import checkpoint, land
 
 _PAIR = ["product_id", "other_id"]
 _ENTRY = ["product_id", "recommended_product"]
@@ -29,8 +29,11 @@ def recommend_products(matrix: PurchaseMatrix, count: int = 5) -> DataFrame:
     """
     products, ordinary, bulk = _set_large_baskets_aside(matrix)
     index = LevelIndex.of(products)
+    cobought = land(leading_pairs(ordinary, index, count)).withColumn("score", F.expr(as_score("shared + from_levels")))
+    index = index.for_open_lists(cobought, count)
+    settled, contested = (cobought.join(index.seekers, "product_id", how) for how in ("left_anti", "left_semi"))
     scored = (
-        union_all([leading_pairs(ordinary, index, count), index.promising_pairs(count)])
+        union_all([contested, index.promising_pairs(count)])
         .withColumnRenamed("other_id", "recommended_product")
         .groupBy(*_ENTRY)
         .agg(pair_score(), F.sum("shared").alias("shared"))
@@ -38,7 +41,8 @@ def recommend_products(matrix: PurchaseMatrix, count: int = 5) -> DataFrame:
     if bulk:
         scored = checkpoint(bulk.described(scored))
         scored = union_all([scored.where("own IS NULL OR other IS NULL"), bulk.best_partners(scored, count)])
-    return _complete_lists(scored, index, count)
+    settled_lists = _lists(settled.withColumnRenamed("other_id", "recommended_product"), count)
+    return settled_lists.union(_complete_lists(scored, index, count))
 
 
 def recommend_strong_products(
